@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +74,7 @@ def _snapshots(tables: SourceTables, moments: Sequence[datetime]) -> DataFrame:
         .join(signing_in, ["usr", "snapshot", "moment"], "left")
         .join(tables.patron.selectExpr("id AS usr", "create_date"), "usr")
         .withColumn("card_days", micros_between("create_date", "moment") / MICROS_PER_DAY)
-        .select(F.col("usr").alias("patronid"), "snapshot", "lapsed", array_to_vector(features).alias("features"))
+        .select(F.col("usr").alias("patronid"), "snapshot", "lapsed", features.alias("features"))
     )
 
 
@@ -89,9 +89,13 @@ def lapse_risk(tables: SourceTables, split: datetime) -> DataFrame:
     current, rate = snapshots.frame.where("snapshot = 0"), snapshots.measures["rate"]
     if rate in (None, 0, 1):
         return current.select("patronid", "lapsed", F.lit(0.5 if rate is None else rate).alias("risk"))
-    training = snapshots.frame.where("snapshot > 0").withColumn("label", F.col("lapsed").cast("double"))
-    scored = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training).transform(current)
-    return scored.select("patronid", "lapsed", vector_to_array("probability")[1].alias("risk"))
+    training = snapshots.frame.where("snapshot > 0").select(
+        array_to_vector(F.col("features")).alias("features"), F.col("lapsed").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
+    terms = [F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients.toArray())]
+    risk = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    return current.select("patronid", "lapsed", risk.alias("risk"))
 
 
 def usage_segments(tables: SourceTables, as_of: datetime, segments: int = 5) -> DataFrame:
