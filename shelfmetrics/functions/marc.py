@@ -1,10 +1,15 @@
 """MARC XML records, parsed once with ``from_xml``. A broken record gives null and never an error."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.text import stripped_sql
 
+UPC_TAG = "024"
+IMPRINT_TAGS = ("260", "264")
+
 _RECORD_SCHEMA = (
     "datafield array<struct<_tag: string, subfield: array<struct<_code: string, _VALUE: string>>>>, "
     "end_of_text string, _corrupt_record string"
@@ -20,6 +25,39 @@ _DECORATION = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>|(</?)[^\s<>/:!?]+
 _LAST_TAG = r"</[^<>]++>\s*+\z"
 _EMPTY_ROOT = r"\A\ufeff?(?:\s*+<[?!][^<>]*+>)*+\s*+<[^<>]+/>\s*+\z"
 
+# The usual shape of a record. Whatever matches is well-formed; much that is well-formed does not match.
+_CONTROLS = "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in "\t\n\r")
+_NONCHARACTERS = "￾￿"
+_CHARACTERS = f"[^{_CONTROLS}<&>]*+"
+_ESCAPE = r"&(?:amp|lt|gt|quot|apos|#[1-9]\d{2,3}|#x[2-9A-Fa-f]\p{XDigit}{1,2});"
+_TEXT = f"{_CHARACTERS}(?:{_ESCAPE}{_CHARACTERS})*+"
+_GAP = r"[ \t\n\r]*+"
+_VALUE = r"""(?:"[\w ]*+"|'[\w ]*+')"""
+_INDICATORS = f" ind1={_VALUE} ind2={_VALUE}"
+_USUAL_RECORD = (
+    rf'\A(?:<\?xml version="1\.0"(?: encoding="UTF-8")?\?>)?{_GAP}<((?:[a-z]++:)?)record'
+    rf'(?: ([a-zA-Z]++(?::[a-zA-Z]++)?)="[\w :/.-]*+"(?![^>]* \2=))*+>{_GAP}'
+    rf"(?:(?:<\1datafield(?: tag={_VALUE}(?:{_INDICATORS})?|{_INDICATORS} tag={_VALUE})>{_GAP}"
+    rf"(?:<\1subfield code={_VALUE}(?:>{_TEXT}</\1subfield>|/>){_GAP})*+</\1datafield>"
+    rf"|<\1controlfield tag={_VALUE}>{_TEXT}</\1controlfield>"
+    rf"|<\1leader>{_TEXT}</\1leader>){_GAP})*+"
+    rf"</\1record>{_GAP}\z"
+)
+
+
+def excerpt(column: str, tags: Sequence[str]) -> Column:
+    """A record cut down to the data fields with some tags, which is several times cheaper to parse.
+
+    Only records of the usual shape are cut. All others stay whole, for the parser to judge.
+    """
+    text = F.col(column)
+    usual = text.rlike(_USUAL_RECORD)
+    for character in _NONCHARACTERS:
+        usual &= ~text.contains(character)
+    field = rf"""(?s)datafield(?:{_INDICATORS})? tag=.(?:{"|".join(tags)})["'].*?datafield>"""
+    fields = F.concat_ws("<", F.lit("<record>"), F.regexp_extract_all(text, F.lit(field), 0), F.lit("/record>"))
+    return F.when(usual, F.regexp_replace(fields, "(</?)[a-z]++:", "$1")).otherwise(text)
+
 
 def _plain_xml(column: str) -> Column:
     """The record without what ``from_xml`` stumbles over: it misses prefixed elements and cuts text
@@ -64,14 +102,14 @@ def _imprint(fields: str, code: str, clean: str, usable: str) -> Column:
     """Usable values of the older imprint field (260) or, if it has none, of the newer one (264)."""
     older, newer = (
         f"filter(transform({_values_sql(fields, tag, code)}, v -> {clean}), v -> {usable})"
-        for tag in ("260", "264")
+        for tag in IMPRINT_TAGS
     )
     return F.expr(f"get(filter(array({older}, {newer}), found -> array_size(found) > 0), 0)")
 
 
 def upcs(fields: str) -> Column:
     """The record's product codes, not validated."""
-    return subfield_values(fields, "024", "a")
+    return subfield_values(fields, UPC_TAG, "a")
 
 
 def publication_years(fields: str) -> Column:

@@ -1,5 +1,7 @@
 """Catalogue records as tables: subfields, identifiers and the exported description."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ def material_type() -> Column:
     return F.coalesce(known_format(), F.lit(UNKNOWN))
 
 
-def parsed(bib_record: DataFrame) -> DataFrame:
-    """Add each record's ``fields``, which are null if its XML is not well-formed."""
-    return spread(bib_record, "id").withColumn("fields", marc.datafields("marc"))
+def parsed(bib_record: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
+    """Add each record's ``fields``: all, or at least those with ``tags``. Null if it is not well-formed."""
+    xml = marc.excerpt("marc", tags) if tags else F.col("marc")
+    return spread(bib_record, "id").withColumn("xml", xml).withColumn("fields", marc.datafields("xml")).drop("xml")
 
 
 def subfield_slots(bib_record: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def described(bib_record: DataFrame) -> DataFrame:
         "publisher": marc.publishers("fields"),
     }
     return (
-        parsed(bib_record)
+        parsed(bib_record, [marc.UPC_TAG, *marc.IMPRINT_TAGS])
         .withColumns({"well_formed": F.col("fields").isNotNull(), **lists})
         .withColumns(
             {
@@ -79,6 +82,12 @@ def described(bib_record: DataFrame) -> DataFrame:
     )
 
 
+def with_upc(bib_record: DataFrame) -> DataFrame:
+    """Add only the ``upc`` list, for which most records need next to no parsing."""
+    listed = parsed(bib_record, [marc.UPC_TAG]).withColumn("upc", marc.upcs("fields"))
+    return listed.withColumn("upc", rendered_list_or_null("upc")).drop("fields")
+
+
 def isbn_tokens(bib_field: DataFrame) -> DataFrame:
     """The ``token`` of every indexed ISBN, valid (a) or cancelled (z), with its record's ``id``."""
     isbns = bib_field.where("tag = '020' AND subfield IN ('a', 'z') AND value IS NOT NULL")

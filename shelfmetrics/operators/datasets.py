@@ -25,18 +25,17 @@ from shelfmetrics.operators.labels import with_branch, with_call_number, with_la
 from shelfmetrics.sources.tables import SourceTables
 
 
-def _titles(tables: SourceTables, literal: bool) -> DataFrame:
-    titles = catalog.with_isbn(catalog.described(tables.bib_record), tables.bib_field, not literal)
-    return titles.withColumn("mat_type", catalog.known_format()) if literal else titles
-
-
 def _describe_bibs(tables: SourceTables, bibs: DataFrame, as_of: datetime, literal: bool) -> DataFrame:
-    return bibs.join(_titles(tables, literal), "id")
+    titles = catalog.with_isbn(catalog.described(tables.bib_record), tables.bib_field, not literal)
+    if literal:
+        titles = titles.withColumn("mat_type", catalog.known_format())
+    return bibs.join(titles, "id")
 
 
 def _describe_items(tables: SourceTables, items: DataFrame, as_of: datetime, literal: bool) -> DataFrame:
+    titles = catalog.with_isbn(catalog.with_upc(tables.bib_record), tables.bib_field, not literal)
     items = usage.with_item_usage(items, tables.circulation, as_of)
-    items = lookup(items, _titles(tables, literal).selectExpr("id AS bibid", "isbn", "upc"), "bibid", "left")
+    items = lookup(items, titles.selectExpr("id AS bibid", "isbn", "upc"), "bibid", "left")
     # Labels come last, so that the shuffles above move codes rather than text.
     items = with_branch(tables, items, "circ_lib", "branch_location")
     items = with_branch(tables, items, "owning_lib", "owning_branch")

@@ -6,8 +6,8 @@ and ``holds``, without scope or cut-off and with their source ids; and ``hold_de
 Table functions: ``bibs_by_id(ids)`` to ``holds_by_id(ids)`` give one row for each entry of an array.
 
 Scalar functions: ``bib_isbn``, ``bib_upc``, ``bib_years``, ``bib_publisher`` and ``bib_format`` take
-a bib id; ``normalize_text`` takes text and ``render_list`` an array. Spark turns the lookups into
-joins, so calling one for every row of a table is no slower than joining the view.
+a bib id; ``normalize_text`` takes text and ``render_list`` an array. Spark turns each lookup into a
+join with ``bibs``, so for several fields of a title it is cheaper to join that view once.
 """
 
 from datetime import datetime

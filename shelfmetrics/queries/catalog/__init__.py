@@ -32,7 +32,7 @@ def bib_isbns(spark: SparkSession, source: str) -> DataFrame:
 
 def bib_upcs(spark: SparkSession, source: str) -> DataFrame:
     """Each title's product codes."""
-    return catalog.described(open_tables(spark, source).bib_record).select("id", "upc")
+    return catalog.with_upc(open_tables(spark, source).bib_record).select("id", "upc")
 
 
 def bib_publication_years(spark: SparkSession, source: str) -> DataFrame:

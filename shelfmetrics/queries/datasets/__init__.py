@@ -9,8 +9,10 @@ from shelfmetrics.sources.tables import open_tables
 
 ITEMS_ON_HOLD = """
     SELECT h.id AS hold_id, i.copyid, i.barcode, i.bibid, i.isbn, i.upc, i.call_number, i.status,
-           i.circ_count, bib_years(i.bibid) AS publication_date, bib_publisher(i.bibid) AS publisher
-    FROM hold_request h LEFT JOIN items i ON i.copyid = h.target
+           i.circ_count, b.publication_date, b.publisher
+    FROM hold_request h
+    LEFT JOIN items i ON i.copyid = h.target
+    LEFT JOIN bibs b ON b.id = i.bibid
     WHERE h.hold_type = 'C'
 """
 

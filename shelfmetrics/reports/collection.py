@@ -89,7 +89,7 @@ def age_profile(tables: SourceTables, as_of: datetime) -> DataFrame:
     """Each system's live items and this year's loans, by format and decade (-1 if unknown or future)."""
     year = marc.publication_years("fields")[0].cast("int")
     titles = (
-        catalog.parsed(tables.bib_record)
+        catalog.parsed(tables.bib_record, marc.IMPRINT_TAGS)
         .select(F.col("id").alias("bibid"), catalog.material_type().alias("mat_type"), year.alias("year"))
         .selectExpr("bibid", "mat_type", f"if(year <= {as_utc(as_of).year}, year - year % 10, -1) AS decade")
     )

@@ -21,7 +21,8 @@ _RANGES_PER_READER = 8
 class Database:
     """A JDBC source that all executors reach. The address and properties are never shown or logged.
 
-    ``relations`` names the table or view behind a source table where the two names differ.
+    ``relations`` names the table or view behind a source table where the two names differ. JDBC reads
+    timestamps that have no zone in the JVM's zone, so run Spark in UTC if the database has such columns.
     """
 
     url: str = field(repr=False)

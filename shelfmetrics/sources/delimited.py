@@ -52,27 +52,20 @@ def write_delimited(
     per split, which sorts first, makes sure that an empty dataset has its header too.
     """
     columns = list(columns or [name for name in rows.columns if name != split_by])
-    split = F.col(split_by) if split_by else F.lit(0)
-    lines = rows.select(
-        split.cast("int").alias("split"),
-        F.col(order_by).alias("position"),
-        _line(rows, columns, keep_breaks).alias("line"),
-    )
-    blanks = rows.sparkSession.range(0, splits, 1, 1).select(F.col("id").cast("int").alias("split"))
-    starts_file = F.expr(f"NOT is_record OR row_id & {_ROW_IN_TASK} = 0")
-    order = ["split", "is_record", "position"]
+    needed = dict.fromkeys([order_by, *columns])
+    records = rows.selectExpr(f"int({split_by or 0}) AS split", "true AS is_record", *needed)
+    blanks = rows.sparkSession.range(0, splits, 1, 1).selectExpr("int(id) AS split", "false AS is_record")
+    order = ["split", "is_record", order_by]
+    first_line = F.when(F.expr(f"NOT is_record OR row_id & {_ROW_IN_TASK} = 0"), header(columns))
+    line = F.when(F.col("is_record"), _line(rows, columns, keep_breaks))
     written = Observation()
     (
-        lines.unionByName(blanks, allowMissingColumns=True)
-        .withColumn("is_record", F.col("line").isNotNull())
+        records.unionByName(blanks, allowMissingColumns=True)
         .repartitionByRange(*order)
-        .observe(written, *(F.expr(f"count_if(split = {n} AND is_record) AS `{n}`") for n in range(splits)))
+        .observe(written, *(F.expr(f"count(if(split = {n}, 1, NULL)) - 1 AS `{n}`") for n in range(splits)))
         .sortWithinPartitions(order)
         .withColumn("row_id", F.monotonically_increasing_id())
-        .select(
-            *(["split"] if split_by else []),
-            F.concat_ws("\n", F.when(starts_file, header(columns)), "line").alias("text"),
-        )
+        .select(*(["split"] if split_by else []), F.concat_ws("\n", first_line, line).alias("text"))
         .write.partitionBy(["split"] if split_by else [])
         .option("maxRecordsPerFile", 0)
         .text(str(path), compression="gzip" if compress else "none", lineSep="\n")

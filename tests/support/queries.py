@@ -1,0 +1,25 @@
+"""The ready-made queries, found by looking through their packages."""
+
+import importlib
+import inspect
+import pkgutil
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+from shelfmetrics import queries
+
+_TOPICS = [
+    importlib.import_module(f"{queries.__name__}.{module.name}")
+    for module in pkgutil.iter_modules(queries.__path__)
+    if module.ispkg
+]
+
+QUERIES = {
+    name: function
+    for topic in _TOPICS
+    for name, function in inspect.getmembers(topic, inspect.isfunction)
+    if function.__module__ == topic.__name__ and inspect.signature(function).return_annotation is DataFrame
+}
+
+WITH_SQL = [name for name, query in QUERIES.items() if Path(inspect.getfile(query)).with_name(f"{name}.sql").exists()]
