@@ -27,7 +27,6 @@ _EMPTY_ROOT = r"\A\ufeff?(?:\s*+<[?!][^<>]*+>)*+\s*+<[^<>]+/>\s*+\z"
 
 # The usual shape of a record. Whatever matches is well-formed; much that is well-formed does not match.
 _CONTROLS = "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in "\t\n\r")
-_NONCHARACTERS = "￾￿"
 _CHARACTERS = f"[^{_CONTROLS}<&>]*+"
 _ESCAPE = r"&(?:amp|lt|gt|quot|apos|#[1-9]\d{2,3}|#x[2-9A-Fa-f]\p{XDigit}{1,2});"
 _TEXT = f"{_CHARACTERS}(?:{_ESCAPE}{_CHARACTERS})*+"
@@ -45,15 +44,18 @@ _USUAL_RECORD = (
 )
 
 
+def _has_noncharacter(column: str) -> Column:
+    """XML forbids U+FFFE and U+FFFF, but ``from_xml`` lets them pass."""
+    return F.col(column).contains(chr(0xFFFE)) | F.col(column).contains(chr(0xFFFF))
+
+
 def excerpt(column: str, tags: Sequence[str]) -> Column:
     """A record cut down to the data fields with some tags, which is several times cheaper to parse.
 
     Only records of the usual shape are cut. All others stay whole, for the parser to judge.
     """
     text = F.col(column)
-    usual = text.rlike(_USUAL_RECORD)
-    for character in _NONCHARACTERS:
-        usual &= ~text.contains(character)
+    usual = text.rlike(_USUAL_RECORD) & ~_has_noncharacter(column)
     field = rf"""(?s)datafield(?:{_INDICATORS})? tag=.(?:{"|".join(tags)})["'].*?datafield>"""
     fields = F.concat_ws("<", F.lit("<record>"), F.regexp_extract_all(text, F.lit(field), 0), F.lit("/record>"))
     return F.when(usual, F.regexp_replace(fields, "(</?)[a-z]++:", "$1")).otherwise(text)
@@ -81,7 +83,8 @@ def datafields(column: str) -> Column:
 
     def fields(record: Column) -> Column:
         whole = record["end_of_text"].isNotNull() | F.col(column).rlike(_EMPTY_ROOT)
-        return F.when(record["_corrupt_record"].isNull() & whole, F.coalesce(record["datafield"], F.array()))
+        sound = record["_corrupt_record"].isNull() & whole & ~_has_noncharacter(column)
+        return F.when(sound, F.coalesce(record["datafield"], F.array()))
 
     # The one-element array binds the parsed record, so that it is parsed once however often it is used.
     return F.transform(F.array(F.from_xml(marked, _RECORD_SCHEMA, _OPTIONS)), fields)[0]

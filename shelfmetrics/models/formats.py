@@ -32,19 +32,23 @@ def missing_formats(tables: SourceTables, split: datetime) -> DataFrame:
         spread(tables.bib_record, "id").select(
             F.col("id").alias("bibid"),
             known_format().alias("known_format"),
-            (known_format().isNotNull() & (F.col("edit_date") < instant(split))).eqNullSafe(True).alias("trains"),
+            F.when(F.col("edit_date") < instant(split), known_format()).alias("example_of"),
             F.array_distinct(F.regexp_extract_all(text, F.lit(_TOKEN), 0)).alias("tokens"),
         ),
-        training=F.count_if("trains"),
+        first=F.min("example_of"),
+        last=F.max("example_of"),
     )
-    rest = records.frame.where("NOT trains")
-    if not records.measures["training"]:
-        return rest.select("bibid", "known_format", F.lit(UNKNOWN).alias("predicted_format"))
+    examples, rest = records.frame.dropna(subset="example_of"), records.frame.where("example_of IS NULL")
+    if records.measures["first"] == records.measures["last"]:
+        only_format = F.coalesce(F.lit(records.measures["first"]), F.lit(UNKNOWN))
+        return rest.select("bibid", "known_format", only_format.alias("predicted_format"))
     stages = [
-        StringIndexer(inputCol="known_format", outputCol="label"),
+        # The spare label of "keep" makes the model multinomial even for two formats. In Spark 4.1 a
+        # two-class model cannot be sent to the executors of a session that has observed a DataFrame.
+        StringIndexer(inputCol="example_of", outputCol="label", handleInvalid="keep"),
         CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY),
         LogisticRegression(regParam=0.002, standardization=False, maxIter=25, tol=1e-4),
     ]
-    formats, words, classifier = Pipeline(stages=stages).fit(records.frame.where("trains")).stages
+    formats, words, classifier = Pipeline(stages=stages).fit(examples).stages
     predicted = F.lit(formats.labels)[F.col("prediction").cast("int")].alias("predicted_format")
     return classifier.transform(words.transform(rest)).select("bibid", "known_format", predicted)

@@ -109,7 +109,7 @@ def usage_segments(tables: SourceTables, as_of: datetime, segments: int = 5) ->
     counted = pin(counted).frame
     point = array_to_vector(F.array(*map(F.log1p, PATRON_COUNT_COLUMNS)))
     points = pin(counted.groupBy(PATRON_COUNT_COLUMNS).count().withColumn("features", point))
-    if not points.rows:
+    if points.rows < 2:
         return counted.withColumn("segment", F.lit(0))
     model = KMeans(k=segments, weightCol="count", seed=1, tol=0.01).fit(points.frame)
     sizes = [(centre.sum(), number) for number, centre in enumerate(model.clusterCenters())]

@@ -13,7 +13,7 @@ from shelfmetrics.operators.ordered import number_rows, top_per_group
 from shelfmetrics.sources.tables import SourceTables
 
 # The model: this many nearest titles for each title.
-NEIGHBOURS = 25
+NEIGHBOURS = 15
 
 # Added to a title's borrowers, so that a few coincidences are weak evidence.
 _PRIOR_BORROWERS = 10
@@ -35,8 +35,8 @@ def _best_new(scores: DataFrame, borrowed: DataFrame, count: int) -> DataFrame:
 
 def _most_popular(wanted: DataFrame, borrowers: DataFrame) -> DataFrame:
     """For each patron, the ``titles`` most borrowed titles, scored below any learned suggestion."""
-    titles = borrowers.selectExpr("bibid", "-count AS rarity", "count > 0 AS lent")
-    ranked = number_rows(titles, ["lent"], ["rarity", "bibid"]).select("position", "bibid")
+    titles = borrowers.selectExpr("bibid", "-count AS rarity")
+    ranked = number_rows(titles, [], ["rarity", "bibid"]).select("position", "bibid")
     positions = (
         wanted.selectExpr("patronid", "titles", f"explode(sequence(1L, titles, {_RANKS_PER_ROW})) AS first")
         .repartition("patronid", "first")

@@ -31,6 +31,11 @@ def material_type() -> Column:
     return F.coalesce(known_format(), F.lit(UNKNOWN))
 
 
+def headings() -> dict[str, Column]:
+    """The ``title`` and ``author`` as exported."""
+    return {"title": clipped("title", TITLE_WIDTH), "author": clipped("author", AUTHOR_WIDTH)}
+
+
 def parsed(bib_record: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
     """Add each record's ``fields``: all, or at least those with ``tags``. Null if it is not well-formed."""
     xml = marc.excerpt("marc", tags) if tags else F.col("marc")
@@ -70,14 +75,8 @@ def described(bib_record: DataFrame) -> DataFrame:
     return (
         parsed(bib_record, [marc.UPC_TAG, *marc.IMPRINT_TAGS])
         .withColumns({"well_formed": F.col("fields").isNotNull(), **lists})
-        .withColumns(
-            {
-                **{name: rendered_list_or_null(name) for name in lists},
-                "mat_type": material_type(),
-                "title": clipped("title", TITLE_WIDTH),
-                "author": clipped("author", AUTHOR_WIDTH),
-            }
-        )
+        .withColumns({name: rendered_list_or_null(name) for name in lists})
+        .withColumns({"mat_type": material_type(), **headings()})
         .drop("fields")
     )
 

@@ -5,30 +5,39 @@ gets a window of its own, and a summary of the earlier ranges is carried into it
 more than once, so pin it if it is costly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfmetrics.operators.joins import match_nulls, pin
 
 GROUP_ROWS_PER_TASK = 100_000
 
+_CARRIED = ("_range", "_before")
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _split(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of large groups (if any) with their ``_range`` number."""
+def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number the rows' ranges. Their bounds are sampled afresh on every evaluation, so they are stored."""
+    return pin(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())).frame
+
+
+def _by_size(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], whole: _Step, in_ranges: _Step
+) -> DataFrame:
+    """Apply ``whole`` to the ordinary groups and ``in_ranges`` to the large ones, or to a table without keys."""
+    if not keys:
+        return in_ranges(_ranges(rows, order))
     large = pin(rows.groupBy(*keys).count().where(F.col("count") > GROUP_ROWS_PER_TASK).drop("count"))
     if not large.rows:
-        return rows, None
-    large_keys = large.hinted()
-    ranges = match_nulls(rows, large_keys, keys, "semi").repartitionByRange(*keys, *order)
-    # Range bounds are sampled afresh on every evaluation, so the numbers are stored before they are used.
-    numbered = pin(ranges.withColumn("_range", F.spark_partition_id())).frame
-    return match_nulls(rows, large_keys, keys, "anti"), numbered
+        return whole(rows)
+    ordinary, crowded = (match_nulls(rows, large.hinted(), keys, how) for how in ("anti", "semi"))
+    return whole(ordinary).unionByName(in_ranges(_ranges(crowded, [*keys, *order])))
 
 
 def _with_carry(ranges: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,45 +46,46 @@ def _with_carry(ranges: DataFrame, carry: DataFrame, keys: Sequence[str]) -> Dat
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``. ``order`` has no ties."""
-    ordinary, ranges = _split(rows, keys, order)
-    group = Window.partitionBy(*keys).orderBy(*order)
-    everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = ordinary.withColumns(
-        {"position": F.row_number().over(group).cast("long"), "group_size": F.count("*").over(everything)}
-    )
-    if ranges is None:
-        return numbered
-    carry = (
-        ranges.groupBy(*keys, "_range")
-        .count()
-        .select(
+
+    def position(*within: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("long")
+
+    def whole(groups: DataFrame) -> DataFrame:
+        size = F.count("*").over(Window.partitionBy(*keys))
+        return groups.withColumns({"position": position(*keys), "group_size": size})
+
+    def in_ranges(ranges: DataFrame) -> DataFrame:
+        sizes = ranges.groupBy(*keys, "_range").count()
+        carry = sizes.select(
             *keys,
             "_range",
             F.coalesce(F.sum("count").over(_earlier(keys, ["_range"])), F.lit(0)).alias("_before"),
             F.sum("count").over(Window.partitionBy(*keys)).alias("group_size"),
         )
-    )
-    within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    carried = _with_carry(ranges, carry, keys).withColumn("position", F.col("_before") + within)
-    return numbered.unionByName(carried.drop("_range", "_before"))
+        carried = _with_carry(ranges, carry, keys)
+        return carried.withColumn("position", F.col("_before") + position(*keys, "_range")).drop(*_CARRIED)
+
+    return _by_size(rows, keys, order, whole, in_ranges)
 
 
 def previous_max(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add, as ``name``, the greatest ``value`` among the earlier rows of the group; null for the first."""
-    ordinary, ranges = _split(rows, keys, order)
-    result = ordinary.withColumn(name, F.max(value).over(_earlier(keys, order)))
-    if ranges is None:
-        return result
-    carry = (
-        ranges.groupBy(*keys, "_range")
-        .agg(F.max(value).alias("_most"))
-        .select(*keys, "_range", F.max("_most").over(_earlier(keys, ["_range"])).alias("_before"))
-    )
-    within = F.max(value).over(_earlier([*keys, "_range"], order))
-    carried = _with_carry(ranges, carry, keys).withColumn(name, F.greatest("_before", within))
-    return result.unionByName(carried.drop("_range", "_before"))
+
+    def whole(groups: DataFrame) -> DataFrame:
+        return groups.withColumn(name, F.max(value).over(_earlier(keys, order)))
+
+    def in_ranges(ranges: DataFrame) -> DataFrame:
+        carry = (
+            ranges.groupBy(*keys, "_range")
+            .agg(F.max(value).alias("_most"))
+            .select(*keys, "_range", F.max("_most").over(_earlier(keys, ["_range"])).alias("_before"))
+        )
+        within = F.max(value).over(_earlier([*keys, "_range"], order))
+        return _with_carry(ranges, carry, keys).withColumn(name, F.greatest("_before", within)).drop(*_CARRIED)
+
+    return _by_size(rows, keys, order, whole, in_ranges)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:

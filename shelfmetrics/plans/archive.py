@@ -126,14 +126,14 @@ class Archive:
         run.folder.write_text(MANIFEST, _to_json([asdict(entry) for entry in entries]))
         return run
 
+    def run(self, name: str) -> Run:
+        """A finished run, by the name of its folder."""
+        stored = json.loads((self.folder / name).read_text(MANIFEST))
+        return Run(self, name, [ManifestEntry.from_json(entry) for entry in stored])
+
     def runs(self) -> list[Run]:
         """The finished runs, oldest first."""
-        manifests = {
-            name: json.loads((self.folder / name).read_text(MANIFEST))
-            for name in self.folder.names()
-            if (self.folder / name / MANIFEST).exists()
-        }
-        runs = [Run(self, name, [*map(ManifestEntry.from_json, found)]) for name, found in manifests.items()]
+        runs = [self.run(name) for name in self.folder.names() if (self.folder / name / MANIFEST).exists()]
         return sorted(runs, key=lambda run: (run.entries[0].as_of, len(run.name), run.name))
 
     def report(self, step: str, outcome: str, **details: object) -> dict:

@@ -76,7 +76,8 @@ def _write_datasets(
             written=[name for name in writes if name not in errors],
             errors={name: str(error) for name, error in errors.items()},
         )
-        raise ExportError(f"could not write {', '.join(errors)}") from next(iter(errors.values()))
+        cause = next(iter(errors.values()))
+        raise ExportError(f"could not write {', '.join(errors)}: {cause}") from cause
     return {name: write.result() for name, write in writes.items()}
 
 

@@ -1,4 +1,4 @@
-"""The receiving side: load delivered files, and merge diffs into stored tables."""
+"""The receiving side: verify and load delivered files, and merge diffs into stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfmetrics.functions.times import from_micros, instant
 from shelfmetrics.operators.datasets import CIRCS, ITEMS, Dataset
 from shelfmetrics.operators.joins import match_nulls, pin
+from shelfmetrics.plans.archive import Run
 from shelfmetrics.sources.delimited import read_delimited
 from shelfmetrics.sources.stored_table import StoredTable
 
@@ -15,6 +16,24 @@ REJECTED_LINES_SCHEMA = "file string, line string, reason string"
 LOAN_IDENTITY = ["copyid", "checkout_date", "checkout_branch", "patron_id"]
 
 
+def verify_run(run: Run) -> DataFrame:
+    """Per dataset: the manifest's ``records``, the ``lines`` found, and whether the files are ``sound``.
+
+    They are if the two agree and no line has another number of fields than the header.
+    """
+    shapes = run.lines().groupBy("dataset", F.regexp_count("line", F.lit("\t")).alias("tabs")).count()
+    return (
+        run.manifest()
+        .join(shapes, "dataset", "left")
+        .groupBy("dataset", "records")
+        .agg(
+            F.expr("zeroifnull(sum(count)) AS lines"),
+            F.expr(r"sum(if(tabs != regexp_count(header, '\t'), count, 0)) AS misshapen_lines"),
+        )
+        .withColumn("sound", F.expr("lines = records AND misshapen_lines = 0"))
+    )
+
+
 def load_files(
     spark: SparkSession, dataset: Dataset, files: object, table: object, quarantine: object
 ) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmetrics.functions.text import normalized, rendered_list
+from shelfmetrics.functions.text import ISBN_MAX_LENGTH, normalized, rendered_list
 from shelfmetrics.operators import catalog
+from shelfmetrics.operators.holds import home_works
 from shelfmetrics.operators.labels import with_call_number
 from shelfmetrics.reports.collection import duplicate_clusters
 from shelfmetrics.sources.tables import open_tables
@@ -24,6 +25,12 @@ def render_value_lists(spark: SparkSession, source: str) -> DataFrame:
     return open_tables(spark, source).bib_record.select("id", rendered_list("summary_isbn").alias("rendered"))
 
 
+def isbn_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """Every indexed ISBN without its qualifiers, one to a row, for matching against other catalogues."""
+    tokens = catalog.isbn_tokens(open_tables(spark, source).bib_field)
+    return tokens.where(f"length(token) <= {ISBN_MAX_LENGTH}").withColumnRenamed("id", "bibid")
+
+
 def bib_isbns(spark: SparkSession, source: str) -> DataFrame:
     """Each title's cleaned ISBNs, longest first."""
     tables = open_tables(spark, source)
@@ -45,6 +52,21 @@ def bib_publishers(spark: SparkSession, source: str) -> DataFrame:
     return catalog.described(open_tables(spark, source).bib_record).select("id", "publisher")
 
 
+def bib_format(spark: SparkSession, source: str) -> DataFrame:
+    """Each title's format as exported."""
+    return open_tables(spark, source).bib_record.select("id", catalog.material_type().alias("mat_type"))
+
+
+def bib_title_author(spark: SparkSession, source: str) -> DataFrame:
+    """Each record's title and author, cut to the exported widths."""
+    return open_tables(spark, source).bib_record.withColumns(catalog.headings()).select("id", "title", "author")
+
+
+def bib_metarecord(spark: SparkSession, source: str) -> DataFrame:
+    """The one work under which each title's work-level holds are counted."""
+    return home_works(open_tables(spark, source).metarecord_map)
+
+
 def call_number_labels(spark: SparkSession, source: str) -> DataFrame:
     """Each volume's full shelf mark."""
     tables = open_tables(spark, source)

@@ -1,9 +1,8 @@
 -- The exported fields of every record.
-SELECT id, isbn, upc, coalesce(attrs['icon_format'], 'unknown') AS mat_type,
-       replace(title[:100], chr(9), '') AS title, replace(author[:50], chr(9), '') AS author,
-       publication_date, publisher
-FROM bib_record
-JOIN {{bib_isbns}} USING (id)
+SELECT *
+FROM {{bib_isbns}}
 JOIN {{bib_upcs}} USING (id)
+JOIN {{bib_format}} USING (id)
+JOIN {{bib_title_author}} USING (id)
 JOIN {{bib_publication_years}} USING (id)
 JOIN {{bib_publishers}} USING (id)

@@ -2,12 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmetrics.operators import holdings
 from shelfmetrics.operators.usage import with_item_usage
 from shelfmetrics.queries.defaults import AS_OF
 from shelfmetrics.reports import collection
 from shelfmetrics.sources.tables import open_tables
 
 
+def live_items(spark: SparkSession, source: str) -> DataFrame:
+    """The consortium's current stock: undeleted items in undeleted volumes, with title and owner."""
+    items = holdings.live_items(open_tables(spark, source))
+    return items.select("copyid", "barcode", "volume_id", "bibid", "owning_lib", "circ_lib")
+
+
 def item_usage(spark: SparkSession, source: str) -> DataFrame:
     """Every item's loan counts, last checkout, last check-in and current due date."""
     tables = open_tables(spark, source)

@@ -42,6 +42,16 @@ def extract_holds(spark: SparkSession, source: str) -> DataFrame:
     return HOLDS.extract(open_tables(spark, source), FULL_RUN)
 
 
+def item_dimensions(spark: SparkSession, source: str) -> DataFrame:
+    """The inventory of the whole consortium, without scope or cut-off."""
+    return ITEMS.everything(open_tables(spark, source), AS_OF)
+
+
+def circ_dimensions(spark: SparkSession, source: str) -> DataFrame:
+    """The whole consortium's loans of live items, without scope or cut-off."""
+    return CIRCS.everything(open_tables(spark, source), AS_OF)
+
+
 def changed_record_ids(spark: SparkSession, source: str) -> DataFrame:
     """The bibs, items, loans, patrons and holds in scope that changed since the last run."""
     return changed_ids(open_tables(spark, source), DIFF_RUN).drop("scope")

@@ -1 +1 @@
-SELECT * FROM {{loan_descriptions}} WHERE checkout_date > '2022-09-01 00:00:00+00'
+SELECT * FROM {{scope_loans}} WHERE checkout_date > '2022-09-01 00:00:00+00'

@@ -1,9 +1,4 @@
-SELECT h.id AS hold_id, t.bibid, o.shortname AS branch,
-       coalesce(d.current_request_count, 0) AS current_request_count,
+SELECT hold_id, bibid, o.shortname AS branch, current_request_count,
        TIMESTAMPTZ '2025-09-01 00:00:00+00' AS report_time
-FROM {{open_holds}} h
-JOIN {{hold_target_bibs}} t ON t.hold_id = h.id
-JOIN org_unit o ON o.id = h.pickup_lib
-LEFT JOIN {{unit_systems}} s ON s.unit = h.pickup_lib
-LEFT JOIN {{hold_demand_by_system}} d ON d.bibid = t.bibid AND d.system_id = s.system_id
+FROM {{open_holds}} h JOIN {{hold_demand}} ON hold_id = h.id JOIN org_unit o ON o.id = h.pickup_lib
 WHERE h.pickup_lib IN {{scope_units}} AND h.request_time > '1000-01-01 00:00:00+00'

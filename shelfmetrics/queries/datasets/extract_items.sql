@@ -1 +1 @@
-SELECT * FROM {{item_descriptions}} WHERE copyid IN (SELECT id FROM {{full_run_ids}} WHERE dataset = 'items')
+SELECT * FROM {{item_dimensions}} WHERE copyid IN (SELECT id FROM {{full_run_ids}} WHERE dataset = 'items')

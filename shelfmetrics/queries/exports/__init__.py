@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfmetrics.operators.changes import changed_loans
 from shelfmetrics.operators.datasets import PATRONS
 from shelfmetrics.operators.org_tree import Scope
+from shelfmetrics.plans.archive import Archive
 from shelfmetrics.plans.export import run_export
 from shelfmetrics.plans.marks import Marks, selection_of
+from shelfmetrics.plans.receiving import verify_run
 from shelfmetrics.plans.settings import ExportSettings
 from shelfmetrics.queries.defaults import AS_OF, FULL_RUN, PREFIX, SCOPE
 from shelfmetrics.session import local_frame, scratch_folder
@@ -42,6 +44,13 @@ def export_first_run(spark: SparkSession, source: str) -> DataFrame:
     return marked.select("dataset", "job_type", "name", "header", "records", "last_run")
 
 
+def export_verified_delivery(spark: SparkSession, source: str) -> DataFrame:
+    """Export and deliver a compressed first run, then check the recipient's copy against its manifest."""
+    settings = trial_settings(spark, source, compress=True, destination=scratch_folder(spark, "recipient"))
+    (run,) = run_export(spark, settings, AS_OF)
+    return verify_run(Archive(spark, settings.destination).run(run.name))
+
+
 def export_state_marks(spark: SparkSession, source: str) -> DataFrame:
     """Follow the marks through a schedule of runs: each run's type, cut-off and number of loans."""
     tables, marks = open_tables(spark, source), Marks(spark, scratch_folder(spark, "marks"))

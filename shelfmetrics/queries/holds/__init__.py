@@ -2,33 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmetrics.operators.holds import demand, with_title
+from shelfmetrics.operators import holds
 from shelfmetrics.queries.defaults import AS_OF
-from shelfmetrics.reports import holds
+from shelfmetrics.reports.holds import outcomes_by_branch, purchase_alerts, queue_positions
 from shelfmetrics.sources.tables import open_tables
 
 
+def open_holds(spark: SparkSession, source: str) -> DataFrame:
+    """The holds that are still waiting."""
+    waiting = holds.open_holds(open_tables(spark, source).hold_request, AS_OF)
+    return waiting.drop("cancel_time", "fulfillment_time")
+
+
 def hold_target_bibs(spark: SparkSession, source: str) -> DataFrame:
     """The catalogue record that each hold is for, whatever its type."""
     tables = open_tables(spark, source)
-    return with_title(tables, tables.hold_request).selectExpr("id AS hold_id", "hold_type", "bibid")
+    return holds.with_title(tables, tables.hold_request).selectExpr("id AS hold_id", "hold_type", "bibid")
 
 
 def hold_demand_by_system(spark: SparkSession, source: str) -> DataFrame:
     """The open holds of all five kinds on each title, pooled over each library system."""
-    return demand(open_tables(spark, source), AS_OF).drop("oldest_request")
+    return holds.demand(open_tables(spark, source), AS_OF).drop("oldest_request")
+
+
+def hold_demand(spark: SparkSession, source: str) -> DataFrame:
+    """For every hold, open or not, its title and the present demand for that title in its system."""
+    tables = open_tables(spark, source)
+    found = holds.with_demand(tables, tables.hold_request, AS_OF)
+    return found.selectExpr("id AS hold_id", "bibid", "current_request_count")
 
 
 def hold_queue_positions(spark: SparkSession, source: str) -> DataFrame:
     """Each open hold's place in the queue for its title within its system."""
-    return holds.queue_positions(open_tables(spark, source), AS_OF)
+    return queue_positions(open_tables(spark, source), AS_OF)
 
 
 def hold_purchase_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Titles with too few copies for a system's demand, and how many to buy."""
-    return holds.purchase_alerts(open_tables(spark, source), AS_OF)
+    return purchase_alerts(open_tables(spark, source), AS_OF)
 
 
 def hold_outcomes_by_branch(spark: SparkSession, source: str) -> DataFrame:
     """How holds ended and how long filled ones waited, per pickup branch and year."""
-    return holds.outcomes_by_branch(open_tables(spark, source), AS_OF)
+    return outcomes_by_branch(open_tables(spark, source), AS_OF)

@@ -2,11 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmetrics.operators import usage
 from shelfmetrics.queries.defaults import AS_OF
 from shelfmetrics.reports import patrons
 from shelfmetrics.sources.tables import open_tables
 
 
+def patron_status(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each patron is barred, deleted, active or inactive."""
+    return open_tables(spark, source).patron.select("id", usage.patron_status()).toDF("patronid", "patron_status")
+
+
+def patron_circ_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Every patron's loans of this year, last year and ever, and the last checkout."""
+    tables = open_tables(spark, source)
+    return usage.with_patron_loans(tables.patron.selectExpr("id AS patronid"), tables.circulation, AS_OF)
+
+
+def patron_last_active(spark: SparkSession, source: str) -> DataFrame:
+    """The latest use of every card that was ever used."""
+    return usage.last_activity(open_tables(spark, source).patron_activity)
+
+
+def latest_address(spark: SparkSession, source: str) -> DataFrame:
+    """The current address of every patron who has one."""
+    return usage.current_addresses(open_tables(spark, source).patron_address)
+
+
 def patron_engagement_by_branch(spark: SparkSession, source: str) -> DataFrame:
     """Each branch's card holders as borrowers, online-only users, lapsed and never active."""
     return patrons.engagement_by_branch(open_tables(spark, source), AS_OF)

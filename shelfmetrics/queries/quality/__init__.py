@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmetrics.operators.datasets import DATASETS
+from shelfmetrics.plans.marks import OVERLAP
 from shelfmetrics.queries.defaults import DIFF_RUN, FULL_RUN
 from shelfmetrics.reports import quality
 from shelfmetrics.session import run_concurrently, scratch_folder
@@ -39,3 +40,8 @@ def extract_cross_check(spark: SparkSession, source: str) -> DataFrame:
 def diff_missed_changes(spark: SparkSession, source: str) -> DataFrame:
     """The deletions, returns, closed holds and new usage since the last run that a diff leaves out."""
     return quality.missed_changes(open_tables(spark, source), DIFF_RUN)
+
+
+def late_entered_loans(spark: SparkSession, source: str) -> DataFrame:
+    """Loans that were entered too long after their start for the overlap between diffs to catch them."""
+    return quality.late_loans(open_tables(spark, source), OVERLAP)

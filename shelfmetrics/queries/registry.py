@@ -1,9 +1,8 @@
-"""The ready-made queries, found by looking through their packages."""
+"""The ready-made queries by name, found by looking through their packages."""
 
 import importlib
 import inspect
 import pkgutil
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -21,5 +20,3 @@ QUERIES = {
     for name, function in inspect.getmembers(topic, inspect.isfunction)
     if function.__module__ == topic.__name__ and inspect.signature(function).return_annotation is DataFrame
 }
-
-WITH_SQL = [name for name, query in QUERIES.items() if Path(inspect.getfile(query)).with_name(f"{name}.sql").exists()]

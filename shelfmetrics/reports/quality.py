@@ -1,18 +1,20 @@
 """Checks on the source and on an export: gaps, broken links, and what the recipient will not get."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmetrics.functions.text import stripped_sql
-from shelfmetrics.functions.times import instant
+from shelfmetrics.functions.times import MICROS_PER_DAY, instant, micros_between
 from shelfmetrics.operators import catalog
 from shelfmetrics.operators.changes import BEGINNING, Selection
 from shelfmetrics.operators.holdings import LIVE, live_items, live_loans, loans, placed_items
 from shelfmetrics.operators.joins import lookup, pin, union_all
 from shelfmetrics.operators.labels import codes
+from shelfmetrics.operators.ordered import previous_max
 from shelfmetrics.session import local_frame
 from shelfmetrics.sources.schemas import SOURCE_SCHEMAS
 from shelfmetrics.sources.stored_table import StoredTable
@@ -186,6 +188,21 @@ def missed_changes(tables: SourceTables, selection: Selection) -> DataFrame:
     )
 
 
+def late_loans(tables: SourceTables, overlap: timedelta) -> DataFrame:
+    """Loans entered more than ``overlap`` after they began, which a run in between loses for good.
+
+    Ids are given in order of entry, so a loan was entered no sooner than any earlier id began.
+    """
+    started = loans(tables).where("xact_start IS NOT NULL").select("circ_id", "circ_lib", "xact_start")
+    delay = micros_between("xact_start", "entered_after")
+    return (
+        previous_max(started, [], ["circ_id"], "xact_start", "entered_after")
+        .where(delay > overlap // timedelta(microseconds=1))
+        .withColumn("days_late", delay / MICROS_PER_DAY)
+        .withColumnRenamed("xact_start", "checkout_date")
+    )
+
+
 def catalog_problems(tables: SourceTables) -> DataFrame:
     """One row per record and ``problem``: broken XML, no title or format, a missing or stale index.
 

@@ -4,30 +4,47 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfmetrics.functions.times import as_utc, instant
+from shelfmetrics.session import scratch_folder
 from shelfmetrics.sources.files import Folder
-from shelfmetrics.sources.schemas import SOURCE_SCHEMAS, checked_schema
+from shelfmetrics.sources.normalized import fold
+from shelfmetrics.sources.schemas import checked_schema, declared_schema
 from shelfmetrics.sources.tables import SourceTables
 
 _RANGES_PER_READER = 8
 
 
+def _decoded(rows: DataFrame, table: str) -> DataFrame:
+    """Parse the lists and maps that the database serves as JSON text, since JDBC has no map type."""
+    declared = {each.name: each.dataType for each in declared_schema(table)}
+    nested = {
+        name: F.from_json(name, declared[name.lower()], {"mode": "FAILFAST"})
+        for name, kind in rows.dtypes
+        if kind == "string" and isinstance(declared.get(name.lower()), T.ArrayType | T.MapType)
+    }
+    return rows.withColumns(nested)
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC source that all executors reach. The address and properties are never shown or logged.
 
-    ``relations`` names the table or view behind a source table where the two names differ. JDBC reads
-    timestamps that have no zone in the JVM's zone, so run Spark in UTC if the database has such columns.
+    The database holds the twelve source tables or, if ``normalized``, the nineteen relations behind
+    them. ``relations`` gives the database's own name for any of these. JDBC reads timestamps that
+    have no zone in the JVM's zone, so run Spark in UTC if the database has such columns.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     relations: Mapping[str, str] = field(default_factory=dict)
+    normalized: bool = False
     readers: int = 8
     page_size: int = 500
 
@@ -65,16 +82,14 @@ class Database:
             seen += rows
         return boundaries
 
-    def read(
-        self, spark: SparkSession, table: str, changed: tuple[str, datetime] | None = None
-    ) -> DataFrame:
-        """A source table in its declared schema; with ``changed``, the rows whose column is after a time.
+    def read(self, spark: SparkSession, table: str, changed: tuple[str, datetime] | None = None) -> DataFrame:
+        """A table in its declared schema; with ``changed``, only the rows whose column is after a time.
 
         The readers' ranges of the table's first column touch and are open at both ends, so every
         row is read exactly once. Filters and column choices are passed on to the database.
         """
         relation = self.relations.get(table, table)
-        stored = self._query(spark, relation).schema
+        stored = _decoded(self._query(spark, relation), table).schema
         schema = checked_schema(table, stored)
         quoted = {name.lower(): f'"{name}"' for name in stored.names}
         key = quoted[schema.names[0]]
@@ -88,13 +103,9 @@ class Database:
             inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
             predicates = [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
         declared = [F.col(each.name).cast(each.dataType).alias(each.name) for each in schema]
-        rows = self._query(spark, relation, predicates).select(declared)
+        rows = _decoded(self._query(spark, relation, predicates), table).select(declared)
         return rows.where(F.col(column) > instant(since)) if changed else rows
 
-    def tables(self, spark: SparkSession) -> SourceTables:
-        """The source tables, read straight from the database each time that a job scans them."""
-        return SourceTables(spark, lambda table: self.read(spark, table))
-
     def land(
         self, spark: SparkSession, table: str, folder: object, changed: tuple[str, datetime] | None = None
     ) -> DataFrame:
@@ -103,4 +114,13 @@ class Database:
         with landing.staging() as staged:
             self.read(spark, table, changed).write.parquet(str(staged / table))
             (staged / table).move_to(landing / f"{table}.parquet")
-        return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{landing}/{table}.parquet")
+        return spark.read.schema(declared_schema(table)).parquet(f"{landing}/{table}.parquet")
+
+    def tables(self, spark: SparkSession) -> SourceTables:
+        """The source tables, each landed in the shared folder when it is first used.
+
+        A job scans some tables several times. This way the database serves each only once, and all
+        scans, and all retries of lost tasks, see the same rows.
+        """
+        land = partial(self.land, spark, folder=scratch_folder(spark, "landing"))
+        return SourceTables(spark, partial(fold, read=land) if self.normalized else land)

@@ -38,6 +38,21 @@ SOURCE_SCHEMAS = {
     ),
 }
 
+# The relations that a normalised source has in place of four of the tables; see ``normalized``.
+RELATION_SCHEMAS = {
+    "bib": "id bigint, marc string, edit_date timestamp",
+    "bib_summary": "id bigint, title string, author string, isbn array<string>",
+    "bib_attr": "id bigint, attrs map<string,string>",
+    "item": SOURCE_SCHEMAS["item_copy"].removesuffix(", part_id bigint"),
+    "item_part": "target_copy bigint, part bigint",
+    "metarecord": "id bigint, master_record bigint",
+    "metarecord_source": "metarecord bigint, source bigint",
+    "item_status": "id bigint, name string",
+    "item_location": "id bigint, name string",
+    "volume_prefix": "id bigint, label string",
+    "volume_suffix": "id bigint, label string",
+}
+
 # Stored types that a declared type takes in without loss. Timestamps without a zone are read as UTC.
 _READABLE_AS = {
     T.LongType: (T.ByteType, T.ShortType, T.IntegerType, T.LongType),
@@ -60,12 +75,17 @@ def _readable(stored: T.DataType, declared: T.DataType) -> bool:
     return True
 
 
+def declared_schema(table: str) -> T.StructType:
+    """The schema of a source table or relation."""
+    return T.StructType.fromDDL((SOURCE_SCHEMAS | RELATION_SCHEMAS)[table])
+
+
 def checked_schema(table: str, stored: T.StructType) -> T.StructType:
     """The table's declared schema, provided that ``stored`` can be read as it.
 
     Spark reads a missing column as nulls, which would quietly empty an export.
     """
-    declared = T.StructType.fromDDL(SOURCE_SCHEMAS[table])
+    declared = declared_schema(table)
     stored_types = {field.name.lower(): field.dataType for field in stored}
     problems = []
     for field in declared:

@@ -1,6 +1,7 @@
 """The source tables of one consortium, opened when they are first used."""
 
 import os
+import threading
 from collections.abc import Callable
 
 import pyarrow.parquet as pq
@@ -37,14 +38,19 @@ class SourceTables:
         self.spark = spark
         self.tree = tree or OrgTree(lambda: self.org_unit)
         self._load = load
+        self._opened: dict[str, DataFrame] = {}
+        self._locks = {table: threading.Lock() for table in SOURCE_SCHEMAS}
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SOURCE_SCHEMAS:
             raise AttributeError(f"no source table is named {table}")
-        return self.__dict__.setdefault(table, self._load(table))
+        return self[table]
 
     def __getitem__(self, table: str) -> DataFrame:
-        return getattr(self, table)
+        with self._locks[table]:
+            if table not in self._opened:
+                self._opened[table] = self._load(table)
+            return self._opened[table]
 
     def replace(self, **tables: DataFrame) -> "SourceTables":
         """The same source with some tables swapped, for instance for a part of their rows."""

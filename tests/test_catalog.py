@@ -17,7 +17,7 @@ SOUND = marc(("024", "a", "1"))
 UNUSUAL = [
     "<record/>",
     '<?xml version="1.0"?>\n<!-- exported --><record></record>\n<!-- end -->',
-    "﻿" + SOUND,
+    "\ufeff" + SOUND,
     '<m:record xmlns:m="x"><m:datafield tag="024"><m:subfield code="a">1</m:subfield></m:datafield></m:record>',
     "<record><datafield/><datafield><subfield/><subfield>no code</subfield></datafield></record>",
     "<record><datafield tag='&#48;24'><subfield code=' a'>007</subfield></datafield></record>",
@@ -40,7 +40,7 @@ BROKEN = [
     "<record><a:datafield></b:datafield></record>",
     "<record><!-- a -- b --></record>",
     SOUND.replace("</record>", "<leader>a & b</leader></record>"),
-    *(marc(("500", "a", text)) for text in ("&nbsp;", "&#1;", "\x01", "]]>", "&#xD800;", "￿")),
+    *(marc(("500", "a", text)) for text in ("&nbsp;", "&#1;", "\x01", "]]>", "&#xD800;", "\uffff")),
 ]
 
 

@@ -58,7 +58,6 @@ def test_suggestions_beat_the_most_popular_titles(spark, source):
         len(after[usr].intersection([title for title in popular[: len(seen) + 10] if title not in seen][:10]))
         for usr, seen in before.items()
     )
-    print("METRIC recommend", hits, popular_hits)
     assert hits > popular_hits
 
 
@@ -81,7 +80,6 @@ def test_lapse_risk_ranks_those_who_lapse_higher(spark, source):
     gone, stayed = (sorted(risk for _, lapsed, risk in found if lapsed is label) for label in (True, False))
     wins = sum(bisect.bisect_left(stayed, risk) + bisect.bisect_right(stayed, risk) for risk in gone) / 2
     assert all(0 <= risk <= 1 for *_, risk in found)
-    print("METRIC lapse", wins / len(gone) / len(stayed), len(gone), len(stayed))
     assert wins / len(gone) / len(stayed) >= (0.68 if min(len(gone), len(stayed)) >= 1000 else 0.6)
 
 
@@ -94,7 +92,6 @@ def test_hold_waits_beat_the_median(spark, source):
     assert list(ids) == sorted(hold["id"] for hold in filled if hold["request_time"] >= YEAR_SPLIT)
     assert list(actual) == pytest.approx([waits[hold] for hold in ids]) and min(predicted) >= 0
     error, simple_error = (np.abs(np.log1p(guess) - np.log1p(actual)).mean() for guess in (predicted, median))
-    print("METRIC wait", error / simple_error)
     assert error <= 0.95 * simple_error
 
 
@@ -109,7 +106,6 @@ def test_the_forecast_beats_last_week_and_the_recent_mean(spark, source):
         mean = statistics.mean(lent[system, offset] for offset in range(-28, 0))
         for rule, guess in (("model", predicted), ("last week", last_week), ("mean", mean)):
             errors[rule] += (guess - actual) ** 2
-    print("METRIC forecast", errors)
     assert errors["model"] < min(errors["last week"], errors["mean"])
 
 
@@ -121,7 +117,6 @@ def test_segments_are_tight_and_ordered_by_use(spark, source):
     points = np.log1p(found[:, 1:4])
     segments = [points[found[:, 4] == number] for number in range(5)]
     assert sum(map(len, segments)) == len(points) and np.all(np.diff([each.mean() for each in segments]) > 0)
-    print("METRIC segments", sum(len(each) * each.var(axis=0).sum() for each in segments) / len(points) / points.var(axis=0).sum())
     assert sum(len(each) * each.var(axis=0).sum() for each in segments) <= len(points) * points.var(axis=0).sum() / 4
 
 
@@ -137,7 +132,6 @@ def test_formats_beat_the_commonest_one(spark, source):
     assert [row[:2] for row in found] == sorted(known.items()) and {row[2] for row in found} <= set(training)
     commonest = statistics.mode(training)
     gains = [(label == guess) - (label == commonest) for _, label, guess in found if label is not None]
-    print("METRIC formats", statistics.mean(gains))
     assert statistics.mean(gains) >= 0.1
 
 
@@ -166,6 +160,14 @@ def test_models_cope_with_awkward_rows(spark, awkward):
     assert {row[-1] for row in rows(queries.predict_missing_format(spark, awkward))} <= {"", "book", "dvd"}
 
 
+def test_two_formats_are_told_apart(make_tables):
+    words = {"book": "pages", "dvd": "videodisc"}
+    examples = [{"title": word, "attrs": {"icon_format": name}} for name, word in words.items()] * 3
+    records = [{"title": "Pages"}, {"title": "Videodisc", "marc": None}, *examples]
+    tables = make_tables(bib_record=[{"id": n, **record} for n, record in enumerate(records)])
+    assert rows(formats.missing_formats(tables, YEAR_SPLIT)) == [(0, None, "book"), (1, None, "dvd")]
+
+
 @pytest.mark.parametrize("examples", [0, 1])
 def test_models_cope_with_next_to_nothing_to_learn_from(make_tables, examples):
     early, late = at("2024-04-01"), at("2025-02-01")

@@ -1,11 +1,16 @@
 """Every query that has a DuckDB statement returns exactly that statement's rows."""
 
+import inspect
+from pathlib import Path
+
 import pytest
 
+from shelfmetrics.queries.registry import QUERIES
 from shelfmetrics.queries.statements import statement
-from tests.support.queries import QUERIES, WITH_SQL
 from tests.support.results import assert_matches_sql
 
+WITH_SQL = [name for name, query in QUERIES.items() if Path(inspect.getfile(query)).with_name(f"{name}.sql").exists()]
+
 
 @pytest.mark.parametrize("source", ["sample", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmetrics.sources.database import Database
-from shelfmetrics.sources.schemas import LayoutError
+from shelfmetrics.sources.schemas import SOURCE_SCHEMAS, LayoutError
 from shelfmetrics.sources.tables import open_tables, read_table
 from tests.support.results import rows
 from tests.support.tables import at
@@ -75,7 +75,7 @@ def test_changed_rows_are_landed_exactly_once(spark, loans, tmp_path, readers, p
 
 
 def test_readers_share_the_rows_despite_wide_gaps_in_the_ids(spark, loans):
-    read = Database(embedded_database(circulation=loans), readers=4).tables(spark).circulation
+    read = Database(embedded_database(circulation=loans), readers=4).read(spark, "circulation")
     shares = [count for _, count in rows(read.groupBy(F.spark_partition_id()).count())]
     assert len(shares) == 4 and sum(shares) == 492 and max(shares) <= 1.5 * 123
 
@@ -87,6 +87,33 @@ def test_rows_without_a_key_are_read_too(spark, make_tables):
     assert rows(database.read(spark, "patron_activity", ("event_time", at("2030-01-01")))) == []
 
 
+def test_a_normalised_database_folds_into_the_source_tables(spark, awkward):
+    tables = open_tables(spark, awkward)
+    bibs, items, works = tables.bib_record, tables.item_copy, tables.metarecord_map
+
+    def labels(kind, column):
+        return tables.code_label.where(F.col("kind") == kind).selectExpr("id", f"label AS {column}")
+
+    folded = {"bib_record", "item_copy", "metarecord_map", "code_label"}
+    url = embedded_database(
+        **{name: tables[name] for name in SOURCE_SCHEMAS.keys() - folded},
+        bib=bibs.select("id", "marc", "edit_date"),
+        bib_summary=bibs.selectExpr("id", "title", "author", "to_json(summary_isbn) AS isbn"),
+        bib_attr=bibs.selectExpr("id", "to_json(attrs, map('ignoreNullFields', 'false')) AS attrs").dropna(),
+        item=items.drop("part_id"),
+        item_part=items.selectExpr("part_id AS part", "id AS target_copy").dropna(),
+        metarecord=works.selectExpr("metarecord AS id", "master_record").distinct(),
+        metarecord_source=works.drop("master_record"),
+        item_status=labels("status", "name"),
+        item_location=labels("location", "name"),
+        volume_prefix=labels("prefix", "label"),
+        volume_suffix=labels("suffix", "label"),
+    )
+    read = Database(url, normalized=True, readers=1).tables(spark)
+    for name in SOURCE_SCHEMAS:
+        assert read[name].dtypes == tables[name].dtypes and rows(read[name]) == rows(tables[name])
+
+
 def test_a_database_never_shows_its_password(spark, loans):
     # The password is made up for the test.
     database = Database(embedded_database(circulation=loans), {"password": "made-up-secret"})

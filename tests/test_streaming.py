@@ -66,7 +66,7 @@ def grouped(pairs):
 
 def test_loan_export(feed, tables, awkward):
     found = feed(lambda loans, path: extracts.loan_export(tables, loans, SCOPE, path), "circulation")
-    assert rows(found) == rows(run_sql(awkward, statement("loan_descriptions")))
+    assert rows(found) == rows(run_sql(awkward, statement("scope_loans")))
 
 
 def test_bib_fields_and_their_quarantine(feed, spark, awkward, tmp_path):

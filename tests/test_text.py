@@ -33,7 +33,7 @@ def normalize(value):
 def test_comparison_form(spark):
     cases = {
         "Éditions Nord,": "editions nord",
-        "Éditions  Nord": "editions nord",
+        "E\u0301ditions  Nord": "editions nord",
         "L'Œuvre [d’Ægir] – Straße": "loeuvre daegir strasse",
         "C++ & C# @home_1": "c++ & c# @home 1",
         "ﬁn ２０": "fin 20",
