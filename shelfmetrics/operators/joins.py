@@ -1,5 +1,6 @@
 """Joins that survive hot keys, and the one place where anything is broadcast."""
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.session import shared_folder
 
+# Some tens of megabytes, for rows of a few ids.
 BROADCAST_ROWS = 2_000_000
 
+_ROW_GROUPS_PER_FILE = 4
+
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], tests: list[str], how: str) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
@@ -22,12 +26,13 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     """Join on equally named keys, the first an id that any share of ``rows`` may have.
 
     Adaptive execution splits an oversized join partition over many tasks, but only if both inputs
-    come straight from a shuffle and no later step relies on the join's layout. A side that was just
-    aggregated by the key, or an aggregation that follows, silently turns the splitting off.
-    Comparing the ids' bitwise complements gives the same matches, in a layout that nothing else shares.
+    come straight from a shuffle and no later step relies on the join's layout. An aggregation or
+    join on the same key, just before or after, silently turns the splitting off. So both ids are
+    XORed with a number particular to this join: the same matches, in a layout that nothing else shares.
     """
     first, *rest = [on] if isinstance(on, str) else on
-    tests = [f"~{first} = ~_other_{first}", *(f"{key} = _other_{key}" for key in rest)]
+    mask = zlib.crc32(" ".join([how, *other.columns]).encode())
+    tests = [f"{first} ^ {mask}L = _other_{first} ^ {mask}L", *(f"{key} = _other_{key}" for key in rest)]
     return _join(rows, other, [first, *rest], tests, how)
 
 
@@ -80,6 +85,6 @@ def pin(rows: DataFrame, **measures: Column) -> Pinned:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a scan of too few files among all cores, ahead of work that costs far more than a shuffle."""
+    """Share a scan of far too few files among all cores, ahead of work that costs much more than a shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, key) if 0 < _ROW_GROUPS_PER_FILE * len(rows.inputFiles()) <= cores else rows
