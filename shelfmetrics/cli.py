@@ -9,7 +9,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from shelfmetrics.plans.archive import Archive
-from shelfmetrics.plans.export import DeliveryError, ExportError, deliver_all, run_export, scopes_by_folder
+from shelfmetrics.plans.export import DeliveryError, ExportError, retry_deliveries, run_export
 from shelfmetrics.plans.receiving import verify_run
 from shelfmetrics.plans.settings import SettingsError, read_settings
 from shelfmetrics.queries.registry import QUERIES
@@ -28,10 +28,7 @@ def _export(options: argparse.Namespace) -> int:
 
 def _deliver(options: argparse.Namespace) -> int:
     settings = read_settings(options.settings)
-    if not settings.destination:
-        raise SettingsError("destination is missing")
-    spark = build_session()
-    deliver_all(spark, settings, list(scopes_by_folder(settings.tables(spark), settings)))
+    retry_deliveries(build_session(), settings)
     return 0
 
 

@@ -70,6 +70,11 @@ class Run:
         """The folder of the datasets and the manifest."""
         return self.archive.folder / self.name
 
+    @property
+    def state_key(self) -> str:
+        """The prefix and scope that were exported."""
+        return self.entries[0].state_key
+
     def files(self, dataset: str) -> Folder:
         """The folder of one dataset's files."""
         return next(self.folder / entry.name for entry in self.entries if entry.dataset == dataset)

@@ -37,10 +37,11 @@ def deliver(run: Run, destination: object) -> dict:
     return run.archive.report("delivery", "delivered", **details)
 
 
-def deliver_pending(archive: Archive, destination: object) -> list[dict]:
-    """Deliver the runs that have not reached ``destination``, oldest first, and return the reports.
+def deliver_pending(archive: Archive, state_key: str, destination: object) -> list[dict]:
+    """Deliver one scope's runs that have not reached ``destination``, oldest first; returns the reports.
 
     It stops at the first failure, so that the recipient never gets a diff ahead of an earlier one.
+    Other scopes may share the archive, but their runs are for other recipients.
     """
     recipient = str(Folder(archive.folder.spark, destination))
     delivered = {
@@ -50,7 +51,7 @@ def deliver_pending(archive: Archive, destination: object) -> list[dict]:
     }
     reports = []
     for run in archive.runs():
-        if run.name not in delivered:
+        if run.state_key == state_key and run.name not in delivered:
             reports.append(deliver(run, recipient))
             if reports[-1]["outcome"] == "failed":
                 break

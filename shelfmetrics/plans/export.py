@@ -1,7 +1,7 @@
 """The export: choose what changed, write five datasets, archive them, advance the marks, deliver."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,8 @@ from shelfmetrics.operators.org_tree import Scope
 from shelfmetrics.plans import sql_definitions
 from shelfmetrics.plans.archive import Archive, Run
 from shelfmetrics.plans.delivery import deliver_pending
-from shelfmetrics.plans.marks import Marks, RunPlan, selection_of
-from shelfmetrics.plans.settings import ExportSettings
+from shelfmetrics.plans.marks import Marks, RunPlan, selection_of, state_keys
+from shelfmetrics.plans.settings import ExportSettings, SettingsError
 from shelfmetrics.session import run_concurrently
 from shelfmetrics.sources.delimited import write_delimited
 from shelfmetrics.sources.files import Folder
@@ -87,32 +87,45 @@ def _export(
     """Export several scopes in one pass over the source tables."""
     marks = Marks(tables.spark, settings.state)
     plans = marks.plan(tables.tree, list(scopes.values()), settings.prefix, as_of, settings.full)
-    root = Folder(tables.spark, settings.archive)
-    runs = []
+    root, subfolders = Folder(tables.spark, settings.archive), list(scopes)
     with root.staging() as staged:
         counts = _write_datasets(tables, settings, plans, staged)
-        for index, (subfolder, plan) in enumerate(zip(scopes, plans, strict=True)):
+
+        def publish(index: int) -> Run:
             files = {name: staged / name / f"split={index}" for name in DATASETS}
             records = {name: counts[name][index] for name in DATASETS}
-            runs.append(Archive(tables.spark, root / subfolder).publish(plan, settings.prefix, files, records))
-            log.info("archived %s: %s", runs[-1].folder, records)
+            run = Archive(tables.spark, root / subfolders[index]).publish(plans[index], settings.prefix, files, records)
+            log.info("archived %s: %s", run.folder, records)
+            return run
+
+        runs = [run.result() for run in run_concurrently(tables.spark, publish, range(len(plans))).values()]
     marks.advance([plan.state_key for plan in plans], as_of)
     return runs
 
 
-def deliver_all(spark: SparkSession, settings: ExportSettings, subfolders: Sequence[str]) -> None:
-    """Deliver whatever has not been delivered from the archive's subfolders, earlier runs included."""
+def _deliver(spark: SparkSession, settings: ExportSettings, keys_by_folder: Mapping[str, str]) -> None:
     archive, destination = Folder(spark, settings.archive), Folder(spark, settings.destination)
     reports = [
         report
-        for subfolder in subfolders
-        for report in deliver_pending(Archive(spark, archive / subfolder), destination / subfolder)
+        for subfolder, key in keys_by_folder.items()
+        for report in deliver_pending(Archive(spark, archive / subfolder), key, destination / subfolder)
     ]
     failures = [f"{report['run']}: {report['error']}" for report in reports if report["outcome"] == "failed"]
     if failures:
         raise DeliveryError("; ".join(failures))
 
 
+def retry_deliveries(spark: SparkSession, settings: ExportSettings) -> None:
+    """Deliver the archived runs of these settings that the recipient lacks, without extracting again."""
+    settings.validate()
+    if not settings.destination:
+        raise SettingsError("destination is missing")
+    tables = settings.tables(spark)
+    scopes = scopes_by_folder(tables, settings)
+    keys = state_keys(tables.tree, list(scopes.values()), settings.prefix) if scopes else []
+    _deliver(spark, settings, dict(zip(scopes, keys, strict=True)))
+
+
 def run_export(spark: SparkSession, settings: ExportSettings, as_of: datetime | None = None) -> list[Run]:
     """Run the export with the clock ``as_of`` (default: now), and return one archived run per scope.
 
@@ -131,7 +144,7 @@ def run_export(spark: SparkSession, settings: ExportSettings, as_of: datetime |
     for start in range(0, len(scopes), SCOPES_PER_PASS):
         runs += _export(tables, settings, dict(scopes[start : start + SCOPES_PER_PASS]), as_of)
     if settings.destination:
-        deliver_all(spark, settings, [subfolder for subfolder, _ in scopes])
+        _deliver(spark, settings, {folder: run.state_key for (folder, _), run in zip(scopes, runs, strict=True)})
     return runs
 
 

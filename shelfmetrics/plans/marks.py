@@ -54,6 +54,11 @@ def selection_of(plans: Sequence[RunPlan]) -> Selection:
     return Selection([plan.scope for plan in plans], [plan.cutoff for plan in plans], plans[0].as_of)
 
 
+def state_keys(tree: OrgTree, scopes: Sequence[Scope], prefix: str) -> list[str]:
+    """The key of each scope's mark, in the order of the scopes."""
+    return [row.state_key for row in sorted(tree.state_keys(scopes, prefix).collect())]
+
+
 class Marks:
     """The stored table of marks, one for each prefix and resolved scope."""
 
@@ -64,11 +69,10 @@ class Marks:
         self, tree: OrgTree, scopes: Sequence[Scope], prefix: str, as_of: datetime, forced: bool = False
     ) -> list[RunPlan]:
         """Resolve the scopes and look up their marks."""
-        keys = {row.scope: row.state_key for row in tree.state_keys(scopes, prefix).collect()}
-        marks = self.read(list(keys.values()))
+        keys = state_keys(tree, scopes, prefix)
+        marks = self.read(keys)
         return [
-            RunPlan(scope, keys[index], marks.get(keys[index]), as_utc(as_of), forced)
-            for index, scope in enumerate(scopes)
+            RunPlan(scope, key, marks.get(key), as_utc(as_of), forced) for scope, key in zip(scopes, keys, strict=True)
         ]
 
     def read(self, keys: Sequence[str]) -> dict[str, datetime]:

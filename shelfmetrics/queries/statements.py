@@ -3,15 +3,13 @@
 import re
 from pathlib import Path
 
-_FOLDER = Path(__file__).parent
 
+def statement(name: str, *other_folders: Path) -> str:
+    """The statement in ``<name>.sql``, over views named after the source tables.
 
-def expand(sql: str) -> str:
-    """Replace each ``{{name}}`` by the statement of that name, as a subquery."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{statement(found[1])})", sql)
-
-
-def statement(name: str) -> str:
-    """The self-contained statement in ``<name>.sql``, over views named after the source tables."""
-    (path,) = _FOLDER.glob(f"*/{name}.sql")
-    return expand(path.read_text(encoding="utf-8"))
+    Each ``{{other}}`` in it is replaced by the statement of that name, as a subquery.
+    """
+    folders = [Path(__file__).parent, *other_folders]
+    (path,) = (path for folder in folders for path in folder.glob(f"*/{name}.sql"))
+    sql = path.read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{statement(found[1], *other_folders)})", sql)

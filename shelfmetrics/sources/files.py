@@ -1,13 +1,33 @@
 """Folder bookkeeping on any file system that Spark reaches. Table data never passes through here."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JVMView
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _move_local_folder(source: str, target: str) -> None:
+    """Rename with the operating system. When two Hadoop clients race, one folder ends up inside the other."""
+    if not os.path.exists(target):
+        try:
+            os.rename(source, target)
+            return
+        except OSError:
+            if not os.path.exists(target):
+                raise
+    raise FileExistsError(target)
+
+
 class Folder:
     """A folder, which need not exist yet. ``str(folder)`` is its path and ``folder / name`` a child."""
 
@@ -26,17 +46,15 @@ class Folder:
         """The last part of the path."""
         return self._text.rpartition("/")[2]
 
-    def _hadoop_class(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
-
     @contextmanager
     def _opened(self) -> Iterator[tuple]:
         """The Hadoop file system and path, with Java errors raised as ``OSError``."""
         try:
-            path = self._hadoop_class("Path")(self._text)
+            path = _hadoop_class(self.spark._jvm, "Path")(self._text)
             yield path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
         except Py4JJavaError as error:
-            raise OSError(f"{self}: {error.java_exception.toString()}") from None
+            cause = error.java_exception.toString()
+            raise (FileExistsError if "AlreadyExists" in cause else OSError)(f"{self}: {cause}") from None
 
     def uri(self) -> str:
         """The absolute, percent-encoded address, with its scheme."""
@@ -63,13 +81,15 @@ class Folder:
 
     def move_to(self, target: "Folder") -> None:
         """Rename in one step. An existing target is never replaced."""
-        if target.exists():
-            raise FileExistsError(str(target))
-        with self._opened() as (system, source), target._opened() as (_, destination):
+        jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
+        with self._opened() as (system, source):
+            destination = _hadoop_class(jvm, "Path")(str(target))
             system.mkdirs(destination.getParent())
-            no_options = self.spark.sparkContext._gateway.new_array(self._hadoop_class("Options$Rename"), 0)
-            context = self._hadoop_class("FileContext").getFileContext(system.getUri(), system.getConf())
-            context.rename(source, destination, no_options)
+            if system.getUri().getScheme() == "file" and system.isDirectory(source):
+                _move_local_folder(*(system.pathToFile(path).getPath() for path in (source, destination)))
+                return
+            context = _hadoop_class(jvm, "FileContext").getFileContext(system.getUri(), system.getConf())
+            context.rename(source, destination, gateway.new_array(_hadoop_class(jvm, "Options$Rename"), 0))
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small UTF-8 file, which appears whole or not at all."""

@@ -1,6 +1,8 @@
 """A keyed Parquet table that is updated by adding folders, so that no update rewrites or risks it."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ class StoredTable:
     """The latest ``snapshots/commit=N`` folder, overlaid with the later ``changes/commit=N`` folders.
 
     An update costs as much as its own rows. It is written aside and published by one rename, so
-    readers see all of it or none, and of two writers that pick the same number one fails.
+    readers see all of it or none, and writers that run at the same time do not overwrite one another.
 
     The rows of a commit replace all earlier rows with the same ``key``; without a key, they are
     appended. Rows that meet the SQL condition ``deleted_if`` only remove their key.
@@ -55,10 +57,15 @@ class StoredTable:
         reader = self.spark.read.schema(f"{self.schema}, commit bigint").option("basePath", str(base))
         return reader.parquet(*(f"{base}/commit={commit}" for commit in commits))
 
-    def _publish(self, rows: DataFrame, kind: str, commit: int) -> None:
+    def _publish(self, rows: DataFrame, kind: str, commits: Iterable[int]) -> None:
+        """Store rows under the first of these numbers that is still free, if any is."""
+        (self.folder / kind).create()
         with self.folder.staging() as staged:
             rows.to(StructType.fromDDL(self.schema)).write.parquet(str(staged / "rows"))
-            (staged / "rows").move_to(self.folder / kind / f"commit={commit}")
+            for commit in commits:
+                with suppress(FileExistsError):
+                    (staged / "rows").move_to(self.folder / kind / f"commit={commit}")
+                    return
 
     def last_commit(self) -> int:
         """The number of the latest update; -1 for a new table."""
@@ -90,17 +97,17 @@ class StoredTable:
             return
         if self.key and len(changes) >= COMMITS_PER_SNAPSHOT:
             self.compact()
-        self._publish(rows, "changes", following if commit is None else commit)
+        self._publish(rows, "changes", itertools.count(following) if commit is None else [commit])
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._publish(rows, "snapshots", self.last_commit() + 1)
+        self._publish(rows, "snapshots", itertools.count(self.last_commit() + 1))
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, which keeps reading cheap."""
         changes = self._current()[1]
         if changes:
-            self._publish(self.read(), "snapshots", changes[-1])
+            self._publish(self.read(), "snapshots", changes[-1:])
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. They are left to the site's retention policy."""

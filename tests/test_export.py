@@ -140,5 +140,11 @@ def test_a_failed_delivery_is_reported_and_made_up_for_in_order(spark, settings,
     ]
     assert [entry["records"] for entry in archive.reports()[1]["datasets"]] == records(first)
     assert all(file_bytes(inbox / run.name) == file_bytes(run.folder) for run in (first, second))
-    assert deliver_pending(archive, inbox) == []
+    assert deliver_pending(archive, ARVEN_KEY, inbox) == []
     assert deliver(first, inbox)["outcome"] == "delivered"
+
+
+def test_a_recipient_gets_no_runs_of_other_scopes_in_the_same_archive(spark, settings, tmp_path):
+    run_export(spark, replace(settings, branches="dunek"), EVENING)
+    (own,) = run_export(spark, replace(settings, destination=f"{tmp_path}/inbox"), NOW)
+    assert [run.entries for run in Archive(spark, tmp_path / "inbox").runs()] == [own.entries]

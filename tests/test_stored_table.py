@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfmetrics.session import local_frame
+from shelfmetrics.session import local_frame, run_concurrently
 from shelfmetrics.sources import stored_table
 from shelfmetrics.sources.stored_table import StoredTable
 from tests.support.results import file_bytes, rows
@@ -47,6 +47,12 @@ def test_a_numbered_commit_is_applied_once(table):
     assert rows(table.read()) == [(1, "b")]
 
 
+def test_writers_at_the_same_time_all_get_their_rows_in(spark, table):
+    for write in run_concurrently(spark, lambda n: table.upsert(frame(table, (n, "a"))), range(6)).values():
+        write.result()
+    assert rows(table.read()) == [(n, "a") for n in range(6)]
+
+
 def test_changes_are_folded_into_snapshots(table, monkeypatch):
     monkeypatch.setattr(stored_table, "COMMITS_PER_SNAPSHOT", 2)
     for record in [(1, "a"), (2, "a"), (1, "gone"), (3, "a"), (2, "b")]:
