@@ -52,11 +52,11 @@ def _has_noncharacter(column: str) -> Column:
 def excerpt(column: str, tags: Sequence[str]) -> Column:
     """A record cut down to the data fields with some tags, which is several times cheaper to parse.
 
-    Only records of the usual shape are cut. All others stay whole, for the parser to judge.
+    Only records of the usual shape are cut. All others stay whole, for the parser to check.
     """
     text = F.col(column)
     usual = text.rlike(_USUAL_RECORD) & ~_has_noncharacter(column)
-    field = rf"""(?s)datafield(?:{_INDICATORS})? tag=.(?:{"|".join(tags)})["'].*?datafield>"""
+    field = rf"""(?s)datafield(?:{_INDICATORS})? tag=.(?:{"|".join(tags)})["'][^<>]*+>.*?datafield>"""
     fields = F.concat_ws("<", F.lit("<record>"), F.regexp_extract_all(text, F.lit(field), 0), F.lit("/record>"))
     return F.when(usual, F.regexp_replace(fields, "(</?)[a-z]++:", "$1")).otherwise(text)
 

@@ -40,7 +40,7 @@ def _most_popular(wanted: DataFrame, borrowers: DataFrame) -> DataFrame:
     positions = (
         wanted.selectExpr("patronid", "titles", f"explode(sequence(1L, titles, {_RANKS_PER_ROW})) AS first")
         .repartition("patronid", "first")
-        .selectExpr("patronid", f"explode(sequence(first, least(titles, first + {_RANKS_PER_ROW - 1}))) position")
+        .selectExpr("patronid", f"explode(sequence(first, least(titles, first + {_RANKS_PER_ROW - 1}))) AS position")
     )
     return lookup(positions, ranked, "position").selectExpr("patronid", "bibid", "1 / position - 1 AS score")
 

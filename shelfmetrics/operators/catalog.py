@@ -47,7 +47,7 @@ def subfield_slots(bib_record: DataFrame) -> DataFrame:
     return (
         parsed(bib_record)
         .selectExpr("id", "fields IS NOT NULL AS well_formed", "posexplode_outer(fields) AS (f, field)")
-        .selectExpr("id", "well_formed", "f", "field._tag AS tag", "posexplode_outer(field.subfield) (s, sub)")
+        .selectExpr("id", "well_formed", "f", "field._tag AS tag", "posexplode_outer(field.subfield) AS (s, sub)")
         .selectExpr(
             "id AS bibid",
             "well_formed",

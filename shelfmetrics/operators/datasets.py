@@ -222,7 +222,7 @@ def changed_ids(tables: SourceTables, selection: Selection) -> DataFrame:
     """The ``scope``, ``dataset`` and source ``id`` of every selected record."""
     return union_all(
         [
-            dataset.changed(tables, selection).selectExpr("scope", f"'{name}' dataset", f"{dataset.key} id")
+            dataset.changed(tables, selection).selectExpr("scope", f"'{name}' AS dataset", f"{dataset.key} AS id")
             for name, dataset in DATASETS.items()
         ]
     )

@@ -35,7 +35,7 @@ def with_title(tables: SourceTables, holds: DataFrame) -> DataFrame:
     """
     items = placed_items(tables)
     candidates = items.selectExpr("stack(2, 'V', volume_id, 'P', part_id) AS (hold_type, target)", "bibid")
-    leads = tables.metarecord_map.selectExpr("'M' hold_type", "metarecord target", "master_record bibid")
+    leads = tables.metarecord_map.selectExpr("'M' AS hold_type", "metarecord AS target", "master_record AS bibid")
     bridge = (
         candidates.unionByName(leads)
         .groupBy("target", "hold_type")

@@ -17,7 +17,7 @@ def with_branch(tables: SourceTables, rows: DataFrame, unit: str, name: str, how
 
 def codes(tables: SourceTables, kind: str) -> DataFrame:
     """The codes of one kind, in a column named after the kind, with their ``<kind>_label``."""
-    return tables.code_label.where(F.col("kind") == kind).selectExpr(f"id {kind}", f"label {kind}_label")
+    return tables.code_label.where(F.col("kind") == kind).selectExpr(f"id AS {kind}", f"label AS {kind}_label")
 
 
 def with_label(tables: SourceTables, rows: DataFrame, kind: str, how: str = "inner") -> DataFrame:

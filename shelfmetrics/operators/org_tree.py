@@ -65,7 +65,11 @@ def _lengthen(paths: DataFrame) -> DataFrame:
 def _find_paths(org_unit: DataFrame) -> Pinned:
     """For each unit, the ``ids`` and ``names`` from itself upward, and whether they end at a root."""
     paths = org_unit.selectExpr(
-        "id", "array(id) ids", "array(lower(shortname)) names", "parent_ou IS NULL rooted", "parent_ou next"
+        "id",
+        "array(id) AS ids",
+        "array(lower(shortname)) AS names",
+        "parent_ou IS NULL AS rooted",
+        "parent_ou AS next",
     )
     while True:
         longer = pin(_lengthen(paths), unfinished=F.count("next"), pairs=F.sum(F.size("ids")))
@@ -124,7 +128,7 @@ class OrgTree:
         self, rows: DataFrame, unit: str, name: str = "system_id", how: str = "inner"
     ) -> DataFrame:
         """Add the system of the ``unit`` column. Rows without one are dropped, unless ``how`` is left."""
-        systems = self.units().where("system_id IS NOT NULL").selectExpr(f"id {unit}", f"system_id {name}")
+        systems = self.units().where("system_id IS NOT NULL").selectExpr(f"id AS {unit}", f"system_id AS {name}")
         return lookup(rows, broadcast_if_small(systems, self._paths.rows), unit, how)
 
     def with_ancestors(self, rows: DataFrame, unit: str) -> DataFrame:
@@ -147,7 +151,7 @@ class OrgTree:
 
         The key lists the units' ids, sorted as text, so equal scopes share a mark however they are spelt.
         """
-        every_scope = self._paths.frame.sparkSession.range(0, len(scopes), 1, 1).selectExpr("int(id) scope")
+        every_scope = self._paths.frame.sparkSession.range(0, len(scopes), 1, 1).selectExpr("int(id) AS scope")
         ids = F.expr("coalesce(nullif(array_join(sort_array(collect_list(string(unit))), ','), ''), '-1')")
         return (
             self.scope_units(scopes)

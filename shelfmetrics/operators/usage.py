@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import as_utc, in_year
 
-ITEM_USAGE_COLUMNS = ["last_checkout", "last_checkin_date", "due_date", "ytd_circ_count", "circ_count"]
 PATRON_COUNT_COLUMNS = ["patron_circ_ytd", "patron_prev_year_circ_count", "patron_circ_count"]
 ADDRESS_COLUMNS = ("street1", "street2", "city", "state", "zip")
 

@@ -24,7 +24,7 @@ from shelfmetrics.operators.joins import union_all
 from shelfmetrics.plans.marks import RunPlan
 from shelfmetrics.session import local_frame
 from shelfmetrics.sources.delimited import data_lines, header
-from shelfmetrics.sources.files import Folder
+from shelfmetrics.sources.files import Folder, Location
 
 MANIFEST = "manifest.json"
 
@@ -99,7 +99,7 @@ class Run:
 class Archive:
     """A folder of runs. Nothing in it is ever overwritten."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: Location):
         self.folder = Folder(spark, path)
 
     def publish(

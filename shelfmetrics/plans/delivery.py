@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from shelfmetrics.plans.archive import MANIFEST, Archive, Run
 from shelfmetrics.sources.file_copy import copy_folder
-from shelfmetrics.sources.files import Folder
+from shelfmetrics.sources.files import Folder, Location
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +17,7 @@ def _arrived(run: Run, target: Folder) -> bool:
     return (target / MANIFEST).exists() and target.read_text(MANIFEST) == run.folder.read_text(MANIFEST)
 
 
-def deliver(run: Run, destination: object) -> dict:
+def deliver(run: Run, destination: Location) -> dict:
     """Copy a run to ``destination``, where it appears whole or not at all, and return the report.
 
     The report's ``outcome`` is ``delivered`` or ``failed``. Either way the run stays in the archive
@@ -37,7 +37,7 @@ def deliver(run: Run, destination: object) -> dict:
     return run.archive.report("delivery", "delivered", **details)
 
 
-def deliver_pending(archive: Archive, state_key: str, destination: object) -> list[dict]:
+def deliver_pending(archive: Archive, state_key: str, destination: Location) -> list[dict]:
     """Deliver one scope's runs that have not reached ``destination``, oldest first; returns the reports.
 
     It stops at the first failure, so that the recipient never gets a diff ahead of an earlier one.

@@ -11,6 +11,7 @@ from shelfmetrics.functions.times import as_utc, from_micros, years_before
 from shelfmetrics.operators.changes import BEGINNING, Cutoff, Selection
 from shelfmetrics.operators.org_tree import OrgTree, Scope
 from shelfmetrics.session import local_frame
+from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.stored_table import StoredTable
 
 # A diff starts this long before the mark, to catch changes that were still being saved then.
@@ -62,7 +63,7 @@ def state_keys(tree: OrgTree, scopes: Sequence[Scope], prefix: str) -> list[str]
 class Marks:
     """The stored table of marks, one for each prefix and resolved scope."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: Location):
         self.table = StoredTable(spark, path, _SCHEMA, key=["state_key"])
 
     def plan(

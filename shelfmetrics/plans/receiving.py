@@ -8,6 +8,7 @@ from shelfmetrics.operators.datasets import CIRCS, ITEMS, Dataset
 from shelfmetrics.operators.joins import match_nulls, pin
 from shelfmetrics.plans.archive import Run
 from shelfmetrics.sources.delimited import read_delimited
+from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.stored_table import StoredTable
 
 REJECTED_LINES_SCHEMA = "file string, line string, reason string"
@@ -35,7 +36,7 @@ def verify_run(run: Run) -> DataFrame:
 
 
 def load_files(
-    spark: SparkSession, dataset: Dataset, files: object, table: object, quarantine: object
+    spark: SparkSession, dataset: Dataset, files: Location, table: Location, quarantine: Location
 ) -> DataFrame:
     """Load a dataset's files as the typed ``table`` and return it. Broken lines go to ``quarantine``."""
     rows, rejected = read_delimited(spark, files, dataset.schema, required=[dataset.key])
@@ -48,7 +49,7 @@ def load_files(
 class ItemTable:
     """The recipient's inventory. ``loaded_by`` tells whether a row came from a full run or a diff."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: Location):
         self.table = StoredTable(spark, path, f"{ITEMS.schema}, loaded_by string", key=[ITEMS.key])
 
     def load_full(self, items: DataFrame) -> None:
@@ -71,7 +72,7 @@ class LoanHistory:
     from the latest delivery that has it, and none from earlier ones.
     """
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: Location):
         self.table = StoredTable(spark, path, f"{CIRCS.schema}, delivered_at timestamp", key=LOAN_IDENTITY)
 
     def merge(self, deliveries: DataFrame) -> None:

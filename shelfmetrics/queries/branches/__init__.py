@@ -23,4 +23,6 @@ def org_scopes(spark: SparkSession, source: str, lists: tuple[str, ...] = BRANCH
     """The size and state key of the scope that each list of branches gives, with and without descendants."""
     scopes = [Scope(branches, descendants) for branches in lists for descendants in (False, True)]
     keys = open_tables(spark, source).tree.state_keys(scopes, PREFIX)
-    return keys.selectExpr("int(scope / 2) + 1 list_no", "scope % 2 = 1 include_descendants", "units", "state_key")
+    return keys.selectExpr(
+        "int(scope / 2) + 1 AS list_no", "scope % 2 = 1 AS include_descendants", "units", "state_key"
+    )

@@ -9,7 +9,7 @@ from shelfmetrics.functions import marc
 from shelfmetrics.functions.times import as_utc, in_year, instant, years_before
 from shelfmetrics.operators import catalog
 from shelfmetrics.operators.components import connected_components
-from shelfmetrics.operators.holdings import LIVE, live_items, loans, placed_items, title_loans
+from shelfmetrics.operators.holdings import live_items, loans, title_loans
 from shelfmetrics.operators.holds import demand
 from shelfmetrics.operators.joins import lookup, pin, union_all
 from shelfmetrics.operators.labels import UNKNOWN, with_branch, with_label
@@ -80,7 +80,7 @@ def weeding_candidates(tables: SourceTables, as_of: datetime, idle_years: int =
     titles = (
         union_all([items.select("bibid", "copyid"), wanted])
         .groupBy("bibid")
-        .agg(F.expr("count(copyid) = 1 AS last_copy"), F.expr("count(current_request_count) > 0 has_demand"))
+        .agg(F.expr("count(copyid) = 1 AS last_copy"), F.expr("count(current_request_count) > 0 AS has_demand"))
     )
     return lookup(idle.select("copyid", "bibid", "owning_lib", "last_checkout", "circ_count"), titles, "bibid")
 
@@ -157,7 +157,7 @@ def work_usage(tables: SourceTables) -> DataFrame:
         borrowed.where("element IS NOT NULL").select("part", "element"),
         lambda patrons: patrons.groupBy("pool").agg(F.count("*").alias("borrowers")),
     )
-    copies = placed_items(tables).where(LIVE).selectExpr("bibid AS part", "1L AS live_items")
+    copies = live_items(tables).selectExpr("bibid AS part", "1L AS live_items")
 
     def summed(*names: str) -> list:
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]

@@ -74,7 +74,7 @@ def popular_titles(tables: SourceTables, share: float = 0.001) -> DataFrame:
         .groupBy("loan_year", "merge_group")
         .agg(F.count("*").alias("loans"), F.expr(f"approx_top_k_accumulate(bibid, {counters}) AS sketch"))
         .groupBy("loan_year")
-        .agg(F.sum("loans").alias("year_loans"), F.expr(f"approx_top_k_combine(sketch, {counters}) sketch"))
+        .agg(F.sum("loans").alias("year_loans"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
     )
     return (
         years.selectExpr("loan_year", "year_loans", f"inline(approx_top_k_estimate(sketch, {reported}))")

@@ -16,6 +16,7 @@ from shelfmetrics.operators.joins import lookup, pin, union_all
 from shelfmetrics.operators.labels import codes
 from shelfmetrics.operators.ordered import previous_max
 from shelfmetrics.session import local_frame
+from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.schemas import SOURCE_SCHEMAS
 from shelfmetrics.sources.stored_table import StoredTable
 from shelfmetrics.sources.tables import SourceTables
@@ -57,8 +58,10 @@ def column_profile(tables: SourceTables) -> DataFrame:
         size = {T.StringType: "octet_length", T.ArrayType: "cardinality", T.MapType: "cardinality"}
         measure = size.get(type(field.dataType))
         empty = f"count_if({measure}({field.name}) = 0)" if measure else "0L"
-        nulls = f"count(*) - count({field.name})"
-        return f"struct('{field.name}' column_name, count(*) row_count, {nulls} null_count, {empty} empty_count)"
+        return (
+            f"struct('{field.name}' AS column_name, count(*) AS row_count, "
+            f"count(*) - count({field.name}) AS null_count, {empty} AS empty_count)"
+        )
 
     def profile(table: str) -> DataFrame:
         columns = tables[table].selectExpr(f"array({', '.join(map(counts, tables[table].schema))}) AS found")
@@ -87,7 +90,7 @@ def audit_links(
 
     used = union_all([values(table) for table in links]).groupBy("link", "target", "id").count()
     known = union_all(
-        [ids.toDF("id").selectExpr(f"{numbers[name]} target", "id", "1 found") for name, ids in targets.items()]
+        [ids.toDF("id").selectExpr(f"{numbers[name]} AS target", "id", "1 AS found") for name, ids in targets.items()]
     )
     every_link = local_frame(used.sparkSession, [(number,) for number in range(len(names))], "link int")
     dangling = "id IS NOT NULL AND found IS NULL"
@@ -151,7 +154,7 @@ def rejected_rows(tables: SourceTables, selection: Selection) -> DataFrame:
     )
 
 
-def quarantine_rejected_rows(tables: SourceTables, selection: Selection, quarantine: object) -> DataFrame:
+def quarantine_rejected_rows(tables: SourceTables, selection: Selection, quarantine: Location) -> DataFrame:
     """Store ``rejected_rows`` as the table ``quarantine``, for staff to correct, and return it."""
     table = StoredTable(tables.spark, quarantine, REJECTED_ROWS_SCHEMA)
     table.replace(rejected_rows(tables, selection))
@@ -216,7 +219,7 @@ def catalog_problems(tables: SourceTables) -> DataFrame:
                 "bibid", "tag", "code", "value", f"if(well_formed, {in_record}, 0) AS side"
             ),
             tables.bib_field.selectExpr(
-                "record bibid", "tag", "subfield code", f"{stripped_sql('value')} value", f"{in_index} side"
+                "record AS bibid", "tag", "subfield AS code", f"{stripped_sql('value')} AS value", f"{in_index} AS side"
             ),
         ]
     )
@@ -246,7 +249,7 @@ def catalog_problems(tables: SourceTables) -> DataFrame:
     return records.join(compared, "bibid").select("bibid", _findings(tests).alias("problem"))
 
 
-def check_catalog(tables: SourceTables, quarantine: object) -> DataFrame:
+def check_catalog(tables: SourceTables, quarantine: Location) -> DataFrame:
     """Return ``catalog_problems``, and store the unreadable records with their text as ``quarantine``."""
     problems = pin(catalog_problems(tables)).frame
     malformed = pin(problems.where("problem = 'malformed_marc'")).restrict(tables.bib_record, "id", "bibid")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from shelfmetrics.functions.times import as_utc, instant
 from shelfmetrics.session import scratch_folder
-from shelfmetrics.sources.files import Folder
+from shelfmetrics.sources.files import Folder, Location
 from shelfmetrics.sources.normalized import fold
 from shelfmetrics.sources.schemas import checked_schema, declared_schema
 from shelfmetrics.sources.tables import SourceTables
@@ -107,7 +107,7 @@ class Database:
         return rows.where(F.col(column) > instant(since)) if changed else rows
 
     def land(
-        self, spark: SparkSession, table: str, folder: object, changed: tuple[str, datetime] | None = None
+        self, spark: SparkSession, table: str, folder: Location, changed: tuple[str, datetime] | None = None
     ) -> DataFrame:
         """Copy a table, or its changed rows, to a new ``<folder>/<table>.parquet`` and return the copy."""
         landing = Folder(spark, folder)

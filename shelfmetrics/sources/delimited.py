@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmetrics.functions.times import parse_timestamp, timestamp_text
+from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.schemas import LayoutError
 
 # monotonically_increasing_id() counts a task's rows in its low 33 bits.
@@ -32,7 +33,7 @@ def _line(rows: DataFrame, columns: Sequence[str], keep_breaks: bool) -> Column:
 
 def write_delimited(
     rows: DataFrame,
-    path: object,
+    path: Location,
     order_by: str,
     columns: Sequence[str] | None = None,
     *,
@@ -74,12 +75,12 @@ def write_delimited(
     return [counts[str(n)] for n in range(splits)]
 
 
-def data_lines(spark: SparkSession, path: object, columns: Sequence[str]) -> DataFrame:
+def data_lines(spark: SparkSession, path: Location, columns: Sequence[str]) -> DataFrame:
     """The ``line`` of every record in a folder, in no order. A line ends at LF, CR or CRLF."""
     return spark.read.text(str(path)).toDF("line").where(F.col("line") != header(columns))
 
 
-def _located_lines(spark: SparkSession, path: object) -> DataFrame:
+def _located_lines(spark: SparkSession, path: Location) -> DataFrame:
     return spark.read.text(str(path)).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
@@ -88,7 +89,7 @@ def _located_lines(spark: SparkSession, path: object) -> DataFrame:
     )
 
 
-def numbered_lines(spark: SparkSession, path: object) -> DataFrame:
+def numbered_lines(spark: SparkSession, path: Location) -> DataFrame:
     """A folder's header as ``line_no`` 0, and its records numbered from 1 in file order.
 
     Lines are numbered within each block that a task reads, then moved by the sizes of the blocks
@@ -112,7 +113,7 @@ def numbered_lines(spark: SparkSession, path: object) -> DataFrame:
     )
 
 
-def check_headers(spark: SparkSession, path: object, columns: Sequence[str]) -> None:
+def check_headers(spark: SparkSession, path: Location, columns: Sequence[str]) -> None:
     """Fail if a file starts with anything but the header of these columns. Empty files pass."""
     first_lines = _located_lines(spark, path).where("block = 0").groupBy("file")
     wrong = (
@@ -133,7 +134,7 @@ def _typed(text: Column, kind: T.DataType) -> Column:
 
 
 def read_delimited(
-    spark: SparkSession, path: object, schema: str, required: Sequence[str] = ()
+    spark: SparkSession, path: Location, schema: str, required: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Read delivered files into typed rows, and the ``(file, line, reason)`` of lines that do not fit.
 

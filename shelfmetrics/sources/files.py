@@ -31,14 +31,14 @@ def _move_local_folder(source: str, target: str) -> None:
 class Folder:
     """A folder, which need not exist yet. ``str(folder)`` is its path and ``folder / name`` a child."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: "Location"):
         self.spark = spark
         self._text = str(path).rstrip("/")
 
     def __str__(self) -> str:
         return self._text
 
-    def __truediv__(self, name: object) -> "Folder":
+    def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self._text}/{name}")
 
     @property
@@ -121,3 +121,7 @@ class Folder:
         finally:
             with staged._opened() as (system, path):
                 system.delete(path, True)
+
+
+# Anything that ``str`` turns into a path.
+Location = str | os.PathLike | Folder

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfmetrics.operators.joins import match_nulls
 from shelfmetrics.session import local_frame
-from shelfmetrics.sources.files import Folder
+from shelfmetrics.sources.files import Folder, Location
 
 COMMITS_PER_SNAPSHOT = 32
 
@@ -28,7 +28,7 @@ class StoredTable:
     def __init__(
         self,
         spark: SparkSession,
-        path: object,
+        path: Location,
         schema: str,
         key: Sequence[str] = (),
         deleted_if: str | None = None,

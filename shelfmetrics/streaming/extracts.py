@@ -8,6 +8,7 @@ from shelfmetrics.operators.holdings import live_loans
 from shelfmetrics.operators.joins import pin
 from shelfmetrics.operators.org_tree import Scope
 from shelfmetrics.reports.quality import MALFORMED_RECORDS_SCHEMA
+from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.stored_table import StoredTable
 from shelfmetrics.sources.tables import SourceTables
 from shelfmetrics.streaming.live_table import LiveTable
@@ -18,7 +19,7 @@ BIB_FIELDS_SCHEMA = (
 )
 
 
-def loan_export(tables: SourceTables, circulation: DataFrame, scope: Scope, path: object) -> LiveTable:
+def loan_export(tables: SourceTables, circulation: DataFrame, scope: Scope, path: Location) -> LiveTable:
     """Append every arriving loan of an item owned in scope, with the columns of the circs dataset.
 
     A batch's own ids cut the items and patrons down as they are scanned, ahead of any shuffle.
@@ -37,7 +38,7 @@ def loan_export(tables: SourceTables, circulation: DataFrame, scope: Scope, path
     return LiveTable(StoredTable(tables.spark, path, f"circ_id bigint, {CIRCS.schema}"), circulation, prepare)
 
 
-def bib_fields(bib_record: DataFrame, path: object, quarantine: object) -> LiveTable:
+def bib_fields(bib_record: DataFrame, path: Location, quarantine: Location) -> LiveTable:
     """Keep the exported fields of each arriving record; one that arrives in a later batch replaces it.
 
     A malformed record keeps its row, and its text is also appended to ``quarantine``.

@@ -14,6 +14,7 @@ from shelfmetrics.operators.holds import demand, open_holds
 from shelfmetrics.operators.joins import pin, union_all
 from shelfmetrics.operators.labels import with_branch
 from shelfmetrics.operators.usage import item_figures
+from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.stored_table import StoredTable
 from shelfmetrics.sources.tables import SourceTables
 from shelfmetrics.streaming.live_table import LiveTable
@@ -25,17 +26,17 @@ DAILY_LOANS_SCHEMA = (
 HOLD_DEMAND_SCHEMA = "bibid bigint, system_id bigint, current_request_count bigint, oldest_request timestamp"
 
 
-def _keyed(updates: DataFrame, path: object, *key: str) -> LiveTable:
+def _keyed(updates: DataFrame, path: Location, *key: str) -> LiveTable:
     schema = ", ".join(f"{name} {kind}" for name, kind in updates.dtypes)
     return LiveTable(StoredTable(updates.sparkSession, path, schema, key), updates)
 
 
-def item_usage(circulation: DataFrame, as_of: datetime, path: object) -> LiveTable:
+def item_usage(circulation: DataFrame, as_of: datetime, path: Location) -> LiveTable:
     """Each lent item's usage figures. The year to date is that of ``as_of``: a new year needs a new table."""
     return _keyed(item_figures(circulation, as_of), path, "copyid")
 
 
-def patron_last_active(circulation: DataFrame, patron_activity: DataFrame, path: object) -> LiveTable:
+def patron_last_active(circulation: DataFrame, patron_activity: DataFrame, path: Location) -> LiveTable:
     """Each patron's last checkout and last activity. Late and repeated rows never move a time back."""
     checkouts = circulation.where("xact_start IS NOT NULL").select("usr", "xact_start")
     latest = (
@@ -51,7 +52,7 @@ def patron_last_active(circulation: DataFrame, patron_activity: DataFrame, path:
     return _keyed(latest, path, "patronid")
 
 
-def branch_daily_loans(tables: SourceTables, circulation: DataFrame, path: object) -> LiveTable:
+def branch_daily_loans(tables: SourceTables, circulation: DataFrame, path: Location) -> LiveTable:
     """Checkouts per branch and day. Loans that are uploaded late correct the day on which they began."""
     days = (
         circulation.where("xact_start IS NOT NULL")
@@ -66,7 +67,7 @@ def branch_daily_loans(tables: SourceTables, circulation: DataFrame, path: objec
     return LiveTable(table, days, lambda batch, _: with_branch(tables, batch, "circ_lib", "branch", "left"))
 
 
-def hold_demand(tables: SourceTables, hold_request: DataFrame, as_of: datetime, path: object) -> LiveTable:
+def hold_demand(tables: SourceTables, hold_request: DataFrame, as_of: datetime, path: Location) -> LiveTable:
     """Open holds per title and system. Each hold arrives once, and is added to the stored counts.
 
     A batch's targets cut the items and records down as they are scanned, ahead of any shuffle.

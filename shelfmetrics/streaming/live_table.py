@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.schemas import SOURCE_SCHEMAS
 from shelfmetrics.sources.stored_table import StoredTable
 
 
-def read_stream(spark: SparkSession, table: str, path: object, files_per_batch: int = 1000) -> DataFrame:
+def read_stream(spark: SparkSession, table: str, path: Location, files_per_batch: int = 1000) -> DataFrame:
     """The rows of a source table, in its declared schema, as their Parquet files arrive under ``path``."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(str(path))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmetrics.operators.joins import pin
+from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.stored_table import StoredTable
 from shelfmetrics.streaming.live_table import LiveTable
 
@@ -52,7 +53,7 @@ def _changes(stored: DataFrame, slots: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def activity_sessions(patron_activity: DataFrame, path: object, gap: timedelta = SESSION_GAP) -> LiveTable:
+def activity_sessions(patron_activity: DataFrame, path: Location, gap: timedelta = SESSION_GAP) -> LiveTable:
     """Each patron's sessions: runs of distinct events that are at most ``gap`` apart.
 
     A late event may extend a stored session or join two. Because it may also repeat any earlier

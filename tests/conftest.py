@@ -14,10 +14,10 @@ from tests.support.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone far from UTC, to show that no result depends on the zone."""
+    """A session that retries failed tasks once, in a zone far from UTC that no result may depend on."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # Uncompressed, the size of a small shuffle partition tells its number of rows.

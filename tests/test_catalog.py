@@ -22,6 +22,7 @@ UNUSUAL = [
     "<record><datafield/><datafield><subfield/><subfield>no code</subfield></datafield></record>",
     "<record><datafield tag='&#48;24'><subfield code=' a'>007</subfield></datafield></record>",
     marc(("024", "a", "a<!-- note --> b"), ("024", "a", "a <![CDATA[<m:b><!--]]> c"), ("024", "a", "a<?x y?>b")),
+    marc(("500", "a", '&lt;datafield tag="260"&gt; is quoted here'), ("2600", "b", "no"), ("260", "b", "yes")),
     marc(("260", "b", "&#32; &#x20BB7;&amp;lt;\r\n"), ("260", "b", "null"), ("260", "b", " \t")),
 ]
 BROKEN = [

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shelfmetrics import session
@@ -13,6 +14,7 @@ from shelfmetrics.queries.registry import QUERIES
 from shelfmetrics.queries.statements import statement
 from shelfmetrics.reports.holds import queue_positions
 from shelfmetrics.reports.loans import overlapping
+from shelfmetrics.sources.delimited import data_lines, write_delimited
 from shelfmetrics.sources.tables import open_tables
 from tests.support.results import assert_matches_sql, rows
 from tests.support.tables import write_tables
@@ -134,6 +136,19 @@ def test_no_task_ends_up_with_a_hot_key_whole(hot_source, configure, monkeypatch
     assert sum(shares) >= 119_999 and max(shares) <= sum(shares) / 8
 
 
+def test_tasks_that_die_halfway_count_and_write_nothing_twice(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    flaky = spark.range(0, 50_000, 1, 2).mapInArrow(die_on_first_attempt, "id bigint")
+    pinned = joins.pin(flaky)
+    assert pinned.rows == pinned.frame.distinct().count() == 50_000
+    assert write_delimited(flaky, tmp_path / "out", "id") == [50_000]
+    assert data_lines(spark, tmp_path / "out", ["id"]).count() == 50_000
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
