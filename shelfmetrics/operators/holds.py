@@ -33,15 +33,11 @@ def with_title(tables: SourceTables, holds: DataFrame) -> DataFrame:
 
     A volume resolves only through its items, and a work to its lead record. Deleted rows count.
     """
-    items = placed_items(tables)
-    candidates = items.selectExpr("stack(2, 'V', volume_id, 'P', part_id) AS (hold_type, target)", "bibid")
-    leads = tables.metarecord_map.selectExpr("'M' AS hold_type", "metarecord AS target", "master_record AS bibid")
-    bridge = (
-        candidates.unionByName(leads)
-        .groupBy("target", "hold_type")
-        .agg(F.min("bibid").alias("bibid"))
-        .unionByName(items.selectExpr("'C' AS hold_type", "copyid AS target", "bibid"))
+    by_item = placed_items(tables).selectExpr(
+        "stack(3, 'C', copyid, 'V', volume_id, 'P', part_id) AS (hold_type, target)", "bibid"
     )
+    leads = tables.metarecord_map.selectExpr("'M' AS hold_type", "metarecord AS target", "master_record AS bibid")
+    bridge = by_item.unionByName(leads).groupBy("target", "hold_type").agg(F.min("bibid").alias("bibid"))
     kind = F.col("hold_type")
     title = F.when(kind == "T", F.col("target")).when(kind.isin(*HOLD_KINDS), F.col("bibid"))
     found = lookup(holds, bridge, ["target", "hold_type"], "left")
@@ -73,7 +69,7 @@ def home_works(metarecord_map: DataFrame) -> DataFrame:
 def _work_demand(tables: SourceTables, asked: DataFrame) -> DataFrame:
     """Holds on a title's home work, and on every work that shares an edition with that one."""
     asked = asked.where("hold_type = 'M'").withColumnRenamed("target", "element")
-    editions = tables.metarecord_map.selectExpr("metarecord AS pool", "source AS part").distinct()
+    editions = tables.metarecord_map.selectExpr("metarecord AS pool", "source AS part")
 
     def totals(works: DataFrame) -> DataFrame:
         return lookup(works, asked, "element").groupBy("pool", "system_id", "hold_type").agg(*_combined())

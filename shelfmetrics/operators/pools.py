@@ -15,7 +15,7 @@ def pooled_totals(
 ) -> DataFrame:
     """Aggregate, for each pool, the distinct elements of all its parts.
 
-    ``members`` has distinct ``(pool, part)`` rows and ``elements`` distinct ``(part, element)`` rows.
+    ``members`` has ``(pool, part)`` rows and ``elements`` has ``(part, element)`` rows; both may repeat.
     ``totals`` aggregates ``(pool, element)`` rows by pool. It may be applied to two disjoint shares
     of a pool's elements, so the caller adds up the rows that come back.
 
@@ -26,8 +26,8 @@ def pooled_totals(
     if members.groupBy("part").count().where(F.col("count") > POOLS_PER_PART).isEmpty():
         return totals(lookup(elements, members, "part").select("pool", "element").distinct())
 
-    elements = pin(elements).frame
-    sized = lookup(members, elements.groupBy("part").count(), "part")
+    elements = pin(elements.distinct()).frame
+    sized = lookup(members.distinct(), elements.groupBy("part").count(), "part")
     largest = sized.groupBy("pool").agg(F.max(F.struct("count", "part"))["part"].alias("largest"))
     members = pin(lookup(sized.drop("count"), largest, "pool")).frame
 
