@@ -9,7 +9,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from shelfmetrics.plans.archive import Archive
-from shelfmetrics.plans.export import DeliveryError, ExportError, retry_deliveries, run_export
+from shelfmetrics.plans.export import DeliveryError, ExportError, preview_export, retry_deliveries, run_export
 from shelfmetrics.plans.receiving import verify_run
 from shelfmetrics.plans.settings import SettingsError, read_settings
 from shelfmetrics.queries.registry import QUERIES
@@ -20,6 +20,10 @@ from shelfmetrics.sources.schemas import LayoutError
 def _export(options: argparse.Namespace) -> int:
     settings = read_settings(options.settings)
     settings = replace(settings, full=settings.full or options.full, reset=settings.reset or options.reset)
+    if options.dry_run:
+        for row in sorted(preview_export(build_session(), settings, options.as_of).collect()):
+            print(f"{row.folder or '.'}\t{row.dataset}\t{row.job_type}\t{row.records}")
+        return 0
     for run in run_export(build_session(), settings, options.as_of):
         for entry in run.entries:
             print(f"{run.folder}/{entry.name}\t{entry.records}")
@@ -58,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("settings", help="a TOML file")
     export.add_argument("--full", action="store_true", help="export everything, with three years of loans")
     export.add_argument("--reset", action="store_true", help="first erase the marks of all scopes")
+    export.add_argument("--dry-run", action="store_true", help="only count what would be exported")
     export.add_argument("--as-of", type=datetime.fromisoformat, help="the clock (UTC); by default, now")
     export.set_defaults(command=_export)
 

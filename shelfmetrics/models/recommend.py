@@ -53,7 +53,7 @@ def recommend_titles(tables: SourceTables, before: datetime, count: int = 10) ->
     """
     history = title_loans(tables).where(F.col("xact_start") < instant(before))
     patrons = tables.patron.selectExpr("id AS patronid")
-    borrowed = pin(lookup(history.selectExpr("usr patronid", "bibid").distinct(), patrons, "patronid")).frame
+    borrowed = pin(lookup(history.selectExpr("usr AS patronid", "bibid").distinct(), patrons, "patronid")).frame
     borrowers = pin(borrowed.groupBy("bibid").count()).frame
 
     nearest = top_companions(borrowed.toDF("basket", "item"), NEIGHBOURS, min_shared=2)

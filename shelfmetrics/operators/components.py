@@ -43,6 +43,7 @@ def _merge(links: pa.Table) -> pa.RecordBatch:
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge a task's links in portions of bounded size."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
@@ -67,8 +68,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     for number in itertools.count():
         ranked = remaining.select("a", "b", *(F.xxhash64(F.lit(number), end) for end in "ab"))
         merges = pin(
-            # Rebalancing keeps a node's links together, but splits them if they are too many for one task.
-            ranked.hint("rebalance", "a")
+            # Ranges keep the links of neighbouring ids together, and split those of a hub over many tasks.
+            ranked.repartitionByRange("a", "b")
             .mapInArrow(_propose, "node bigint, leader bigint, rank bigint")
             .groupBy("node")
             .agg(F.min_by("leader", "rank").alias("leader"))

@@ -32,7 +32,10 @@ _MASK_BITS = 64
 
 
 class _Side(NamedTuple):
-    """The pieces of some baskets in one block, with the items numbered in the order of their ids."""
+    """The pieces of some baskets in one block, with the items numbered in the order of their ``ids``.
+
+    ``item`` and ``basket`` hold those numbers for each entry, and ``lengths`` the entries of each basket.
+    """
 
     ids: np.ndarray
     item: np.ndarray
@@ -47,6 +50,7 @@ class _Side(NamedTuple):
         return cls(ids, item, np.repeat(np.arange(len(lists)), lengths), lengths)
 
     def masks(self, basket_bits: np.ndarray) -> np.ndarray:
+        """For each item, the bits of all its baskets."""
         masks = np.zeros(len(self.ids), np.uint64)
         np.bitwise_or.at(masks, self.item, basket_bits[self.basket])
         return masks
@@ -70,6 +74,7 @@ class _WideBaskets:
         self.item_masks, self.other_masks = items.masks(self.bits), others.masks(self.bits)
 
     def count(self, masks: np.ndarray) -> np.ndarray:
+        """The number of baskets that each mask stands for."""
         total = np.zeros(len(masks), np.int64)
         for weight, bits in self._by_weight.items():
             total += weight * np.bitwise_count(masks & bits)
@@ -82,11 +87,13 @@ class _WideBaskets:
         """
         by_mask = np.argsort(self.other_masks, kind="stable")
         eligible = np.sort(by_mask[_places(self.other_masks[by_mask]) < keep])
+        eligible_masks = self.other_masks[eligible]
         masks, mask_of_item = np.unique(self.item_masks, return_inverse=True)
         best = np.full((len(masks), keep), -1)
         for index in np.flatnonzero(self.count(masks) >= min_shared):
-            shared = self.count(self.other_masks[eligible] & masks[index])
-            enough = np.flatnonzero(shared >= min_shared)
+            shared = self.count(eligible_masks & masks[index])
+            cut = max(len(shared) - keep, 0)
+            enough = np.flatnonzero(shared >= max(min_shared, np.partition(shared, cut)[cut]))
             chosen = eligible[enough[np.argsort(-shared[enough], kind="stable")[:keep]]]
             best[index, : len(chosen)] = chosen
         return best[mask_of_item]
@@ -108,6 +115,7 @@ def _narrow_pairs(items: _Side, others: _Side, narrow: np.ndarray) -> Iterator[t
 
 
 def _best(items: _Side, others: _Side, weights: np.ndarray, count: int, min_shared: int) -> Iterator[pa.Table]:
+    """The best companions that the items of one side have on the other."""
     wide = _WideBaskets(items, others, weights)
     # One more than wanted, since an item can be its own best companion.
     wide_best = wide.best_others(count + 1, min_shared)

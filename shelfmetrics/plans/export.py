@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from shelfmetrics.plans.archive import Archive, Run
 from shelfmetrics.plans.delivery import deliver_pending
 from shelfmetrics.plans.marks import Marks, RunPlan, selection_of, state_keys
 from shelfmetrics.plans.settings import ExportSettings, SettingsError
-from shelfmetrics.session import run_concurrently
+from shelfmetrics.session import local_frame, run_concurrently
 from shelfmetrics.sources.delimited import write_delimited
 from shelfmetrics.sources.files import Folder
 from shelfmetrics.sources.tables import SourceTables
@@ -44,6 +45,8 @@ def scopes_by_folder(tables: SourceTables, settings: ExportSettings) -> dict[str
     if not settings.every_system:
         return {"": Scope(settings.branches, settings.include_descendants)}
     systems = sorted(row.system_id for row in tables.tree.systems().collect())
+    if not systems:
+        raise SettingsError("every_system is set, but the branch tree has no systems")
     return {system_folder(system): Scope(unit_ids=(system,)) for system in systems}
 
 
@@ -122,7 +125,7 @@ def retry_deliveries(spark: SparkSession, settings: ExportSettings) -> None:
         raise SettingsError("destination is missing")
     tables = settings.tables(spark)
     scopes = scopes_by_folder(tables, settings)
-    keys = state_keys(tables.tree, list(scopes.values()), settings.prefix) if scopes else []
+    keys = state_keys(tables.tree, list(scopes.values()), settings.prefix)
     _deliver(spark, settings, dict(zip(scopes, keys, strict=True)))
 
 
@@ -148,6 +151,37 @@ def run_export(spark: SparkSession, settings: ExportSettings, as_of: datetime |
     return runs
 
 
+def preview_export(spark: SparkSession, settings: ExportSettings, as_of: datetime | None = None) -> DataFrame:
+    """The job type, cut-off and ``records`` that a run would have, per ``folder`` and ``dataset``.
+
+    Nothing is archived and no mark moves. ``since`` is null for a full run.
+    """
+    settings.validate()
+    tables = settings.tables(spark)
+    scopes = scopes_by_folder(tables, settings)
+    plans = Marks(spark, settings.state).plan(
+        tables.tree, list(scopes.values()), settings.prefix, as_of or datetime.now(UTC), settings.full
+    )
+    if settings.reset:
+        plans = [replace(plan, previous_run=None) for plan in plans]
+    planned = [
+        (index, folder, name, plan.job_type, plan.since)
+        for index, (folder, plan) in enumerate(zip(scopes, plans, strict=True))
+        for name in DATASETS
+    ]
+
+    def counted(name: str) -> DataFrame:
+        rows = DATASETS[name].extract_scopes(tables, selection_of(plans))
+        return rows.groupBy("scope", F.lit(name).alias("dataset")).count()
+
+    counts = union_all([each.result() for each in run_concurrently(spark, counted, DATASETS).values()])
+    return (
+        local_frame(spark, planned, "scope int, folder string, dataset string, job_type string, since timestamp")
+        .join(counts, ["scope", "dataset"], "left")
+        .select("folder", "dataset", "job_type", "since", F.zeroifnull("count").alias("records"))
+    )
+
+
 def literal_differences(tables: SourceTables, selection: Selection) -> DataFrame:
     """Every value that literal mode exports differently, by ``dataset``, ``id`` and ``column_name``."""
 

@@ -9,7 +9,7 @@ from shelfmetrics.operators.changes import changed_loans
 from shelfmetrics.operators.datasets import PATRONS
 from shelfmetrics.operators.org_tree import Scope
 from shelfmetrics.plans.archive import Archive
-from shelfmetrics.plans.export import run_export
+from shelfmetrics.plans.export import preview_export, run_export
 from shelfmetrics.plans.marks import Marks, selection_of
 from shelfmetrics.plans.receiving import verify_run
 from shelfmetrics.plans.settings import ExportSettings
@@ -36,6 +36,11 @@ def trial_settings(spark: SparkSession, source: str, **settings: object) -> Expo
     return ExportSettings(source=open_tables(spark, source), prefix=PREFIX, **standard | settings)
 
 
+def run_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """The records that a full export on request would have, counted without writing any."""
+    return preview_export(spark, trial_settings(spark, source, full=True), AS_OF).drop("folder", "since")
+
+
 def export_first_run(spark: SparkSession, source: str) -> DataFrame:
     """Export a scope that has never run; returns the manifest and the mark that is stored afterwards."""
     settings = trial_settings(spark, source)

@@ -1,9 +1,11 @@
 """The Spark session, its shared scratch space and running several jobs at once."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -45,11 +47,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may do without the setting: it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if current is None or not posixpath.dirname(current).endswith(posixpath.normpath(urlsplit(named).path)):
+            context.setCheckpointDir(named)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfmetrics-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmetrics-"))
     return context.getCheckpointDir()
 
 

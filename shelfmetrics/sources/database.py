@@ -37,8 +37,9 @@ class Database:
     """A JDBC source that all executors reach. The address and properties are never shown or logged.
 
     The database holds the twelve source tables or, if ``normalized``, the nineteen relations behind
-    them. ``relations`` gives the database's own name for any of these. JDBC reads timestamps that
-    have no zone in the JVM's zone, so run Spark in UTC if the database has such columns.
+    them. ``relations`` gives the database's own table or view for any of these. Maps, and lists if need
+    be, are served as JSON text. JDBC reads timestamps that have no zone in the JVM's zone, so run Spark
+    in UTC if the database has such columns.
     """
 
     url: str = field(repr=False)

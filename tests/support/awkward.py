@@ -27,6 +27,7 @@ _MOMENTS = [
         "2025-09-01",
     )
 ]
+_FAR_OFF = [at(text) for text in ("0999-12-30", "1000-01-01", "1000-01-02", "1969-12-31 23:59:59.5", "9999-01-01")]
 _NUDGES = [timedelta(microseconds=n) for n in (0, 0, 0, 1, -1, 120_000)] + [timedelta(minutes=30)]
 _TEXTS = ["", " ", "plain", "Éditions Nord,", " a  b   c ", "tab\there", "two\nlines", '"q" \\ #', "𠮷" * 120]
 _ISBNS = ["(set)", "0000000000", "030640615X : $5", "030640615x", " 978-0-306-40615-7", "\t12 (pbk.)", ""]
@@ -79,6 +80,8 @@ def awkward_tables(seed: int = 0, size: int = 60) -> dict[str, list]:
         return None if rng.random() < nulls else value
 
     def time() -> object:
+        if rng.random() < 0.02:
+            return rng.choice(_FAR_OFF)
         scatter = timedelta(seconds=rng.randrange(-400 * 86_400, 86_400)) * (rng.random() < 0.4)
         return rng.choice(_MOMENTS) + rng.choice(_NUDGES) + scatter
 

@@ -73,6 +73,18 @@ def test_export_then_deliver_then_verify(settings_file, awkward, tmp_path):
         assert cli.main(["verify", str(delivered)]) == 1
 
 
+def test_a_dry_run_foretells_the_export_and_leaves_no_trace(settings_file, awkward, tmp_path, capsys):
+    text = f'source = "{awkward}"\narchive = "{tmp_path}/a"\nstate = "{tmp_path}/s"\nevery_system = true\n'
+
+    def counts(*options):
+        assert cli.main(["export", settings_file(text), "--as-of", "2025-09-01", *options]) == 0
+        return sorted(line.rpartition("\t")[2] for line in capsys.readouterr().out.splitlines())
+
+    foretold = counts("--dry-run")
+    assert [path.name for path in tmp_path.iterdir()] == ["settings.toml"]
+    assert len(foretold) == 20 and counts() == foretold
+
+
 def test_a_query_is_written_as_parquet(spark, awkward, tmp_path):
     assert cli.main(["query", "patron_status", awkward, "--output", f"{tmp_path}/out"]) == 0
     assert len(rows(spark.read.parquet(f"{tmp_path}/out"))) == 60

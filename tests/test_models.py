@@ -17,7 +17,7 @@ from shelfmetrics.queries.defaults import AS_OF, FORECAST_START, HALF_YEAR_SPLIT
 from shelfmetrics.queries.statements import statement
 from shelfmetrics.sources.tables import open_tables
 from tests.support.results import rows, run_sql, source_rows
-from tests.support.tables import at
+from tests.support.tables import at, write_tables
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -61,10 +61,22 @@ def test_suggestions_beat_the_most_popular_titles(spark, source):
     assert hits > popular_hits
 
 
-def test_a_patron_who_took_nearly_everything_gets_what_is_left(spark, awkward, monkeypatch):
+def test_suggestions_from_awkward_rows(spark, awkward):
+    assert checked_suggestions(spark, awkward, borrowed_titles(awkward)[0])
+
+
+def test_a_patron_who_took_nearly_everything_gets_what_is_left(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(recommend, "_RANKS_PER_ROW", 7)
-    before, _ = borrowed_titles(awkward)
-    assert len(checked_suggestions(spark, awkward, before)[7]) < 10
+    taken = {1: 30, 2: 27, 3: 1}
+    source = write_tables(
+        tmp_path,
+        patron=[{"id": usr} for usr in taken],
+        bib_volume=[{"id": n, "record": n} for n in range(30)],
+        item_copy=[{"id": n, "call_number": n} for n in range(30)],
+        circulation=[{"id": 100 * usr + n, "usr": usr, "target_copy": n} for usr in taken for n in range(taken[usr])],
+    )
+    suggested = checked_suggestions(spark, source, borrowed_titles(source)[0])
+    assert [len(suggested[usr]) for usr in taken] == [0, 3, 10]
 
 
 def test_lapse_risk_ranks_those_who_lapse_higher(spark, source):

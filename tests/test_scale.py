@@ -149,6 +149,12 @@ def test_tasks_that_die_halfway_count_and_write_nothing_twice(spark, tmp_path):
     assert data_lines(spark, tmp_path / "out", ["id"]).count() == 50_000
 
 
+def test_the_shared_folder_is_the_one_that_the_session_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: f"file://{tmp_path}/shared/")
+    folder = session.shared_folder(spark)
+    assert folder.startswith(f"file:{tmp_path}/shared/") and session.shared_folder(spark) == folder
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
