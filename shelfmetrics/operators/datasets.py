@@ -8,8 +8,8 @@ come from the record summary, a missing format is null, only the first gap in a
 closed, and last year's loan count repeats this year's.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,11 +19,13 @@ from shelfmetrics.functions.times import instant
 from shelfmetrics.operators import catalog, changes, usage
 from shelfmetrics.operators.changes import Selection
 from shelfmetrics.operators.holdings import live_items, live_loans
-from shelfmetrics.operators.holds import with_demand
+from shelfmetrics.operators.holds import open_holds, with_demand, within_reach
 from shelfmetrics.operators.joins import lookup, pin, union_all
 from shelfmetrics.operators.labels import with_branch, with_call_number, with_label
 from shelfmetrics.sources.tables import SourceTables
 
+_Narrow = Callable[[SourceTables, DataFrame, datetime], tuple[SourceTables, DataFrame]]
+
 
 def _describe_bibs(tables: SourceTables, bibs: DataFrame, as_of: datetime, literal: bool) -> DataFrame:
     titles = catalog.with_isbn(catalog.described(tables.bib_record), tables.bib_field, not literal)
@@ -76,14 +78,38 @@ def _describe_holds(tables: SourceTables, holds: DataFrame, as_of: datetime, lit
     return holds.withColumn("report_time", instant(as_of))
 
 
+def _narrow_by(**links: tuple[str, str]) -> _Narrow:
+    """Cut tables to the rows that some records link to; each link is the table's column and the record's.
+
+    The few ids of a routine diff filter the tables as they are scanned, so the loan history is not
+    shuffled. For many ids, aggregating a whole table is cheaper than matching it first. Catalogue
+    records are always matched first, because parsing them costs more than either.
+    """
+
+    def narrow(tables: SourceTables, records: DataFrame, as_of: datetime) -> tuple[SourceTables, DataFrame]:
+        pinned = pin(records)
+        needed = {
+            table: pinned.restrict(tables[table], *link)
+            for table, link in links.items()
+            if pinned.small or table == "bib_record"
+        }
+        return tables.replace(**needed), pinned.frame
+
+    return narrow
+
+
+def _narrow_holds(tables: SourceTables, holds: DataFrame, as_of: datetime) -> tuple[SourceTables, DataFrame]:
+    return within_reach(tables, union_all([holds, open_holds(tables.hold_request, as_of)])), holds
+
+
 @dataclass(frozen=True)
 class Dataset:
     """One exported dataset.
 
     ``schema`` is the layout of its files and ``key`` the source id that orders them. ``records``
     gives all source records, ``changed`` those of a selection, and ``describe`` adds the exported
-    columns to either. ``related`` names the tables that ``describe`` needs only in part, each with
-    its own column and the record's column that link them.
+    columns to either. ``narrow`` comes before it where only some records are wanted, and cuts the
+    tables to what these need.
     """
 
     name: str
@@ -92,7 +118,7 @@ class Dataset:
     records: Callable[[SourceTables], DataFrame]
     changed: Callable[[SourceTables, Selection], DataFrame]
     describe: Callable[[SourceTables, DataFrame, datetime, bool], DataFrame]
-    related: Mapping[str, tuple[str, str]] = field(default_factory=dict, hash=False)
+    narrow: _Narrow = lambda tables, records, as_of: (tables, records)
 
     @property
     def columns(self) -> list[str]:
@@ -104,26 +130,9 @@ class Dataset:
         """The columns of the files, led by the source id where the files leave it out."""
         return self.columns if self.key in self.columns else [self.key, *self.columns]
 
-    def narrowed(self, tables: SourceTables, records: DataFrame) -> tuple[SourceTables, DataFrame]:
-        """The arguments for describing some records: the tables, cut to what they need, and the records.
-
-        The few ids of a routine diff filter the related tables as they are scanned, so the loan
-        history is not shuffled. For many ids, aggregating a whole table is cheaper than matching it
-        first. Catalogue records are always matched first, because parsing them costs more than either.
-        """
-        if not self.related:
-            return tables, records
-        pinned = pin(records)
-        needed = {
-            table: pinned.restrict(tables[table], *link)
-            for table, link in self.related.items()
-            if pinned.small or table == "bib_record"
-        }
-        return tables.replace(**needed), pinned.frame
-
     def extract_scopes(self, tables: SourceTables, selection: Selection, literal: bool = False) -> DataFrame:
         """The selected rows, typed, each with its ``scope`` and source id."""
-        needed, records = self.narrowed(tables, self.changed(tables, selection))
+        needed, records = self.narrow(tables, self.changed(tables, selection), selection.as_of)
         return self.describe(needed, records, selection.as_of, literal).select("scope", *self.keyed_columns)
 
     def extract(self, tables: SourceTables, selection: Selection, literal: bool = False) -> DataFrame:
@@ -137,7 +146,7 @@ class Dataset:
     def by_ids(self, tables: SourceTables, ids: DataFrame, column: str, as_of: datetime) -> DataFrame:
         """One row for each row of ``ids``, repeats included; all details are null for an unusable id."""
         wanted = pin(ids.select(column).distinct())
-        needed, records = self.narrowed(tables, wanted.restrict(self.records(tables), self.key, column))
+        needed, records = self.narrow(tables, wanted.restrict(self.records(tables), self.key, column), as_of)
         rows = self.describe(needed, records, as_of, False)
         details = [name for name in self.keyed_columns if name != column]
         return lookup(ids, rows.select(F.col(self.key).alias(column), *details), column, "left")
@@ -154,7 +163,7 @@ BIBS = Dataset(
     records=lambda tables: tables.bib_record.select("id"),
     changed=changes.changed_bibs,
     describe=_describe_bibs,
-    related={"bib_record": ("id", "id"), "bib_field": ("record", "id")},
+    narrow=_narrow_by(bib_record=("id", "id"), bib_field=("record", "id")),
 )
 ITEMS = Dataset(
     name="items",
@@ -168,11 +177,7 @@ ITEMS = Dataset(
     records=live_items,
     changed=changes.changed_items,
     describe=_describe_items,
-    related={
-        "bib_record": ("id", "bibid"),
-        "bib_field": ("record", "bibid"),
-        "circulation": ("target_copy", "copyid"),
-    },
+    narrow=_narrow_by(bib_record=("id", "bibid"), bib_field=("record", "bibid"), circulation=("target_copy", "copyid")),
 )
 CIRCS = Dataset(
     name="circs",
@@ -197,7 +202,9 @@ PATRONS = Dataset(
     records=lambda tables: tables.patron.withColumnRenamed("id", "patronid"),
     changed=changes.changed_patrons,
     describe=_describe_patrons,
-    related=dict.fromkeys(("circulation", "patron_activity", "patron_address"), ("usr", "patronid")),
+    narrow=_narrow_by(
+        circulation=("usr", "patronid"), patron_activity=("usr", "patronid"), patron_address=("usr", "patronid")
+    ),
 )
 HOLDS = Dataset(
     name="holds",
@@ -206,6 +213,7 @@ HOLDS = Dataset(
     records=lambda tables: tables.hold_request.withColumnRenamed("id", "hold_id"),
     changed=changes.changed_holds,
     describe=_describe_holds,
+    narrow=_narrow_holds,
 )
 
 DATASETS = {dataset.name: dataset for dataset in (BIBS, ITEMS, CIRCS, PATRONS, HOLDS)}

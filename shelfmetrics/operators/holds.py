@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import instant
 from shelfmetrics.operators.holdings import placed_items
-from shelfmetrics.operators.joins import lookup, union_all
+from shelfmetrics.operators.joins import broadcast_if_small, lookup, pin, union_all
 from shelfmetrics.operators.pools import pooled_totals
 from shelfmetrics.sources.tables import SourceTables
 
@@ -21,6 +21,9 @@ HOLD_KINDS = {"T": "title", "V": "volume", "C": "copy", "P": "part", "M": "metar
 # The title given to holds of any other type.
 NO_TITLE = -1
 
+# The three ways in which a hold can point at an item.
+_ITEM_TARGETS = "stack(3, 'C', copyid, 'V', volume_id, 'P', part_id) AS (hold_type, target)"
+
 
 def open_holds(hold_request: DataFrame, as_of: datetime) -> DataFrame:
     """Holds that are neither cancelled, filled nor expired at ``as_of``."""
@@ -28,14 +31,28 @@ def open_holds(hold_request: DataFrame, as_of: datetime) -> DataFrame:
     return hold_request.where(F.expr("cancel_time IS NULL AND fulfillment_time IS NULL") & unexpired)
 
 
+def within_reach(tables: SourceTables, holds: DataFrame) -> SourceTables:
+    """The source with only the items and volumes that these holds lead to, for resolving and counting them.
+
+    Few items are on hold at any time, so this spares both bridges from shuffling the whole inventory.
+    """
+    keys = ["target", "hold_type"]
+    wanted = pin(holds.where("hold_type IN ('C', 'V', 'P')").select(keys).distinct())
+    links = ["id", "call_number", "part_id"]
+    targets = tables.item_copy.selectExpr("*", "id AS copyid", "call_number AS volume_id")
+    reached = lookup(targets.selectExpr(*links, _ITEM_TARGETS), wanted.hinted(), keys, "semi")
+    items = pin(reached.select(links).distinct())
+    volumes = items.frame.select("call_number").union(wanted.frame.where("hold_type = 'V'").select("target"))
+    volumes = broadcast_if_small(volumes.toDF("id").distinct(), items.rows + wanted.rows)
+    return tables.replace(item_copy=items.frame, bib_volume=tables.bib_volume.join(volumes, "id", "semi"))
+
+
 def with_title(tables: SourceTables, holds: DataFrame) -> DataFrame:
     """Add the ``bibid`` that each hold resolves to: the smallest if there are several, null if none.
 
     A volume resolves only through its items, and a work to its lead record. Deleted rows count.
     """
-    by_item = placed_items(tables).selectExpr(
-        "stack(3, 'C', copyid, 'V', volume_id, 'P', part_id) AS (hold_type, target)", "bibid"
-    )
+    by_item = placed_items(tables).selectExpr(_ITEM_TARGETS, "bibid")
     leads = tables.metarecord_map.selectExpr("'M' AS hold_type", "metarecord AS target", "master_record AS bibid")
     bridge = by_item.unionByName(leads).groupBy("target", "hold_type").agg(F.min("bibid").alias("bibid"))
     kind = F.col("hold_type")

@@ -87,4 +87,5 @@ def pin(rows: DataFrame, **measures: Column) -> Pinned:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a scan of far too few files among all cores, ahead of work that costs much more than a shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < _ROW_GROUPS_PER_FILE * len(rows.inputFiles()) <= cores else rows
+    too_few_files = 0 < _ROW_GROUPS_PER_FILE * len(rows.inputFiles()) <= cores
+    return rows.repartition(cores, F.xxhash64(key)) if too_few_files else rows

@@ -187,7 +187,7 @@ def literal_differences(tables: SourceTables, selection: Selection) -> DataFrame
 
     def differences(name: str) -> DataFrame:
         dataset, columns = DATASETS[name], LITERAL_COLUMNS[name]
-        needed, records = dataset.narrowed(tables, dataset.changed(tables, selection))
+        needed, records = dataset.narrow(tables, dataset.changed(tables, selection), selection.as_of)
         default, literal = (
             dataset.describe(needed, records, selection.as_of, mode == "literal").selectExpr(
                 f"{dataset.key} AS id", *(f"string({column}) AS {mode}_{column}" for column in columns)

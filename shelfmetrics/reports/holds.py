@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import MICROS_PER_DAY, days_before, instant, micros_between, utc_year
 from shelfmetrics.operators.holdings import live_items
-from shelfmetrics.operators.holds import HOLD_KINDS, demand, open_holds, with_title
+from shelfmetrics.operators.holds import HOLD_KINDS, demand, open_holds, with_title, within_reach
 from shelfmetrics.operators.joins import pin, union_all
 from shelfmetrics.operators.labels import with_branch
 from shelfmetrics.operators.ordered import exact_median, number_rows
@@ -19,7 +19,8 @@ OUTCOMES = ("fulfilled", "cancelled", "expired", "still_open")
 def queue_positions(tables: SourceTables, as_of: datetime) -> DataFrame:
     """Each open hold's place in the queue for its title in its system: first come, first served."""
     waiting = open_holds(tables.hold_request, as_of).where(F.col("hold_type").isin(*HOLD_KINDS))
-    queued = with_title(tables, tables.tree.with_system(waiting, "pickup_lib")).where("bibid IS NOT NULL")
+    resolved = with_title(within_reach(tables, waiting), waiting).where("bibid IS NOT NULL")
+    queued = tables.tree.with_system(resolved, "pickup_lib")
     queued = pin(queued.selectExpr("id AS hold_id", "bibid", "system_id", "request_time")).frame
     return number_rows(queued, ["bibid", "system_id"], ["request_time", "hold_id"]).select(
         "hold_id",

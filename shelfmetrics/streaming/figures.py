@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import utc_date
-from shelfmetrics.operators.holds import demand, open_holds
+from shelfmetrics.operators.holds import demand, open_holds, within_reach
 from shelfmetrics.operators.joins import pin, union_all
 from shelfmetrics.operators.labels import with_branch
 from shelfmetrics.operators.usage import item_figures
@@ -68,21 +68,13 @@ def branch_daily_loans(tables: SourceTables, circulation: DataFrame, path: Locat
 
 
 def hold_demand(tables: SourceTables, hold_request: DataFrame, as_of: datetime, path: Location) -> LiveTable:
-    """Open holds per title and system. Each hold arrives once, and is added to the stored counts.
-
-    A batch's targets cut the items and records down as they are scanned, ahead of any shuffle.
-    """
+    """Open holds per title and system. Each hold arrives once, and is added to the stored counts."""
     key = ["bibid", "system_id"]
     table = StoredTable(tables.spark, path, HOLD_DEMAND_SCHEMA, key)
 
     def prepare(batch: DataFrame, number: int) -> DataFrame:
-        new = pin(open_holds(batch, as_of))
-        items = [new.restrict(tables.item_copy, column, "target") for column in ("id", "part_id")]
-        needed = tables.replace(
-            hold_request=new.frame,
-            bib_record=new.restrict(tables.bib_record, "id", "target"),
-            item_copy=union_all(items).select("id", "call_number", "part_id").distinct(),
-        )
+        new = pin(open_holds(batch, as_of)).frame
+        needed = within_reach(tables, new).replace(hold_request=new)
         added = pin(demand(needed, as_of).select(table.columns))
         stored = table.read().join(added.hinted(), key, "semi")
         return (
