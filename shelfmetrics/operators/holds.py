@@ -84,7 +84,10 @@ def home_works(metarecord_map: DataFrame) -> DataFrame:
 
 
 def _work_demand(tables: SourceTables, asked: DataFrame) -> DataFrame:
-    """Holds on a title's home work, and on every work that shares an edition with that one."""
+    """Holds on a title's home work, and on every work that shares an edition with that one.
+
+    So a work pools, through each of its editions, all works that contain the edition.
+    """
     asked = asked.where("hold_type = 'M'").withColumnRenamed("target", "element")
     editions = tables.metarecord_map.selectExpr("metarecord AS pool", "source AS part")
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from shelfmetrics.queries.defaults import AS_OF, SCOPE
 from shelfmetrics.queries.statements import statement
 from shelfmetrics.reports.quality import MALFORMED_RECORDS_SCHEMA
+from shelfmetrics.sources import stored_table
 from shelfmetrics.sources.stored_table import StoredTable
 from shelfmetrics.sources.tables import open_tables
 from shelfmetrics.streaming import extracts, figures, sessions
@@ -136,3 +137,19 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert arrive("10:00", "11:00", "11:30:00.000001") == [("10:00", "10:00", 1), ("11:00", "11:00", 1), late]
     assert arrive("10:30", "10:00") == [("10:00", "11:00", 3), late]
     assert arrive("09:45", "10:15", "10:30") == [("09:45", "11:00", 5), late]
+
+
+def test_a_continuous_job_compacts_its_table_as_it_goes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMMITS_PER_SNAPSHOT", 2)
+    (tmp_path / "loans").mkdir()
+    for n in range(5):
+        pq.write_table(arrow_table("circulation", [{"id": n, "target_copy": n % 2}]), tmp_path / "loans" / f"{n}.pq")
+    loans = read_stream(spark, "circulation", tmp_path / "loans", files_per_batch=1)
+    live = figures.item_usage(loans, AS_OF, tmp_path / "table")
+    query = live.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(live.table.read(), "copyid", "circ_count") == [(0, 3), (1, 2)]
+    assert live.table.last_commit() == 4 and live.table.superseded_folders()
