@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--full", action="store_true", help="export everything, with three years of loans")
     export.add_argument("--reset", action="store_true", help="first erase the marks of all scopes")
     export.add_argument("--dry-run", action="store_true", help="only count what would be exported")
-    export.add_argument("--as-of", type=datetime.fromisoformat, help="the clock (UTC); by default, now")
+    export.add_argument("--as-of", type=datetime.fromisoformat, help="when the source was copied (UTC; default: now)")
     export.set_defaults(command=_export)
 
     deliver = commands.add_parser("deliver", help="deliver the archived runs that the recipient lacks")

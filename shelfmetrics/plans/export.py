@@ -134,7 +134,8 @@ def run_export(spark: SparkSession, settings: ExportSettings, as_of: datetime |
 
     A scope without a mark gets a full run and any other a diff. A run is published only when all
     five datasets are written, and its mark moves only after that. So a job that stops at any point
-    can simply be run again: changes may then be sent twice, but are never lost.
+    can simply be run again: changes may then be sent twice, but are never lost. The clock becomes
+    the mark, so for a source that is a copy it must be the time of that copy.
     """
     settings.validate()
     as_of = as_of or datetime.now(UTC)
