@@ -24,6 +24,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LINKS_PER_MERGE = 2_000_000
 
 
+def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For links that one task holds, between nodes numbered from 0: the lowest node that each one reaches."""
+    leader = np.arange(nodes)
+    while len(left):
+        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(leader, further := leader[leader]):
+            leader = further
+        apart = leader[left] != leader[right]
+        left, right = leader[left[apart]], leader[right[apart]]
+    return leader
+
+
 def _merge(links: pa.Table) -> pa.RecordBatch:
     """For each node of some links, the best-ranked node that these links connect it to."""
     a, b, rank_a, rank_b = (column.to_numpy() for column in links.columns)
@@ -31,14 +43,7 @@ def _merge(links: pa.Table) -> pa.RecordBatch:
     ranks = np.concatenate([rank_a, rank_b])[first]
     by_rank = np.argsort(ranks, kind="stable")
     nodes, ranks = nodes[by_rank], ranks[by_rank]
-    left, right = np.argsort(by_rank)[ends].reshape(2, -1)
-    leader = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(leader, further := leader[leader]):
-            leader = further
-        apart = leader[left] != leader[right]
-        left, right = leader[left[apart]], leader[right[apart]]
+    leader = lowest_connected(*np.argsort(by_rank)[ends].reshape(2, -1), len(nodes))
     return pa.record_batch({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})
 
 
