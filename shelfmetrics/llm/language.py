@@ -1,7 +1,8 @@
 """Language identification by compression.
 
 Each language has a Zstandard raw-content dictionary, which is plain sample text. A document belongs to the
-language whose dictionary encodes it in the fewest bytes, unless another one comes too close.
+language whose dictionary encodes it in the fewest bytes, unless another one comes too close. Case,
+digits and punctuation say little about the language, and are levelled out first.
 """
 
 from collections.abc import Iterator
@@ -9,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +32,21 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
+def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of the texts in lower case, with one space for each run of ASCII other than letters."""
+    data, offsets = raw_bytes(pc.utf8_lower(texts))
+    letter = ((data >= ord("a")) & (data <= ord("z"))) | (data >= 0x80)
+    kept = np.append(letter, True)
+    kept[1:] |= letter
+    kept[offsets] = True
+    dropped = np.flatnonzero(~kept)
+    return np.where(letter, data, np.uint8(ord(" ")))[kept[:-1]], offsets - np.searchsorted(dropped, offsets)
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # Matches of four bytes let short function words and endings count.
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        3, source_size=_WINDOW_BYTES, dict_size=len(content), min_match=4, write_content_size=False
+        5, source_size=_WINDOW_BYTES, dict_size=len(content), min_match=4, write_content_size=False
     )
     if not content:
         return zstandard.ZstdCompressor(compression_params=parameters)
@@ -49,7 +62,7 @@ def _classify(batches: Iterator[pa.Array], dictionaries: dict[str, bytes]) -> It
     contents = [*dictionaries.values(), b"", b""][: max(2, len(languages))]
     compressors = list(map(_compressor, contents))
     for texts in batches:
-        data, offsets = raw_bytes(texts)
+        data, offsets = _plain(texts)
         windows = np.maximum(-(-np.diff(offsets) // _WINDOW_BYTES), 1)
         starts = np.repeat(offsets[:-1], windows) + _WINDOW_BYTES * positions(0 * windows, windows)
         parts = np.split(data, starts[1:])
@@ -91,7 +104,7 @@ class LanguageModel:
         parts = {lang: [] for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
         for row in sorted(sample.collect(), key=lambda row: row.place):
             parts[row.lang].append(row.excerpt)
-        return cls({lang: "\n".join(each).encode() for lang, each in parts.items()})
+        return cls({lang: _plain(pa.array([" ".join(each)]))[0].tobytes() for lang, each in parts.items()})
 
     def _guesses(self, documents: DataFrame, min_margin: float) -> DataFrame:
         dictionaries = self.dictionaries

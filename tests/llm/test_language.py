@@ -26,7 +26,8 @@ def labelled(table):
 
 def test_the_sample_is_bounded_and_independent_of_partitions(labelled):
     model = LanguageModel.fit(labelled, excerpts=5, excerpt_chars=100)
-    assert [(lang, len(content)) for lang, content in model.dictionaries.items()] == [("ka", 504), ("br", 504)]
+    assert list(model.dictionaries) == ["ka", "br"]
+    assert all(5 * 99 <= len(content) <= 5 * 101 for content in model.dictionaries.values())
     assert model == LanguageModel.fit(labelled.coalesce(1), excerpts=5, excerpt_chars=100)
 
 
