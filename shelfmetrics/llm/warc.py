@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ _FILES = pa.schema({"file": pa.string(), "records": pa.int64()})
 # The customary endings of files of metadata and of plain text.
 _ENDINGS = {"metadata": "warc.wat.gz", "conversion": "warc.wet.gz"}
 
+_LENGTH = re.compile(r"\n(?i:Content-Length):[ \t]*([0-9]{1,9})[ \t]*\r")
+
 
 def digest(content: bytes, algorithm: str = "sha1") -> str:
     """A labelled digest in the usual base-32 form."""
@@ -70,18 +73,39 @@ def header(name: str) -> Column:
     return F.nullif(F.regexp_extract("headers", rf"(?imd)^\Q{name}\E:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
+class _Inflated(io.RawIOBase):
+    """The content of a series of gzip members. The standard reader is several times slower if these are small."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._member, self._rest = file, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (packed := self._rest or self._file.read(2**14)) or self._member:
+            member = self._member or zlib.decompressobj(16 + zlib.MAX_WBITS)
+            content = member.decompress(packed, len(buffer))
+            self._member, self._rest = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+            if content:
+                buffer[: len(content)] = content
+                return len(content)
+            if not packed:
+                raise EOFError("it ends inside a gzip member")
+        return 0
+
+
 def _parse(stream: BinaryIO) -> Iterator[tuple[str | None, bytes | None, str | None]]:
     """Headers, block and error of each record. Anything between records is skipped."""
     for line in stream:
         if line.startswith(b"WARC/"):
             lines = []
-            while (line := stream.readline()).strip(b"\r\n"):
-                lines.append(line.rstrip(b"\r\n") + b"\r\n")
-            headers = b"".join(lines).decode(errors="replace")
-            length = Fields.parse(headers).by_name().get("content-length", "")
-            if length.isdecimal() and len(length) < 10:
-                block = stream.read(int(length))
-                yield headers, block, None if len(block) == int(length) else "the block is cut off"
+            while line := stream.readline().rstrip(b"\r\n"):
+                lines.append(line)
+            headers = b"\r\n".join([*lines, b""]).decode(errors="replace")
+            if length := _LENGTH.search(f"\n{headers}"):
+                block = stream.read(int(length[1]))
+                yield headers, block, None if len(block) == int(length[1]) else "the block is cut off"
             else:
                 yield headers, None, "the length is missing, or too large for a row"
 
@@ -91,9 +115,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (address,) in each_row(batches):
             with io.BufferedReader(open_file(address), 2**20) as file:
                 try:
-                    for record in _parse(gzip.GzipFile(fileobj=file) if file.peek(2)[:2] == b"\x1f\x8b" else file):
+                    gzipped = file.peek(2).startswith(b"\x1f\x8b")
+                    for record in _parse(io.BufferedReader(_Inflated(file), 2**16) if gzipped else file):
                         yield address, *record
-                except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
+                except (EOFError, zlib.error) as damage:
                     yield address, None, None, f"the rest of the file is unreadable: {damage}"
 
     return batched_rows(records(), RECORDS)
@@ -130,5 +155,6 @@ def write_warc(records: DataFrame, folder: Location, level: int = 3) -> DataFram
     write = partial(_write, folder=new_folder(records.sparkSession, folder), level=level)
     lines = F.concat(F.coalesce("headers", F.lit("")), F.lit("\r\n"))
     headers = F.regexp_replace(lines, r"(?imd)^(Content-Length:[^\n]*|\r?)\n", "")
-    rows = records.select(header("WARC-Type"), headers, F.coalesce("block", F.lit(b""))).toDF("kind", "headers", "block")
+    block = F.coalesce("block", F.lit(b""))
+    rows = records.select(header("WARC-Type"), headers, block).toDF("kind", "headers", "block")
     return stored(rows.mapInArrow(write, from_arrow_schema(_FILES)), Folder(records.sparkSession, folder) / "manifest")

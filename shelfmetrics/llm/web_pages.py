@@ -24,6 +24,7 @@ _MARKUP = re.compile(
 )
 _BREAKS = {f"{slash}{name}": "\n" for name in _BLOCK_ELEMENTS.split() for slash in ("", "/")}
 _TARGET = re.compile(r"""\shref\s*+=\s*+(?:"([^"]*)|'([^']*)|([^\s>]+))""", re.IGNORECASE)
+_ENTITY = re.compile(r"&#?\w{1,32};")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]{1,15})[^\n]*\n")
 
@@ -47,14 +48,20 @@ class Page:
             if tag == "a" and (target := _TARGET.search(attributes)):
                 links.append(_decode_entities(target[target.lastindex]))
             elif tag == "title" and title is None:
-                title = " ".join(_decode_entities(text).split())
-        lines = (" ".join(_decode_entities(line).split()) for line in "".join(texts).split("\n") if line)
+                title = _line(text)
+        lines = map(_line, filter(None, "".join(texts).split("\n")))
         return cls("\n".join(filter(None, lines)), title, tuple(links))
 
 
+def _line(text: str) -> str:
+    """Text with its entities decoded and single spaces between its words. Most has no other white space."""
+    text = _decode_entities(text)
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _decode_entities(text: str) -> str:
     """Only complete references count, so that ``&copy=1`` in an address stays as it is."""
-    return re.sub(r"&#?\w{1,32};", lambda found: html.unescape(found[0]), text) if "&" in text else text
+    return _ENTITY.sub(lambda found: html.unescape(found[0]), text) if "&" in text else text
 
 
 def _unchunked(body: bytes) -> bytes:
