@@ -176,7 +176,7 @@ def near_duplicates(
     table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < probes <= _NARROWEST_ROTATION):
-        raise ValueError(f"threshold and recall must lie between 0 and 1, and probes between 1 and {_NARROWEST_ROTATION}")
+        raise ValueError(f"threshold and recall must lie between 0 and 1, and probes from 1 to {_NARROWEST_ROTATION}")
     takes_part = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable("embedding")
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
     # Two hashes make a 128-bit name for each distinct vector of a label.
@@ -192,10 +192,12 @@ def near_duplicates(
             F.first("label").alias("label"),
             F.first("embedding").alias("embedding"),
         )
-        keyed = distinct.mapInArrow(partial(_with_keys, hashing=hashing), f"{distinct.schema.toDDL()}, keys array<long>")
+        with_keys = partial(_with_keys, hashing=hashing)
+        keyed = distinct.mapInArrow(with_keys, f"{distinct.schema.toDDL()}, keys array<long>")
         nodes = store(keyed.withColumn("node", F.monotonically_increasing_id()))
 
-        tiles = lookup(_tiles(nodes, hashing, tile_vectors), nodes.select("node", "copies", "embedding", "keys"), "node")
+        payload = nodes.select("node", "copies", "embedding", "keys")
+        tiles = lookup(_tiles(nodes, hashing, tile_vectors), payload, "node")
         verify = partial(_verify, hashing=hashing, threshold=threshold)
         ordered = tiles.repartition("tile").sortWithinPartitions("tile", "node")
         found = store(ordered.mapInArrow(verify, "node long, links long, leader long"))

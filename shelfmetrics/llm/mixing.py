@@ -83,7 +83,9 @@ class _Network:
         return amount
 
 
-def route(sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int) -> dict[Source, Counter[Pattern]]:
+def route(
+    sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int
+) -> dict[Source, Counter[Pattern]]:
     """The tokens that each source draws from each pattern: a maximum flow of the least repetition cost.
 
     This is the method of successive shortest paths. Only the arcs into the patterns cost anything, so the
@@ -146,7 +148,10 @@ def mix(
     names = sources.cast("array<string>")
     pattern = F.when(F.size(names) > 0, F.array_sort(F.array_distinct(names))).otherwise(F.array(F.lit(None)))
     sized = documents.select(
-        F.struct("*").alias("row"), "doc_id", pattern.alias("queue"), F.greatest(size.cast("long"), F.lit(0)).alias("size")
+        F.struct("*").alias("row"),
+        "doc_id",
+        pattern.alias("queue"),
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
     queued, totals = line_up(sized.withColumn("ticket", F.xxhash64(F.lit(seed), "doc_id", "size")), ["doc_id"])
 
@@ -171,9 +176,10 @@ def mix(
     planned = match_nulls(queued, broadcast_if_small(plan, sum(map(len, sizes))), ["queue"])
     chosen = planned.select("row", "size", _credited(max_epochs).alias("credited"))
     copies = F.size("credited")
-    decisions = unpacked(chosen, size=F.col("size"), copies=copies, taken=copies * F.col("size"), credited=F.col("credited"))
+    added = {"size": F.col("size"), "copies": copies, "taken": copies * F.col("size"), "credited": F.col("credited")}
     quotas = [(source, held[source], targets[source], flows[source].total()) for source in held]
-    return Mix(decisions, local_frame(spark, quotas, "source string, source_size long, target double, routed long"), chosen)
+    quotas = local_frame(spark, quotas, "source string, source_size long, target double, routed long")
+    return Mix(unpacked(chosen, **added), quotas, chosen)
 
 
 def _stretches(sizes: Mapping[Pattern, int], flows: Mapping[Source, Counter[Pattern]]) -> list[tuple]:

@@ -114,7 +114,8 @@ def _cuts(queued: DataFrame, grants: DataFrame) -> DataFrame:
         .withColumn("length", F.expr("least(position + size, granted_from + granted) - first"))
         .where(f"length > 0 AND first DIV {_CELL_TOKENS} = cell")
     )
-    piece = F.expr("struct(first - position AS start, length, sequence_id, granted_at + first - granted_from AS offset)")
+    offset = "granted_at + first - granted_from"
+    piece = F.expr(f"struct(first - position AS start, length, sequence_id, {offset} AS offset)")
     return overlaps.groupBy("row", "position").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
 
 

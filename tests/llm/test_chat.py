@@ -19,7 +19,8 @@ def test_any_turns_are_read_back_and_only_answers_are_masked(turns):
     template = Template()
     text, spans = template.render(turns)
     assert list(template.parse(text)) == turns
-    assert [template.unescape(text[start:end]) for start, end in spans] == [t for role, t in turns if role == "assistant"]
+    answers = [said for role, said in turns if role == "assistant"]
+    assert [template.unescape(text[start:end]) for start, end in spans] == answers
 
 
 def test_template_settings():
@@ -60,7 +61,8 @@ def test_odd_rows(table):
         (1, 5, 0, 0, None, None, "user", "no kind"),
         (2, 0, 0, 0, "message", None, "assistant", "x" * 5_000_000),
     ]
-    assert rows(format_conversations(table(events, SCHEMA, "stretch segment"), Template()), "conv_id", "stretch", "text") == [
+    found = format_conversations(table(events, SCHEMA, "stretch segment"), Template())
+    assert rows(found, "conv_id", "stretch", "text") == [
         (None, 0, "[INST]nameless[/INST]"),
         (1, None, "[ROLE]tool[SAYS]last[/SAYS]"),
         (1, 0, "[ROLE][SAYS][/SAYS][INST]b[/INST]"),
@@ -77,4 +79,5 @@ def test_a_long_conversation_is_split_and_keeps_its_digests(table):
     answers = "".join(text for role, text in turns if role == "assistant")
     whole = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
     masked = hashlib.sha256(answers.encode()).hexdigest()
-    assert rows(audit(segments, Template())) == [(7, 1000, whole, len(answers), masked, len(Template().render(turns)[0]))]
+    length = len(Template().render(turns)[0])
+    assert rows(audit(segments, Template())) == [(7, 1000, whole, len(answers), masked, length)]

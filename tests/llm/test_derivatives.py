@@ -103,7 +103,8 @@ def test_derivatives_keep_identifiers_headers_and_digests(spark, tmp_path):
 
 
 def test_written_records_have_the_standard_layout(spark, table, tmp_path):
-    records = table([("WARC-Type: resource\r\nContent-Length: 99", b"a\r\n\r\nb"), (None, None)], "headers string, block binary")
+    wrong_length = "WARC-Type: resource\r\nContent-Length: 99", b"a\r\n\r\nb"
+    records = table([wrong_length, (None, None)], "headers string, block binary")
     write_warc(records.coalesce(1).orderBy("headers"), tmp_path / "out")
     assert gzip.decompress(next(tmp_path.glob("out/*.warc.gz")).read_bytes()) == (
         b"WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"

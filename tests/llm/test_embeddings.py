@@ -76,7 +76,8 @@ def test_odd_rows_among_near_duplicates(table):
 
 def test_near_duplicates_of_the_sample(spark, sample):
     embeddings = sample_rows(sample, "embeddings")
-    units, labels = unit_rows(np.array([row["embedding"] for row in embeddings])), [[row["label"]] for row in embeddings]
+    units = unit_rows(np.array([row["embedding"] for row in embeddings]))
+    labels = [[row["label"]] for row in embeddings]
     links = ((units @ units.T >= 0.93) & (np.transpose(labels) == labels)).sum(axis=1) - 1
     found = rows(queries.embedding_duplicates(spark, sample), "vec_id", "n_links")
     assert found == sorted(zip((row["vec_id"] for row in embeddings), links, strict=True))
@@ -114,5 +115,6 @@ def test_odd_rows_ties_and_few_candidates_in_the_search(table):
 
 def test_recall_on_the_sample(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    vectors = np.array([row["embedding"] for row in sorted(sample_rows(folder, "embeddings"), key=lambda r: r["vec_id"])])
+    embeddings = sorted(sample_rows(folder, "embeddings"), key=lambda row: row["vec_id"])
+    vectors = np.array([row["embedding"] for row in embeddings])
     assert recall(rows(queries.embedding_neighbours(spark, folder)), vectors, range(0, len(vectors), 100)) >= 0.95

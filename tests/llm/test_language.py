@@ -21,7 +21,8 @@ def speech(lang: str, words: int, seed: int) -> str:
 @pytest.fixture
 def labelled(table):
     known = [(n, speech(lang, 60, n), lang) for n, lang in enumerate(["ka", "ka", "br"] * 30)]
-    return table([*known, known[0], (None, None, "xx"), (200, "123", "yy"), (201, "word", None)], SCHEMA, "stride excerpt")
+    unusable = [(None, None, "xx"), (200, "123", "yy"), (201, "word", None)]
+    return table([*known, known[0], *unusable], SCHEMA, "stride excerpt")
 
 
 def test_the_sample_is_bounded_and_independent_of_partitions(labelled):

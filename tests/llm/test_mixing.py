@@ -38,7 +38,8 @@ def test_the_flow_is_the_cheapest_of_the_largest(seed):
     sizes = {pattern: chance.choice([8, 8, 16]) for pattern in chance.sample(PATTERNS, 3)}
     quotas = {source: chance.randrange(22) for source in "abc"}
     flows = route(sizes, quotas, 2)
-    assert all(drawn.total() <= quotas[source] and all(source in each for each in drawn) for source, drawn in flows.items())
+    for source, drawn in flows.items():
+        assert drawn.total() <= quotas[source] and all(source in pattern for pattern in drawn)
     amounts = itertools.product(*(range(2 * size + 1) for size in sizes.values()))
     options = [used for each in amounts if can_be_placed(used := dict(zip(sizes, each, strict=True)), quotas)]
     found = sum(flows.values(), Counter())

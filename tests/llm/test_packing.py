@@ -48,7 +48,8 @@ def test_separate_runs_continue_one_another(queues, window, run):
 
 def test_a_share_below_one_token_is_served_from_its_carried_deficit():
     schedule = Schedule(np.array([975, 25]), np.array([975.0, 25.0]), 10)
-    served = [grant[3, 0] for first in range(0, 100, 10) for grant in schedule.grants(first, first + 10) if 1 in grant[0]]
+    grants = [grant for first in range(0, 100, 10) for grant in schedule.grants(first, first + 10)]
+    served = [sequence[0] for queues, _, _, sequence, _ in grants if 1 in queues]
     assert len(served) == 25 and set(np.diff(served)) <= {3, 4, 5}
 
 

@@ -105,5 +105,6 @@ def test_the_sample_corpus(spark, sample):
     for row in found:
         own = tokens[row.doc_id]
         assert row[1:5] == (row.doc_id in held_out, len(own), sum(token in counts for token in own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        add_one = (math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
+        assert row.base_score == pytest.approx(sum(add_one))
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
