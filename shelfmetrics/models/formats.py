@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,8 @@ from shelfmetrics.operators.joins import pin, spread
 from shelfmetrics.operators.labels import UNKNOWN
 from shelfmetrics.sources.tables import SourceTables
 
-VOCABULARY = 2048
+# Every token is hashed to one of these features, however rare it is.
+FEATURES = 2**15
 
 # Words, and the tags of the fields that are present. The raw text is used, so broken XML does no harm.
 _TOKEN = r"""(?<=tag=["'])\d+|\p{L}+"""
@@ -26,8 +27,7 @@ def missing_formats(tables: SourceTables, split: datetime) -> DataFrame:
     The other records train a multinomial logistic regression. Where a record has a ``known_format``,
     a different prediction suggests a cataloguing error.
     """
-    # The leading word gives even an empty record a token, and so the model a vocabulary.
-    text = F.lower(F.concat_ws(" ", F.lit("record"), "marc", "title", "author"))
+    text = F.lower(F.concat_ws(" ", "marc", "title", "author"))
     records = pin(
         spread(tables.bib_record, "id").select(
             F.col("id").alias("bibid"),
@@ -46,7 +46,7 @@ def missing_formats(tables: SourceTables, split: datetime) -> DataFrame:
         # The spare label of "keep" makes the model multinomial even for two formats. In Spark 4.1 a
         # two-class model cannot be sent to the executors of a session that has observed a DataFrame.
         StringIndexer(inputCol="example_of", outputCol="label", handleInvalid="keep"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(regParam=0.002, standardization=False, maxIter=25, tol=1e-4),
     ]
     formats, words, classifier = Pipeline(stages=stages).fit(examples).stages

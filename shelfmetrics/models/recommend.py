@@ -1,26 +1,47 @@
-"""Reading suggestions from the titles that other patrons borrowed together."""
+"""Reading suggestions from what patrons of like taste borrow most."""
 
+import math
 from datetime import datetime
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import instant
-from shelfmetrics.operators.cooccurrence import top_companions
 from shelfmetrics.operators.holdings import title_loans
 from shelfmetrics.operators.joins import lookup, pin, union_all
 from shelfmetrics.operators.ordered import number_rows, top_per_group
 from shelfmetrics.sources.tables import SourceTables
 
-# The model: this many nearest titles for each title.
-NEIGHBOURS = 15
-
-# Added to a title's borrowers, so that a few coincidences are weak evidence.
-_PRIOR_BORROWERS = 10
+TASTE_FACTORS = 16
+MAX_CIRCLES = 1000
 
 _RANKS_PER_ROW = 10_000
 
 
+def _circles(borrowed: DataFrame, readers: DataFrame, patrons: int) -> DataFrame:
+    """Each patron's ``circle``: a cluster by the direction of taste factors that are learnt from all loans."""
+    # The factorisation wants 32-bit ids.
+    users, items = (
+        pin(number_rows(ids.select(key).distinct(), [], [key]).selectExpr(key, f"int(position) AS {name}")).frame
+        for ids, key, name in ((readers, "patronid", "user"), (borrowed, "bibid", "item"))
+    )
+    # Without this damping, a patron who borrows everything would outweigh all others.
+    ratings = lookup(lookup(borrowed, users.join(readers, "patronid"), "patronid"), items, "bibid").selectExpr(
+        "user", "item", "1 / sqrt(titles) AS rating"
+    )
+    blocks = borrowed.sparkSession.sparkContext.defaultParallelism
+    model = ALS(rank=TASTE_FACTORS, implicitPrefs=True, alpha=40.0, regParam=0.3, maxIter=8, seed=0)
+    model.setNumBlocks(blocks)
+    length = "sqrt(aggregate(features, 1e-30, (sum, each) -> sum + each * each))"
+    direction = array_to_vector(F.expr(f"transform(features, each -> each / {length})"))
+    tastes = pin(model.fit(ratings).userFactors.select(F.col("id").alias("user"), direction.alias("features"))).frame
+    clusters = KMeans(k=min(2 + round(math.sqrt(patrons) / 2), MAX_CIRCLES), maxIter=12, seed=0, predictionCol="circle")
+    return clusters.fit(tastes).transform(tastes).join(users, "user").selectExpr("patronid", "bigint(circle) AS circle")
+
+
 def _best_new(scores: DataFrame, borrowed: DataFrame, count: int) -> DataFrame:
     """Each patron's best titles by summed score, leaving out those already borrowed."""
     totals = (
@@ -33,44 +54,41 @@ def _best_new(scores: DataFrame, borrowed: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _most_popular(wanted: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """For each patron, the ``titles`` most borrowed titles, scored below any learned suggestion."""
-    titles = borrowers.selectExpr("bibid", "-count AS rarity")
-    ranked = number_rows(titles, [], ["rarity", "bibid"]).select("position", "bibid")
+def _favourites(wanted: DataFrame, borrowed: DataFrame) -> DataFrame:
+    """For each patron, the ``titles`` that most of their ``circle`` borrowed, with the ``position`` of each."""
+    borrowers = pin(borrowed.groupBy("circle", "bibid").agg((-F.count("*")).alias("rarity"))).frame
+    ranked = number_rows(borrowers, ["circle"], ["rarity", "bibid"]).select("position", "circle", "bibid")
     positions = (
-        wanted.selectExpr("patronid", "titles", f"explode(sequence(1L, titles, {_RANKS_PER_ROW})) AS first")
+        wanted.selectExpr("*", f"explode(sequence(1L, titles, {_RANKS_PER_ROW})) AS first")
         .repartition("patronid", "first")
-        .selectExpr("patronid", f"explode(sequence(first, least(titles, first + {_RANKS_PER_ROW - 1}))) AS position")
+        .selectExpr("*", f"explode(sequence(first, least(titles, first + {_RANKS_PER_ROW - 1}))) AS position")
     )
-    return lookup(positions, ranked, "position").selectExpr("patronid", "bibid", "1 / position - 1 AS score")
+    return lookup(positions, ranked, ["position", "circle"]).select("patronid", "bibid", "position")
 
 
 def recommend_titles(tables: SourceTables, before: datetime, count: int = 10) -> DataFrame:
-    """Suggest ``count`` unborrowed titles to each patron, learning from the loans that began ``before``.
+    """Suggest ``count`` unborrowed titles to each patron, learning from all loans that began ``before``.
 
-    Every title that a patron borrowed votes for its nearest titles, with the share of its borrowers
-    who also took those. Patrons with too few votes are filled up with the most popular titles.
+    Patrons get the favourites of their circle and, if they know too many of these, then those of everyone.
+    A list as long as a patron's history plus ``count`` is sure to hold the best new titles, so the work
+    is in proportion to the loans although no title is ruled out.
     """
     history = title_loans(tables).where(F.col("xact_start") < instant(before))
     patrons = tables.patron.selectExpr("id AS patronid")
     borrowed = pin(lookup(history.selectExpr("usr AS patronid", "bibid").distinct(), patrons, "patronid")).frame
-    borrowers = pin(borrowed.groupBy("bibid").count()).frame
+    readers = pin(borrowed.groupBy("patronid").agg(F.count("*").alias("titles")))
+    wanted = readers.frame.withColumn("titles", F.col("titles") + count)
+    everyone = F.lit(0).cast("long")
 
-    nearest = top_companions(borrowed.toDF("basket", "item"), NEIGHBOURS, min_shared=2)
-    votes = nearest.withColumnRenamed("item", "bibid").join(borrowers, "bibid")
-    scores = lookup(borrowed, votes, "bibid").selectExpr(
-        "patronid", "other AS bibid", f"shared / (count + {_PRIOR_BORROWERS}) AS score"
-    )
-    learned = pin(_best_new(scores, borrowed, count)).frame
-
-    # A list as long as the patron's history plus ``count`` is sure to hold enough new titles.
-    short = pin(
-        union_all([borrowed, learned])
-        .groupBy("patronid")
-        .agg(F.count("score").alias("found"), F.count("*").alias("rows"))
-        .where(F.col("found") < count)
-        .selectExpr("patronid", f"rows - found + {count} AS titles")
-    )
-    popular = _most_popular(short.frame, borrowers).join(learned, ["patronid", "bibid"], "anti")
-    seen = short.restrict(borrowed, "patronid", "patronid")
-    return _best_new(learned.drop("place").unionByName(popular), seen, count)
+    circles = _circles(borrowed, readers.frame, readers.rows) if readers.rows else wanted.select("patronid", everyone)
+    circles = pin(circles.toDF("patronid", "circle")).frame
+    liked = _favourites(wanted.join(circles, "patronid"), lookup(borrowed, circles, "patronid"))
+    learned = pin(_best_new(liked.selectExpr("patronid", "bibid", "1 / position AS score"), borrowed, count)).frame
+
+    short = pin(wanted.join(learned.where(F.col("place") == count), "patronid", "anti"))
+    if not short.rows:
+        return learned
+    popular = _favourites(short.frame.withColumn("circle", everyone), borrowed.withColumn("circle", everyone))
+    popular = popular.join(learned, ["patronid", "bibid"], "anti")
+    scores = learned.drop("place").unionByName(popular.selectExpr("patronid", "bibid", "1 / position - 1 AS score"))
+    return _best_new(scores, short.restrict(borrowed, "patronid", "patronid"), count)

@@ -1,9 +1,9 @@
-"""Each item's most frequent companions in baskets, exactly, without a row for each pair of items.
+"""Each item's most frequent companions in baskets, exactly, however wide the baskets are.
 
-The counts are a sparse matrix product. Items are hashed into blocks, and one task gets the pieces
-of the baskets that touch two given blocks. It therefore knows the complete count of every pair
-between these, and returns only each item's best few. A huge basket is spread over all tasks, and
-equal pieces, such as two bestsellers, arrive once with a weight.
+An ordinary basket sends each of its pairs of ids once into a partial aggregate. The few very wide
+baskets are never expanded like that. They are added to the pairs that the others yield, and for the pairs
+that only they hold, a blocked matrix product finds each item's best few: items are hashed into blocks,
+and one task gets the pieces of the wide baskets that touch two given blocks.
 
 Within a task, the widest baskets are never expanded. Each item gets a bit mask of those that hold
 it, and items with equal masks are handled together.
@@ -19,12 +19,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.operators.joins import lookup, pin
+from shelfmetrics.operators.joins import Pinned, lookup, pin
 from shelfmetrics.operators.ordered import top_per_group
 
 # Tasks get this module's code with their work, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ORDINARY_BASKET_ITEMS = 512
 ENTRIES_PER_TASK = 1_000_000
 PAIRS_PER_STEP = 2_000_000
 WIDE_BASKET_PAIRS = 20_000
@@ -133,6 +134,11 @@ def _best(items: _Side, others: _Side, weights: np.ndarray, count: int, min_shar
         yield pa.table(found)
 
 
+def _tasks(entries: DataFrame) -> int:
+    spark = entries.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _block_count(entries: DataFrame) -> int:
     """The fewest blocks that keep all cores busy and the average task's input within its limit."""
     cores = entries.sparkSession.sparkContext.defaultParallelism
@@ -162,14 +168,8 @@ def _cells(entries: DataFrame, blocks: int) -> DataFrame:
     )
 
 
-def top_companions(entries: DataFrame, count: int, min_shared: int = 1) -> DataFrame:
-    """For each ``item`` of distinct ``(basket, item)`` rows, the ``other`` items in most of its baskets.
-
-    Keeps ``count`` companions with at least ``min_shared`` baskets ``shared``, numbered by ``place``;
-    ties go to the smaller id. Every basket counts, whatever its size.
-    """
-    frequent = entries.groupBy("item").count().where(F.col("count") >= min_shared)
-    entries = pin(lookup(entries, frequent, "item", "semi")).frame
+def _best_by_blocks(entries: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """For each item, at least its ``count`` best companions by these baskets alone."""
     blocks = _block_count(entries)
 
     def best_in_cell(cell: pa.Table) -> pa.Table:
@@ -178,13 +178,53 @@ def top_companions(entries: DataFrame, count: int, min_shared: int = 1) -> DataF
         directions = [(left, right), *mirrored]
         return pa.concat_tables(part for each in directions for part in _best(*each, weights, count, min_shared))
 
-    spark = entries.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    candidates = (
+    return (
         _cells(entries, blocks)
         # A fixed number of tasks: the cells are small in bytes for the work they take.
-        .repartition(min(tasks, blocks**2), "block", "other_block")
+        .repartition(min(_tasks(entries), blocks**2), "block", "other_block")
         .groupBy("block", "other_block")
         .applyInArrow(best_in_cell, "item bigint, other bigint, shared bigint")
     )
+
+
+def _ordinary_pairs(entries: DataFrame, wide_baskets: Pinned, min_shared: int) -> DataFrame:
+    """Both directions of every pair in an ordinary basket that, with the wide ones, reaches ``min_shared``."""
+    wide_counts = wide_baskets.frame.selectExpr("item", "size(wide) AS most")
+    members = lookup(entries, wide_baskets.hinted(wide_counts), "item", "left").fillna(0, "most")
+    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("item", "most"))).alias("content"))
+    pairs = (
+        # Baskets are small in bytes for the pairs that they hold, so their tasks must not be merged.
+        baskets.repartition(_tasks(entries))
+        .selectExpr("content", "posexplode(content) AS (place, one)")
+        .selectExpr("one", "explode(slice(content, 1, place)) AS two")
+        .groupBy(F.col("one.item"), F.col("two.item").alias("other"), F.least("one.most", "two.most").alias("most"))
+        .count()
+        .where(F.col("count") + F.col("most") >= min_shared)
+    )
+    for end in ("item", "other"):
+        pairs = lookup(pairs, wide_baskets.frame.toDF(end, f"wide_{end}"), end, "left")
+    return (
+        pairs.withColumn("shared", F.expr("count + zeroifnull(array_size(array_intersect(wide_item, wide_other)))"))
+        .where(F.col("shared") >= min_shared)
+        .selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
+    )
+
+
+def top_companions(entries: DataFrame, count: int, min_shared: int = 1) -> DataFrame:
+    """For each ``item`` of distinct ``(basket, item)`` rows, the ``other`` items in most of its baskets.
+
+    Keeps ``count`` companions with at least ``min_shared`` baskets ``shared``, numbered by ``place``;
+    ties go to the smaller id. Every basket counts, whatever its size.
+    """
+    frequent = entries.groupBy("item").count().where(F.col("count") >= min_shared)
+    entries = pin(lookup(entries, frequent, "item", "semi")).frame
+    wide = pin(entries.groupBy("basket").count().where(F.col("count") > ORDINARY_BASKET_ITEMS).select("basket"))
+    ordinary, in_wide = (lookup(entries, wide.hinted(), "basket", how) for how in ("anti", "semi"))
+    wide_baskets = pin(in_wide.groupBy("item").agg(F.collect_list("basket").alias("wide")), most=F.max(F.size("wide")))
+    candidates = _ordinary_pairs(ordinary, wide_baskets, min_shared)
+    if (wide_baskets.measures["most"] or 0) >= min_shared:
+        eligible = wide_baskets.frame.where(F.size("wide") >= min_shared).selectExpr("explode(wide) AS basket", "item")
+        # A pair that is found both ways has its full count among the ordinary ones.
+        both = candidates.unionByName(_best_by_blocks(eligible, count, min_shared))
+        candidates = both.groupBy("item", "other").agg(F.max("shared").alias("shared"))
     return top_per_group(candidates, ["item"], [F.desc("shared"), "other"], count)

@@ -1,6 +1,7 @@
 """The models: better than simple rules on held-out data, blind to the future, and safe on odd input."""
 
 import bisect
+import itertools
 import math
 import statistics
 from collections import Counter, defaultdict
@@ -180,6 +181,17 @@ def test_two_formats_are_told_apart(make_tables):
     assert rows(formats.missing_formats(tables, YEAR_SPLIT)) == [(0, None, "book"), (1, None, "dvd")]
 
 
+def test_a_rare_word_among_thousands_of_commoner_ones_tells_the_format(make_tables):
+    common = ["".join(letters) for letters in itertools.product("abcdefghijklmno", repeat=3)]
+    fillers = [" ".join(common[n::45]) for n in range(45)]
+    examples = [(title, name) for title in [*fillers, ""] for name in ("book", "book", "dvd")]
+    examples += [("laserdisc", "dvd")] * 2
+    records = [{"title": "Laserdisc"}, {"title": "Unheard"}]
+    records += [{"title": title, "attrs": {"icon_format": name}} for title, name in examples]
+    tables = make_tables(bib_record=[{"id": n, **record} for n, record in enumerate(records)])
+    assert rows(formats.missing_formats(tables, YEAR_SPLIT)) == [(0, None, "dvd"), (1, None, "book")]
+
+
 @pytest.mark.parametrize("examples", [0, 1])
 def test_models_cope_with_next_to_nothing_to_learn_from(make_tables, examples):
     early, late = at("2024-04-01"), at("2025-02-01")

@@ -86,6 +86,7 @@ def _baskets(kind):
     "kind", ["ordinary", "three take everything", "more wide ones than mask bits", "two bestsellers"]
 )
 def test_companions_equal_those_from_counting_all_pairs(spark, monkeypatch, kind, min_shared):
+    monkeypatch.setattr(cooccurrence, "ORDINARY_BASKET_ITEMS", 7)
     monkeypatch.setattr(cooccurrence, "WIDE_BASKET_PAIRS", 12)
     monkeypatch.setattr(cooccurrence, "PAIRS_PER_STEP", 40)
     monkeypatch.setattr(cooccurrence, "ENTRIES_PER_TASK", 1500)
