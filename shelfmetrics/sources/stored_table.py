@@ -1,19 +1,30 @@
 """A keyed Parquet table that is updated by adding folders, so that no update rewrites or risks it."""
 
 import itertools
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmetrics.operators.joins import match_nulls
+from shelfmetrics.operators.joins import match_nulls, union_all
 from shelfmetrics.session import local_frame
 from shelfmetrics.sources.files import Folder, Location
 
 COMMITS_PER_SNAPSHOT = 32
 
+# In a snapshot: the buckets that it takes over unchanged, each with the earlier snapshot that holds it.
+_INHERITED = "_inherited.json"
+
+# Pairs of commit and bucket.
+_Parts = list[tuple[int, int]]
+
+
+def _numbers(folder: Folder) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in folder.names())
+
 
 class StoredTable:
     """The latest ``snapshots/commit=N`` folder, overlaid with the later ``changes/commit=N`` folders.
@@ -23,6 +34,9 @@ class StoredTable:
 
     The rows of a commit replace all earlier rows with the same ``key``; without a key, they are
     appended. Rows that meet the SQL condition ``deleted_if`` only remove their key.
+
+    ``bucket_by`` is SQL that maps the key to one of a moderate number of whole numbers. Each bucket
+    has folders of its own, so that reading and compacting can leave the other buckets alone.
     """
 
     def __init__(
@@ -32,36 +46,67 @@ class StoredTable:
         schema: str,
         key: Sequence[str] = (),
         deleted_if: str | None = None,
+        bucket_by: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.key = list(key)
         self.deleted_if = deleted_if
+        self.bucket_by = bucket_by
 
     @property
     def columns(self) -> list[str]:
         """The names of the columns."""
         return StructType.fromDDL(self.schema).names
 
-    def _commits(self, kind: str) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in (self.folder / kind).names())
-
     def _current(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""
-        snapshot = self._commits("snapshots")[-1:]
-        return snapshot, [commit for commit in self._commits("changes") if commit > max(snapshot, default=-1)]
-
-    def _scan(self, kind: str, commits: list[int]) -> DataFrame:
+        snapshot = _numbers(self.folder / "snapshots")[-1:]
+        return snapshot, [commit for commit in _numbers(self.folder / "changes") if commit > max(snapshot, default=-1)]
+
+    def _parts(self, kind: str, commits: list[int]) -> _Parts:
+        """The parts that make up some commits. Without buckets, a commit is a single part, numbered 0."""
+        parts = []
+        for commit in commits:
+            folder = self.folder / kind / f"commit={commit}"
+            parts += [(commit, bucket) for bucket in (_numbers(folder) if self.bucket_by else [0])]
+            if kind == "snapshots" and (folder / _INHERITED).exists():
+                parts += map(tuple, json.loads(folder.read_text(_INHERITED)))
+        return parts
+
+    def _scan(self, kind: str, parts: _Parts) -> DataFrame:
         base = self.folder / kind
         reader = self.spark.read.schema(f"{self.schema}, commit bigint").option("basePath", str(base))
-        return reader.parquet(*(f"{base}/commit={commit}" for commit in commits))
+        layout = "commit={}/bucket={}" if self.bucket_by else "commit={}"
+        paths = (str(base / layout.format(*part)) for part in parts)
+        return reader.parquet(*paths).select(*self.columns, "commit")
 
-    def _publish(self, rows: DataFrame, kind: str, commits: Iterable[int]) -> None:
+    def _overlaid(self, parts: Mapping[str, _Parts]) -> DataFrame:
+        scans = {kind: self._scan(kind, own) for kind, own in parts.items() if own}
+        if not scans:
+            return local_frame(self.spark, [], self.schema)
+        rows = union_all(list(scans.values()))
+        if self.key and parts["changes"] and len({commit for own in parts.values() for commit, _ in own}) > 1:
+            newest = scans["changes"].groupBy(self.key).agg(F.max("commit").alias("newest"))
+            rows = match_nulls(rows, newest, self.key, "left").where("newest IS NULL OR commit = newest")
+        if self.deleted_if:
+            rows = rows.where(f"({self.deleted_if}) IS NOT TRUE")
+        return rows.drop("commit", "newest")
+
+    def _publish(self, rows: DataFrame, kind: str, commits: Iterable[int], inherited: _Parts | None = None) -> None:
         """Store rows under the first of these numbers that is still free, if any is."""
         (self.folder / kind).create()
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.bucket_by:
+            bucketed = rows.withColumn("bucket", F.expr(self.bucket_by))
+            writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
+        else:
+            writer = rows.write
         with self.folder.staging() as staged:
-            rows.to(StructType.fromDDL(self.schema)).write.parquet(str(staged / "rows"))
+            writer.parquet(str(staged / "rows"))
+            if inherited:
+                (staged / "rows").write_text(_INHERITED, json.dumps(inherited))
             for commit in commits:
                 with suppress(FileExistsError):
                     (staged / "rows").move_to(self.folder / kind / f"commit={commit}")
@@ -72,22 +117,17 @@ class StoredTable:
         snapshot, changes = self._current()
         return max(snapshot + changes, default=-1)
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later updates do not change the returned DataFrame."""
-        snapshot, changes = self._current()
-        if not snapshot and not changes:
-            return local_frame(self.spark, [], self.schema)
-        if not changes:
-            rows = self._scan("snapshots", snapshot)
-        else:
-            changed = self._scan("changes", changes)
-            rows = changed.unionByName(self._scan("snapshots", snapshot)) if snapshot else changed
-            if self.key and len(snapshot + changes) > 1:
-                newest = changed.groupBy(self.key).agg(F.max("commit").alias("newest"))
-                rows = match_nulls(rows, newest, self.key, "left").where("newest IS NULL OR commit = newest")
-        if self.deleted_if:
-            rows = rows.where(f"({self.deleted_if}) IS NOT TRUE")
-        return rows.drop("commit", "newest")
+    def buckets_of(self, keys: DataFrame) -> set[int]:
+        """The buckets in which rows with these keys belong."""
+        return {bucket for (bucket,) in keys.selectExpr(self.bucket_by or "0").distinct().collect()}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows as of now, of all buckets or only some. Later updates do not change the returned DataFrame."""
+        parts = {
+            kind: [part for part in self._parts(kind, commits) if buckets is None or part[1] in buckets]
+            for kind, commits in zip(("snapshots", "changes"), self._current(), strict=True)
+        }
+        return self._overlaid(parts)
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Insert or replace rows by key. A ``commit`` number that was applied before changes nothing."""
@@ -95,7 +135,7 @@ class StoredTable:
         following = max(snapshot + changes, default=-1) + 1
         if commit is not None and commit < following:
             return
-        if self.key and len(changes) >= COMMITS_PER_SNAPSHOT:
+        if len(changes) >= COMMITS_PER_SNAPSHOT:
             self.compact()
         self._publish(rows, "changes", itertools.count(following) if commit is None else [commit])
 
@@ -104,17 +144,33 @@ class StoredTable:
         self._publish(rows, "snapshots", itertools.count(self.last_commit() + 1))
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, which keeps reading cheap."""
-        changes = self._current()[1]
-        if changes:
-            self._publish(self.read(), "snapshots", changes[-1:])
+        """Fold the changes into a new snapshot, which keeps reading cheap.
+
+        Only buckets with changes are rewritten. Without a key nothing is ever replaced, so of those
+        only the youngest parts are merged: a bucket keeps a logarithmic number, and a row is rewritten as often.
+        """
+        snapshot, changes = self._current()
+        if not changes:
+            return
+        changed, folded, inherited = self._parts("changes", changes), [], []
+        merging = {bucket for _, bucket in changed}
+        earlier = sorted(self._parts("snapshots", snapshot), reverse=True)
+        for place, (commit, bucket) in enumerate(earlier):
+            begins_after = next((older for older, same in earlier[place + 1 :] if same == bucket), -1)
+            if bucket in merging and (self.key or commit - begins_after <= changes[-1] - commit):
+                folded.append((commit, bucket))
+            else:
+                inherited.append((commit, bucket))
+                merging.discard(bucket)
+        self._publish(self._overlaid({"snapshots": folded, "changes": changed}), "snapshots", changes[-1:], inherited)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. They are left to the site's retention policy."""
         snapshot, changes = self._current()
+        holding = {*snapshot, *(commit for commit, _ in self._parts("snapshots", snapshot))}
         return [
             f"{self.folder}/{kind}/commit={commit}"
-            for kind, needed in (("snapshots", snapshot), ("changes", changes))
-            for commit in self._commits(kind)
+            for kind, needed in (("snapshots", holding), ("changes", changes))
+            for commit in _numbers(self.folder / kind)
             if commit not in needed and commit <= max(snapshot, default=-1)
         ]

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmetrics.functions.times import SECONDS_PER_DAY
 from shelfmetrics.operators.joins import pin
 from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.stored_table import StoredTable
@@ -13,6 +14,9 @@ from shelfmetrics.streaming.live_table import LiveTable
 SESSION_GAP = timedelta(minutes=30)
 SESSIONS_SCHEMA = "patronid bigint, session_start timestamp, session_end timestamp, event_count bigint"
 
+_EVENTS_SCHEMA = "usr bigint, event_time timestamp, batch bigint"
+_EVENT_MONTH = f"unix_seconds(event_time) DIV {30 * SECONDS_PER_DAY}"
+
 
 def _slots(events: DataFrame, gap: int) -> DataFrame:
     """Events combined per patron and stretch of time as long as the gap, which cannot hold a break.
@@ -53,18 +57,27 @@ def _changes(stored: DataFrame, slots: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def activity_sessions(patron_activity: DataFrame, path: Location, gap: timedelta = SESSION_GAP) -> LiveTable:
+def activity_sessions(
+    patron_activity: DataFrame, path: Location, gap: timedelta = SESSION_GAP, buckets: int = 16
+) -> LiveTable:
     """Each patron's sessions: runs of distinct events that are at most ``gap`` apart.
 
-    A late event may extend a stored session or join two. Because it may also repeat any earlier
-    event, the stream's state remembers every distinct event, spread evenly by patron and time.
+    A late event may extend a stored session, join two, or repeat any earlier event. So the events are
+    stored too, by month, and a batch reads only the months and the ``buckets`` of patrons that it touches.
+    The stream itself keeps no state. The number of buckets is fixed for the life of the table.
     """
-    key = ["patronid", "session_start"]
-    table = StoredTable(patron_activity.sparkSession, path, SESSIONS_SCHEMA, key, deleted_if="event_count = 0")
+    spark, key = patron_activity.sparkSession, ["patronid", "session_start"]
+    table = StoredTable(spark, path, SESSIONS_SCHEMA, key, "event_count = 0", f"pmod(xxhash64(patronid), {buckets})")
+    seen = StoredTable(spark, table.folder / "events", _EVENTS_SCHEMA, bucket_by=_EVENT_MONTH)
     micros = gap // timedelta(microseconds=1)
 
     def prepare(batch: DataFrame, number: int) -> DataFrame:
-        slots = pin(_slots(batch, micros))
-        return _changes(slots.restrict(table.read(), "patronid", "patronid"), slots.frame, micros)
+        # What an earlier attempt at this batch has stored must not count as seen.
+        earlier = seen.read(seen.buckets_of(batch)).where(F.col("batch") < number)
+        new = pin(batch.distinct().join(earlier, ["usr", "event_time"], "anti")).frame
+        seen.upsert(new.withColumn("batch", F.lit(number)), commit=number)
+        slots = pin(_slots(new, micros))
+        stored = table.read(table.buckets_of(slots.frame))
+        return _changes(slots.restrict(stored, "patronid", "patronid"), slots.frame, micros)
 
-    return LiveTable(table, patron_activity.where("usr IS NOT NULL").dropDuplicates(), prepare)
+    return LiveTable(table, patron_activity.where("usr IS NOT NULL"), prepare)

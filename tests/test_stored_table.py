@@ -70,6 +70,29 @@ def test_a_table_without_a_key_appends(spark, tmp_path):
     assert rows(table.read()) == [(1, "a"), (1, "a")]
 
 
+def test_a_table_without_a_key_keeps_few_folders_and_spares_its_old_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMMITS_PER_SNAPSHOT", 2)
+    table = StoredTable(spark, tmp_path / "log", SCHEMA)
+    for n in range(15):
+        table.upsert(frame(table, (n % 2, "a")))
+    assert rows(table.read()) == [(0, "a")] * 8 + [(1, "a")] * 7
+    needed = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
+    assert needed == {"snapshots/commit=7", "snapshots/commit=11", "snapshots/commit=13", "changes/commit=14"}
+    assert not any(folder.endswith(tuple(needed)) for folder in table.superseded_folders())
+
+
+def test_reading_and_compacting_touch_only_the_buckets_concerned(spark, tmp_path):
+    table = StoredTable(spark, tmp_path / "table", SCHEMA, ["id"], "note = 'gone'", bucket_by="id DIV 10")
+    table.replace(frame(table, (-11, "a"), (1, "a"), (2, "a"), (11, "a"), (21, "a")))
+    table.upsert(frame(table, (1, "b"), (21, "gone")))
+    table.upsert(frame(table))
+    some = table.read(table.buckets_of(frame(table, (5, None))))
+    assert rows(some) == [(1, "b"), (2, "a")] and all("/bucket=0/" in file for file in some.inputFiles())
+    table.compact()
+    assert (table.folder / "snapshots" / "commit=2").names() == ["bucket=0"]
+    assert rows(table.read()) == [(-11, "a"), (1, "b"), (2, "a"), (11, "a")]
+
+
 def test_a_folder_never_replaces_another(table):
     (table.folder / "a").write_text("file", "a")
     (table.folder / "b").write_text("file", "b")
