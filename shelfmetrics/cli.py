@@ -1,4 +1,4 @@
-"""The command line: ``export``, ``deliver``, ``verify`` and ``query``."""
+"""The command line: ``export``, ``deliver``, ``verify``, ``query`` and ``sql``."""
 
 import argparse
 import inspect
@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from shelfmetrics.plans.archive import Archive
 from shelfmetrics.plans.export import DeliveryError, ExportError, preview_export, retry_deliveries, run_export
 from shelfmetrics.plans.receiving import verify_run
@@ -44,15 +46,28 @@ def _verify(options: argparse.Namespace) -> int:
     return 0 if all(verdict.sound for verdict in verdicts) else 1
 
 
-def _query(options: argparse.Namespace) -> int:
-    result = QUERIES[options.name](build_session(), options.source)
-    if options.output:
-        result.write.parquet(options.output)
+def _present(result: DataFrame, output: str | None) -> int:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
     return 0
 
 
+def _query(options: argparse.Namespace) -> int:
+    query = QUERIES[options.name]
+    if options.quarantine and "quarantine" not in inspect.signature(query).parameters:
+        raise SettingsError(f"{options.name} quarantines nothing")
+    folders = [options.source, options.quarantine] if options.quarantine else [options.source]
+    return _present(query(build_session(), *folders), options.output)
+
+
+def _sql(options: argparse.Namespace) -> int:
+    settings, spark = read_settings(options.settings), build_session()
+    result = settings.definitions(spark).query(settings.tables(spark), settings.clock(options.as_of), options.statement)
+    return _present(result, options.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmetrics", description="Exports and reports for libraries.")
     parser.add_argument("--verbose", action="store_true", help="log each step")
@@ -61,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     export = commands.add_parser("export", help="export what changed since the last run")
     export.add_argument("settings", help="a TOML file")
     export.add_argument("--full", action="store_true", help="export everything, with three years of loans")
-    export.add_argument("--reset", action="store_true", help="first erase the marks of all scopes")
+    export.add_argument("--reset", action="store_true", help="first erase all marks and renew the SQL definitions")
     export.add_argument("--dry-run", action="store_true", help="only count what would be exported")
     export.add_argument("--as-of", type=datetime.fromisoformat, help="when the source was copied (UTC; default: now)")
     export.set_defaults(command=_export)
@@ -83,7 +98,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("source", help="the folder of the source tables")
     query.add_argument("--output", help="a new Parquet folder; without it, the first rows are shown")
+    query.add_argument("--quarantine", help="the table for rows that the query sets aside")
     query.set_defaults(command=_query)
+
+    sql = commands.add_parser("sql", help="run a statement over the stored SQL definitions")
+    sql.add_argument("settings", help="a TOML file")
+    sql.add_argument("statement")
+    sql.add_argument("--as-of", type=datetime.fromisoformat, help="the clock (UTC; default: now)")
+    sql.add_argument("--output", help="a new Parquet folder; without it, the first rows are shown")
+    sql.set_defaults(command=_sql)
     return parser
 
 

@@ -1,4 +1,8 @@
-"""MARC XML records, parsed once with ``from_xml``. A broken record gives null and never an error."""
+"""MARC XML records, parsed once with ``from_xml``. A broken record gives null and never an error.
+
+So does one that uses entities which it declares itself: expanding those would let a record exhaust
+memory or read files. The ``*_sql`` functions return SQL text, for DataFrames and SQL definitions alike.
+"""
 
 from collections.abc import Sequence
 
@@ -14,19 +18,28 @@ _RECORD_SCHEMA = (
     "datafield array<struct<_tag: string, subfield: array<struct<_code: string, _VALUE: string>>>>, "
     "end_of_text string, _corrupt_record string"
 )
-_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "ignoreSurroundingSpaces": "false",
-}
-
-# Comments, processing instructions and element prefixes. CDATA is matched only to be kept whole.
-_DECORATION = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>|(</?)[^\s<>/:!?]+:"
+_OPTIONS = (
+    "map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '_corrupt_record', 'ignoreSurroundingSpaces', 'false')"
+)
+_CONTROLS = "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in "\t\n\r")
+
+# Sound comments and processing instructions, and element prefixes. CDATA is matched only to be kept whole.
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
+_DECORATION = (
+    rf"(?s)({_CDATA})|<!--(?:[^-{_CONTROLS}]++|-(?!-))*+-->|\A\ufeff?<\?xml\s.*?\?>"
+    rf"|<\?(?!(?i:xml)[\s?])[\p{{L}}_:][^\s?<>]*+(?:\s[^{_CONTROLS}]*?)?\?>|(</?)[^\s<>/:!?]+:"
+)
+
+# Markup inside a subfield: a sign that there may be some, and one of its tags.
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+_HAS_INNER_TAG = rf"<subfield{_ATTRIBUTES}(?<!/)>[^<]*+<(?!/subfield)"
+_OTHER_TAG = r"<(?!/?subfield[\s/>])"
+_INNER_TAG = rf"(?s)({_CDATA})|{_OTHER_TAG}{_ATTRIBUTES}>(?=(?:[^<]++|{_CDATA}|{_OTHER_TAG})*+</subfield)"
+
 _LAST_TAG = r"</[^<>]++>\s*+\z"
 _EMPTY_ROOT = r"\A\ufeff?(?:\s*+<[?!][^<>]*+>)*+\s*+<[^<>]+/>\s*+\z"
 
 # The usual shape of a record. Whatever matches is well-formed; much that is well-formed does not match.
-_CONTROLS = "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in "\t\n\r")
 _CHARACTERS = f"[^{_CONTROLS}<&>]*+"
 _ESCAPE = r"&(?:amp|lt|gt|quot|apos|#[1-9]\d{2,3}|#x[2-9A-Fa-f]\p{XDigit}{1,2});"
 _TEXT = f"{_CHARACTERS}(?:{_ESCAPE}{_CHARACTERS})*+"
@@ -44,50 +57,57 @@ _USUAL_RECORD = (
 )
 
 
-def _has_noncharacter(column: str) -> Column:
+def _pattern(regex: str) -> str:
+    return "r'" + regex.replace("'", r"\x27") + "'"
+
+
+def _has_noncharacter(text: str) -> str:
     """XML forbids U+FFFE and U+FFFF, but ``from_xml`` lets them pass."""
-    return F.col(column).contains(chr(0xFFFE)) | F.col(column).contains(chr(0xFFFF))
+    return rf"(contains({text}, '\uFFFE') OR contains({text}, '\uFFFF'))"
+
+
+def _parse(text: str) -> str:
+    return f"from_xml({text}, '{_RECORD_SCHEMA}', {_OPTIONS})"
 
 
-def excerpt(column: str, tags: Sequence[str]) -> Column:
+def excerpt_sql(text: str, tags: Sequence[str]) -> str:
     """A record cut down to the data fields with some tags, which is several times cheaper to parse.
 
     Only records of the usual shape are cut. All others stay whole, for the parser to check.
     """
-    text = F.col(column)
-    usual = text.rlike(_USUAL_RECORD) & ~_has_noncharacter(column)
+    usual = f"{text} RLIKE {_pattern(_USUAL_RECORD)} AND NOT {_has_noncharacter(text)}"
     field = rf"""(?s)datafield(?:{_INDICATORS})? tag=.(?:{"|".join(tags)})["'][^<>]*+>.*?datafield>"""
-    fields = F.concat_ws("<", F.lit("<record>"), F.regexp_extract_all(text, F.lit(field), 0), F.lit("/record>"))
-    return F.when(usual, F.regexp_replace(fields, "(</?)[a-z]++:", "$1")).otherwise(text)
+    fields = f"concat_ws('<', '<record>', regexp_extract_all({text}, {_pattern(field)}, 0), '/record>')"
+    return f"if({usual}, regexp_replace({fields}, '(</?)[a-z]++:', '$1'), {text})"
 
 
-def _plain_xml(column: str) -> Column:
-    """The record without what ``from_xml`` stumbles over: it misses prefixed elements and cuts text
-    at comments. Such records are checked before they are changed, so that no fault is tidied away.
+def _plain_xml(text: str) -> str:
+    """The record without what ``from_xml`` stumbles over: it misses prefixed elements and cuts text at
+    comments and inner tags. Such records are checked before they are changed, so that no fault is tidied away.
     """
-    decorated = F.expr(
-        f"contains({column}, ':datafield') OR contains({column}, ':subfield') "
-        f"OR contains({column}, '<!--') OR contains(substring({column}, 2), '<?')"
+    decorated = (
+        f"contains({text}, ':datafield') OR contains({text}, ':subfield') OR contains({text}, '<!--') "
+        f"OR contains(substring({text}, 2), '<?') OR {text} RLIKE {_pattern(_HAS_INNER_TAG)}"
     )
-    sound = F.from_xml(column, _RECORD_SCHEMA, _OPTIONS)["_corrupt_record"].isNull()
-    return F.when(~decorated, F.col(column)).when(sound, F.regexp_replace(column, _DECORATION, "$1$2"))
+    undecorated = f"regexp_replace({text}, {_pattern(_DECORATION)}, '$1$2')"
+    return f"""CASE
+        WHEN NOT ({decorated}) THEN {text}
+        WHEN {text} RLIKE {_pattern(_USUAL_RECORD)} THEN {undecorated}
+        WHEN {_parse(text)}._corrupt_record IS NULL THEN regexp_replace({undecorated}, {_pattern(_INNER_TAG)}, '$1')
+    END"""
 
 
-def datafields(column: str) -> Column:
+def datafields_sql(text: str) -> str:
     """A record's data fields in document order, or null unless the text is well-formed XML.
 
     ``from_xml`` stops at the end of the root element. A marker placed before the text's last tag
     shows whether that was also the end of the text.
     """
-    marked = F.regexp_replace(_plain_xml(column), _LAST_TAG, "<end_of_text>1</end_of_text>$0")
-
-    def fields(record: Column) -> Column:
-        whole = record["end_of_text"].isNotNull() | F.col(column).rlike(_EMPTY_ROOT)
-        sound = record["_corrupt_record"].isNull() & whole & ~_has_noncharacter(column)
-        return F.when(sound, F.coalesce(record["datafield"], F.array()))
-
+    marked = f"regexp_replace({_plain_xml(text)}, {_pattern(_LAST_TAG)}, '<end_of_text>1</end_of_text>$0')"
+    whole = f"parsed.end_of_text IS NOT NULL OR {text} RLIKE {_pattern(_EMPTY_ROOT)}"
+    sound = f"parsed._corrupt_record IS NULL AND ({whole}) AND NOT {_has_noncharacter(text)}"
     # The one-element array binds the parsed record, so that it is parsed once however often it is used.
-    return F.transform(F.array(F.from_xml(marked, _RECORD_SCHEMA, _OPTIONS)), fields)[0]
+    return f"transform(array({_parse(marked)}), parsed -> if({sound}, coalesce(parsed.datafield, array()), NULL))[0]"
 
 
 def _values_sql(fields: str, tag: str, code: str) -> str:
@@ -101,25 +121,19 @@ def subfield_values(fields: str, tag: str, code: str) -> Column:
     return F.expr(_values_sql(fields, tag, code))
 
 
-def _imprint(fields: str, code: str, clean: str, usable: str) -> Column:
-    """Usable values of the older imprint field (260) or, if it has none, of the newer one (264)."""
+def _imprint_sql(fields: str, code: str, clean: str, usable: str) -> str:
+    """Usable values of the older imprint field (260) or, if it has none, of the newer one (264); else null."""
     older, newer = (
         f"filter(transform({_values_sql(fields, tag, code)}, v -> {clean}), v -> {usable})"
         for tag in IMPRINT_TAGS
     )
-    return F.expr(f"get(filter(array({older}, {newer}), found -> array_size(found) > 0), 0)")
-
-
-def upcs(fields: str) -> Column:
-    """The record's product codes, not validated."""
-    return subfield_values(fields, UPC_TAG, "a")
-
-
-def publication_years(fields: str) -> Column:
-    """The imprint dates that hold exactly four digits, as those digits; null if there is none."""
-    return _imprint(fields, "c", clean="regexp_replace(v, '[^0-9]', '')", usable="length(v) = 4")
+    return f"get(filter(array({older}, {newer}), found -> array_size(found) > 0), 0)"
 
 
-def publishers(fields: str) -> Column:
-    """The imprint's publishers of more than two characters; null if there is none."""
-    return _imprint(fields, "b", clean="v", usable="length(v) > 2")
+def lists_sql(fields: str) -> dict[str, str]:
+    """The exported lists: product codes, imprint dates of just four digits, and publishers of over two characters."""
+    return {
+        "upc": _values_sql(fields, UPC_TAG, "a"),
+        "publication_date": _imprint_sql(fields, "c", clean="regexp_replace(v, '[^0-9]', '')", usable="length(v) = 4"),
+        "publisher": _imprint_sql(fields, "b", clean="v", usable="length(v) > 2"),
+    }

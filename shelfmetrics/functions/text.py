@@ -7,6 +7,8 @@ one definition.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfmetrics.functions.unicode import unmarked_sql
+
 # Letters that Unicode does not decompose, with their spelling in the comparison form.
 LETTER_FOLDS = {"æ": "ae", "œ": "oe", "þ": "th", "ø": "o", "đ": "d", "ð": "d", "ł": "l", "ß": "ss"}
 
@@ -20,13 +22,8 @@ ISBN_MAX_LENGTH = 13
 
 
 def normalized_sql(text: str) -> str:
-    """The comparison form: no accents, case or punctuation, and single spaces between words.
-
-    Spark has no Unicode normaliser of its own, so text beyond ASCII is decomposed (NFKD) by the
-    ICU library that Spark ships with.
-    """
-    decomposed = f"java_method('com.ibm.icu.text.Normalizer', 'decompose', {text}, true)"
-    folded = rf"lower(regexp_replace({decomposed}, r'\p{{M}}', ''))"
+    """The comparison form: no accents, case or punctuation, and single spaces between words."""
+    folded = f"lower({unmarked_sql(text)})"
     for letter, spelling in LETTER_FOLDS.items():
         folded = f"replace({folded}, '{letter}', '{spelling}')"
     lowered = f"if(octet_length({text}) > length({text}), {folded}, lower({text}))"
@@ -58,22 +55,35 @@ def rendered_list_or_null(column: str) -> Column:
     return F.expr(rendered_list_sql(column, if_empty="NULL"))
 
 
-def isbn_token(text: Column | str) -> Column:
+def isbn_token_sql(text: str) -> str:
     """The ISBN at the start of a catalogue value, as typed and not validated."""
-    return F.regexp_extract(text, _ISBN_TOKEN, 1)
+    return f"regexp_extract({text}, r'{_ISBN_TOKEN}', 1)"
+
+
+def ranked_isbns_sql(indexed: str, summary: str | None) -> str:
+    """The indexed ISBN tokens or, if that list is null, those of the summary's values; the longest first."""
+    if summary:
+        tokens = f"transform({summary}, listed -> {isbn_token_sql('listed')})"
+        indexed = f"coalesce({indexed}, filter({tokens}, token -> length(token) <= {ISBN_MAX_LENGTH}))"
+    return f"sort_array(transform({indexed}, token -> struct(-length(token) AS rank, token AS token))).token"
 
 
-def clipped(column: str, length: int) -> Column:
+def clipped_sql(text: str, length: int) -> str:
     """Text cut to a field's width and then cleared of tabs."""
-    return F.replace(F.substring(column, 1, length), F.lit("\t"))
+    return rf"replace(substring({text}, 1, {length}), '\t')"
 
 
-def shelf_mark(*parts: str, first_gap_only: bool = False) -> Column:
+def shelf_mark_sql(*parts: str, first_gap_only: bool = False) -> str:
     """The parts joined by spaces, with runs of white space (or only the first run) closed up."""
-    joined = F.array_join(F.array(*parts), " ", "")
+    joined = f"array_join(array({', '.join(parts)}), ' ', '')"
     if first_gap_only:
-        return F.trim(F.array_join(F.split(joined, r"\s{2,}", 2), " "))
-    return F.trim(F.regexp_replace(joined, r"\s{2,}", " "))
+        return rf"trim(array_join(split({joined}, r'\s{{2,}}', 2), ' '))"
+    return rf"trim(regexp_replace({joined}, r'\s{{2,}}', ' '))"
+
+
+def shelf_mark(*parts: str, first_gap_only: bool = False) -> Column:
+    """``shelf_mark_sql`` of some columns."""
+    return F.expr(shelf_mark_sql(*parts, first_gap_only=first_gap_only))
 
 
 def stripped_sql(text: str) -> str:

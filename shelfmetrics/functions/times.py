@@ -1,4 +1,4 @@
-"""Instants, days and years in UTC, whatever the time zone of the session or the machine."""
+"""Instants, days and years in UTC or a given zone, whatever the time zone of the session or the machine."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -10,7 +10,7 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_TIMESTAMP_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d(:\d\d)?\z"
+_TIMESTAMP_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d(:\d\d){0,2}\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -56,10 +56,11 @@ def utc_year(column: str) -> Column:
     return F.year(utc_date(column))
 
 
-def in_year(column: str, year: int) -> Column:
-    """Whether a timestamp lies in a UTC year, as a range test without calendar work per row."""
-    start, end = (instant(datetime(each, 1, 1)) for each in (year, year + 1))
-    return (F.col(column) >= start) & (F.col(column) < end)
+def in_year_sql(time: str, clock: datetime, years_back: int = 0) -> str:
+    """Whether a timestamp lies in a calendar year of the clock's own zone, as a range test without calendar work."""
+    year = clock.year - years_back
+    start, end = (to_micros(datetime(each, 1, 1, tzinfo=clock.tzinfo)) for each in (year, year + 1))
+    return f"{time} >= timestamp_micros({start}) AND {time} < timestamp_micros({end})"
 
 
 def days_before(column: str, moment: datetime) -> Column:
@@ -72,10 +73,16 @@ def micros_between(start: str, end: str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def timestamp_text(column: str) -> Column:
-    """A timestamp as delivered: ``2025-01-31 10:20:30.12+00``, without trailing zeros in the fraction."""
-    wall_clock = f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    return F.expr(f"string({wall_clock}) || '+00'")
+def timestamp_text(column: str, zone: str = "UTC") -> Column:
+    """A timestamp as delivered, such as ``2025-01-31 04:20:30.12-06``: fraction and offset lack trailing zeros."""
+    in_utc = f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    if zone == "UTC":
+        return F.expr(f"string({in_utc}) || '+00'")
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.expr(in_utc))
+    offset = (local - F.expr(in_utc)).cast("long")
+    parts = (F.lpad((F.floor(F.abs(offset) / unit) % 60).cast("string"), 2, "0") for unit in (3600, 60, 1))
+    digits = F.regexp_replace(F.concat_ws(":", *parts), "(:00)+$", "")
+    return F.concat(local.cast("string"), F.when(offset < 0, "-").otherwise("+"), digits)
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfmetrics.functions import marc
 from shelfmetrics.functions.text import (
     ISBN_MAX_LENGTH,
-    clipped,
-    isbn_token,
+    clipped_sql,
+    isbn_token_sql,
+    ranked_isbns_sql,
     rendered_list_or_null,
     stripped_sql,
 )
@@ -20,26 +21,31 @@ from shelfmetrics.operators.labels import UNKNOWN
 TITLE_WIDTH = 100
 AUTHOR_WIDTH = 50
 
+ISBN_ENTRY = "tag = '020' AND subfield IN ('a', 'z') AND value IS NOT NULL"
+KNOWN_FORMAT = "try_element_at(attrs, 'icon_format')"
+MATERIAL_TYPE = f"coalesce({KNOWN_FORMAT}, '{UNKNOWN}')"
+HEADINGS = {"title": clipped_sql("title", TITLE_WIDTH), "author": clipped_sql("author", AUTHOR_WIDTH)}
+
 
 def known_format() -> Column:
     """The format in a record's attributes, or null."""
-    return F.try_element_at("attrs", F.lit("icon_format"))
+    return F.expr(KNOWN_FORMAT)
 
 
 def material_type() -> Column:
     """The format as exported."""
-    return F.coalesce(known_format(), F.lit(UNKNOWN))
+    return F.expr(MATERIAL_TYPE)
 
 
 def headings() -> dict[str, Column]:
     """The ``title`` and ``author`` as exported."""
-    return {"title": clipped("title", TITLE_WIDTH), "author": clipped("author", AUTHOR_WIDTH)}
+    return {name: F.expr(sql) for name, sql in HEADINGS.items()}
 
 
 def parsed(bib_record: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
     """Add each record's ``fields``: all, or at least those with ``tags``. Null if it is not well-formed."""
-    xml = marc.excerpt("marc", tags) if tags else F.col("marc")
-    return spread(bib_record, "id").withColumn("xml", xml).withColumn("fields", marc.datafields("xml")).drop("xml")
+    records = spread(bib_record, "id").withColumn("xml", F.expr(marc.excerpt_sql("marc", tags) if tags else "marc"))
+    return records.withColumn("fields", F.expr(marc.datafields_sql("xml"))).drop("xml")
 
 
 def subfield_slots(bib_record: DataFrame) -> DataFrame:
@@ -67,11 +73,7 @@ def subfields(bib_record: DataFrame) -> DataFrame:
 
 def described(bib_record: DataFrame) -> DataFrame:
     """Add ``well_formed`` and every exported field that a record gives by itself, from one parse."""
-    lists = {
-        "upc": marc.upcs("fields"),
-        "publication_date": marc.publication_years("fields"),
-        "publisher": marc.publishers("fields"),
-    }
+    lists = {name: F.expr(sql) for name, sql in marc.lists_sql("fields").items()}
     return (
         parsed(bib_record, [marc.UPC_TAG, *marc.IMPRINT_TAGS])
         .withColumns({"well_formed": F.col("fields").isNotNull(), **lists})
@@ -83,14 +85,14 @@ def described(bib_record: DataFrame) -> DataFrame:
 
 def with_upc(bib_record: DataFrame) -> DataFrame:
     """Add only the ``upc`` list, for which most records need next to no parsing."""
-    listed = parsed(bib_record, [marc.UPC_TAG]).withColumn("upc", marc.upcs("fields"))
+    listed = parsed(bib_record, [marc.UPC_TAG]).withColumn("upc", F.expr(marc.lists_sql("fields")["upc"]))
     return listed.withColumn("upc", rendered_list_or_null("upc")).drop("fields")
 
 
 def isbn_tokens(bib_field: DataFrame) -> DataFrame:
     """The ``token`` of every indexed ISBN, valid (a) or cancelled (z), with its record's ``id``."""
-    isbns = bib_field.where("tag = '020' AND subfield IN ('a', 'z') AND value IS NOT NULL")
-    return isbns.select(F.col("record").alias("id"), isbn_token("value").alias("token"))
+    isbns = bib_field.where(ISBN_ENTRY)
+    return isbns.selectExpr("record AS id", f"{isbn_token_sql('value')} AS token")
 
 
 def with_isbn(bib_record: DataFrame, bib_field: DataFrame, use_summary: bool = True) -> DataFrame:
@@ -106,14 +108,10 @@ def with_isbn(bib_record: DataFrame, bib_field: DataFrame, use_summary: bool = T
         .groupBy("id")
         .agg(F.collect_list(F.struct("token", "count")).alias("counted"))
     )
-    tokens = F.expr("flatten(transform(counted, each -> array_repeat(each.token, int(each.count))))")
-    if use_summary:
-        summary = F.transform("summary_isbn", lambda text: isbn_token(text))
-        tokens = F.coalesce(tokens, F.filter(summary, lambda token: F.length(token) <= ISBN_MAX_LENGTH))
-    ranked = F.sort_array(F.transform(tokens, lambda token: F.struct(-F.length(token), token.alias("token"))))
+    tokens = "flatten(transform(counted, each -> array_repeat(each.token, int(each.count))))"
     return (
         bib_record.join(indexed, "id", "left")
-        .withColumn("isbn", ranked["token"])
+        .withColumn("isbn", F.expr(ranked_isbns_sql(tokens, "summary_isbn" if use_summary else None)))
         .withColumn("isbn", rendered_list_or_null("isbn"))
         .drop("counted")
     )

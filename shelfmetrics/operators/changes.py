@@ -33,8 +33,8 @@ class Cutoff:
 class Selection:
     """Scopes with one cut-off each, and the clock. Selected rows carry their scope's index in ``scope``.
 
-    Any number of scopes is served by one pass over the tables. The clock sets the current year and
-    which holds have expired; it is no upper bound on changes.
+    Any number of scopes is served by one pass over the tables. The clock sets the current year, in its
+    own time zone, and which holds have expired; it is no upper bound on changes.
     """
 
     scopes: Sequence[Scope]

@@ -19,7 +19,7 @@ from shelfmetrics.functions.times import instant
 from shelfmetrics.operators import catalog, changes, usage
 from shelfmetrics.operators.changes import Selection
 from shelfmetrics.operators.holdings import live_items, live_loans
-from shelfmetrics.operators.holds import open_holds, with_demand, within_reach
+from shelfmetrics.operators.holds import Bridges, with_demand
 from shelfmetrics.operators.joins import lookup, pin, union_all
 from shelfmetrics.operators.labels import with_branch, with_call_number, with_label
 from shelfmetrics.sources.tables import SourceTables
@@ -73,8 +73,11 @@ def _describe_patrons(tables: SourceTables, patrons: DataFrame, as_of: datetime,
     return with_branch(tables, patrons, "home_ou", "patron_branch")
 
 
-def _describe_holds(tables: SourceTables, holds: DataFrame, as_of: datetime, literal: bool) -> DataFrame:
-    holds = with_branch(tables, with_demand(tables, holds, as_of), "pickup_lib", "branch")
+def describe_holds(
+    tables: SourceTables, holds: DataFrame, as_of: datetime, bridges: Bridges | None = None
+) -> DataFrame:
+    """Add the exported columns to holds."""
+    holds = with_branch(tables, with_demand(tables, holds, as_of, bridges), "pickup_lib", "branch")
     return holds.withColumn("report_time", instant(as_of))
 
 
@@ -98,10 +101,6 @@ def _narrow_by(**links: tuple[str, str]) -> _Narrow:
     return narrow
 
 
-def _narrow_holds(tables: SourceTables, holds: DataFrame, as_of: datetime) -> tuple[SourceTables, DataFrame]:
-    return within_reach(tables, union_all([holds, open_holds(tables.hold_request, as_of)])), holds
-
-
 @dataclass(frozen=True)
 class Dataset:
     """One exported dataset.
@@ -130,6 +129,11 @@ class Dataset:
         """The columns of the files, led by the source id where the files leave it out."""
         return self.columns if self.key in self.columns else [self.key, *self.columns]
 
+    @property
+    def keyed_schema(self) -> str:
+        """The schema of ``keyed_columns``."""
+        return self.schema if self.key in self.columns else f"{self.key} bigint, {self.schema}"
+
     def extract_scopes(self, tables: SourceTables, selection: Selection, literal: bool = False) -> DataFrame:
         """The selected rows, typed, each with its ``scope`` and source id."""
         needed, records = self.narrow(tables, self.changed(tables, selection), selection.as_of)
@@ -212,8 +216,7 @@ HOLDS = Dataset(
     schema="bibid bigint, branch string, current_request_count bigint, report_time timestamp",
     records=lambda tables: tables.hold_request.withColumnRenamed("id", "hold_id"),
     changed=changes.changed_holds,
-    describe=_describe_holds,
-    narrow=_narrow_holds,
+    describe=lambda tables, holds, as_of, literal: describe_holds(tables, holds, as_of),
 )
 
 DATASETS = {dataset.name: dataset for dataset in (BIBS, ITEMS, CIRCS, PATRONS, HOLDS)}

@@ -5,15 +5,16 @@ or a work with several editions (M). A hold *resolves* to at most one title, but
 several, so the two use different bridges from target to title.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import instant
-from shelfmetrics.operators.holdings import placed_items
-from shelfmetrics.operators.joins import broadcast_if_small, lookup, pin, union_all
+from shelfmetrics.operators.joins import Pinned, broadcast_if_small, lookup, pin, union_all
 from shelfmetrics.operators.pools import pooled_totals
+from shelfmetrics.session import run_concurrently
 from shelfmetrics.sources.tables import SourceTables
 
 HOLD_KINDS = {"T": "title", "V": "volume", "C": "copy", "P": "part", "M": "metarecord"}
@@ -21,8 +22,7 @@ HOLD_KINDS = {"T": "title", "V": "volume", "C": "copy", "P": "part", "M": "metar
 # The title given to holds of any other type.
 NO_TITLE = -1
 
-# The three ways in which a hold can point at an item.
-_ITEM_TARGETS = "stack(3, 'C', copyid, 'V', volume_id, 'P', part_id) AS (hold_type, target)"
+_TARGET = ["target", "hold_type"]
 
 
 def open_holds(hold_request: DataFrame, as_of: datetime) -> DataFrame:
@@ -31,100 +31,158 @@ def open_holds(hold_request: DataFrame, as_of: datetime) -> DataFrame:
     return hold_request.where(F.expr("cancel_time IS NULL AND fulfillment_time IS NULL") & unexpired)
 
 
-def within_reach(tables: SourceTables, holds: DataFrame) -> SourceTables:
-    """The source with only the items and volumes that these holds lead to, for resolving and counting them.
+def home_works(metarecord_map: DataFrame) -> DataFrame:
+    """The one work that each ``bibid`` is filed under: its lowest-numbered ``metarecord``."""
+    return metarecord_map.groupBy(F.col("source").alias("bibid")).agg(F.min("metarecord").alias("metarecord"))
 
-    Few items are on hold at any time, so this spares both bridges from shuffling the whole inventory.
-    """
-    keys = ["target", "hold_type"]
-    wanted = pin(holds.where("hold_type IN ('C', 'V', 'P')").select(keys).distinct())
-    links = ["id", "call_number", "part_id"]
-    targets = tables.item_copy.selectExpr("*", "id AS copyid", "call_number AS volume_id")
-    reached = lookup(targets.selectExpr(*links, _ITEM_TARGETS), wanted.hinted(), keys, "semi")
-    items = pin(reached.select(links).distinct())
-    volumes = items.frame.select("call_number").union(wanted.frame.where("hold_type = 'V'").select("target"))
-    volumes = broadcast_if_small(volumes.toDF("id").distinct(), items.rows + wanted.rows)
-    return tables.replace(item_copy=items.frame, bib_volume=tables.bib_volume.join(volumes, "id", "semi"))
 
+def item_targets(tables: SourceTables) -> DataFrame:
+    """Each ``hold_type`` and ``target`` by which a hold can point at an item, with the item's ``volume_id``."""
+    part = "NULL" if tables.several_parts else "part_id"
+    ways = f"stack(3, 'C', id, 'V', call_number, 'P', {part}) AS (hold_type, target)"
+    targets = tables.item_copy.selectExpr(ways, "call_number AS volume_id").where("target IS NOT NULL")
+    if not tables.several_parts:
+        return targets
+    filed = lookup(tables.item_part_map.withColumnRenamed("target_copy", "id"), tables.item_copy, "id")
+    return targets.union(filed.selectExpr("'P'", "part", "call_number"))
 
-def with_title(tables: SourceTables, holds: DataFrame) -> DataFrame:
-    """Add the ``bibid`` that each hold resolves to: the smallest if there are several, null if none.
 
-    A volume resolves only through its items, and a work to its lead record. Deleted rows count.
-    """
-    by_item = placed_items(tables).selectExpr(_ITEM_TARGETS, "bibid")
-    leads = tables.metarecord_map.selectExpr("'M' AS hold_type", "metarecord AS target", "master_record AS bibid")
-    bridge = by_item.unionByName(leads).groupBy("target", "hold_type").agg(F.min("bibid").alias("bibid"))
-    kind = F.col("hold_type")
-    title = F.when(kind == "T", F.col("target")).when(kind.isin(*HOLD_KINDS), F.col("bibid"))
-    found = lookup(holds, bridge, ["target", "hold_type"], "left")
-    return found.withColumn("bibid", title.otherwise(NO_TITLE))
+def _reached_items(tables: SourceTables, wanted: Pinned) -> dict[str, DataFrame]:
+    if tables.several_parts:
+        tables = tables.replace(item_part_map=pin(_targeted(tables.item_part_map, "part", wanted, "P")).hinted())
+    items = pin(lookup(item_targets(tables), wanted.hinted(), _TARGET, "semi").distinct())
+    ids = items.frame.select("volume_id").union(wanted.frame.where("hold_type = 'V'").select("target"))
+    ids = broadcast_if_small(ids, items.rows + wanted.rows)
+    return {"items": items.frame, "volumes": pin(_volumes(tables).join(ids, "volume_id", "semi")).frame}
+
+
+def _reached_works(tables: SourceTables, wanted: Pinned) -> dict[str, DataFrame]:
+    """Follow the works on hold to their editions, on to all works of these, and to all filings of those titles."""
+    editions = pin(_targeted(tables.metarecord_map, "metarecord", wanted, "M"))
+    for link in ("source", "metarecord", "source"):
+        editions = pin(editions.restrict(tables.metarecord_map, link, link))
+    return {"editions": editions.frame}
+
+
+def _targeted(table: DataFrame, key: str, wanted: Pinned, hold_type: str) -> DataFrame:
+    targets = wanted.frame.where(F.col("hold_type") == hold_type).selectExpr(f"target AS {key}")
+    return lookup(table, wanted.hinted(targets), key, "semi")
+
+
+def _volumes(tables: SourceTables) -> DataFrame:
+    return tables.bib_volume.selectExpr("id AS volume_id", "record AS bibid")
 
 
 def _combined() -> list[Column]:
     return [F.sum("holds").alias("holds"), F.min("oldest_request").alias("oldest_request")]
 
 
-def _direct_demand(tables: SourceTables, asked: DataFrame) -> DataFrame:
-    items = placed_items(tables)
-    bridge = union_all(
-        [
-            tables.bib_record.selectExpr("'T' AS hold_type", "id AS target", "id AS bibid"),
-            tables.bib_volume.selectExpr("'V' AS hold_type", "id AS target", "record AS bibid"),
-            items.selectExpr("'C' AS hold_type", "copyid AS target", "bibid"),
-            items.selectExpr("'P' AS hold_type", "part_id AS target", "bibid").distinct(),
+@dataclass(frozen=True)
+class Bridges:
+    """The parts of the source that lead from the targets of holds to titles."""
+
+    titles: DataFrame
+    items: DataFrame
+    volumes: DataFrame
+    editions: DataFrame
+
+    @classmethod
+    def whole(cls, tables: SourceTables) -> "Bridges":
+        """For holds that are not known yet, as in a view."""
+        return cls(tables.bib_record.select("id"), item_targets(tables), _volumes(tables), tables.metarecord_map)
+
+    @classmethod
+    def reached_by(cls, tables: SourceTables, holds: DataFrame) -> "Bridges":
+        """Only what these holds lead to. Few things are on hold, so their ids filter the tables during the scans."""
+        wanted = pin(holds.select(_TARGET).distinct())
+        searches = run_concurrently(tables.spark, lambda reach: reach(tables, wanted), [_reached_items, _reached_works])
+        reached = {name: rows for search in searches.values() for name, rows in search.result().items()}
+        return cls(_targeted(tables.bib_record.select("id"), "id", wanted, "T"), **reached)
+
+    def resolve(self, holds: DataFrame) -> DataFrame:
+        """Add the ``bibid`` that each hold resolves to: the smallest if there are several, null if none.
+
+        A volume resolves only through its items, and a work to its lead record. Deleted rows count.
+        """
+        by_item = lookup(self.items, self.volumes, "volume_id").drop("volume_id")
+        leads = self.editions.selectExpr("'M' AS hold_type", "metarecord AS target", "master_record AS bibid")
+        bridge = by_item.unionByName(leads).groupBy(_TARGET).agg(F.min("bibid").alias("bibid"))
+        kind = F.col("hold_type")
+        title = F.when(kind == "T", F.col("target")).when(kind.isin(*HOLD_KINDS), F.col("bibid"))
+        return lookup(holds, bridge, _TARGET, "left").withColumn("bibid", title.otherwise(NO_TITLE))
+
+    def _direct_demand(self, asked: DataFrame) -> DataFrame:
+        by_item = lookup(self.items.where("hold_type != 'V'"), self.volumes, "volume_id")
+        bridge = union_all(
+            [
+                self.titles.selectExpr("'T' AS hold_type", "id AS target", "id AS bibid"),
+                self.volumes.selectExpr("'V' AS hold_type", "volume_id AS target", "bibid"),
+                by_item.drop("volume_id").distinct(),
+            ]
+        )
+        return lookup(bridge, asked.where("hold_type != 'M'"), _TARGET).drop("target")
+
+    def _work_demand(self, asked: DataFrame) -> DataFrame:
+        """Holds on a title's home work, and on every work that shares an edition with that one.
+
+        So a work pools, through each of its editions, all works on hold that contain the edition.
+        """
+        asked = asked.where("hold_type = 'M'").withColumnRenamed("target", "element")
+        editions = self.editions.selectExpr("metarecord AS pool", "source AS part")
+
+        def totals(works: DataFrame) -> DataFrame:
+            return lookup(works, asked, "element").groupBy("pool", "system_id", "hold_type").agg(*_combined())
+
+        per_work = pooled_totals(editions, editions.withColumnRenamed("pool", "element"), totals)
+        homes = home_works(self.editions).withColumnRenamed("metarecord", "pool")
+        return lookup(homes, per_work, "pool").drop("pool")
+
+    def count(self, waiting: DataFrame) -> DataFrame:
+        """Holds with a ``system_id``, per ``bibid`` and system: of each kind, in all, and the ``oldest_request``.
+
+        Holds are counted per target first, so a bestseller enters the joins as one row per system.
+        """
+        asked = waiting.groupBy(*_TARGET, "system_id").agg(
+            F.count("*").alias("holds"), F.min("request_time").alias("oldest_request")
+        )
+        by_kind = [
+            F.expr(f"sum(if(hold_type = '{letter}', holds, 0)) AS {kind}_holds") for letter, kind in HOLD_KINDS.items()
         ]
-    )
-    return lookup(bridge, asked.where("hold_type != 'M'"), ["target", "hold_type"]).drop("target")
+        return (
+            self._direct_demand(asked)
+            .unionByName(self._work_demand(asked))
+            .groupBy("bibid", "system_id")
+            .agg(*by_kind, *_combined())
+            .withColumnRenamed("holds", "current_request_count")
+        )
 
 
-def home_works(metarecord_map: DataFrame) -> DataFrame:
-    """The one work that each ``bibid`` is filed under: its lowest-numbered ``metarecord``."""
-    return metarecord_map.groupBy(F.col("source").alias("bibid")).agg(F.min("metarecord").alias("metarecord"))
+def waiting_holds(tables: SourceTables, as_of: datetime) -> DataFrame:
+    """The open holds that are picked up in a system, with its ``system_id``."""
+    return tables.tree.with_system(open_holds(tables.hold_request, as_of), "pickup_lib")
 
 
-def _work_demand(tables: SourceTables, asked: DataFrame) -> DataFrame:
-    """Holds on a title's home work, and on every work that shares an edition with that one.
+def with_title(tables: SourceTables, holds: DataFrame) -> DataFrame:
+    """Add the ``bibid`` that each hold resolves to."""
+    return Bridges.reached_by(tables, holds).resolve(holds)
+
 
-    So a work pools, through each of its editions, all works that contain the edition.
-    """
-    asked = asked.where("hold_type = 'M'").withColumnRenamed("target", "element")
-    editions = tables.metarecord_map.selectExpr("metarecord AS pool", "source AS part")
+def demand(tables: SourceTables, as_of: datetime) -> DataFrame:
+    """Open holds per ``bibid`` and ``system_id``: of each kind, in all, and the ``oldest_request``."""
+    waiting = waiting_holds(tables, as_of)
+    return Bridges.reached_by(tables, waiting).count(waiting)
 
-    def totals(works: DataFrame) -> DataFrame:
-        return lookup(works, asked, "element").groupBy("pool", "system_id", "hold_type").agg(*_combined())
 
-    per_work = pooled_totals(editions, editions.withColumnRenamed("pool", "element"), totals)
-    homes = home_works(tables.metarecord_map).withColumnRenamed("metarecord", "pool")
-    return lookup(homes, per_work, "pool").drop("pool")
+def rival_holds(tables: SourceTables, holds: DataFrame, as_of: datetime) -> DataFrame:
+    """The waiting holds of just those systems in which some of the given holds are picked up."""
+    return tables.tree.in_systems_of(waiting_holds(tables, as_of), holds, "pickup_lib")
 
 
-def demand(tables: SourceTables, as_of: datetime) -> DataFrame:
-    """Open holds per ``bibid`` and ``system_id``: of each kind, in all, and the ``oldest_request``.
-
-    Holds are counted per target first, so a bestseller enters the joins as one row per system.
-    """
-    asked = (
-        tables.tree.with_system(open_holds(tables.hold_request, as_of), "pickup_lib")
-        .groupBy("hold_type", "target", "system_id")
-        .agg(F.count("*").alias("holds"), F.min("request_time").alias("oldest_request"))
-    )
-    by_kind = [
-        F.expr(f"sum(if(hold_type = '{letter}', holds, 0)) AS {kind}_holds")
-        for letter, kind in HOLD_KINDS.items()
-    ]
-    return (
-        _direct_demand(tables, asked)
-        .unionByName(_work_demand(tables, asked))
-        .groupBy("bibid", "system_id")
-        .agg(*by_kind, *_combined())
-        .withColumnRenamed("holds", "current_request_count")
-    )
-
-
-def with_demand(tables: SourceTables, holds: DataFrame, as_of: datetime) -> DataFrame:
+def with_demand(tables: SourceTables, holds: DataFrame, as_of: datetime, bridges: Bridges | None = None) -> DataFrame:
     """Add each hold's ``bibid`` and that title's ``current_request_count`` in the pickup system."""
-    placed = tables.tree.with_system(with_title(tables, holds), "pickup_lib", how="left")
-    counts = demand(tables, as_of).select("bibid", "system_id", "current_request_count")
+    rivals = rival_holds(tables, holds, as_of)
+    bridges = bridges or Bridges.reached_by(tables, union_all([holds, rivals]))
+    placed = tables.tree.with_system(bridges.resolve(holds), "pickup_lib", how="left")
+    counts = bridges.count(rivals).select("bibid", "system_id", "current_request_count")
     found = lookup(placed, counts, ["bibid", "system_id"], "left")
     return found.withColumn("current_request_count", F.zeroifnull("current_request_count"))

@@ -36,6 +36,11 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     return _join(rows, other, [first, *rest], tests, how)
 
 
+def attach(rows: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a small table on a plain key, so that a filter on the key reaches the scans of both sides."""
+    return _join(rows, small, [key], [f"{key} = _other_{key}"], how)
+
+
 def match_nulls(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``lookup``, hot keys included, for keys of any type and with null equal to null."""
     return _join(rows, other, on, [f"{key} <=> _other_{key}" for key in on], how)
@@ -71,7 +76,9 @@ class Pinned:
     def restrict(self, table: DataFrame, key: str, own_key: str) -> DataFrame:
         """The rows of ``table`` whose ``key`` occurs here. For few rows, the table is not shuffled."""
         ids = self.frame.select(F.col(own_key).alias(key))
-        return lookup(table, self.hinted(ids) if self.small else ids.distinct(), key, "semi")
+        if self.small:
+            return attach(table, self.hinted(ids), key, "semi")
+        return lookup(table, ids.distinct(), key, "semi")
 
 
 def pin(rows: DataFrame, **measures: Column) -> Pinned:

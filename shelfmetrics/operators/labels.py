@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.text import shelf_mark
-from shelfmetrics.operators.joins import lookup
+from shelfmetrics.operators.joins import attach
 from shelfmetrics.sources.tables import SourceTables
 
 UNKNOWN = "unknown"
@@ -12,7 +12,7 @@ UNKNOWN = "unknown"
 
 def with_branch(tables: SourceTables, rows: DataFrame, unit: str, name: str, how: str = "inner") -> DataFrame:
     """Add the short name of the ``unit`` column. Unknown units drop the row, unless ``how`` is left."""
-    return lookup(rows, tables.org_unit.selectExpr(f"id AS {unit}", f"shortname AS {name}"), unit, how)
+    return attach(rows, tables.org_unit.selectExpr(f"id AS {unit}", f"shortname AS {name}"), unit, how)
 
 
 def codes(tables: SourceTables, kind: str) -> DataFrame:
@@ -22,7 +22,7 @@ def codes(tables: SourceTables, kind: str) -> DataFrame:
 
 def with_label(tables: SourceTables, rows: DataFrame, kind: str, how: str = "inner") -> DataFrame:
     """Add ``<kind>_label`` for the column ``kind``. Unknown codes drop the row, unless ``how`` is left."""
-    return lookup(rows, codes(tables, kind), kind, how)
+    return attach(rows, codes(tables, kind), kind, how)
 
 
 def with_call_number(tables: SourceTables, rows: DataFrame, literal: bool = False) -> DataFrame:

@@ -1,5 +1,6 @@
 """The branch tree: ancestors, library systems and export scopes."""
 
+import json
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.operators.joins import Pinned, broadcast_if_small, lookup, pin
+from shelfmetrics.operators.joins import Pinned, attach, broadcast_if_small, lookup, pin
 
 _PATHS_PER_PASS = 6
 
@@ -30,14 +31,11 @@ class Scope:
         return [name for name in "".join(self.branches.lower().split()).split(",") if name]
 
 
-def _covers(scope: Scope) -> Column:
-    """Whether the scope holds the unit of a path."""
-    tests = F.lit(False)
-    for column, wanted in (("names", scope.names), ("ids", list(scope.unit_ids))):
-        if wanted:
-            candidates = F.col(column) if scope.include_descendants else F.slice(column, 1, 1)
-            tests |= F.arrays_overlap(candidates, F.lit(wanted))
-    return tests
+def _scope_list(scopes: Sequence[Scope]) -> Column:
+    """Any number of scopes as one constant, so that plans do not grow with them."""
+    listed = [{"names": each.names, "ids": each.unit_ids, "deep": each.include_descendants} for each in scopes]
+    layout = "array<struct<names: array<string>, ids: array<bigint>, deep: boolean>>"
+    return F.from_json(F.lit(json.dumps(listed)), layout)
 
 
 def _lengthen(paths: DataFrame) -> DataFrame:
@@ -129,22 +127,28 @@ class OrgTree:
     ) -> DataFrame:
         """Add the system of the ``unit`` column. Rows without one are dropped, unless ``how`` is left."""
         systems = self.units().where("system_id IS NOT NULL").selectExpr(f"id AS {unit}", f"system_id AS {name}")
-        return lookup(rows, broadcast_if_small(systems, self._paths.rows), unit, how)
+        return attach(rows, broadcast_if_small(systems, self._paths.rows), unit, how)
+
+    def in_systems_of(self, rows: DataFrame, others: DataFrame, unit: str) -> DataFrame:
+        """Keep the rows whose ``system_id`` is the system of the ``unit`` column in any of the others."""
+        systems = self.with_system(others.select(unit), unit).select("system_id").distinct()
+        return attach(rows, broadcast_if_small(systems, self._paths.rows), "system_id", "semi")
 
     def with_ancestors(self, rows: DataFrame, unit: str) -> DataFrame:
         """Repeat each row for its unit and every unit above, as ``unit_id``. Aggregate the rows first."""
         above = self.closure().selectExpr(f"descendant AS {unit}", "ancestor AS unit_id")
-        return lookup(rows, broadcast_if_small(above, self._paths.measures["pairs"] or 0), unit)
+        return attach(rows, broadcast_if_small(above, self._paths.measures["pairs"] or 0), unit)
 
     def scope_units(self, scopes: Sequence[Scope]) -> DataFrame:
         """Each ``unit`` of each scope, once; ``scope`` is the scope's index."""
-        covered = F.posexplode(F.array(*map(_covers, scopes))).alias("scope", "covered")
-        return self._paths.frame.select(F.col("id").alias("unit"), covered).where("covered").drop("covered")
+        covered = (f"arrays_overlap(wanted.{by}, if(wanted.deep, {by}, slice({by}, 1, 1)))" for by in ("names", "ids"))
+        pairs = self._paths.frame.select("*", F.posexplode(_scope_list(scopes)).alias("scope", "wanted"))
+        return pairs.where(" OR ".join(covered)).selectExpr("id AS unit", "scope")
 
     def with_scope(self, rows: DataFrame, unit: str, scopes: Sequence[Scope]) -> DataFrame:
         """Keep a row once for each scope that holds its ``unit``, adding the scope's index as ``scope``."""
         units = self.scope_units(scopes).withColumnRenamed("unit", unit)
-        return lookup(rows, broadcast_if_small(units, self._paths.rows * len(scopes)), unit)
+        return attach(rows, broadcast_if_small(units, self._paths.rows * len(scopes)), unit)
 
     def state_keys(self, scopes: Sequence[Scope], prefix: str) -> DataFrame:
         """For each ``scope``, its number of ``units`` and the ``state_key`` of its mark.

@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.functions.times import as_utc, in_year
+from shelfmetrics.functions.times import in_year_sql
 
 PATRON_COUNT_COLUMNS = ["patron_circ_ytd", "patron_prev_year_circ_count", "patron_circ_count"]
 ADDRESS_COLUMNS = ("street1", "street2", "city", "state", "zip")
+PATRON_STATUS = "if(barred, 'barred', if(deleted, 'deleted', if(active, 'active', 'inactive')))"
 
 
 def attach_figures(rows: DataFrame, figures: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
@@ -17,18 +18,34 @@ def attach_figures(rows: DataFrame, figures: DataFrame, key: str, counts: Sequen
     return rows.join(figures, key, "left").withColumns({name: F.zeroifnull(name) for name in counts})
 
 
-def item_figures(circulation: DataFrame, as_of: datetime) -> DataFrame:
-    """Per lent ``copyid``: its latest times, its current due date and its loans this year and ever.
+def item_aggregates_sql(this_year: str) -> list[str]:
+    """Over an item's loans, given the test for those of this year: latest times, current due date and counts.
 
-    A loan ends when it is closed, which can be later than its return. Works on streams too.
+    A loan ends when it is closed, which can be later than its return.
     """
-    return circulation.groupBy(F.col("target_copy").alias("copyid")).agg(
-        F.max("xact_start").alias("last_checkout"),
-        F.max("xact_finish").alias("last_checkin_date"),
-        F.max(F.when(F.col("xact_finish").isNull(), F.col("due_date"))).alias("due_date"),
-        F.count_if(in_year("xact_start", as_utc(as_of).year)).alias("ytd_circ_count"),
-        F.count("*").alias("circ_count"),
-    )
+    return [
+        "max(xact_start) AS last_checkout",
+        "max(xact_finish) AS last_checkin_date",
+        "max(if(xact_finish IS NULL, due_date, NULL)) AS due_date",
+        f"count_if({this_year}) AS ytd_circ_count",
+        "count(target_copy) AS circ_count",
+    ]
+
+
+def patron_aggregates_sql(this_year: str, last_year: str) -> list[str]:
+    """Over a patron's loans, given the tests for those of two years: the counts and the last checkout."""
+    return [
+        f"count_if({this_year}) AS patron_circ_ytd",
+        f"count_if({last_year}) AS patron_prev_year_circ_count",
+        "count(usr) AS patron_circ_count",
+        "max(xact_start) AS patron_last_checkout_date",
+    ]
+
+
+def item_figures(circulation: DataFrame, as_of: datetime) -> DataFrame:
+    """The usage figures of each lent ``copyid``. Works on streams too."""
+    aggregates = item_aggregates_sql(in_year_sql("xact_start", as_of))
+    return circulation.groupBy(F.col("target_copy").alias("copyid")).agg(*map(F.expr, aggregates))
 
 
 def with_item_usage(items: DataFrame, circulation: DataFrame, as_of: datetime) -> DataFrame:
@@ -43,13 +60,8 @@ def _by_patron(rows: DataFrame):
 
 def with_patron_loans(patrons: DataFrame, circulation: DataFrame, as_of: datetime) -> DataFrame:
     """Add to one row per ``patronid`` the loans of this year, last year and ever, and the last checkout."""
-    year = as_utc(as_of).year
-    figures = _by_patron(circulation).agg(
-        F.count_if(in_year("xact_start", year)).alias("patron_circ_ytd"),
-        F.count_if(in_year("xact_start", year - 1)).alias("patron_prev_year_circ_count"),
-        F.count("*").alias("patron_circ_count"),
-        F.max("xact_start").alias("patron_last_checkout_date"),
-    )
+    aggregates = patron_aggregates_sql(in_year_sql("xact_start", as_of), in_year_sql("xact_start", as_of, 1))
+    figures = _by_patron(circulation).agg(*map(F.expr, aggregates))
     return attach_figures(patrons, figures, "patronid", PATRON_COUNT_COLUMNS)
 
 
@@ -66,5 +78,4 @@ def current_addresses(patron_address: DataFrame, columns: Sequence[str] = ADDRES
 
 def patron_status() -> Column:
     """The first of a patron's flags that is set, in order of weight, or ``inactive``."""
-    flags = [F.when(F.col(flag), flag) for flag in ("barred", "deleted", "active")]
-    return F.coalesce(*flags, F.lit("inactive"))
+    return F.expr(PATRON_STATUS)

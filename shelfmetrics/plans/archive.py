@@ -5,20 +5,22 @@
     library_diff_2025-09-01/               the day's later runs get 0, 1, ... appended to each name
         library_diff_bibs_2025-09-01/      one folder of part files for each dataset
         ...
-        manifest.json                      written last: without it a folder is no finished run
+        manifest.json                      the record counts, and the size and checksum of every file
     reports/
+    receipts/                              for each recipient, an empty file for each run that it has
 """
 
 import itertools
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Container, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmetrics.functions.times import as_utc
 from shelfmetrics.operators.datasets import DATASETS
 from shelfmetrics.operators.joins import union_all
 from shelfmetrics.plans.marks import RunPlan
@@ -36,7 +38,7 @@ _MANIFEST_SCHEMA = (
 
 @dataclass(frozen=True)
 class ManifestEntry:
-    """One dataset of a finished run. ``since`` is the cut-off that was applied to it."""
+    """One dataset of a finished run. ``since`` is its cut-off; ``files`` has each file's ``bytes`` and ``sha256``."""
 
     dataset: str
     name: str
@@ -46,12 +48,17 @@ class ManifestEntry:
     state_key: str
     header: str
     records: int
+    files: dict[str, dict] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, values: dict) -> "ManifestEntry":
         """Read an entry as it is stored."""
         return cls(**values | {time: datetime.fromisoformat(values[time]) for time in ("since", "as_of")})
 
+    def summary(self) -> dict:
+        """The entry without its list of files."""
+        return {name: value for name, value in asdict(self).items() if name != "files"}
+
 
 def _to_json(value: object) -> str:
     return json.dumps(value, indent=2, default=datetime.isoformat) + "\n"
@@ -81,7 +88,7 @@ class Run:
 
     def manifest(self) -> DataFrame:
         """The manifest, one row per dataset."""
-        rows = [asdict(entry).values() for entry in self.entries]
+        rows = [entry.summary().values() for entry in self.entries]
         return local_frame(self.folder.spark, rows, _MANIFEST_SCHEMA)
 
     def lines(self) -> DataFrame:
@@ -96,16 +103,23 @@ class Run:
         )
 
 
+@dataclass(frozen=True)
+class Written:
+    """A dataset that is written but not yet published, with the ``files`` of its manifest entry."""
+
+    folder: Folder
+    records: int
+    files: dict[str, dict]
+
+
 class Archive:
     """A folder of runs. Nothing in it is ever overwritten."""
 
     def __init__(self, spark: SparkSession, path: Location):
         self.folder = Folder(spark, path)
 
-    def publish(
-        self, plan: RunPlan, prefix: str, files: Mapping[str, Folder], records: Mapping[str, int]
-    ) -> Run:
-        """Move the written datasets in, all at once, under names that no earlier run has."""
+    def publish(self, plan: RunPlan, prefix: str, written: Mapping[str, Written]) -> Run:
+        """Move the written datasets and their manifest in, by one rename, under names that no earlier run has."""
         stem, day = f"{prefix}_{plan.job_type}", plan.as_of.date().isoformat()
         endings = itertools.chain([day], (f"{day}{number}" for number in itertools.count()))
         taken = self.folder.names()
@@ -116,19 +130,20 @@ class Archive:
                 name=f"{stem}_{name}_{ending}",
                 job_type=plan.job_type,
                 since=plan.cutoff.limit(of_loan=name == "circs"),
-                as_of=plan.as_of,
+                as_of=as_utc(plan.as_of),
                 state_key=plan.state_key,
                 header=header(dataset.columns),
-                records=records[name],
+                records=written[name].records,
+                files=written[name].files,
             )
             for name, dataset in DATASETS.items()
         ]
         run = Run(self, f"{stem}_{ending}", entries)
         with self.folder.staging() as staged:
             for entry in entries:
-                files[entry.dataset].move_to(staged / run.name / entry.name)
+                written[entry.dataset].folder.move_to(staged / run.name / entry.name)
+            (staged / run.name).write_text(MANIFEST, _to_json([asdict(entry) for entry in entries]))
             (staged / run.name).move_to(run.folder)
-        run.folder.write_text(MANIFEST, _to_json([asdict(entry) for entry in entries]))
         return run
 
     def run(self, name: str) -> Run:
@@ -136,9 +151,10 @@ class Archive:
         stored = json.loads((self.folder / name).read_text(MANIFEST))
         return Run(self, name, [ManifestEntry.from_json(entry) for entry in stored])
 
-    def runs(self) -> list[Run]:
-        """The finished runs, oldest first."""
-        runs = [self.run(name) for name in self.folder.names() if (self.folder / name / MANIFEST).exists()]
+    def runs(self, except_for: Container[str] = ()) -> list[Run]:
+        """The finished runs, oldest first. The manifests of those named in ``except_for`` are not even read."""
+        names = [name for name in self.folder.names() if name not in except_for]
+        runs = [self.run(name) for name in names if (self.folder / name / MANIFEST).exists()]
         return sorted(runs, key=lambda run: (run.entries[0].as_of, len(run.name), run.name))
 
     def report(self, step: str, outcome: str, **details: object) -> dict:

@@ -1,7 +1,7 @@
 """Handing archived runs to the recipient's folder. Executors copy the files, byte for byte."""
 
+import hashlib
 import logging
-from dataclasses import asdict
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -24,7 +24,7 @@ def deliver(run: Run, destination: Location) -> dict:
     and the mark stays where it is, so another try needs no new extract and loses no change.
     """
     recipient = Folder(run.folder.spark, destination)
-    details = {"run": run.name, "destination": str(recipient), "datasets": [*map(asdict, run.entries)]}
+    details = {"run": run.name, "destination": str(recipient), "datasets": [entry.summary() for entry in run.entries]}
     try:
         if not _arrived(run, recipient / run.name):
             with recipient.staging() as staged:
@@ -44,15 +44,12 @@ def deliver_pending(archive: Archive, state_key: str, destination: Location) ->
     Other scopes may share the archive, but their runs are for other recipients.
     """
     recipient = str(Folder(archive.folder.spark, destination))
-    delivered = {
-        report["run"]
-        for report in archive.reports()
-        if report["outcome"] == "delivered" and report["destination"] == recipient
-    }
+    receipts = archive.folder / "receipts" / hashlib.sha256(recipient.encode()).hexdigest()[:16]
     reports = []
-    for run in archive.runs():
-        if run.state_key == state_key and run.name not in delivered:
+    for run in archive.runs(except_for=set(receipts.names())):
+        if run.state_key == state_key:
             reports.append(deliver(run, recipient))
             if reports[-1]["outcome"] == "failed":
                 break
+            receipts.write_text(run.name, "")
     return reports

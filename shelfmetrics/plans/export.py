@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +12,18 @@ from shelfmetrics.operators.changes import Selection
 from shelfmetrics.operators.datasets import DATASETS, LITERAL_COLUMNS
 from shelfmetrics.operators.joins import union_all
 from shelfmetrics.operators.org_tree import Scope
-from shelfmetrics.plans import sql_definitions
-from shelfmetrics.plans.archive import Archive, Run
+from shelfmetrics.plans.archive import Archive, Run, Written
 from shelfmetrics.plans.delivery import deliver_pending
 from shelfmetrics.plans.marks import Marks, RunPlan, selection_of, state_keys
 from shelfmetrics.plans.settings import ExportSettings, SettingsError
 from shelfmetrics.session import local_frame, run_concurrently
 from shelfmetrics.sources.delimited import write_delimited
+from shelfmetrics.sources.file_copy import checksums
 from shelfmetrics.sources.files import Folder
 from shelfmetrics.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
-SCOPES_PER_PASS = 64
-
 
 class ExportError(RuntimeError):
     """Datasets could not be written. Nothing was published for their scopes and no mark of these moved."""
@@ -52,22 +50,28 @@ def scopes_by_folder(tables: SourceTables, settings: ExportSettings) -> dict[str
 
 def _write_datasets(
     tables: SourceTables, settings: ExportSettings, plans: Sequence[RunPlan], staged: Folder
-) -> dict[str, list[int]]:
-    """Write the five datasets side by side, and return their record counts by scope."""
+) -> dict[str, list[Written]]:
+    """Write the five datasets side by side; for each, return what was written for each scope."""
     selection = selection_of(plans)
 
-    def write(name: str) -> list[int]:
+    def write(name: str) -> list[Written]:
         dataset = DATASETS[name]
-        return write_delimited(
+        counts = write_delimited(
             dataset.extract_scopes(tables, selection, settings.literal),
             staged / name,
             order_by=dataset.key,
             columns=dataset.columns,
             compress=settings.compress,
             keep_breaks=settings.literal,
+            zone=settings.time_zone,
             split_by="scope",
             splits=len(plans),
         )
+        written = {f"split={n}": Written(staged / name / f"split={n}", count, {}) for n, count in enumerate(counts)}
+        for path, size, sha256 in sorted(checksums(staged / name).collect()):
+            split, _, file = path.partition("/")
+            written[split].files[file] = {"bytes": size, "sha256": sha256}
+        return list(written.values())
 
     writes = run_concurrently(tables.spark, write, DATASETS)
     errors = {name: write.exception() for name, write in writes.items() if write.exception()}
@@ -92,13 +96,12 @@ def _export(
     plans = marks.plan(tables.tree, list(scopes.values()), settings.prefix, as_of, settings.full)
     root, subfolders = Folder(tables.spark, settings.archive), list(scopes)
     with root.staging() as staged:
-        counts = _write_datasets(tables, settings, plans, staged)
+        written = _write_datasets(tables, settings, plans, staged)
 
         def publish(index: int) -> Run:
-            files = {name: staged / name / f"split={index}" for name in DATASETS}
-            records = {name: counts[name][index] for name in DATASETS}
-            run = Archive(tables.spark, root / subfolders[index]).publish(plans[index], settings.prefix, files, records)
-            log.info("archived %s: %s", run.folder, records)
+            own = {name: written[name][index] for name in DATASETS}
+            run = Archive(tables.spark, root / subfolders[index]).publish(plans[index], settings.prefix, own)
+            log.info("archived %s: %s", run.folder, {name: each.records for name, each in own.items()})
             return run
 
         runs = [run.result() for run in run_concurrently(tables.spark, publish, range(len(plans))).values()]
@@ -138,17 +141,14 @@ def run_export(spark: SparkSession, settings: ExportSettings, as_of: datetime |
     the mark, so for a source that is a copy it must be the time of that copy.
     """
     settings.validate()
-    as_of = as_of or datetime.now(UTC)
-    tables = settings.tables(spark)
+    clock, tables = settings.clock(as_of), settings.tables(spark)
     if settings.reset:
-        sql_definitions.install(tables, as_of)
+        settings.definitions(spark).store(renew=True)
         Marks(spark, settings.state).reset()
-    scopes = list(scopes_by_folder(tables, settings).items())
-    runs = []
-    for start in range(0, len(scopes), SCOPES_PER_PASS):
-        runs += _export(tables, settings, dict(scopes[start : start + SCOPES_PER_PASS]), as_of)
+    scopes = scopes_by_folder(tables, settings)
+    runs = _export(tables, settings, scopes, clock)
     if settings.destination:
-        _deliver(spark, settings, {folder: run.state_key for (folder, _), run in zip(scopes, runs, strict=True)})
+        _deliver(spark, settings, {folder: run.state_key for folder, run in zip(scopes, runs, strict=True)})
     return runs
 
 
@@ -161,7 +161,7 @@ def preview_export(spark: SparkSession, settings: ExportSettings, as_of: datetim
     tables = settings.tables(spark)
     scopes = scopes_by_folder(tables, settings)
     plans = Marks(spark, settings.state).plan(
-        tables.tree, list(scopes.values()), settings.prefix, as_of or datetime.now(UTC), settings.full
+        tables.tree, list(scopes.values()), settings.prefix, settings.clock(as_of), settings.full
     )
     if settings.reset:
         plans = [replace(plan, previous_run=None) for plan in plans]

@@ -25,7 +25,7 @@ _SCHEMA = "state_key string, last_run timestamp"
 
 @dataclass(frozen=True)
 class RunPlan:
-    """What one run of one scope covers."""
+    """What one run of one scope covers. The zone of its clock decides its date and its current year."""
 
     scope: Scope
     state_key: str
@@ -72,9 +72,7 @@ class Marks:
         """Resolve the scopes and look up their marks."""
         keys = state_keys(tree, scopes, prefix)
         marks = self.read(keys)
-        return [
-            RunPlan(scope, key, marks.get(key), as_utc(as_of), forced) for scope, key in zip(scopes, keys, strict=True)
-        ]
+        return [RunPlan(scope, key, marks.get(key), as_of, forced) for scope, key in zip(scopes, keys, strict=True)]
 
     def read(self, keys: Sequence[str]) -> dict[str, datetime]:
         """The marks of those keys that have one."""

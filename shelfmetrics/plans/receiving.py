@@ -1,37 +1,64 @@
 """The receiving side: verify and load delivered files, and merge diffs into stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import from_micros, instant
-from shelfmetrics.operators.datasets import CIRCS, ITEMS, Dataset
-from shelfmetrics.operators.joins import match_nulls, pin
+from shelfmetrics.operators.changes import Selection
+from shelfmetrics.operators.datasets import CIRCS, HOLDS, ITEMS, PATRONS, Dataset
+from shelfmetrics.operators.joins import match_nulls, pin, union_all
+from shelfmetrics.operators.usage import item_figures
 from shelfmetrics.plans.archive import Run
-from shelfmetrics.sources.delimited import read_delimited
+from shelfmetrics.reports.quality import missed_changes
+from shelfmetrics.session import local_frame, run_concurrently
+from shelfmetrics.sources.delimited import delivered_line, read_delimited
+from shelfmetrics.sources.file_copy import checksums
 from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.stored_table import StoredTable
+from shelfmetrics.sources.tables import SourceTables
 
 REJECTED_LINES_SCHEMA = "file string, line string, reason string"
 
 # Delivered loans have no id. Rows that agree in these columns describe the same checkout.
 LOAN_IDENTITY = ["copyid", "checkout_date", "checkout_branch", "patron_id"]
 
+# What a correction overwrites in each dataset, and the corrections that remove a row.
+_CORRECTED_COLUMNS = {
+    ITEMS: ["last_checkout", "last_checkin_date", "due_date", "ytd_circ_count", "circ_count"],
+    CIRCS: ["checkin_date"],
+    PATRONS: [],
+    HOLDS: [],
+}
+_REMOVED = "change IN ('deleted', 'closed')"
+
 
 def verify_run(run: Run) -> DataFrame:
-    """Per dataset: the manifest's ``records``, the ``lines`` found, and whether the files are ``sound``.
+    """Compare a run's files with the sizes and checksums in its manifest, on the executors.
 
-    They are if the two agree and no line has another number of fields than the header.
+    Per dataset: the manifest's ``records``; the files that are missing or empty, damaged in any byte, or
+    not listed; and whether it is ``sound``, with none of these.
     """
-    shapes = run.lines().groupBy("dataset", F.regexp_count("line", F.lit("\t")).alias("tabs")).count()
+    spark = run.folder.spark
+    listed = [
+        (f"{entry.name}/{name}", file["bytes"], file["sha256"])
+        for entry in run.entries
+        for name, file in entry.files.items()
+    ]
+    faults = {
+        "missing_files": "sha256 IS NULL AND listed_sha256 IS NOT NULL",
+        "damaged_files": "sha256 != listed_sha256 OR bytes != listed_bytes",
+        "unlisted_files": "sha256 IS NOT NULL AND listed_sha256 IS NULL",
+    }
     return (
-        run.manifest()
-        .join(shapes, "dataset", "left")
+        local_frame(spark, listed, "path string, listed_bytes bigint, listed_sha256 string")
+        .join(checksums(run.folder), "path", "full")
+        .withColumn("name", F.substring_index("path", "/", 1))
+        .join(run.manifest(), "name", "right")
         .groupBy("dataset", "records")
-        .agg(
-            F.expr("zeroifnull(sum(count)) AS lines"),
-            F.expr(r"sum(if(tabs != regexp_count(header, '\t'), count, 0)) AS misshapen_lines"),
-        )
-        .withColumn("sound", F.expr("lines = records AND misshapen_lines = 0"))
+        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in faults.items()))
+        .withColumn("sound", F.expr(" + ".join(faults)) == 0)
     )
 
 
@@ -96,3 +123,67 @@ class LoanHistory:
     def read(self) -> DataFrame:
         """One row per loan, with the time of the delivery that it comes from."""
         return self.table.read()
+
+
+def corrections(tables: SourceTables, diff: Selection) -> DataFrame:
+    """The ``missed_changes`` of a diff with their new values: a returned loan's check-in and a used item's figures."""
+    missed = pin(missed_changes(tables, diff))
+
+    def with_values(change: str, key: str) -> DataFrame:
+        ids = missed.frame.where(F.col("change") == change).selectExpr(f"id AS {key}")
+        return tables.circulation.join(missed.hinted(ids), key, "semi")
+
+    returned = with_values("returned", "id").selectExpr("id", "checkin_time AS checkin_date")
+    used = item_figures(with_values("used", "target_copy"), diff.as_of).withColumnRenamed("copyid", "id")
+    return union_all(
+        [
+            missed.frame.where(_REMOVED),
+            returned.selectExpr("*", "'circs' AS dataset", "'returned' AS change"),
+            used.selectExpr("*", "'items' AS dataset", "'used' AS change"),
+        ]
+    )
+
+
+class CorrectedTables:
+    """The recipient's items, loans, patrons and holds by source id. ``change`` tells how a row was last corrected."""
+
+    def __init__(self, spark: SparkSession, path: Location):
+        self.spark = spark
+        self.tables = {
+            dataset: StoredTable(
+                spark, f"{path}/{dataset.name}", f"{dataset.keyed_schema}, change string", [dataset.key], _REMOVED
+            )
+            for dataset in _CORRECTED_COLUMNS
+        }
+
+    def _for_each(self, job: Callable[[Dataset], None]) -> None:
+        for outcome in run_concurrently(self.spark, job, self.tables).values():
+            outcome.result()
+
+    def load_full(self, extract: Callable[[Dataset], DataFrame]) -> None:
+        """Start over from the datasets of a full run."""
+        self._for_each(lambda dataset: self.tables[dataset].replace(extract(dataset).withColumn("change", F.lit(None))))
+
+    def correct(self, found: DataFrame) -> None:
+        """Apply ``corrections`` to the stored rows. Each table changes in one step, and a repeat changes nothing."""
+        found = pin(found)
+
+        def apply(dataset: Dataset) -> None:
+            table, columns = self.tables[dataset], _CORRECTED_COLUMNS[dataset]
+            own = found.frame.where(F.col("dataset") == dataset.name)
+            own = own.selectExpr(f"id AS {dataset.key}", "change", *columns)
+            table.upsert(table.read().drop("change", *columns).join(found.hinted(own), dataset.key))
+
+        self._for_each(apply)
+
+    def lines(self) -> DataFrame:
+        """Every stored row as a ``line`` of the delivery format, with its ``dataset``, ``id`` and ``change``."""
+        stored = {dataset: table.read() for dataset, table in self.tables.items()}
+        return union_all(
+            [
+                rows.select(F.lit(dataset.name), dataset.key, "change", delivered_line(rows, dataset.columns)).toDF(
+                    "dataset", "id", "change", "line"
+                )
+                for dataset, rows in stored.items()
+            ]
+        )

@@ -4,9 +4,13 @@ import os
 import re
 import tomllib
 from dataclasses import dataclass, fields
+from datetime import UTC, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
+from shelfmetrics.functions.times import as_utc
+from shelfmetrics.plans.sql_definitions import StoredDefinitions
 from shelfmetrics.sources.database import Database
 from shelfmetrics.sources.tables import SourceTables, open_tables
 
@@ -22,7 +26,7 @@ class ExportSettings:
     Attributes:
         source: A folder of Parquet tables, a database or tables that are already open.
         archive: The folder that keeps every finished run.
-        state: The folder of the table of marks.
+        state: The folder of the table of marks, and of the stored SQL definitions.
         branches: Comma-separated short names of the units to export.
         include_descendants: Also export all units below the named ones.
         every_system: In place of ``branches``, export each library system on its own.
@@ -32,6 +36,7 @@ class ExportSettings:
         literal: Keep the quirks of older deliveries, and tabs and line breaks inside values.
         reset: First erase the marks of all scopes and renew the SQL definitions.
         destination: The recipient's folder, if finished runs are to be delivered.
+        time_zone: The library's zone, such as ``America/Chicago``. It decides file dates, years and timestamp text.
     """
 
     source: str | Database | SourceTables | None = None
@@ -46,6 +51,7 @@ class ExportSettings:
     literal: bool = False
     reset: bool = False
     destination: str = ""
+    time_zone: str = "UTC"
 
     def validate(self) -> None:
         """Raise one ``SettingsError`` that names everything that is wrong."""
@@ -60,9 +66,21 @@ class ExportSettings:
             problems.append("give either branches or every_system")
         if self.prefix and not re.fullmatch(r"[^\W_][\w.-]*", str(self.prefix)):
             problems.append("prefix must start with a letter or digit and be usable in a file name")
+        try:
+            ZoneInfo(str(self.time_zone))
+        except (LookupError, OSError, ValueError):
+            problems.append(f"time_zone {self.time_zone!r} is unknown")
         if problems:
             raise SettingsError("; ".join(problems))
 
+    def clock(self, as_of: datetime | None = None) -> datetime:
+        """A time, by default now, as the library's own clock shows it."""
+        return as_utc(as_of or datetime.now(UTC)).astimezone(ZoneInfo(self.time_zone))
+
+    def definitions(self, spark: SparkSession) -> StoredDefinitions:
+        """The SQL definitions that are kept with the marks."""
+        return StoredDefinitions(spark, f"{self.state}/definitions")
+
     def tables(self, spark: SparkSession) -> SourceTables:
         """Open the source."""
         if isinstance(self.source, SourceTables):

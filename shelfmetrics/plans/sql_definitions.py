@@ -1,47 +1,82 @@
-"""The datasets and catalogue fields for analysts, as temporary SQL views and functions.
+"""The datasets and catalogue fields for analysts, as SQL views and functions.
 
 Views: the twelve source tables under their own names; ``bibs``, ``items``, ``circs``, ``patrons``
-and ``holds``, without scope or cut-off and with their source ids; and ``hold_demand``.
+and ``holds``, without scope or cut-off and with their source ids; ``hold_demand``; ``org_systems``; and
+``item_targets``, the ways in which a hold can point at an item.
 
-Table functions: ``bibs_by_id(ids)`` to ``holds_by_id(ids)`` give one row for each entry of an array.
+Table functions: ``bibs_by_id(ids)`` to ``holds_by_id(ids)`` give one row for each entry of an array, and
+describe only those records. For a column of ids, write ``FROM t, LATERAL items_by_id(array(t.id))``.
 
 Scalar functions: ``bib_isbn``, ``bib_upc``, ``bib_years``, ``bib_publisher`` and ``bib_format`` take
-a bib id; ``normalize_text`` takes text and ``render_list`` an array. Spark turns each lookup into a
-join with ``bibs``, so for several fields of a title it is cheaper to join that view once.
+a bib id; for a column of ids, ``bibs_by_id`` is cheaper. ``normalize_text`` takes text and ``render_list`` an
+array. ``report_clock()`` is the time for which figures are worked out.
 """
 
+import itertools
+import json
+from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime
 
-from shelfmetrics.functions.text import normalized_sql, rendered_list_sql
-from shelfmetrics.operators.datasets import DATASETS
-from shelfmetrics.operators.holds import demand
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfmetrics.functions.times import in_year_sql, to_micros
+from shelfmetrics.operators.datasets import DATASETS, HOLDS, describe_holds
+from shelfmetrics.operators.holds import Bridges, waiting_holds
+from shelfmetrics.plans.sql_lookups import CLOCK, LAST_YEAR, THIS_YEAR, function_definitions
+from shelfmetrics.sources.files import Folder, Location
 from shelfmetrics.sources.schemas import SOURCE_SCHEMAS
 from shelfmetrics.sources.tables import SourceTables
 
-CATALOG_FUNCTIONS = {
-    "bib_isbn": "isbn",
-    "bib_upc": "upc",
-    "bib_years": "publication_date",
-    "bib_publisher": "publisher",
-    "bib_format": "mat_type",
-}
+
+def _views(tables: SourceTables, as_of: datetime) -> dict[str, DataFrame]:
+    bridges = Bridges.whole(tables)
+    return {
+        **{name: tables[name] for name in SOURCE_SCHEMAS},
+        **{name: dataset.everything(tables, as_of) for name, dataset in DATASETS.items() if dataset is not HOLDS},
+        HOLDS.name: describe_holds(tables, HOLDS.records(tables), as_of, bridges).select(HOLDS.keyed_columns),
+        "hold_demand": bridges.count(waiting_holds(tables, as_of)),
+        "item_targets": bridges.items,
+        "org_systems": tables.tree.units(),
+    }
 
 
-def install(tables: SourceTables, as_of: datetime) -> None:
+def install(tables: SourceTables, as_of: datetime, functions: Sequence[str] | None = None) -> None:
     """Define the views and functions in the tables' session, replacing any earlier installation."""
+    for name, rows in _views(tables, as_of).items():
+        rows.createOrReplaceTempView(name)
+    times = {
+        CLOCK: f"timestamp_micros({to_micros(as_of)})",
+        THIS_YEAR: in_year_sql("xact_start", as_of),
+        LAST_YEAR: in_year_sql("xact_start", as_of, years_back=1),
+    }
+    for statement in functions or function_definitions():
+        for placeholder, sql in times.items():
+            statement = statement.replace(placeholder, sql)
+        tables.spark.sql(statement)
+
+
+class StoredDefinitions:
+    """The text of the SQL functions, kept in a folder so that later jobs need no metastore to find it.
+
+    Each installation is a new numbered file, and the latest counts.
+    """
+
+    def __init__(self, spark: SparkSession, path: Location):
+        self.folder = Folder(spark, path)
+
+    def store(self, renew: bool = False) -> None:
+        """Store this version's definitions if there are none yet, or, with ``renew``, in any case."""
+        stored = self.folder.names()
+        if renew or not stored:
+            statements = json.dumps(function_definitions(), indent=2, ensure_ascii=False)
+            for number in itertools.count(int(stored[-1].partition(".")[0]) + 1 if stored else 1):
+                with suppress(FileExistsError):
+                    self.folder.write_text(f"{number:06d}.json", statements)
+                    return
 
-    def define(signature: str, returns: str, body: str) -> None:
-        tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {returns} RETURN {body}")
-
-    for name in SOURCE_SCHEMAS:
-        tables[name].createOrReplaceTempView(name)
-    demand(tables, as_of).createOrReplaceTempView("hold_demand")
-    for name, dataset in DATASETS.items():
-        dataset.everything(tables, as_of).createOrReplaceTempView(name)
-        requested = "(SELECT explode(ids) AS requested_id)"
-        rows = f"SELECT * FROM {requested} LEFT JOIN {name} ON {dataset.key} = requested_id"
-        define(f"{name}_by_id(ids ARRAY<BIGINT>)", "TABLE", rows)
-    for name, column in CATALOG_FUNCTIONS.items():
-        define(f"{name}(wanted BIGINT)", "STRING", f"SELECT max({column}) FROM bibs WHERE id = wanted")
-    define("normalize_text(raw STRING)", "STRING", normalized_sql("raw"))
-    define("render_list(raw ARRAY<STRING>)", "STRING", rendered_list_sql("raw"))
+    def query(self, tables: SourceTables, as_of: datetime, statement: str) -> DataFrame:
+        """Run a statement over the stored definitions, which read the tables as they are now."""
+        self.store()
+        install(tables, as_of, json.loads(self.folder.read_text(self.folder.names()[-1])))
+        return tables.spark.sql(statement)

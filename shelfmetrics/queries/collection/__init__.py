@@ -6,6 +6,7 @@ from shelfmetrics.operators import holdings
 from shelfmetrics.operators.usage import with_item_usage
 from shelfmetrics.queries.defaults import AS_OF
 from shelfmetrics.reports import collection
+from shelfmetrics.reports.history import item_periods
 from shelfmetrics.sources.tables import open_tables
 
 
@@ -44,3 +45,8 @@ def system_collection_overlap(spark: SparkSession, source: str) -> DataFrame:
 def work_usage(spark: SparkSession, source: str) -> DataFrame:
     """Copies, loans and borrowers of whole works."""
     return collection.work_usage(open_tables(spark, source))
+
+
+def item_status_history(spark: SparkSession, source: str) -> DataFrame:
+    """Where each item was shelved and in what status, period by period, from the feed of edits."""
+    return item_periods(open_tables(spark, source))

@@ -2,18 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmetrics.operators.changes import Selection
 from shelfmetrics.operators.datasets import BIBS, CIRCS, HOLDS, ITEMS, PATRONS, changed_ids
+from shelfmetrics.operators.versions import with_changes
 from shelfmetrics.plans import sql_definitions
-from shelfmetrics.queries.defaults import AS_OF, DIFF_RUN, FULL_RUN
+from shelfmetrics.queries.defaults import AS_OF, DIFF_RUN, FULL_RUN, NEXT_DIFF_RUN, SCOPE
+from shelfmetrics.reports.history import snapshot_changes
+from shelfmetrics.session import scratch_folder
 from shelfmetrics.sources.tables import open_tables
 
 ITEMS_ON_HOLD = """
-    SELECT h.id AS hold_id, i.copyid, i.barcode, i.bibid, i.isbn, i.upc, i.call_number, i.status,
+    SELECT h.id AS hold_id, i.copyid, i.barcode, i.bibid, b.isbn, b.upc, i.call_number, i.status,
            i.circ_count, b.publication_date, b.publisher
-    FROM hold_request h
-    LEFT JOIN items i ON i.copyid = h.target
-    LEFT JOIN bibs b ON b.id = i.bibid
-    WHERE h.hold_type = 'C'
+    FROM (SELECT id, target FROM hold_request WHERE hold_type = 'C') h,
+         LATERAL items_by_id(array(h.target)) i,
+         LATERAL bibs_by_id(array(i.bibid)) b
+"""
+
+AUTHORS_WAITED_FOR = """
+    WITH waiting AS (
+        SELECT id FROM hold_request
+        WHERE cancel_time IS NULL AND fulfillment_time IS NULL AND (expire_time > report_clock()) IS NOT FALSE
+    ),
+    described AS (
+        SELECT coalesce(normalize_text(b.author), '') AS author, normalize_text(b.title) AS title,
+               b.mat_type, h.current_request_count
+        FROM waiting, LATERAL holds_by_id(array(waiting.id)) h, LATERAL bibs_by_id(array(h.bibid)) b
+        WHERE b.id IS NOT NULL
+    )
+    SELECT author, mat_type, count(*) AS holds, count(DISTINCT nullif(title, '')) AS titles,
+           max(current_request_count) AS peak_demand
+    FROM described
+    GROUP BY author, mat_type
 """
 
 
@@ -68,3 +88,17 @@ def sql_item_lookup(spark: SparkSession, source: str) -> DataFrame:
     """The items that copy holds ask for, from one statement over the installed SQL definitions."""
     sql_definitions.install(open_tables(spark, source), AS_OF)
     return spark.sql(ITEMS_ON_HOLD)
+
+
+def sql_stored_definitions(spark: SparkSession, source: str) -> DataFrame:
+    """The authors that are waited for, by format, from a new session over SQL definitions that were stored before."""
+    folder = scratch_folder(spark, "definitions")
+    sql_definitions.StoredDefinitions(spark, folder).store()
+    later = spark.newSession()
+    return sql_definitions.StoredDefinitions(later, folder).query(open_tables(later, source), AS_OF, AUTHORS_WAITED_FOR)
+
+
+def extract_snapshot_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Every row that differs between two full exports a month apart, and whether the diff between them carries it."""
+    tables = open_tables(spark, source)
+    return snapshot_changes(tables, Selection.of(SCOPE, AS_OF), with_changes(tables), NEXT_DIFF_RUN)

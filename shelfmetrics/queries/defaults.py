@@ -16,6 +16,9 @@ LOAN_HISTORY_START = years_before(AS_OF, LOAN_HISTORY_YEARS)
 FULL_RUN = Selection.of(SCOPE, AS_OF, loans_since=LOAN_HISTORY_START)
 DIFF_RUN = Selection.of(SCOPE, AS_OF, since=LAST_RUN - OVERLAP)
 
+# The diff a month on, over the tables with the feed of edits applied.
+NEXT_DIFF_RUN = Selection.of(SCOPE, datetime(2025, 10, 1, tzinfo=UTC), since=AS_OF - OVERLAP)
+
 # The models learn from the time before these, so that the time after shows how good they are.
 YEAR_SPLIT = datetime(2025, 1, 1, tzinfo=UTC)
 HALF_YEAR_SPLIT = datetime(2025, 3, 1, tzinfo=UTC)

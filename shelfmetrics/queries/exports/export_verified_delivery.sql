@@ -1,2 +1,3 @@
-SELECT dataset, records, records AS lines, 0::BIGINT AS misshapen_lines, true AS sound
+SELECT dataset, records, 0::BIGINT AS missing_files, 0::BIGINT AS damaged_files, 0::BIGINT AS unlisted_files,
+       true AS sound
 FROM {{export_first_run}}

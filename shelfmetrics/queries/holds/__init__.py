@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmetrics.operators import holds
 from shelfmetrics.queries.defaults import AS_OF
-from shelfmetrics.reports.holds import outcomes_by_branch, purchase_alerts, queue_positions
+from shelfmetrics.reports.holds import item_supply, outcomes_by_branch, purchase_alerts, queue_positions
 from shelfmetrics.sources.tables import open_tables
 
 
@@ -45,3 +45,8 @@ def hold_purchase_alerts(spark: SparkSession, source: str) -> DataFrame:
 def hold_outcomes_by_branch(spark: SparkSession, source: str) -> DataFrame:
     """How holds ended and how long filled ones waited, per pickup branch and year."""
     return outcomes_by_branch(open_tables(spark, source), AS_OF)
+
+
+def hold_item_supply(spark: SparkSession, source: str) -> DataFrame:
+    """How many items could fill each open hold: anywhere, in its system and from its branch's own shelves."""
+    return item_supply(open_tables(spark, source), AS_OF)

@@ -7,6 +7,7 @@ from shelfmetrics.plans.marks import OVERLAP
 from shelfmetrics.queries.defaults import DIFF_RUN, FULL_RUN
 from shelfmetrics.reports import quality
 from shelfmetrics.session import run_concurrently, scratch_folder
+from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.tables import open_tables
 
 
@@ -20,14 +21,15 @@ def source_link_audit(spark: SparkSession, source: str) -> DataFrame:
     return quality.source_links(open_tables(spark, source))
 
 
-def catalog_record_check(spark: SparkSession, source: str) -> DataFrame:
-    """The problems of every catalogue record; unreadable records are also quarantined."""
-    return quality.check_catalog(open_tables(spark, source), scratch_folder(spark, "malformed-records"))
+def catalog_record_check(spark: SparkSession, source: str, quarantine: Location | None = None) -> DataFrame:
+    """The problems of every catalogue record; unreadable records also go to ``quarantine``, or to scratch space."""
+    return quality.check_catalog(open_tables(spark, source), quarantine or scratch_folder(spark, "malformed-records"))
 
 
-def extract_rejected_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Quarantine the items, loans and patrons in scope that no export carries, with the reasons."""
-    return quality.quarantine_rejected_rows(open_tables(spark, source), FULL_RUN, scratch_folder(spark, "rejects"))
+def extract_rejected_rows(spark: SparkSession, source: str, quarantine: Location | None = None) -> DataFrame:
+    """The items, loans and patrons in scope that no export carries, and why; they also go to ``quarantine``."""
+    quarantine = quarantine or scratch_folder(spark, "rejects")
+    return quality.quarantine_rejected_rows(open_tables(spark, source), FULL_RUN, quarantine)
 
 
 def extract_cross_check(spark: SparkSession, source: str) -> DataFrame:

@@ -3,13 +3,30 @@
 import re
 from pathlib import Path
 
+from shelfmetrics.sources.schemas import FEED_IDS
+
+# How the standard clock and the cut-off of the standard diff read a month later.
+_A_MONTH_LATER = {"2025-09-01 00:00:00": "2025-10-01 00:00:00", "2025-08-01 15:00:00": "2025-08-31 19:00:00"}
+
+
+def _a_month_later(sql: str) -> str:
+    for time, later in _A_MONTH_LATER.items():
+        sql = sql.replace(time, later)
+    tables = (f"{table} AS (SELECT * EXCLUDE change_id FROM ({statement(f'later_{table}')}))" for table in FEED_IDS)
+    return f"WITH {', '.join(tables)}\nFROM ({sql})"
+
 
 def statement(name: str, *other_folders: Path) -> str:
     """The statement in ``<name>.sql``, over views named after the source tables.
 
-    Each ``{{other}}`` in it is replaced by the statement of that name, as a subquery.
+    Each ``{{other}}`` in it is replaced by the statement of that name, as a subquery, and each
+    ``{{later other}}`` by the same a month later, over the tables with the feed of edits applied.
     """
+
+    def included(found: re.Match) -> str:
+        sql = statement(found[2], *other_folders)
+        return f"(\n{_a_month_later(sql) if found[1] else sql})"
+
     folders = [Path(__file__).parent, *other_folders]
     (path,) = (path for folder in folders for path in folder.glob(f"*/{name}.sql"))
-    sql = path.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{statement(found[1], *other_folders)})", sql)
+    return re.sub(r"\{\{(later )?(\w+)\}\}", included, path.read_text(encoding="utf-8"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions import marc
-from shelfmetrics.functions.times import as_utc, in_year, instant, years_before
+from shelfmetrics.functions.times import as_utc, in_year_sql, instant, years_before
 from shelfmetrics.operators import catalog
 from shelfmetrics.operators.components import connected_components
 from shelfmetrics.operators.holdings import live_items, loans, title_loans
@@ -25,7 +25,7 @@ def turnover(tables: SourceTables, as_of: datetime) -> DataFrame:
         .groupBy("copyid")
         .agg(
             F.count("*").alias("loans"),
-            F.count_if(in_year("xact_start", as_utc(as_of).year)).alias("ytd_loans"),
+            F.count_if(F.expr(in_year_sql("xact_start", as_of))).alias("ytd_loans"),
             F.expr("bool_or(checkin_time IS NULL AND xact_finish IS NULL) AS is_out"),
         )
     )
@@ -87,7 +87,7 @@ def weeding_candidates(tables: SourceTables, as_of: datetime, idle_years: int =
 
 def age_profile(tables: SourceTables, as_of: datetime) -> DataFrame:
     """Each system's live items and this year's loans, by format and decade (-1 if unknown or future)."""
-    year = marc.publication_years("fields")[0].cast("int")
+    year = F.expr(marc.lists_sql("fields")["publication_date"])[0].cast("int")
     titles = (
         catalog.parsed(tables.bib_record, marc.IMPRINT_TAGS)
         .select(F.col("id").alias("bibid"), catalog.material_type().alias("mat_type"), year.alias("year"))

@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import MICROS_PER_DAY, days_before, instant, micros_between, utc_year
 from shelfmetrics.operators.holdings import live_items
-from shelfmetrics.operators.holds import HOLD_KINDS, demand, open_holds, with_title, within_reach
-from shelfmetrics.operators.joins import pin, union_all
-from shelfmetrics.operators.labels import with_branch
+from shelfmetrics.operators.holds import HOLD_KINDS, demand, open_holds, with_title
+from shelfmetrics.operators.joins import lookup, pin, union_all
+from shelfmetrics.operators.labels import with_branch, with_label
 from shelfmetrics.operators.ordered import exact_median, number_rows
 from shelfmetrics.sources.tables import SourceTables
 
 OUTCOMES = ("fulfilled", "cancelled", "expired", "still_open")
 
+# The status of an item that stands on its shelf.
+ON_SHELF = "Available"
+
 
 def queue_positions(tables: SourceTables, as_of: datetime) -> DataFrame:
     """Each open hold's place in the queue for its title in its system: first come, first served."""
     waiting = open_holds(tables.hold_request, as_of).where(F.col("hold_type").isin(*HOLD_KINDS))
-    resolved = with_title(within_reach(tables, waiting), waiting).where("bibid IS NOT NULL")
+    resolved = with_title(tables, waiting).where("bibid IS NOT NULL")
     queued = tables.tree.with_system(resolved, "pickup_lib")
     queued = pin(queued.selectExpr("id AS hold_id", "bibid", "system_id", "request_time")).frame
     return number_rows(queued, ["bibid", "system_id"], ["request_time", "hold_id"]).select(
@@ -50,6 +53,42 @@ def purchase_alerts(tables: SourceTables, as_of: datetime, holds_per_copy: int =
     )
 
 
+def item_supply(tables: SourceTables, as_of: datetime) -> DataFrame:
+    """For each open hold, the live ``items`` that could fill it: anywhere, in its system and on its branch's shelves.
+
+    A part is filled by every item that ``item_part_map`` files under it, and a work by any of its editions.
+    Items are counted per target and branch first, so holds are never paired with items.
+    """
+    waiting, target = open_holds(tables.hold_request, as_of), ["target", "hold_type"]
+    wanted = pin(waiting.select(target).distinct()).hinted()
+    items = with_label(tables, live_items(tables), "status", "left")
+    items = items.withColumns({"items": F.lit(1), "shelved": F.col("status_label").eqNullSafe(ON_SHELF).cast("long")})
+    items = pin(items.select("copyid", "volume_id", "bibid", "circ_lib", "items", "shelved")).frame
+    sums = [F.sum(name).alias(name) for name in ("items", "shelved")]
+
+    parts = tables.item_part_map.selectExpr("'P' AS hold_type", "part AS target", "target_copy AS copyid")
+    works = tables.metarecord_map.selectExpr("'M' AS hold_type", "metarecord AS target", "source AS bibid")
+    parts, works = (lookup(links, wanted, target, "semi").distinct() for links in (parts, works))
+    direct = items.selectExpr("*", "stack(3, 'T', bibid, 'V', volume_id, 'C', copyid) AS (hold_type, target)")
+    offers = [
+        lookup(direct, wanted, target, "semi"),
+        lookup(parts, items, "copyid"),
+        lookup(works, items.groupBy("bibid", "circ_lib").agg(*sums), "bibid"),
+    ]
+    supply = union_all(offers).groupBy(*target, F.col("circ_lib").alias("pickup_lib")).agg(*sums)
+    supply = pin(tables.tree.with_system(supply, "pickup_lib", how="left")).frame
+
+    counts = {
+        "items": ("items", []),
+        "system_items": ("items", ["system_id"]),
+        "shelf_items": ("shelved", ["pickup_lib"]),
+    }
+    holds = tables.tree.with_system(waiting, "pickup_lib", how="left")
+    for name, (counted, place) in counts.items():
+        holds = lookup(holds, supply.groupBy(target + place).agg(F.sum(counted).alias(name)), target + place, "left")
+    return holds.selectExpr("id AS hold_id", "hold_type", "pickup_lib", *(f"zeroifnull({n}) AS {n}" for n in counts))
+
+
 def outcomes_by_branch(tables: SourceTables, as_of: datetime) -> DataFrame:
     """Per pickup branch and year of request: how the holds ended, and the median wait of filled ones."""
     outcome = (

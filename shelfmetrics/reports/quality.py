@@ -14,7 +14,6 @@ from shelfmetrics.operators.changes import BEGINNING, Selection
 from shelfmetrics.operators.holdings import LIVE, live_items, live_loans, loans, placed_items
 from shelfmetrics.operators.joins import lookup, pin, union_all
 from shelfmetrics.operators.labels import codes
-from shelfmetrics.operators.ordered import previous_max
 from shelfmetrics.session import local_frame
 from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.schemas import SOURCE_SCHEMAS
@@ -194,12 +193,12 @@ def missed_changes(tables: SourceTables, selection: Selection) -> DataFrame:
 def late_loans(tables: SourceTables, overlap: timedelta) -> DataFrame:
     """Loans entered more than ``overlap`` after they began, which a run in between loses for good.
 
-    Ids are given in order of entry, so a loan was entered no sooner than any earlier id began.
+    Each loan is judged by its own row in ``circulation_entry``, and left out if it lacks either time.
     """
-    started = loans(tables).where("xact_start IS NOT NULL").select("circ_id", "circ_lib", "xact_start")
-    delay = micros_between("xact_start", "entered_after")
+    started = loans(tables).select("circ_id", "circ_lib", "xact_start")
+    delay = micros_between("xact_start", "entered_at")
     return (
-        previous_max(started, [], ["circ_id"], "xact_start", "entered_after")
+        started.join(tables.circulation_entry, "circ_id")
         .where(delay > overlap // timedelta(microseconds=1))
         .withColumn("days_late", delay / MICROS_PER_DAY)
         .withColumnRenamed("xact_start", "checkout_date")

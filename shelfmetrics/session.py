@@ -32,6 +32,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_JOBS_AT_ONCE = 16
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Their results are the same in any other session."""
@@ -71,10 +73,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def run_concurrently(spark: SparkSession, job: Callable, arguments: Iterable) -> dict[object, Future]:
-    """Call ``job`` on all arguments at once, so that their Spark stages share the cluster.
+    """Call ``job`` on many arguments at once, so that their Spark stages share the cluster.
 
     Returns when every call has ended; each future holds its call's result or error.
     """
-    arguments = list(arguments)
-    with ThreadPoolExecutor(max(len(arguments), 1)) as pool:
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         return {each: pool.submit(inheritable_thread_target(spark)(job), each) for each in arguments}

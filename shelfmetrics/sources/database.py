@@ -124,4 +124,5 @@ class Database:
         scans, and all retries of lost tasks, see the same rows.
         """
         land = partial(self.land, spark, folder=scratch_folder(spark, "landing"))
-        return SourceTables(spark, partial(fold, read=land) if self.normalized else land)
+        load = partial(fold, read=land) if self.normalized else land
+        return SourceTables(spark, load, several_parts=self.normalized)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmetrics.functions.times import parse_timestamp, timestamp_text
+from shelfmetrics.operators.joins import pin
 from shelfmetrics.sources.files import Location
 from shelfmetrics.sources.schemas import LayoutError
 
@@ -19,11 +20,13 @@ def header(columns: Sequence[str]) -> str:
     return "\t".join(columns)
 
 
-def _line(rows: DataFrame, columns: Sequence[str], keep_breaks: bool) -> Column:
+def delivered_line(rows: DataFrame, columns: Sequence[str], keep_breaks: bool = False, zone: str = "UTC") -> Column:
+    """Some columns of a row as a line of the delivery format, without its end."""
+
     def field(name: str) -> Column:
         kind = rows.schema[name].dataType
         if isinstance(kind, T.TimestampType):
-            return timestamp_text(name)
+            return timestamp_text(name, zone)
         if isinstance(kind, T.StringType) and not keep_breaks:
             return F.expr(rf"replace(replace(replace({name}, '\t', ' '), '\r', ' '), '\n', ' ')")
         return F.col(name).cast("string")
@@ -39,12 +42,14 @@ def write_delimited(
     *,
     compress: bool = False,
     keep_breaks: bool = False,
+    zone: str = "UTC",
     split_by: str | None = None,
     splits: int = 1,
 ) -> list[int]:
     """Write a new folder of files whose lines, in the order of the file names, ascend by ``order_by``.
 
     Null is an empty field. Tabs and line breaks in values become spaces, unless ``keep_breaks``.
+    Times are those of ``zone``. Each row is computed once: it is stored before its ranges are sampled.
     With ``split_by``, a column numbered from 0 to ``splits - 1``, each number gets a subfolder
     ``split=N``, even if it has no rows. Returns the number of records in each split.
 
@@ -54,16 +59,14 @@ def write_delimited(
     """
     columns = list(columns or [name for name in rows.columns if name != split_by])
     needed = dict.fromkeys([order_by, *columns])
-    records = rows.selectExpr(f"int({split_by or 0}) AS split", "true AS is_record", *needed)
+    records = pin(rows.selectExpr(f"int({split_by or 0}) AS split", "true AS is_record", *needed))
     blanks = rows.sparkSession.range(0, splits, 1, 1).selectExpr("int(id) AS split", "false AS is_record")
     order = ["split", "is_record", order_by]
     first_line = F.when(F.expr(f"NOT is_record OR row_id & {_ROW_IN_TASK} = 0"), header(columns))
-    line = F.when(F.col("is_record"), _line(rows, columns, keep_breaks))
-    written = Observation()
+    line = F.when(F.col("is_record"), delivered_line(rows, columns, keep_breaks, zone))
     (
-        records.unionByName(blanks, allowMissingColumns=True)
+        records.frame.unionByName(blanks, allowMissingColumns=True)
         .repartitionByRange(*order)
-        .observe(written, *(F.expr(f"count(if(split = {n}, 1, NULL)) - 1 AS `{n}`") for n in range(splits)))
         .sortWithinPartitions(order)
         .withColumn("row_id", F.monotonically_increasing_id())
         .select(*(["split"] if split_by else []), F.concat_ws("\n", first_line, line).alias("text"))
@@ -71,8 +74,8 @@ def write_delimited(
         .option("maxRecordsPerFile", 0)
         .text(str(path), compression="gzip" if compress else "none", lineSep="\n")
     )
-    counts = written.get
-    return [counts[str(n)] for n in range(splits)]
+    counts = dict(records.frame.groupBy("split").count().collect()) if splits > 1 else {0: records.rows}
+    return [counts.get(split, 0) for split in range(splits)]
 
 
 def data_lines(spark: SparkSession, path: Location, columns: Sequence[str]) -> DataFrame:

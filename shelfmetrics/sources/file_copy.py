@@ -1,5 +1,6 @@
-"""Copying a folder on the executors, so that no single machine carries all its bytes."""
+"""Copying and checksumming a folder on the executors, so that no single machine carries all its bytes."""
 
+import hashlib
 import sys
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,7 @@ from urllib.parse import unquote, urlsplit
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.sources.files import Folder
@@ -25,31 +27,49 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
-def _copy_files(source: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    source_system, source_root = _locate(source)
-    target_system, target_root = _locate(target)
-    root = unquote(urlsplit(source).path)
+def _listed(folder: Folder) -> DataFrame:
+    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    return files.select(F.col("_metadata.file_path").alias("file"))
+
+
+def _contents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """For each listed file, its path within the folder and its bytes in chunks."""
+    system, root = _locate(folder)
     for batch in batches:
         for file in batch["file"].to_pylist():
-            folder, _, name = unquote(urlsplit(file).path).removeprefix(root).rpartition("/")
-            target_system.create_dir(f"{target_root}{folder}")
-            # Each attempt of a task writes a draft of its own, so a retry cannot damage a finished file.
-            draft = f"{target_root}{folder}/_{uuid.uuid4().hex}"
-            with (
-                source_system.open_input_stream(f"{source_root}{folder}/{name}", compression=None) as reader,
-                target_system.open_output_stream(draft, compression=None) as writer,
-            ):
-                while chunk := reader.read_buffer(_BUFFER_BYTES):
-                    writer.write(chunk)
-                size = writer.tell()
-            target_system.move(draft, f"{target_root}{folder}/{name}")
-            yield pa.record_batch({"bytes": [size]})
+            path = unquote(urlsplit(file).path).removeprefix(unquote(urlsplit(folder).path)).lstrip("/")
+            with system.open_input_stream(f"{root}/{path}", compression=None) as reader:
+                yield path, iter(partial(reader.read, _BUFFER_BYTES), b"")
+
+
+def _copy_files(source: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = _locate(target)
+    for path, chunks in _contents(source, batches):
+        folder = f"{root}/{path}".rpartition("/")[0]
+        system.create_dir(folder)
+        # Each attempt of a task writes a draft of its own, so a retry cannot damage a finished file.
+        draft = f"{folder}/_{uuid.uuid4().hex}"
+        with system.open_output_stream(draft, compression=None) as writer:
+            size = sum(map(writer.write, chunks))
+        system.move(draft, f"{root}/{path}")
+        yield pa.record_batch({"bytes": [size]})
 
 
 def copy_folder(source: Folder, target: Folder) -> int:
     """Copy the visible files of a folder and its subfolders unchanged; returns their size in bytes."""
-    files = source.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
-    copied = files.select(F.col("_metadata.file_path").alias("file")).mapInArrow(
-        partial(_copy_files, source.uri(), target.uri()), "bytes bigint"
-    )
+    copied = _listed(source).mapInArrow(partial(_copy_files, source.uri(), target.uri()), "bytes bigint")
     return copied.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+
+
+def _digest_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, chunks in _contents(folder, batches):
+        digest, size = hashlib.sha256(), 0
+        for chunk in chunks:
+            digest.update(chunk)
+            size += len(chunk)
+        yield pa.record_batch({"path": [path], "bytes": [size], "sha256": [digest.hexdigest()]})
+
+
+def checksums(folder: Folder) -> DataFrame:
+    """The ``path`` within the folder, size in ``bytes`` and ``sha256`` of every visible file that is not empty."""
+    return _listed(folder).mapInArrow(partial(_digest_files, folder.uri()), "path string, bytes bigint, sha256 string")

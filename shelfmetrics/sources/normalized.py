@@ -26,14 +26,15 @@ _LABEL_RELATIONS = {
 def fold(table: str, read: Callable[[str], DataFrame]) -> DataFrame:
     """Assemble one source table from the relations that ``read`` gives by name.
 
-    An item that is filed under several parts keeps the lowest-numbered one.
+    An item can be filed under several parts, so its links make up ``item_part_map`` and its ``part_id`` is null.
     """
     if table == "bib_record":
         summaries = read("bib_summary").withColumnRenamed("isbn", "summary_isbn")
         return read("bib").join(summaries, "id", "left").join(read("bib_attr"), "id", "left")
     if table == "item_copy":
-        parts = read("item_part").groupBy(F.col("target_copy").alias("id")).agg(F.min("part").alias("part_id"))
-        return read("item").join(parts, "id", "left")
+        return read("item").withColumn("part_id", F.lit(None).cast("bigint"))
+    if table == "item_part_map":
+        return read("item_part").select("part", "target_copy")
     if table == "metarecord_map":
         leads = read("metarecord").withColumnRenamed("id", "metarecord")
         return lookup(read("metarecord_source"), leads, "metarecord", "left")

@@ -53,6 +53,28 @@ RELATION_SCHEMAS = {
     "volume_suffix": "id bigint, label string",
 }
 
+# The tables whose edits arrive in the feed ``source_change``, with the name that their id has there.
+FEED_IDS = {
+    "bib_volume": "volume_id",
+    "item_copy": "copy_id",
+    "circulation": "circ_id",
+    "hold_request": "hold_id",
+    "patron": "patron_id",
+}
+
+_FEED_COLUMNS = dict.fromkeys(
+    column for table, name in FEED_IDS.items() for column in SOURCE_SCHEMAS[table].replace("id", name, 1).split(", ")
+)
+
+# Tables that a source may have besides, and that only some jobs read.
+FURTHER_SCHEMAS = {
+    "circulation_entry": "circ_id bigint, entered_at timestamp",
+    "item_part_map": "part bigint, target_copy bigint",
+    "source_change": ", ".join(["change_id bigint, changed_at timestamp, table_name string", *_FEED_COLUMNS]),
+}
+
+TABLE_SCHEMAS = SOURCE_SCHEMAS | FURTHER_SCHEMAS
+
 # Stored types that a declared type takes in without loss. Timestamps without a zone are read as UTC.
 _READABLE_AS = {
     T.LongType: (T.ByteType, T.ShortType, T.IntegerType, T.LongType),
@@ -77,7 +99,7 @@ def _readable(stored: T.DataType, declared: T.DataType) -> bool:
 
 def declared_schema(table: str) -> T.StructType:
     """The schema of a source table or relation."""
-    return T.StructType.fromDDL((SOURCE_SCHEMAS | RELATION_SCHEMAS)[table])
+    return T.StructType.fromDDL((TABLE_SCHEMAS | RELATION_SCHEMAS)[table])
 
 
 def checked_schema(table: str, stored: T.StructType) -> T.StructType:

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfmetrics.operators.org_tree import OrgTree
-from shelfmetrics.sources.schemas import SOURCE_SCHEMAS, checked_schema
+from shelfmetrics.sources.schemas import TABLE_SCHEMAS, checked_schema
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
@@ -32,17 +32,27 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 class SourceTables:
-    """The twelve source tables as attributes (``tables.circulation``), and their branch tree."""
+    """The source tables as attributes (``tables.circulation``), and their branch tree.
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame], tree: OrgTree | None = None):
+    With ``several_parts``, items are filed under parts by ``item_part_map`` and not by their ``part_id``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        load: Callable[[str], DataFrame],
+        tree: OrgTree | None = None,
+        several_parts: bool = False,
+    ):
         self.spark = spark
+        self.several_parts = several_parts
         self.tree = tree or OrgTree(lambda: self.org_unit)
         self._load = load
         self._opened: dict[str, DataFrame] = {}
-        self._locks = {table: threading.Lock() for table in SOURCE_SCHEMAS}
+        self._locks = {table: threading.Lock() for table in TABLE_SCHEMAS}
 
     def __getattr__(self, table: str) -> DataFrame:
-        if table not in SOURCE_SCHEMAS:
+        if table not in TABLE_SCHEMAS:
             raise AttributeError(f"no source table is named {table}")
         return self[table]
 
@@ -55,7 +65,11 @@ class SourceTables:
     def replace(self, **tables: DataFrame) -> "SourceTables":
         """The same source with some tables swapped, for instance for a part of their rows."""
         tree = None if "org_unit" in tables else self.tree
-        return SourceTables(self.spark, lambda table: tables[table] if table in tables else self[table], tree)
+
+        def load(table: str) -> DataFrame:
+            return tables[table] if table in tables else self[table]
+
+        return SourceTables(self.spark, load, tree, self.several_parts)
 
 
 def open_tables(spark: SparkSession, folder: str) -> SourceTables:

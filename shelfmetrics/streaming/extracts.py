@@ -1,11 +1,13 @@
 """Exported rows, produced as loans and catalogue records arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmetrics.operators import catalog
 from shelfmetrics.operators.datasets import CIRCS, describe_loans
 from shelfmetrics.operators.holdings import live_loans
 from shelfmetrics.operators.joins import pin
+from shelfmetrics.operators.ordered import top_per_group
 from shelfmetrics.operators.org_tree import Scope
 from shelfmetrics.reports.quality import MALFORMED_RECORDS_SCHEMA
 from shelfmetrics.sources.files import Location
@@ -35,20 +37,22 @@ def loan_export(tables: SourceTables, circulation: DataFrame, scope: Scope, path
         )
         return describe_loans(needed, live_loans(needed))
 
-    return LiveTable(StoredTable(tables.spark, path, f"circ_id bigint, {CIRCS.schema}"), circulation, prepare)
+    return LiveTable(StoredTable(tables.spark, path, CIRCS.keyed_schema), circulation, prepare)
 
 
 def bib_fields(bib_record: DataFrame, path: Location, quarantine: Location) -> LiveTable:
     """Keep the exported fields of each arriving record; one that arrives in a later batch replaces it.
 
-    A malformed record keeps its row, and its text is also appended to ``quarantine``.
+    Of several versions in one batch, the one edited last counts. A malformed record keeps its row, and its
+    text is also appended to ``quarantine``.
     """
     spark = bib_record.sparkSession
     malformed = StoredTable(spark, quarantine, MALFORMED_RECORDS_SCHEMA)
     table = StoredTable(spark, path, BIB_FIELDS_SCHEMA, key=["id"])
 
     def prepare(batch: DataFrame, number: int) -> DataFrame:
-        records = catalog.described(batch).selectExpr(*table.columns, "if(well_formed, NULL, marc) AS marc")
+        latest = top_per_group(batch, ["id"], [F.desc("edit_date"), "marc", "title", "author"], 1)
+        records = catalog.described(latest).selectExpr(*table.columns, "if(well_formed, NULL, marc) AS marc")
         records = pin(records).frame
         malformed.upsert(records.where("NOT well_formed"), commit=number)
         return records

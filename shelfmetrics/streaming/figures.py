@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import utc_date
-from shelfmetrics.operators.holds import demand, open_holds, within_reach
+from shelfmetrics.operators.holds import demand
 from shelfmetrics.operators.joins import pin, union_all
 from shelfmetrics.operators.labels import with_branch
 from shelfmetrics.operators.usage import item_figures
@@ -67,16 +67,19 @@ def branch_daily_loans(tables: SourceTables, circulation: DataFrame, path: Locat
     return LiveTable(table, days, lambda batch, _: with_branch(tables, batch, "circ_lib", "branch", "left"))
 
 
-def hold_demand(tables: SourceTables, hold_request: DataFrame, as_of: datetime, path: Location) -> LiveTable:
-    """Open holds per title and system. Each hold arrives once, and is added to the stored counts."""
+def hold_demand(
+    tables: SourceTables, hold_request: DataFrame, as_of: datetime, path: Location, buckets: int = 16
+) -> LiveTable:
+    """Open holds per title and system. Each hold arrives once, and is added to the stored counts.
+
+    A batch reads only the ``buckets`` of its own titles. Their number is fixed for the life of the table.
+    """
     key = ["bibid", "system_id"]
-    table = StoredTable(tables.spark, path, HOLD_DEMAND_SCHEMA, key)
+    table = StoredTable(tables.spark, path, HOLD_DEMAND_SCHEMA, key, bucket_by=f"pmod(xxhash64(bibid), {buckets})")
 
     def prepare(batch: DataFrame, number: int) -> DataFrame:
-        new = pin(open_holds(batch, as_of)).frame
-        needed = within_reach(tables, new).replace(hold_request=new)
-        added = pin(demand(needed, as_of).select(table.columns))
-        stored = table.read().join(added.hinted(), key, "semi")
+        added = pin(demand(tables.replace(hold_request=batch), as_of).select(table.columns))
+        stored = table.read(table.buckets_of(added.frame)).join(added.hinted(), key, "semi")
         return (
             added.frame.unionByName(stored)
             .groupBy(key)

@@ -7,16 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmetrics.sources.files import Location
-from shelfmetrics.sources.schemas import SOURCE_SCHEMAS
+from shelfmetrics.sources.schemas import TABLE_SCHEMAS
 from shelfmetrics.sources.stored_table import StoredTable
 
 
 def read_stream(spark: SparkSession, table: str, path: Location, files_per_batch: int = 1000) -> DataFrame:
     """The rows of a source table, in its declared schema, as their Parquet files arrive under ``path``."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(str(path))
 
 
+def start_batches(
+    updates: DataFrame, apply: Callable[[DataFrame, int], None], folder: Location, every: str | None
+) -> StreamingQuery:
+    """Start or resume a stream with its checkpoint in ``folder``: at an interval, or until the input is used up."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
+    return writer.foreachBatch(apply).trigger(**trigger).start()
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table, and the stream that updates it exactly once.
@@ -41,14 +50,7 @@ class LiveTable:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as ``"5 minutes"``, or else until the input is used up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.updates.writeStream.outputMode("update")
-            .option("checkpointLocation", str(self.table.folder / "_checkpoint"))
-            .foreachBatch(self._apply)
-            .trigger(**trigger)
-            .start()
-        )
+        return start_batches(self.updates, self._apply, self.table.folder, every)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""

@@ -7,6 +7,7 @@ are negative or huge, and text is broken on purpose.
 import random
 from datetime import timedelta
 
+from shelfmetrics.sources.schemas import FEED_IDS, SOURCE_SCHEMAS
 from tests.support.tables import at, marc
 
 _MOMENTS = [
@@ -67,7 +68,7 @@ def _tree() -> list[tuple]:
 
 
 def awkward_tables(seed: int = 0, size: int = 60) -> dict[str, list]:
-    """Rows for all twelve tables, with ``size`` catalogue records."""
+    """Rows for all tables, with ``size`` catalogue records."""
     rng = random.Random(seed)
 
     def ids(count: int) -> list[int]:
@@ -107,7 +108,7 @@ def awkward_tables(seed: int = 0, size: int = 60) -> dict[str, list]:
     targets = {"T": bibs, "V": volumes, "C": items, "P": parts, "M": works, "t": bibs, None: bibs}
     scans = [(maybe(link(patrons)), link(items), link(units), maybe(time())) for _ in range(16 * size)]
     formats = [{}, {"icon_format": None}, {"icon_format": "book"}, {"icon_format": "dvd"}, {"icon_format": ""}]
-    return {
+    tables = {
         "org_unit": _tree(),
         "code_label": [(n, kind, text()) for n in codes for kind in ("prefix", "suffix", "status", "location")],
         "bib_record": [
@@ -147,3 +148,22 @@ def awkward_tables(seed: int = 0, size: int = 60) -> dict[str, list]:
             for n in ids(2 * size)
         ],
     }
+
+    def edit(change_id: int) -> dict:
+        """A row of the feed: the columns of some row, a few of them null, under a hot, known or new id."""
+        table = rng.choice(list(FEED_IDS))
+        names = [column.split()[0] for column in SOURCE_SCHEMAS[table].split(", ")]
+        model = rng.choice(rng.choice([tables[table][:2], tables[table]]))
+        row = {name: maybe(value, 0.03) for name, value in zip(names[1:], model[1:], strict=True)}
+        for name in ("edit_date", "last_update_time", "xact_finish", "checkin_time", "cancel_time"):
+            if name in row and rng.random() < 0.5:
+                row[name] = at(rng.choice(["2025-08-31 19:00", "2025-09-15", "2025-10-01"])) + rng.choice(_NUDGES)
+        own = {FEED_IDS[table]: link([each[0] for each in tables[table]]), "change_id": change_id, "changed_at": time()}
+        return row | own | {"table_name": rng.choices([table, table.upper()], [20, 1])[0]}
+
+    edits = [edit(n) for n in ids(8 * size)]
+    return tables | {
+        "circulation_entry": [(loan[0], maybe(time())) for loan in tables["circulation"][3:]],
+        "item_part_map": [(link(parts), link(items)) for _ in range(3 * size)],
+        "source_change": edits + edits[:size],
+    }

@@ -6,9 +6,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfmetrics.sources.schemas import SOURCE_SCHEMAS
+from shelfmetrics.sources.schemas import TABLE_SCHEMAS
 
 
 def _values(column: pa.ChunkedArray) -> list:
@@ -30,7 +30,7 @@ def run_sql(source: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over a folder of source tables."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in SOURCE_SCHEMAS:
+        for table in TABLE_SCHEMAS:
             connection.sql(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
@@ -60,3 +60,10 @@ def file_bytes(folder: object) -> dict[str, bytes]:
     root = Path(str(folder).removeprefix("file:"))
     visible = (path for path in root.rglob("[!._]*") if path.is_file())
     return {str(path.relative_to(root)): path.read_bytes() for path in visible}
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The size of all shuffles that the application has written so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shelfmetrics.sources.schemas import SOURCE_SCHEMAS
+from shelfmetrics.sources.schemas import TABLE_SCHEMAS
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -52,15 +52,15 @@ FIXED_ROWS = {
 
 def arrow_table(table: str, rows: list) -> pa.Table:
     """A source table from rows that are tuples of all columns, or dicts of some."""
-    schema = pa.schema((name, _TYPES[kind]) for name, kind in map(str.split, SOURCE_SCHEMAS[table].split(", ")))
+    schema = pa.schema((name, _TYPES[kind]) for name, kind in map(str.split, TABLE_SCHEMAS[table].split(", ")))
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist([DEFAULTS.get(table, {}) | row for row in named], schema)
 
 
 def write_tables(folder: Path, **rows: list) -> str:
-    """Write all twelve tables; those without rows are empty."""
+    """Write all tables; those without rows are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in SOURCE_SCHEMAS:
+    for table in TABLE_SCHEMAS:
         pq.write_table(arrow_table(table, (FIXED_ROWS | rows).get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 

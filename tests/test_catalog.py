@@ -24,6 +24,8 @@ UNUSUAL = [
     marc(("024", "a", "a<!-- note --> b"), ("024", "a", "a <![CDATA[<m:b><!--]]> c"), ("024", "a", "a<?x y?>b")),
     marc(("500", "a", '&lt;datafield tag="260"&gt; is quoted here'), ("2600", "b", "no"), ("260", "b", "yes")),
     marc(("260", "b", "&#32; &#x20BB7;&amp;lt;\r\n"), ("260", "b", "null"), ("260", "b", " \t")),
+    marc(("260", "b", "a<i>b</i>c"), ("260", "b", "<b x='>'>d<m:br/></b><![CDATA[<i></subfield>]]>e")),
+    SOUND + "<?note end?><!-- a - b -->",
 ]
 BROKEN = [
     None,
@@ -40,6 +42,7 @@ BROKEN = [
     '<record a="1" a="2"></record>',
     "<record><a:datafield></b:datafield></record>",
     "<record><!-- a -- b --></record>",
+    *(SOUND + rest for rest in ("<!-- a -- b -->", "<!-- a --->", "<!-- \x01 -->", '<?xml version="1.0"?>', "<? a?>")),
     SOUND.replace("</record>", "<leader>a & b</leader></record>"),
     *(marc(("500", "a", text)) for text in ("&nbsp;", "&#1;", "\x01", "]]>", "&#xD800;", "\uffff")),
 ]
@@ -57,7 +60,7 @@ def shred(xml):
             fields[-1][1].append([attributes.get("code"), ""])
 
     def characters(text):
-        if path[1:] == ["datafield", "subfield"]:
+        if path[1:3] == ["datafield", "subfield"]:
             fields[-1][1][-1][1] += text
 
     parser = expat.ParserCreate()
@@ -98,6 +101,12 @@ def test_subfields_agree_with_a_real_parser(make_tables, records):
     assert set(rows(catalog.subfields(bibs))) ^ set(expected) == set()
 
 
+def test_entities_that_a_record_declares_are_not_expanded(make_tables):
+    xml = '<!DOCTYPE record [<!ENTITY own "text">]>' + marc(("245", "a", "&own;"))
+    bibs = make_tables(bib_record=[{"id": 1, "marc": xml}]).bib_record
+    assert rows(catalog.described(bibs), "well_formed") == [(False,)]
+
+
 def test_cutting_records_down_changes_neither_verdicts_nor_values(make_tables, records):
     bibs = make_tables(bib_record=[{"id": n, "marc": xml} for n, xml in enumerate(records)]).bib_record
     values = marc_functions.subfield_values("fields", "260", "b").alias("values")

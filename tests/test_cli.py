@@ -39,6 +39,7 @@ def test_the_example_settings_are_valid():
         (COMMON + 'source = "t"\nevery_system = true', "either branches or every_system"),
         (COMMON + '[source]\nurl = "u"\nreaders = 0', "at least 1"),
         (COMMON + '[source]\nurl = "u"\npassword_variable = "NO_SUCH_VARIABLE"', "NO_SUCH_VARIABLE is not set"),
+        (COMMON + 'source = "t"\ntime_zone = "Nowhere/Land"', "time_zone 'Nowhere/Land' is unknown"),
         ("not toml", "cannot read"),
     ],
 )
@@ -88,3 +89,16 @@ def test_a_dry_run_foretells_the_export_and_leaves_no_trace(settings_file, awkwa
 def test_a_query_is_written_as_parquet(spark, awkward, tmp_path):
     assert cli.main(["query", "patron_status", awkward, "--output", f"{tmp_path}/out"]) == 0
     assert len(rows(spark.read.parquet(f"{tmp_path}/out"))) == 60
+
+
+def test_a_query_quarantines_where_it_is_told(awkward, tmp_path):
+    assert cli.main(["query", "catalog_record_check", awkward, "--quarantine", f"{tmp_path}/set-aside"]) == 0
+    assert list(tmp_path.glob("set-aside/snapshots/*/part-*"))
+    assert cli.main(["query", "patron_status", awkward, "--quarantine", f"{tmp_path}/unused"]) == 2
+
+
+def test_a_statement_runs_over_the_stored_definitions(spark, settings_file, awkward, tmp_path):
+    text = f'source = "{awkward}"\narchive = "a"\nstate = "{tmp_path}/s"\nbranches = "arven"\n'
+    statement = "SELECT patronid, normalize_text('Ærø') AS island FROM patrons_by_id(array(7))"
+    assert cli.main(["sql", settings_file(text), statement, "--output", f"{tmp_path}/out"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(7, "aero")]

@@ -94,3 +94,15 @@ def test_a_file_with_another_header_is_refused(spark, tmp_path, text):
     (tmp_path / "other.tsv").write_text(text)
     with pytest.raises(LayoutError, match="other.tsv"):
         read_delimited(spark, tmp_path, SCHEMA)
+
+
+def test_each_row_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert write_delimited(spark.range(4000).mapInArrow(counting, "id bigint"), tmp_path / "out", "id") == [4000]
+    assert computed.value == 4000

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmetrics.operators.datasets import DATASETS
-from shelfmetrics.plans import export
 from shelfmetrics.plans.archive import Archive
 from shelfmetrics.plans.delivery import deliver, deliver_pending
 from shelfmetrics.plans.export import DeliveryError, ExportError, run_export
 from shelfmetrics.plans.marks import Marks
+from shelfmetrics.plans.receiving import verify_run
 from shelfmetrics.plans.settings import ExportSettings, SettingsError
+from shelfmetrics.sources.files import Folder
 from tests.support.results import file_bytes, file_texts, rows
 from tests.support.tables import at, marc
 
@@ -103,17 +104,72 @@ def test_a_reset_erases_all_marks_but_no_archived_run(spark, settings):
     Marks(spark, settings.state).advance(["other"], EVENING)
     run_export(spark, settings, EVENING)
     before = file_bytes(settings.archive)
-    spark.range(1).createOrReplaceTempView("bibs")
+    definitions = settings.definitions(spark)
+    definitions.folder.write_text("000001.json", '["outdated"]')
+    definitions.store()
+    assert definitions.folder.names() == ["000001.json"]
     (run,) = run_export(spark, replace(settings, reset=True), NOW)
     assert (run.entries[0].job_type, records(run)) == ("full", [1, 1, 3, 1, 2])
     assert marks(spark, settings) == {ARVEN_KEY: NOW}
     assert before.items() <= file_bytes(settings.archive).items()
-    assert spark.table("bibs").columns == DATASETS["bibs"].columns
+    assert rows(definitions.query(settings.source, NOW, "SELECT bib_years(1)")) == [('["1999"]',)]
+
+
+def test_a_hundred_systems_are_exported_in_one_pass(spark, settings, make_tables, monkeypatch):
+    passes = []
+    monkeypatch.setattr(Marks, "advance", lambda self, keys, moment: passes.append(len(keys)))
+    units = [(1, "ROOT", None), *((n, f"S{n}", 1) for n in range(100, 200))]
+    tables = make_tables(org_unit=units, patron=[{"id": n, "home_ou": 100 + n // 2} for n in range(199)])
+    runs = run_export(spark, replace(settings, source=tables, branches="", every_system=True), NOW)
+    assert passes == [100] and [records(run)[3] for run in runs] == [2] * 99 + [1]
+
+
+def test_a_local_zone_decides_names_years_and_times(spark, settings, make_tables):
+    starts = ["2025-01-01 05:59:59.12", "2025-01-01 06:00", "2025-07-01", "1800-01-01 12:00"]
+    loans = make_tables(circulation=[{"id": n, "usr": 1, "xact_start": at(start)} for n, start in enumerate(starts)])
+    source = settings.source.replace(circulation=loans.circulation)
+    (run,) = run_export(spark, replace(settings, source=source, time_zone="America/Chicago"), NOW)
+    assert run.name == "library_full_2025-08-31" and marks(spark, settings) == {ARVEN_KEY: NOW}
+    assert [line.split("\t")[3] for line in data(run, "circs").splitlines()] == [
+        "2024-12-31 23:59:59.12-06",
+        "2025-01-01 00:00:00-06",
+        "2025-06-30 19:00:00-05",
+        "1800-01-01 06:09:24-05:50:36",
+    ]
+    assert data(run, "items").endswith("\t2\t4\n") and data(run, "patrons").split("\t")[4:7] == ["2", "1", "4"]
+
+
+def test_a_run_has_its_manifest_when_it_becomes_visible(spark, settings, monkeypatch):
+    move, complete = Folder.move_to, []
+
+    def watched(self, target):
+        if str(target) == f"{settings.archive}/library_full_2025-09-01":
+            complete.append(len(self.names()) == 6 and "manifest.json" in self.names())
+        move(self, target)
+
+    monkeypatch.setattr(Folder, "move_to", watched)
+    run_export(spark, settings, NOW)
+    assert complete == [True]
+
+
+def test_verifying_accepts_a_literal_run_and_notices_any_damage(spark, settings):
+    (run,) = run_export(spark, replace(settings, literal=True), NOW)
+    assert rows(verify_run(run), "sound") == [(True,)] * 5
+    part = {name: next(Path(str(run.files(name))).glob("part-*")) for name in DATASETS}
+    # Damage done on purpose: a changed byte, a lost header, a lost file and a stray one.
+    part["circs"].write_bytes(part["circs"].read_bytes().replace(b"007", b"008", 1))
+    part["items"].write_bytes(part["items"].read_bytes().partition(b"\n")[2])
+    part["holds"].rename(part["bibs"].with_name("stray.txt"))
+    assert rows(verify_run(run).drop("records")) == [
+        ("bibs", 0, 0, 1, False),
+        ("circs", 0, 1, 0, False),
+        ("holds", 1, 0, 0, False),
+        ("items", 0, 1, 0, False),
+        ("patrons", 0, 0, 0, True),
+    ]
 
 
-@pytest.mark.parametrize("scopes_per_pass", [1, 64])
-def test_every_system_gets_what_it_would_get_alone(spark, settings, tmp_path, monkeypatch, scopes_per_pass):
-    monkeypatch.setattr(export, "SCOPES_PER_PASS", scopes_per_pass)
+def test_every_system_gets_what_it_would_get_alone(spark, settings, tmp_path):
     Marks(spark, settings.state).advance([ARVEN_KEY], EVENING)
     arven, dunek = run_export(spark, replace(settings, branches="", every_system=True), NOW)
     assert (arven.archive.folder.name, arven.name) == ("system_2", "library_diff_2025-09-01")

@@ -7,8 +7,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shelfmetrics import session
-from shelfmetrics.operators import joins, ordered
+from shelfmetrics.operators import holds, joins, ordered
 from shelfmetrics.operators.datasets import CIRCS, DATASETS, HOLDS, ITEMS, PATRONS
+from shelfmetrics.operators.labels import with_branch
 from shelfmetrics.queries.defaults import AS_OF, DIFF_RUN, FULL_RUN
 from shelfmetrics.queries.registry import QUERIES
 from shelfmetrics.queries.statements import statement
@@ -69,6 +70,41 @@ def test_the_cut_off_reaches_the_scan_of_the_loans(spark, sample, plan):
     assert "GreaterThan(xact_start," in scan
 
 
+@pytest.mark.parametrize(
+    ("name", "own_scans"),
+    [
+        ("hold_demand_by_system", 0),
+        ("hold_demand", 0),
+        ("extract_holds", 0),
+        ("hold_purchase_alerts", 1),
+        ("weeding_candidates", 2),
+    ],
+)
+def test_demand_is_counted_on_what_the_holds_reach(spark, sample, plan, name, own_scans):
+    found = plan(QUERIES[name](spark, sample), "formatted")
+    assert len(scans(found, "item_copy")) == len(scans(found, "bib_volume")) == own_scans
+    assert not scans(found, "metarecord_map")
+
+
+def test_holds_of_one_system_reach_only_their_own_rivals_and_works(make_tables):
+    tables = make_tables(
+        metarecord_map=[(work, bib, None) for work in range(10) for bib in (work, work + 1)],
+        hold_request=[
+            {"id": n, "hold_type": "M", "target": work, "pickup_lib": 10 + n} for n, work in enumerate([0, 0, 9])
+        ],
+    )
+    rivals = holds.rival_holds(tables, tables.hold_request.where("id = 0"), AS_OF)
+    assert rows(rivals, "id") == [(0,), (1,)]
+    reached = holds.Bridges.reached_by(tables, rivals).editions
+    assert rows(reached, "metarecord", "source") == [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2)]
+
+
+def test_a_filter_on_a_branch_reaches_both_sides_of_its_join(spark, sample, plan):
+    tables = open_tables(spark, sample)
+    found = plan(with_branch(tables, tables.patron, "home_ou", "branch").where("home_ou = 7"), "formatted")
+    assert "EqualTo(home_ou,7)" in scans(found, "patron")[0] and "EqualTo(id,7)" in scans(found, "org_unit")[0]
+
+
 def test_a_record_is_parsed_once_for_all_its_fields(spark, sample, plan):
     one_field, all_fields = (plan(QUERIES[name](spark, sample), "formatted") for name in ("bib_upcs", "extract_bibs"))
     assert all_fields.count("from_xml(") == one_field.count("from_xml(") > 0
@@ -83,6 +119,7 @@ def test_a_record_is_parsed_once_for_all_its_fields(spark, sample, plan):
         "hold_queue_positions",
         "hold_outcomes_by_branch",
         "overlapping_loans",
+        "item_status_history",
         "late_entered_loans",
         "duplicate_bib_clusters",
         "write_extract_file",

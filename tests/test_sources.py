@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmetrics.operators import holds
 from shelfmetrics.sources.database import Database
 from shelfmetrics.sources.schemas import SOURCE_SCHEMAS, LayoutError
 from shelfmetrics.sources.tables import open_tables, read_table
@@ -101,7 +102,7 @@ def test_a_normalised_database_folds_into_the_source_tables(spark, awkward):
         bib_summary=bibs.selectExpr("id", "title", "author", "to_json(summary_isbn) AS isbn"),
         bib_attr=bibs.selectExpr("id", "to_json(attrs, map('ignoreNullFields', 'false')) AS attrs").dropna(),
         item=items.drop("part_id"),
-        item_part=items.selectExpr("part_id AS part", "id AS target_copy").dropna(),
+        item_part=tables.item_part_map,
         metarecord=works.selectExpr("metarecord AS id", "master_record").distinct(),
         metarecord_source=works.drop("master_record"),
         item_status=labels("status", "name"),
@@ -110,8 +111,23 @@ def test_a_normalised_database_folds_into_the_source_tables(spark, awkward):
         volume_suffix=labels("suffix", "label"),
     )
     read = Database(url, normalized=True, readers=1).tables(spark)
-    for name in SOURCE_SCHEMAS:
-        assert read[name].dtypes == tables[name].dtypes and rows(read[name]) == rows(tables[name])
+    expected = tables.replace(item_copy=items.withColumn("part_id", F.lit(None).cast("long")))
+    assert read.several_parts
+    for name in [*SOURCE_SCHEMAS, "item_part_map"]:
+        assert read[name].dtypes == expected[name].dtypes and rows(read[name]) == rows(expected[name])
+
+
+def test_a_hold_on_any_part_of_an_item_resolves_and_counts(make_tables):
+    tables = make_tables(
+        bib_volume=[{"id": 1, "record": 8}, {"id": 2, "record": 9}],
+        item_copy=[{"id": 1, "call_number": 1}, {"id": 2, "call_number": 2, "part_id": 3}],
+        item_part_map=[(1, 1), (2, 1), (2, 1), (2, 2)],
+        hold_request=[{"id": n, "hold_type": "P", "target": n} for n in (1, 2, 3)],
+    )
+    tables.several_parts = True
+    found = holds.with_demand(tables, tables.hold_request, at("2025-01-01"))
+    assert rows(found, "id", "bibid", "current_request_count") == [(1, 8, 2), (2, 8, 2), (3, None, 0)]
+    assert rows(holds.demand(tables, at("2025-01-01")), "bibid", "part_holds") == [(8, 2), (9, 1)]
 
 
 def test_a_database_never_shows_its_password(spark, loans):

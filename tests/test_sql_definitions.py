@@ -1,13 +1,19 @@
 """The views and functions that analysts call from SQL."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from shelfmetrics.functions.text import normalized
 from shelfmetrics.operators.datasets import DATASETS
 from shelfmetrics.plans import sql_definitions
+from shelfmetrics.plans.sql_lookups import CATALOG_FUNCTIONS
+from shelfmetrics.queries.datasets import ITEMS_ON_HOLD
 from shelfmetrics.queries.defaults import AS_OF, FULL_RUN
 from shelfmetrics.queries.statements import statement
 from shelfmetrics.sources.tables import open_tables
-from tests.support.results import assert_matches_sql, rows, run_sql
+from tests.support.results import assert_matches_sql, rows, run_sql, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +30,7 @@ def test_text_functions(spark, tables):
 
 
 def test_catalogue_functions(spark, awkward, tables):
-    calls = ", ".join(f"{name}(id) AS {column}" for name, column in sql_definitions.CATALOG_FUNCTIONS.items())
+    calls = ", ".join(f"{name}(id) AS {column}" for name, column in CATALOG_FUNCTIONS.items())
     found = spark.sql(f"SELECT id, {calls} FROM bib_record")
     assert rows(found) == rows(run_sql(awkward, statement("bib_descriptions")), *found.columns)
     assert rows(spark.sql("SELECT bib_isbn(123456789)")) == [(None,)]
@@ -40,3 +46,65 @@ def test_table_functions_give_one_row_for_each_id(spark, tables, name):
     first = rows(DATASETS[name].extract(tables, FULL_RUN))[0]
     found = spark.sql(f"SELECT * FROM {name}_by_id(array({first[0]}L, {first[0]}L, {2**50}))")
     assert rows(found) == [(first[0], *first), (first[0], *first), (2**50, *[None] * len(first))]
+
+
+@pytest.mark.parametrize("name", DATASETS)
+def test_a_lateral_call_describes_a_column_of_ids_as_the_dataset_does(spark, tables, name):
+    expected = spark.table(name).toArrow()
+    spark.createDataFrame(expected.select([DATASETS[name].key])).toDF("wanted").createOrReplaceTempView("asked")
+    found = spark.sql(f"SELECT d.* EXCEPT (requested_id) FROM asked, LATERAL {name}_by_id(array(wanted)) d")
+    assert rows(found) == rows(expected)
+
+
+def test_text_functions_work_in_aggregates_and_joins(spark, tables):
+    titles = rows(spark.sql("SELECT normalize_text(title) FROM bib_record WHERE title IS NOT NULL"))
+    summary = "SELECT count(DISTINCT normalize_text(title)) AS n, max(render_list(summary_isbn)) FROM bib_record"
+    from_python = tables.bib_record.agg(F.count_distinct(normalized("title")).alias("n"))
+    assert rows(spark.sql(summary), "n") == rows(from_python) == [(len(set(titles)),)]
+    alike = "normalize_text(a.title) = normalize_text(b.title)"
+    pairs = spark.sql(f"SELECT 1 FROM bib_record a JOIN bib_record b ON {alike}")
+    assert pairs.count() == sum(map(titles.count, titles))
+
+
+def optimized(frame) -> str:
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_id_of_a_scalar_lookup_reaches_every_scan_of_the_catalogue(spark, tables):
+    plan = spark.sql("SELECT bib_upc(11)")._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [plan.apply(n) for n in range(plan.size()) if "FileSource" in plan.apply(n).getClass().getName()]
+    assert scans and all("EqualTo(id,11)" in scan.metadata().apply("PushedFilters") for scan in scans)
+
+
+def test_lookups_match_their_ids_before_they_aggregate_or_parse(spark, tables):
+    def steps_up_to_first_join(node, above=()):
+        if node.nodeName() == "LogicalRelation":
+            yield node.schema().fieldNames(), above
+        below = () if node.nodeName() == "Join" else (*above, node.simpleString(100))
+        for n in range(node.children().size()):
+            yield from steps_up_to_first_join(node.children().apply(n), below)
+
+    parses = optimized(spark.table("bibs")).count("from_xml(")
+    calls = [f"SELECT * FROM {name}_by_id(array(7))" for name in ("bibs", "items", "patrons")]
+    for call in [ITEMS_ON_HOLD, *calls]:
+        found = spark.sql(call)
+        assert optimized(found).count("from_xml(") == (0 if "patrons" in call else parses)
+        for columns, steps in steps_up_to_first_join(found._jdf.queryExecution().optimizedPlan()):
+            if {"marc", "subfield", "xact_start"} & set(columns):
+                assert not re.search("Aggregate|from_xml|array_join", " ".join(steps))
+
+
+def test_a_lookup_shuffles_no_isbn_text_for_the_other_items_of_a_title(spark, make_tables):
+    tables = make_tables(
+        bib_record=[{"id": 1}],
+        bib_field=[{"record": 1, "value": str(9780000000000 + n)} for n in range(1000)],
+        bib_volume=[{"id": 1, "record": 1}],
+        item_copy=[{"id": n, "call_number": 1} for n in range(3000)],
+        hold_request=[{"id": 1, "hold_type": "C", "target": 5}],
+    )
+    later = spark.newSession()
+    later.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sql_definitions.install(open_tables(later, tables.bib_record.inputFiles()[0].rpartition("/")[0]), AS_OF)
+    before = shuffled_bytes(spark)
+    ((isbn,),) = rows(later.sql(ITEMS_ON_HOLD), "isbn")
+    assert len(isbn) == 16_001 and shuffled_bytes(spark) - before < 3000 * len(isbn) / 20

@@ -16,6 +16,7 @@ from shelfmetrics.sources.stored_table import StoredTable
 from shelfmetrics.sources.tables import open_tables
 from shelfmetrics.streaming import extracts, figures, sessions
 from shelfmetrics.streaming.live_table import read_stream
+from shelfmetrics.streaming.mirror import Mirror
 from tests.support.awkward import awkward_tables
 from tests.support.results import rows, run_sql, source_rows
 from tests.support.tables import arrow_table, at
@@ -81,6 +82,29 @@ def test_bib_fields_and_their_quarantine(feed, spark, awkward, tmp_path):
     assert rows(quarantine.read()) == sorted(malformed.items())
 
 
+def test_of_two_edits_in_one_batch_the_later_counts(spark, tmp_path):
+    (tmp_path / "bibs").mkdir()
+    days = {"Draft": "2025-01-01", "Revised": "2025-01-02", "Undated": None}
+    edits = [{"id": 1, "title": title, "edit_date": day and at(day)} for title, day in days.items()]
+    pq.write_table(arrow_table("bib_record", edits * 2), tmp_path / "bibs" / "0.parquet")
+    bibs = read_stream(spark, "bib_record", tmp_path / "bibs")
+    live = extracts.bib_fields(bibs, tmp_path / "table", tmp_path / "quarantine")
+    assert rows(live.catch_up(), "id", "title") == [(1, "Revised")]
+
+
+def test_a_mirror_ends_at_the_newest_versions_whatever_their_order(spark, tables, awkward, tmp_path):
+    edits = sorted(awkward_tables()["source_change"], key=lambda edit: -edit["change_id"])
+    (tmp_path / "feed").mkdir()
+    for number, arriving in enumerate([edits[::2], edits[10:]]):
+        pq.write_table(arrow_table("source_change", arriving + edits[:10]), tmp_path / "feed" / f"{number}.parquet")
+        mirror = Mirror(spark, tmp_path / "mirror")
+        mirror.seed(tables)
+        mirror.start(read_stream(spark, "source_change", tmp_path / "feed")).awaitTermination()
+    for name, table in mirror.tables.items():
+        assert rows(table.read()) == rows(run_sql(awkward, statement(f"later_{name}")))
+    assert mirror.over(tables).patron.dtypes == tables.patron.dtypes
+
+
 def test_item_usage(feed, awkward):
     found = feed(lambda loans, path: figures.item_usage(loans, AS_OF, path), "circulation")
     assert rows(found) == rows(run_sql(awkward, statement("lent_item_usage")))

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfmetrics.functions import text, times
 from shelfmetrics.session import local_frame
@@ -64,7 +65,7 @@ def test_rendered_lists(spark):
 
 def test_text_is_cut_before_it_loses_its_tabs(spark):
     values = ["\t" + "a" * 120, "𠮷" * 101, "a\nb", None]
-    assert apply(spark, text.clipped("value", 100), "string", values) == ["a" * 99, "𠮷" * 100, "a\nb", None]
+    assert apply(spark, F.expr(text.clipped_sql("value", 100)), "string", values) == ["a" * 99, "𠮷" * 100, "a\nb", None]
 
 
 def test_shelf_marks(spark):
@@ -89,7 +90,8 @@ def test_times_are_utc_even_while_the_session_zone_changes_its_clocks(spark):
 
 def test_a_year_starts_at_midnight_utc(spark):
     edges = [at("2024-12-31 23:59:59.999999"), at("2025-01-01"), at("2026-01-01"), None]
-    assert apply(spark, times.in_year("value", 2025), "timestamp", edges) == [False, True, False, None]
+    in_2025 = F.expr(times.in_year_sql("value", at("2025-06-01")))
+    assert apply(spark, in_2025, "timestamp", edges) == [False, True, False, None]
 
 
 def test_calendar_arithmetic():
