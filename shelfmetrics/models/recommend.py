@@ -63,7 +63,8 @@ def _favourites(wanted: DataFrame, borrowed: DataFrame) -> DataFrame:
         .repartition("patronid", "first")
         .selectExpr("*", f"explode(sequence(first, least(titles, first + {_RANKS_PER_ROW - 1}))) AS position")
     )
-    return lookup(positions, ranked, ["position", "circle"]).select("patronid", "bibid", "position")
+    # Spark's size estimate ignores the explosions, so without the hint it might broadcast the positions.
+    return lookup(positions.hint("merge"), ranked, ["position", "circle"]).select("patronid", "bibid", "position")
 
 
 def recommend_titles(tables: SourceTables, before: datetime, count: int = 10) -> DataFrame:
