@@ -7,7 +7,6 @@ However common a key is, its owner hears of it once per block at most.
 
 import io
 from collections.abc import Callable, Sequence
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.llm.arrays import run_offsets
+from shelfmetrics.llm.arrays import offsets_of, run_offsets
 from shelfmetrics.operators.joins import union_all
 
 LETTERS = "owner long, block long, body binary"
@@ -80,26 +79,27 @@ def ask(block: int, questions: np.ndarray, owners: int, **note: np.ndarray) -> p
     )
 
 
-def _reply(letters: pa.Table, layout: np.dtype, respond: Respond) -> pa.Table:
+def _reply(letters: pa.Table, layout: np.dtype, respond: Respond, needed: str | None) -> pa.Table:
     bodies, figures = letters["body"], [None] * len(letters)
     if letters["owner"][0].as_py() != _NOBODY:
         answers, figures[0] = respond(_entries(bodies, layout))
-        ends = np.cumsum(pc.binary_length(bodies).to_numpy() // layout.itemsize)
-        bodies = pa.array(_bodies(answers, np.append(0, ends)), pa.binary())
+        offsets = offsets_of(pc.binary_length(bodies).to_numpy() // layout.itemsize)
+        if needed:
+            answers, offsets = answers[answers[needed] != 0], offsets_of(answers[needed] != 0)[offsets]
+        bodies = pa.array(_bodies(answers, offsets), pa.binary())
     figures = pa.array(figures, pa.list_(pa.int64()))
     return pa.table({"owner": letters["owner"], "block": letters["block"], "body": bodies, "figures": figures})
 
 
-def answered(letters: DataFrame, layout: np.dtype, respond: Respond) -> DataFrame:
+def answered(letters: DataFrame, layout: np.dtype, respond: Respond, needed: str | None = None) -> DataFrame:
     """The replies to the letters.
 
     ``respond`` turns all questions to one owner into as many answers, and into a few whole numbers that
-    one of its replies carries as ``figures``.
+    one of its replies carries as ``figures``. Answers with a zero in the field ``needed`` are not sent.
     """
-    reply = partial(_reply, layout=layout, respond=respond)
     desk = F.when(F.col("owner") == _NOBODY, -1 - F.col("block")).otherwise(F.col("owner"))
     desks = letters.withColumn("desk", desk).groupBy("desk")
-    return desks.applyInArrow(lambda table: reply(table), f"{LETTERS}, figures array<long>")
+    return desks.applyInArrow(lambda table: _reply(table, layout, respond, needed), f"{LETTERS}, figures array<long>")
 
 
 def totals(group: np.ndarray, values: np.ndarray, groups: int = 0) -> np.ndarray:

@@ -51,8 +51,7 @@ def _ask_frequencies(
         shingles, holders = shingles[order], np.repeat(np.array(speakers, np.uint16), sizes[speakers])[order]
         runs = run_offsets(shingles)
         first_holders = np.minimum.reduceat(holders, runs[:-1])
-        question = np.repeat(np.arange(len(runs) - 1, dtype=np.int32), np.diff(runs))
-        further = holders != first_holders[question]
+        further = holders != np.repeat(first_holders, np.diff(runs))
         yield from ask(
             new_block_id(number),
             np.rec.fromarrays([shingles[runs[:-1]], first_holders, np.diff(runs) - 1], _QUESTION),
@@ -62,25 +61,26 @@ def _ask_frequencies(
             text_hashes=rows["text_hash"].to_numpy(),
             sizes=sizes,
             fingerprints=np.frombuffer(b"".join(fingerprints), np.uint64),
-            further_questions=question[further],
+            further_shingles=shingles[further],
             further_holders=holders[further],
         ).to_batches()
 
 
 def _tell_frequencies(questions: np.ndarray) -> tuple[np.ndarray, list]:
-    """Answer with the token and its holder. A shingle that only one set has gets zeros, which take no room."""
+    """Answer with the token and its holder. A shingle that only one set has gets no token."""
     _, shingle = np.unique(questions["key"], return_inverse=True)
     holders = totals(shingle, questions["further_holders"] + 1.0)
     level = np.ceil(np.log2(holders)).astype(np.uint64)[shingle]
     tokens = level << LEVEL_SHIFT | questions["key"] >> (64 - LEVEL_SHIFT)
-    return np.rec.fromarrays([tokens * (level > 0), questions["holder"] * (level > 0)], _ANSWER), []
+    return np.rec.fromarrays([tokens * (level > 0), questions["holder"]], _ANSWER), []
 
 
 def _assemble(letters: pa.Table, threshold: Fraction) -> pa.Table:
     replies = Replies(letters)
-    note, answers = replies.note(), replies.answers(_ANSWER)
-    shared, sizes = answers[answers["token"] > 0], note["sizes"]
-    tokens = np.concatenate([shared["token"], answers["token"][note["further_questions"]]])
+    note, shared = replies.note(), replies.answers(_ANSWER)
+    sizes, further = note["sizes"], note["further_shingles"] >> (64 - LEVEL_SHIFT)
+    further = shared["token"][np.searchsorted(shared["token"] % 2**LEVEL_SHIFT, further)]
+    tokens = np.concatenate([shared["token"], further])
     holders = np.concatenate([shared["holder"], note["further_holders"]])
     counts = np.bincount(holders, minlength=len(sizes))
     tokens, offsets = tokens[np.argsort(holders, kind="stable")], offsets_of(counts)
@@ -100,7 +100,7 @@ def _assemble(letters: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def ordered_sets(documents: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
-    """Each document's ``doc_id``, ``text_hash``, a unique ``row``, and its set's ``size``, ``fingerprint`` and ``tokens``.
+    """Per document: ``doc_id``, ``text_hash``, a unique ``row``, and its ``size``, ``fingerprint`` and ``tokens``.
 
     ``tokens`` holds, as ascending 64-bit numbers, the shingles that some other set has too; the rest
     can be in no intersection. It is null where these are less than ``threshold`` of the set, which then
@@ -111,5 +111,5 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction, block_by
     # In this order a repeated task makes the same blocks again, and copies are neighbours.
     ordered = spread(texts, "doc_id").sortWithinPartitions("text_hash", "doc_id")
     write_letters = partial(_ask_frequencies, width=width, owners=owners, block_bytes=block_bytes)
-    replies = answered(ordered.mapInArrow(write_letters, LETTERS), _QUESTION, _tell_frequencies)
+    replies = answered(ordered.mapInArrow(write_letters, LETTERS), _QUESTION, _tell_frequencies, needed="token")
     return replies.drop("figures").groupBy("block").applyInArrow(lambda letters: _assemble(letters, threshold), _SETS)
