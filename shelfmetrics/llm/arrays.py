@@ -42,6 +42,19 @@ def ranks_in_runs(values: np.ndarray) -> np.ndarray:
     return np.arange(len(values)) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the index of each hash among them; for hashes, faster than ``np.unique``."""
+    # With positions in place of the low bits, a plain sort nearly always gives the order.
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(hashes, return_inverse=True)
+    runs, index = run_offsets(ordered), np.empty(len(hashes), np.int32)
+    index[order] = np.repeat(np.arange(len(runs) - 1, dtype=np.int32), np.diff(runs))
+    return ordered[runs[:-1]], index.astype(np.intp)
+
+
 def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column, and the offsets of its values. Null is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -25,6 +25,8 @@ LETTERS = "owner long, block long, body binary"
 # The owner of what a block writes down for itself, to get it back with the answers.
 _NOBODY = -1
 
+_ROWS_IN_CACHE = 4096
+
 Arrays = dict[str, np.ndarray]
 Respond = Callable[[np.ndarray], tuple[np.ndarray, Sequence[int]]]
 
@@ -36,11 +38,18 @@ def new_block_id(number: int) -> int:
 
 def _planes(values: np.ndarray) -> np.ndarray:
     """All first bytes, then all second bytes and so on, in which form sorted keys and small counts compress."""
-    return np.ascontiguousarray(np.frombuffer(values.tobytes(), np.uint8).reshape(-1, values.itemsize).T)
+    rows = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    planes = np.empty(rows.shape[::-1], np.uint8)
+    for first in range(0, len(rows), _ROWS_IN_CACHE):
+        planes[:, first : first + _ROWS_IN_CACHE] = rows[first : first + _ROWS_IN_CACHE].T
+    return planes
 
 
 def _from_planes(planes: np.ndarray, layout: np.dtype) -> np.ndarray:
-    return np.ascontiguousarray(planes.T).reshape(-1).view(layout)
+    rows = np.zeros(planes.shape[::-1], np.uint8)
+    for byte in np.flatnonzero(planes.max(axis=1, initial=0)):
+        rows[:, byte] = planes[byte]
+    return rows.reshape(-1).view(layout)
 
 
 def bundle(**arrays: np.ndarray) -> bytes:
@@ -57,13 +66,15 @@ def unbundle(value: bytes) -> Arrays:
 
 
 def _bodies(entries: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    planes = _planes(entries)
-    return [planes[:, first:last].tobytes() for first, last in pairwise(offsets.tolist())]
+    planes, compress = _planes(entries), zstandard.ZstdCompressor(1).compress
+    return [compress(planes[:, first:last].ravel()) for first, last in pairwise(offsets.tolist())]
 
 
-def _entries(bodies: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(body, np.uint8).reshape(layout.itemsize, -1) for body in [b"", *bodies.to_numpy()]]
-    return _from_planes(np.hstack(planes), layout)
+def _entries(bodies: pa.ChunkedArray, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of some letters, and the offsets of each letter's."""
+    plain = map(zstandard.ZstdDecompressor().decompress, bodies.to_numpy())
+    planes = [np.frombuffer(body, np.uint8).reshape(layout.itemsize, -1) for body in [b"", *plain]]
+    return _from_planes(np.hstack(planes), layout), np.cumsum([each.shape[1] for each in planes])
 
 
 def ask(block: int, questions: np.ndarray, owners: int, **note: np.ndarray) -> pa.Table:
@@ -82,8 +93,8 @@ def ask(block: int, questions: np.ndarray, owners: int, **note: np.ndarray) -> p
 def _reply(letters: pa.Table, layout: np.dtype, respond: Respond, needed: str | None) -> pa.Table:
     bodies, figures = letters["body"], [None] * len(letters)
     if letters["owner"][0].as_py() != _NOBODY:
-        answers, figures[0] = respond(_entries(bodies, layout))
-        offsets = offsets_of(pc.binary_length(bodies).to_numpy() // layout.itemsize)
+        questions, offsets = _entries(bodies, layout)
+        answers, figures[0] = respond(questions)
         if needed:
             answers, offsets = answers[answers[needed] != 0], offsets_of(answers[needed] != 0)[offsets]
         bodies = pa.array(_bodies(answers, offsets), pa.binary())
@@ -119,7 +130,7 @@ class Replies:
 
     def answers(self, layout: np.dtype) -> np.ndarray:
         """The answers, in the order of the questions."""
-        return _entries(self._bodies[1:], np.dtype(layout))
+        return _entries(self._bodies[1:], layout)[0]
 
 
 def with_replies(

@@ -11,6 +11,7 @@ totals from the sweep before, and exchange the new totals. Words and pairs are i
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.llm.arrays import each_row, hashed_words, mix, offsets_of, portions
+from shelfmetrics.llm.arrays import distinct_hashes, each_row, hashed_words, mix, offsets_of, portions
 from shelfmetrics.llm.exchange import (
     LETTERS,
     Arrays,
@@ -70,7 +71,7 @@ class _Parent(NamedTuple):
 def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for number, rows in enumerate(portions(batches, "text", block_bytes)):
         hashes, words, lengths = hashed_words(rows["text"])
-        vocabulary, index = np.unique(np.concatenate([hashes, _BOUNDARY]), return_inverse=True)
+        vocabulary, index = distinct_hashes(np.concatenate([hashes, _BOUNDARY]))
         body = bundle(
             vocabulary=vocabulary,
             tokens=index.astype(np.int32)[np.insert(words, np.cumsum(lengths), len(hashes))],
@@ -82,46 +83,48 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
         yield pa.record_batch({"block": [new_block_id(number)], "body": [body]})
 
 
-class _Pairs:
-    """The distinct pairs of a block, by ascending ``keys``, and for each token the pair that it ends."""
+def _pairs(block: Arrays) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a block's distinct pairs, in order, and for each token the pair that it ends."""
+    words = block["vocabulary"][block["tokens"]]
+    return distinct_hashes(mix(np.roll(words, 1)) + words)
 
-    def __init__(self, block: Arrays):
-        words, vocabulary = block["tokens"], block["vocabulary"]
-        contexts = np.roll(words, 1)
-        self.keys, self.of_token = np.unique(mix(mix(vocabulary)[contexts] + vocabulary[words]), return_inverse=True)
-        self.context, self.word = np.empty((2, len(self.keys)), np.int32)
-        self.context[self.of_token], self.word[self.of_token] = contexts, words
-        self.counts = totals(self.of_token, np.repeat(block["in_training"], block["lengths"]))
+
+def _occurrences(block: Arrays, of_token: np.ndarray, count: int) -> np.ndarray:
+    """How often each of ``count`` words or pairs occurs in the block's training texts."""
+    return totals(of_token, np.repeat(block["in_training"], block["lengths"]), count)
 
 
 def _ask_counts(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
-    for block, body in each_row(batches, 1):
-        pairs = _Pairs(unbundle(body))
-        yield from ask(block, np.rec.fromarrays([pairs.keys, pairs.counts], _PAIR_QUESTION), owners).to_batches()
+    for block_id, body in each_row(batches, 1):
+        keys, pair = _pairs(block := unbundle(body))
+        questions = np.rec.fromarrays([keys, _occurrences(block, pair, len(keys))], _PAIR_QUESTION)
+        yield from ask(block_id, questions, owners).to_batches()
 
 
 def _add_up_pairs(questions: np.ndarray) -> tuple[np.ndarray, list]:
-    """Tell every block the total of each pair, and put one of them in charge of it if that exceeds one."""
-    keys, pair, askers = np.unique(questions["key"], return_inverse=True, return_counts=True)
-    total = totals(pair, questions["amount"])
-    chosen = np.argsort(pair)[offsets_of(askers)[:-1] + (keys % 2**31).astype(np.int64) % askers]
-    in_charge = np.zeros(len(pair), bool)
-    in_charge[chosen] = total > 1
-    return np.rec.fromarrays([total[pair], in_charge], _PAIR_ANSWER), []
+    """Tell every block the total of each pair, and put any one of them in charge of it if that exceeds one."""
+    keys, pair = distinct_hashes(questions["key"])
+    total = totals(pair, questions["amount"])[pair]
+    candidates, chosen = np.random.default_rng(0).permutation(np.flatnonzero(total > 1)), np.full(len(keys), -1)
+    chosen[pair[candidates]] = candidates
+    return np.rec.fromarrays([total, chosen[pair] == np.arange(len(pair))], _PAIR_ANSWER), []
 
 
 def _make_menu(block_id: int, block: Arrays, counted: Replies) -> pa.Table:
     """What the sweeps need of a block: the dishes that it seats, and the tables of its pairs that occur once."""
-    pairs, counts, size = _Pairs(block), counted.answers(_PAIR_ANSWER), len(block["vocabulary"])
-    alone, dishes = (counts["total"] == 1) & (pairs.counts == 1), counts["in_charge"]
+    (keys, pair), counts, words = _pairs(block), counted.answers(_PAIR_ANSWER), block["tokens"]
+    alone = (counts["total"] == 1)[pair] & np.repeat(block["in_training"], block["lengths"])
+    example = np.empty(len(keys), np.int32)
+    example[pair] = np.arange(len(pair))
+    dishes = example[counts["in_charge"]]
     body = bundle(
         vocabulary=block["vocabulary"],
-        occurrences=totals(pairs.word, pairs.counts, size),
-        lone_in_context=totals(pairs.context, alone, size),
-        lone_of_word=totals(pairs.word, alone, size),
-        context=pairs.context[dishes],
-        word=pairs.word[dishes],
-        customers=counts["total"][dishes],
+        occurrences=_occurrences(block, words, len(block["vocabulary"])),
+        lone_in_context=totals(np.roll(words, 1), alone, len(block["vocabulary"])),
+        lone_of_word=totals(words, alone, len(block["vocabulary"])),
+        context=words[dishes - 1],
+        word=words[dishes],
+        customers=counts["total"][counts["in_charge"]],
     )
     return pa.table({"block": [block_id], "body": [body]})
 
@@ -131,8 +134,9 @@ def _ask_seating(block_id: int, block: Arrays, counted: Replies, last_sweep: Rep
     counts = counted.answers(_PAIR_ANSWER)
     further_tables = np.zeros(len(counts), np.int64)
     further_tables[counts["in_charge"]] = last_sweep.note()["further_tables"]
-    questions = np.rec.fromarrays([_Pairs(block).keys, further_tables], _PAIR_QUESTION)
-    return ask(block_id, questions[counts["total"] > 1], owners)
+    repeated = counts["total"] > 1
+    questions = np.rec.fromarrays([_pairs(block)[0][repeated], further_tables[repeated]], _PAIR_QUESTION)
+    return ask(block_id, questions, owners)
 
 
 @dataclass(frozen=True)
@@ -184,7 +188,7 @@ class PitmanYor:
         return _report_seating(block_id, menu, tables, further_tables, owners)
 
     def _reseat_parent(self, questions: np.ndarray, sweep: int, parent: _Parent | None) -> tuple[np.ndarray, list]:
-        keys, word = np.unique(questions["key"], return_inverse=True)
+        keys, word = distinct_hashes(questions["key"])
         occurrences, context_tables, customers = (totals(word, questions[name]) for name, _ in _WORD_FIGURES)
         tables = np.minimum(customers, 1)
         if parent:
@@ -195,42 +199,44 @@ class PitmanYor:
 
     def _sample(self, menus: DataFrame, owners: int, keep: Store) -> list[tuple[DataFrame, _Parent]]:
         """Run the chain from one table to a dish. Returns the replies and parent totals of the sweeps that count."""
-        with interim_tables(menus.sparkSession) as store:
-            menus = store(menus)
+        with interim_tables(menus.sparkSession) as store, ExitStack() as burning_in:
+            menus, store_briefly = store(menus), burning_in.enter_context(interim_tables(menus.sparkSession))
             letters, parent, kept = menus.mapInArrow(partial(_seat_first, owners=owners), LETTERS), None, []
             for sweep in range(1 + self.burn_in + self.samples):
                 replies = answered(letters, _WORD_QUESTION, partial(self._reseat_parent, sweep=sweep, parent=parent))
-                replies = keep(replies) if sweep > self.burn_in else store(replies)
+                replies = keep(replies) if sweep > self.burn_in else store_briefly(replies)
                 parent = _Parent.of(replies)
-                kept.append((replies, parent))
+                if sweep > self.burn_in:
+                    kept.append((replies, parent))
+                    burning_in.close()
                 reseat = partial(self._reseat, sweep=sweep + 1, parent=parent, owners=owners)
                 letters = with_replies(menus, [replies], reseat, LETTERS)
-            return kept[-self.samples :]
+            return kept
 
     def _score_block(
         self, _: int, block: Arrays, counted: Replies, seated: Replies, *sweeps: Replies, parents: Sequence[_Parent]
     ) -> pa.Table:
-        pairs, customers = _Pairs(block), counted.answers(_PAIR_ANSWER)["total"]
+        customers, word = counted.answers(_PAIR_ANSWER)["total"], block["tokens"].astype(np.intp)
         mean_tables = np.minimum(customers, 1.0)
         mean_tables[customers > 1] += seated.answers(_PAIR_ANSWER)["total"] / self.samples
-        weight = customers - self.discount * mean_tables
+        weight, context = (customers - self.discount * mean_tables)[_pairs(block)[1]], np.roll(word, 1)
         for sweep, parent in zip(sweeps, parents, strict=True):
             words = sweep.answers(_WORD_ANSWER)
             new_table = (self.strength + self.discount * words["context_tables"]) / self.samples
-            weight += new_table[pairs.context] * self._parent_probabilities(words, parent)[pairs.word]
+            weight += new_table[context] * self._parent_probabilities(words, parent)[word]
 
         occurrences, lengths = words["occurrences"], block["lengths"]
         per_text = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
-        score = per_text(np.log10(weight / (self.strength + occurrences[pairs.context]))[pairs.of_token])
+        score = per_text(np.log10(weight / (self.strength + occurrences[context])))
         add_one = np.log10((occurrences + 1) / (parent.tokens + parent.distinct_words + 1))
         return pa.table(
             {
                 "doc_id": pa.array(block["doc_ids"], mask=block["lacks_id"]),
                 "in_training": block["in_training"],
                 "n_tokens": lengths,
-                "n_known": per_text(np.minimum(occurrences, 1)[block["tokens"]]),
+                "n_known": per_text(np.minimum(occurrences, 1)[word]),
                 "train_tokens": np.full(len(lengths), parent.tokens),
-                "base_score": per_text(add_one[block["tokens"]]),
+                "base_score": per_text(add_one[word]),
                 "score": score,
                 "perplexity": 10 ** (-score / lengths),
             }
