@@ -4,9 +4,9 @@ In each pass, every task merges the nodes that its own share of the links connec
 follows the best merge that any task proposes for it, and the links are rewritten between the merged
 nodes. Nodes are ranked by a hash that changes with the pass, which removes a fixed share of them
 each time even along a chain (Bögeholz, Brand and Todor, "In-database connected component analysis").
+Once the remaining links fit in a single merge of bounded size, that one finishes the job.
 """
 
-import itertools
 import sys
 from collections.abc import Iterator
 
@@ -59,6 +59,11 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _merge(pa.Table.from_batches(waiting))
 
 
+def _proposals(links: DataFrame, number: int) -> DataFrame:
+    ranked = links.select("a", "b", *(F.xxhash64(F.lit(number), end) for end in "ab"))
+    return ranked.mapInArrow(_propose, "node bigint, leader bigint, rank bigint")
+
+
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in a column by those that they were merged into."""
     moves = merges.selectExpr(f"node AS {column}", "leader AS _moved")
@@ -68,25 +73,16 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` with a link ``(a, b)`` to another, a ``leader`` that its whole component shares."""
-    remaining = links.where("a != b")
-    passes = []
-    for number in itertools.count():
-        ranked = remaining.select("a", "b", *(F.xxhash64(F.lit(number), end) for end in "ab"))
-        merges = pin(
-            # Ranges keep the links of neighbouring ids together, and split those of a hub over many tasks.
-            ranked.repartitionByRange("a", "b")
-            .mapInArrow(_propose, "node bigint, leader bigint, rank bigint")
-            .groupBy("node")
-            .agg(F.min_by("leader", "rank").alias("leader"))
-        ).frame
+    remaining, passes = pin(links.select("a", "b").where("a != b")), []
+    while remaining.rows > LINKS_PER_MERGE:
+        # Ranges keep the links of neighbouring ids together, and split those of a hub over many tasks.
+        proposed = _proposals(remaining.frame.repartitionByRange("a", "b"), len(passes))
+        merges = pin(proposed.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))).frame
         passes.append(merges)
-        rewritten = _follow(_follow(remaining, "a", merges), "b", merges).where("a != b")
-        left_over = pin(rewritten.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if not left_over.rows:
-            break
-        remaining = left_over.frame
+        rewritten = _follow(_follow(remaining.frame, "a", merges), "b", merges).where("a != b")
+        remaining = pin(rewritten.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    leaders = passes.pop()
+    leaders = _proposals(remaining.frame.coalesce(1), len(passes)).drop("rank")
     for merges in reversed(passes):
         leaders = _follow(merges, "leader", leaders)
     return leaders
