@@ -12,7 +12,11 @@ from shelfmetrics.operators.joins import lookup, match_nulls, pin
 from shelfmetrics.session import scratch_folder, shared_folder
 from shelfmetrics.sources.files import Folder, Location
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored: release its shuffle files at the end, and hand rows to Python in small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**22),
+}
 
 # A row may hold megabytes, so the writer looks at the size of a row group after every row.
 _TABLE_OPTIONS = {
@@ -33,12 +37,14 @@ def stored(rows: DataFrame, path: Location | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = str(path or scratch_folder(spark, "table"))
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         rows.write.options(**_TABLE_OPTIONS).parquet(path)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -103,8 +109,10 @@ def line_up(rows: DataFrame, ties: Sequence[Column | str]) -> tuple[DataFrame, D
 
 
 def with_component(nodes: DataFrame, links: DataFrame, own_id: str) -> DataFrame:
-    """Add the ``leader`` of all that each ``node`` reaches by links ``(a, b)``, and their smallest id as ``component_id``."""
-    led = pin(lookup(nodes.select("node", own_id), connected_components(links), "node")).frame
-    smallest = led.groupBy("leader").agg(F.min(own_id).alias("component_id"))
-    joined = nodes.join(lookup(led.drop(own_id), smallest, "leader"), "node", "left")
-    return joined.withColumns({"leader": F.coalesce("leader", "node"), "component_id": F.coalesce("component_id", own_id)})
+    """Add the ``leader`` and, as ``component_id``, the smallest id of all that a ``node`` reaches by ``links``."""
+    led = pin(nodes.select("node", own_id).join(pin(connected_components(links)).hinted(), "node"))
+    smallest = led.frame.groupBy("leader").agg(F.min(own_id).alias("component_id"))
+    linked = lookup(led.frame.drop(own_id), led.hinted(smallest), "leader")
+    joined = nodes.join(led.hinted(linked), "node", "left")
+    if_alone = {"leader": "node", "component_id": own_id}
+    return joined.withColumns({name: F.coalesce(name, own) for name, own in if_alone.items()})

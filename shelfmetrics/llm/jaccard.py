@@ -167,15 +167,15 @@ def _spanning_links(sets: DataFrame, prefixes: PrefixFilter, store: Store) -> Da
     columns, affordable = entries.columns, entries.count()
     entries, links, before = entries.withColumn("group", F.col("node")), [], math.inf
     for attempt in itertools.count():
-        figures = store(_unsettled(entries, F.xxhash64("node", F.lit(attempt)) if attempt else F.col("typicality")))
+        figures = _unsettled(entries, F.xxhash64("node", F.lit(attempt)) if attempt else F.col("typicality"))
         entries = store(lookup(entries, figures, "signature").where("reach >= smallest AND size <= furthest"))
         comparisons = entries.where("group != main").agg(F.sum("members")).first()[0] or 0
         if comparisons <= affordable or comparisons > 0.75 * before:
             break
         links.append(store(_verified(_hub_pairs(entries), sets, prefixes.threshold)))
-        grouped = lookup(entries.select(columns), store(connected_components(union_all(links))), "node", "left")
+        grouped = lookup(entries.select(columns), pin(connected_components(union_all(links))).hinted(), "node", "left")
         entries, before = grouped.withColumn("group", F.coalesce("leader", "node")).drop("leader"), comparisons
-    return union_all([*links, store(_verified(_remaining_pairs(entries), sets, prefixes.threshold))])
+    return union_all([*links, _verified(_remaining_pairs(entries), sets, prefixes.threshold)])
 
 
 @dataclass(frozen=True)
@@ -223,7 +223,8 @@ class JaccardJoin:
         distinct = self._grouped(documents).where("size > 0").groupBy("leader", *identity).count()
         first = top_per_group(distinct, ["leader"], [F.asc_nulls_last("doc_id"), "text_hash"], 1)
         verdicts = match_nulls(distinct, first.select(*identity, "place"), identity, "left")
-        affected = pin(verdicts.where("place IS NULL OR count > 1").select(*identity, "place"), repeated=F.count("place"))
+        affected = verdicts.where("place IS NULL OR count > 1").select(*identity, "place")
+        affected = pin(affected, repeated=F.count("place"))
         rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
         kept = match_nulls(rows, affected.hinted(), identity, "anti")
         if affected.measures["repeated"]:
