@@ -107,9 +107,11 @@ def _cells(start: str, length: str) -> Column:
 
 def _cuts(queued: DataFrame, grants: DataFrame) -> DataFrame:
     """Each document's ``pieces``: where its stretch of the queue overlaps the stretches granted to windows."""
+    # Spark takes the grants to be as small as the list of runs that they come from, and would broadcast them.
+    grants = grants.withColumn("cell", _cells("granted_from", "granted")).hint("merge")
     overlaps = (
         queued.withColumn("cell", _cells("position", "size"))
-        .join(grants.withColumn("cell", _cells("granted_from", "granted")), ["queue_number", "cell"])
+        .join(grants, ["queue_number", "cell"])
         .withColumn("first", F.greatest("position", "granted_from"))
         .withColumn("length", F.expr("least(position + size, granted_from + granted) - first"))
         .where(f"length > 0 AND first DIV {_CELL_TOKENS} = cell")

@@ -1,6 +1,7 @@
 """Packing loses no token, fills every window, and holds each to the target proportions."""
 
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -90,6 +91,12 @@ def test_only_a_power_of_two_goes_without_padding(table, word_vocabulary, text,
     assert np.frombuffer(ids, "<u4").tolist() == plain_ids(word_vocabulary, [text])[0] + [300] * padding
 
 
+def test_the_schedule_is_never_broadcast(table, word_vocabulary, capsys):
+    pack(table([(1, "a b", "a")], SCHEMA), word_vocabulary).explain()
+    (join,) = re.findall(r"(\w+Join) \[queue_number\S* cell", capsys.readouterr().out)
+    assert join == "SortMergeJoin"
+
+
 def test_an_empty_table_gives_no_pieces(table, word_vocabulary):
     assert pack(table([], SCHEMA), word_vocabulary).isEmpty()
 
