@@ -9,61 +9,64 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfmetrics.llm.arrays import binary_column, offsets_of, portions, raw_bytes
+from shelfmetrics.llm.arrays import binary_column, portions, raw_bytes
 
-_PORTION_BYTES = 2**21
-_MEMO_BYTES = 80 * 2**20
-_MEMO_ENTRY_BYTES = 130
+_PORTION_BYTES = 4 * 2**20
+_MEMO_BYTES = 16 * 2**20
 
 # The rule by which word-level vocabularies split a text; it drops all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Steps ahead of the model that never look across the cuts of ``_word_offsets``.
-_WORD_LOCAL_NORMALIZERS = [
+# Two common series of steps ahead of the model, neither of which looks across the cuts of ``_word_offsets``.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_CASED_STEPS = [{**_BYTE_LEVEL, "use_regex": True}]
+_UNCASED_STEPS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {**_BYTE_LEVEL, "use_regex": False},
 ]
-_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_WORD_LOCAL_SPLITTERS = [
-    [{**_BYTE_LEVEL, "use_regex": True}],
-    [
-        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-        {**_BYTE_LEVEL, "use_regex": False},
-    ],
-]
+
+# A word that either series leaves in one piece, so that it can go straight to the model.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # The first bytes of white space, in ASCII and beyond, and of special tokens.
 _NO_WORD_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3<"
 
 
-def _steps(stage: dict | None, field: str) -> list[dict]:
-    return stage.get(field, [stage]) if stage else []
+def _steps(definition: dict) -> list[dict]:
+    stages = (definition["normalizer"], "normalizers"), (definition["pre_tokenizer"], "pretokenizers")
+    return [step for stage, series in stages if stage for step in stage.get(series, [stage])]
 
 
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether the ids of a text are sure to be those of its words, one after the other."""
-    return (
-        all(step in _WORD_LOCAL_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
-        and _steps(definition["pre_tokenizer"], "pretokenizers") in _WORD_LOCAL_SPLITTERS
-        and all(
-            re.fullmatch(r"<[^\s.,]+", token["content"])
-            and not any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-            for token in definition["added_tokens"]
-        )
+    return _steps(definition) in (_CASED_STEPS, _UNCASED_STEPS) and all(
+        re.fullmatch(r"<[^\s.,]+", token["content"])
+        and not any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
+        for token in definition["added_tokens"]
     )
 
 
+def _byte_alphabet() -> np.ndarray:
+    """How byte-level models spell each byte: a visible one as itself, the others as the characters from U+0100."""
+    hidden = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
+    return np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
+
+
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, at the last blank ahead of a word, and between a letter and a stop or comma."""
+    """Cut between texts, before the last blank ahead of a word and after a line end, and before a stop or comma."""
     starts_word = np.ones(256, bool)
     starts_word[list(_NO_WORD_STARTS)] = False
     before, after = data[:-1], data[1:]
     cut = np.zeros(len(data) + 1, bool)
     cut[: len(before)] = ((before == ord(" ")) | (before == ord("\n"))) & starts_word[after]
     cut[text_offsets - 1] = False
+    cut[1:-1] |= cut[: len(before)] & (before == ord("\n"))
     cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
     cut[text_offsets] = True
     return np.flatnonzero(cut)
@@ -77,6 +80,7 @@ class Vocabulary:
     end_id: int
     id_type: str
     by_words: bool
+    uncased: bool
 
     @classmethod
     def from_file(cls, path: str | os.PathLike, end_id: int) -> "Vocabulary":
@@ -86,7 +90,8 @@ class Vocabulary:
         tokenizer.no_truncation()
         definition = tokenizer.to_str()
         id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
-        return cls(definition, end_id, id_type, _encodes_words_apart(json.loads(definition)))
+        parsed = json.loads(definition)
+        return cls(definition, end_id, id_type, _encodes_words_apart(parsed), _steps(parsed) == _UNCASED_STEPS)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For portions of rows with a ``text``: the rows, all their ids, and each row's number of ids.
@@ -95,40 +100,47 @@ class Vocabulary:
         """
         # Spark gives each core its own task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        memo = _Memo(Tokenizer.from_str(self.definition), self.id_type)
+        memo = _Memo(self)
         for rows in portions(batches, "text", _PORTION_BYTES):
             data, text_offsets = raw_bytes(rows["text"])
             cuts = _word_offsets(data, text_offsets) if self.by_words else np.unique(text_offsets)
-            words = binary_column(data, cuts).dictionary_encode()
-            id_bytes, word_ends = raw_bytes(memo.ids(words.dictionary).take(words.indices))
+            id_bytes, word_ends = raw_bytes(memo.ids(binary_column(data, cuts).view(pa.string())))
             ids = id_bytes.view(self.id_type)
             ends = word_ends[np.searchsorted(cuts, text_offsets)] // ids.itemsize
             yield rows, np.insert(ids, ends[1:], self.end_id), np.diff(ends) + 1
 
 
 class _Memo:
-    """The ids of the words that a task has met. When it is full, it starts afresh."""
-
-    def __init__(self, tokenizer: Tokenizer, id_type: str):
-        self._tokenizer, self._id_type = tokenizer, id_type
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
-
-    def ids(self, distinct_words: pa.Array, words_at_once: int = 1024) -> pa.Array:
-        if self._size > _MEMO_BYTES:
-            self._known, self._size = {}, 0
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        found = np.array(list(map(self._known.get, words)), object)
-        missing = np.flatnonzero(np.equal(found, None))
-        for first in range(0, len(missing), words_at_once):
-            some = missing[first : first + words_at_once]
-            found[some] = self._learn(words[some])
-        return pa.array(found, pa.large_binary())
-
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        encoded = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        ids = np.array([each for encoding in encoded for each in encoding.ids], self._id_type)
-        learnt = binary_column(ids, offsets_of(list(map(len, encoded)))).to_numpy(zero_copy_only=False)
-        self._known.update(zip(words, learnt, strict=True))
-        self._size += ids.nbytes + sum(map(len, words)) + _MEMO_ENTRY_BYTES * len(words)
-        return learnt
+    """The ids of the words that a task has met. When it is full, it keeps the earliest, which are the most common."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary, self._tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = coded.dictionary[len(self._words) :]
+        ids = pa.concat_arrays([self._ids, *(self._learn(new[at : at + 4096]) for at in range(0, len(new), 4096))])
+        found = ids.take(coded.indices[len(self._words) :])
+        kept = np.searchsorted(raw_bytes(coded.dictionary)[1] + raw_bytes(ids)[1], _MEMO_BYTES) - 1
+        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
+        return found
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._vocabulary.by_words
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, self._spelt(words.filter(plain))):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        for encoding in self._tokenizer.encode_batch_fast(words.filter(~plain).to_pylist(), add_special_tokens=False):
+            ids += encoding.ids
+            offsets.append(len(ids))
+        learnt = binary_column(np.array(ids, self._vocabulary.id_type), np.array(offsets))
+        return learnt.take(np.argsort(np.argsort(~plain, kind="stable")))
+
+    def _spelt(self, plain_words: pa.Array) -> list[str]:
+        """Plain words as the steps ahead of the model would leave them."""
+        if self._vocabulary.uncased:
+            plain_words = pc.utf8_lower(pc.ascii_ltrim(plain_words, " "))
+        data, offsets = raw_bytes(plain_words)
+        return np.insert(_byte_alphabet()[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le").split(" ")[:-1]

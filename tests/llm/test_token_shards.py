@@ -12,14 +12,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmetrics.llm import queries
+from shelfmetrics.llm import queries, tokens
 from shelfmetrics.llm.rans import FrequencyTable
 from shelfmetrics.llm.token_shards import Shard, read_token_shards, write_token_shards
 from shelfmetrics.llm.tokens import Vocabulary
 from tests.llm.support import plain_ids, sample_rows
 from tests.support.results import rows
 
-FRAGMENTS = [*" \n\t\r.,'<aZ7éΣ\u0301\xa0\u2003\u3000\x85\x1c中😀", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'<aZ7éÀíß×Σ\u0301\xa0\u2003\u3000\x85\x1c中😀", "  ", "'s", "'ll", "word", "<|endoftext|>"]
 
 
 def encoded(vocabulary, texts) -> list[list[int]]:
@@ -29,7 +29,9 @@ def encoded(vocabulary, texts) -> list[list[int]]:
 
 
 @pytest.mark.parametrize("name", ["byte_vocabulary", "word_vocabulary"])
-def test_encoding_word_by_word_equals_encoding_whole_texts(request, name):
+def test_encoding_word_by_word_equals_encoding_whole_texts(request, monkeypatch, name):
+    monkeypatch.setattr(tokens, "_PORTION_BYTES", 50_000)
+    monkeypatch.setattr(tokens, "_MEMO_BYTES", 150_000)
     vocabulary, chance = request.getfixturevalue(name), np.random.default_rng(0)
     texts = [None, "", *("".join(chance.choice(FRAGMENTS, chance.integers(12))) for _ in range(20_000))]
     assert vocabulary.by_words
@@ -47,7 +49,9 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(byte_vocabulary, t
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.integers(0, 3) | st.integers(0, 100_000), min_size=1), st.integers(1, 40), st.sampled_from([64, 256]))
+@given(
+    st.lists(st.integers(0, 3) | st.integers(0, 100_000), min_size=1), st.integers(1, 40), st.sampled_from([64, 256])
+)
 def test_blocks_decode_together_and_alone(pattern, repeats, block_tokens):
     ids = np.array(pattern * repeats, np.uint32)
     table = FrequencyTable.of(ids)
@@ -86,7 +90,8 @@ def test_an_empty_table_gives_no_shards(spark, table, byte_vocabulary, tmp_path)
 
 def test_any_changed_byte_is_noticed_and_spares_other_blocks(table, byte_vocabulary, tmp_path):
     text = " ".join(str(number % 7) for number in range(200))
-    write_token_shards(table([(1, text)], "doc_id long, text string"), tmp_path / "out", byte_vocabulary, block_tokens=128)
+    documents = table([(1, text)], "doc_id long, text string")
+    write_token_shards(documents, tmp_path / "out", byte_vocabulary, block_tokens=128)
     content, (ids,) = next(tmp_path.glob("out/*.rans")).read_bytes(), plain_ids(byte_vocabulary, [text])
     assert Shard(io.BytesIO(content)).ids(120, 140).tolist() == ids[120:140]
     for place in range(0, len(content), 3):
