@@ -1,11 +1,11 @@
 """Parallel reads from the library system's relational database."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,16 @@ from shelfmetrics.sources.tables import SourceTables
 
 _RANGES_PER_READER = 8
 
+# Databases have no hash function in common, so each type gives a small whole number in its own way.
+_NUMBER_FROM = {
+    T.IntegralType: "ABS(MOD({column}, 8191))",
+    T.TimestampType | T.TimestampNTZType: "CAST(61 * {{fn MINUTE({column})}} + {{fn SECOND({column})}} AS INTEGER)",
+    T.StringType | T.VarcharType: "LENGTH({column})",
+}
+
+# The lowest key of a range, its highest key and its number of rows.
+KeyRange = tuple[int, int, int]
+
 
 def _decoded(rows: DataFrame, table: str) -> DataFrame:
     """Parse the lists and maps that the database serves as JSON text, since JDBC has no map type."""
@@ -32,6 +42,39 @@ def _decoded(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumns(nested)
 
 
+def _even_spans(key: str, counts: Sequence[KeyRange], readers: int) -> list[str]:
+    """Conditions for up to so many spans of about equally many rows, which touch and are open at both ends."""
+    share = math.ceil(sum(rows for _, _, rows in counts) / readers)
+    cuts, seen = [], 0
+    for low, _, rows in counts:
+        if seen >= share * (len(cuts) + 1):
+            cuts.append(low)
+        seen += rows
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+    return [f"{key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]
+
+
+def _reader_shares(key: str, others: Sequence[T.StructField], counts: Sequence[KeyRange], readers: int) -> list[str]:
+    """One condition for each reader: a span of the ordinary keys, and a part of the rows with a hot or null key."""
+    crowd = max(1, sum(rows for _, _, rows in counts) / readers / 2)
+    hot = [low for low, high, rows in counts if low == high and rows > crowd]
+    crowded = " OR ".join([f"{key} IS NULL", *(f"{key} = {value}" for value in hot)])
+    numbers = [
+        f"COALESCE({number}, 0)".format(column=f'"{column.name}"')
+        for column in others
+        for kind, number in _NUMBER_FROM.items()
+        if isinstance(column.dataType, kind)
+    ]
+    part = f"MOD({' + '.join(numbers) or 0}, {readers})"
+    spans = _even_spans(key, [each for each in counts if each[0] not in hot], readers)
+    return [
+        f"({span} AND NOT ({crowded})) OR (({crowded}) AND {part} = {reader})"
+        for reader, span in zip_longest(range(readers), spans, fillvalue="1 = 0")
+    ]
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC source that all executors reach. The address and properties are never shown or logged.
@@ -57,37 +100,37 @@ class Database:
         properties = {**self.properties, "fetchsize": str(self.page_size)}
         return spark.read.jdbc(self.url, relation, predicates=predicates, properties=properties)
 
-    def _boundaries(self, spark: SparkSession, relation: str, key: str, condition: str) -> list[int]:
-        """Keys that cut the wanted rows into about equal shares, one for each reader.
+    def _key_counts(self, spark: SparkSession, relation: str, key: str, condition: str) -> list[KeyRange]:
+        """The wanted rows in ascending ranges, each a single key or at most half of a reader's share.
 
         Equal id ranges would leave one reader with nearly everything when ids have wide gaps. So
         the database counts the rows in a few ranges, and again within any range that is too full.
         """
 
-        def ranges(where: str, bucket: str) -> list[tuple[int, int, int]]:
+        def ranges(where: str, bucket: str) -> list[KeyRange]:
             keys = f"SELECT {key} AS k, {bucket} AS b FROM {relation} WHERE {condition} AND {where}"
             counts = f"(SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM ({keys}) t GROUP BY b) c"
             return sorted(tuple(map(int, row)) for row in self._query(spark, counts).collect())
 
         pending = ranges(f"{key} IS NOT NULL", "0")
         share = math.ceil(sum(rows for _, _, rows in pending) / self.readers)
-        boundaries, seen = [], 0
+        counts = []
         while pending:
             low, high, rows = pending.pop(0)
             if rows > share / 2 and low < high:
                 width = (high - low) // (self.readers * _RANGES_PER_READER) + 1
                 pending[:0] = ranges(f"{key} BETWEEN {low} AND {high}", f"{key} - MOD({key}, {width})")
-                continue
-            if seen >= share * (len(boundaries) + 1):
-                boundaries.append(low)
-            seen += rows
-        return boundaries
+            else:
+                counts.append((low, high, rows))
+        return counts
 
     def read(self, spark: SparkSession, table: str, changed: tuple[str, datetime] | None = None) -> DataFrame:
         """A table in its declared schema; with ``changed``, only the rows whose column is after a time.
 
-        The readers' ranges of the table's first column touch and are open at both ends, so every
-        row is read exactly once. Filters and column choices are passed on to the database.
+        The readers divide the range of the table's first column. Rows where that is null, or has a value
+        that would fill half a reader, are dealt among all readers by their other columns. So every row is
+        read exactly once, unless what places it is edited during the read. Filters and column choices are
+        passed on to the database.
         """
         relation = self.relations.get(table, table)
         stored = _decoded(self._query(spark, relation), table).schema
@@ -98,11 +141,11 @@ class Database:
         if changed:
             column, since = changed
             condition = f"{quoted[column]} > '{as_utc(since).replace(tzinfo=None).isoformat(' ')}'"
-        cuts = self._boundaries(spark, relation, key, condition) if self.readers > 1 else []
         predicates = None
-        if cuts:
-            inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-            predicates = [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+        if self.readers > 1:
+            others = [each for each in stored if each.name.lower() in schema.names[1:]]
+            counts = self._key_counts(spark, relation, key, condition)
+            predicates = _reader_shares(key, others, counts, self.readers)
         declared = [F.col(each.name).cast(each.dataType).alias(each.name) for each in schema]
         rows = _decoded(self._query(spark, relation, predicates), table).select(declared)
         return rows.where(F.col(column) > instant(since)) if changed else rows

@@ -1,7 +1,7 @@
 """Opening source tables from Parquet and from a database."""
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -81,6 +81,22 @@ def test_readers_share_the_rows_despite_wide_gaps_in_the_ids(spark, loans):
     assert len(shares) == 4 and sum(shares) == 492 and max(shares) <= 1.5 * 123
 
 
+@pytest.mark.parametrize("hot", [7, None])
+def test_readers_share_the_events_of_one_busy_card(spark, make_tables, hot):
+    events = [(hot if n % 3 else n, at("2025-01-01") + timedelta(seconds=7 * n)) for n in range(600)]
+    activity = make_tables(patron_activity=[*events, (hot, None), (hot, None)]).patron_activity
+    read = Database(embedded_database(patron_activity=activity), readers=4).read(spark, "patron_activity")
+    shares = [count for _, count in rows(read.groupBy(F.spark_partition_id()).count())]
+    assert rows(read) == rows(activity) and max(shares) <= 1.3 * 150
+
+
+def test_readers_share_a_table_with_a_single_key(spark, make_tables):
+    fields = make_tables(bib_field=[(-3, "505", None, "x" * n) for n in range(200)]).bib_field
+    read = Database(embedded_database(bib_field=fields), readers=4).read(spark, "bib_field")
+    shares = [count for _, count in rows(read.groupBy(F.spark_partition_id()).count())]
+    assert rows(read) == rows(fields) and shares == [50] * 4
+
+
 def test_rows_without_a_key_are_read_too(spark, make_tables):
     activity = make_tables(patron_activity=[(n or None, at("2025-01-01")) for n in range(20)]).patron_activity
     database = Database(embedded_database(patron_activity=activity), readers=3)
