@@ -1,11 +1,16 @@
 """Made-up texts, and plain single-machine versions of what the operators compute."""
 
+import hashlib
 import random
 import re
+from collections import defaultdict
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
+from shelfmetrics.llm.edit_scripts import Costs
+
 
 def words_of(text: str | None) -> list[str]:
     lowered = re.sub("[A-Z]", lambda found: found[0].lower(), text or "")
@@ -43,3 +48,59 @@ def smallest_reachable(ids: list[int], links) -> list[int]:
 
 def sample_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def plain_script(turns: list[tuple[str | None, str]], costs: Costs = Costs()) -> tuple[int, str, str]:
+    """The cost, edits and resulting initials for turns with a fault and an initial, going one turn at a time."""
+
+    def extended(ways: dict, options: list[tuple[int, str, str]]) -> dict:
+        best = {}
+        for last, (cost, script, initials) in ways.items():
+            for price, edit, added in options:
+                if not added or last + added in ("s", "u", "su", "ua", "au"):
+                    way = cost + price, script + edit, initials + added
+                    best[added or last] = min(way, best.get(added or last, way))
+        return best
+
+    def after(ways: dict, options: list[tuple[int, str, str]]) -> dict:
+        best = {}
+        for _ in range(3):
+            for last, way in extended(ways, options).items():
+                best[last] = min(way, best.get(last, way))
+            ways = extended(ways, [(costs.insert, "I", role) for role in "ua"])
+        return best
+
+    ways = {"": (0, "", "")}
+    for fault, initial in turns:
+        extra = costs.truncated * (fault == "truncated")
+        kept = [(extra, "K", initial or "?"), *((costs.rerole + extra, "R", role) for role in "ua")]
+        ways = after(ways, [(costs.delete, "D", ""), *([] if fault in ("blank", "duplicate") else kept)])
+    return min(way for last, way in after(ways, [(0, "", "")]).items() if last in ("", "a"))
+
+
+def plain_repairs(turns: list[tuple]) -> set[tuple]:
+    """The findings, audit and digest of each conversation, from rows of its id, a turn number, a role and a text."""
+    conversations, results = defaultdict(list), set()
+    for conv_id, turn, role, text in turns:
+        conversations[conv_id].append((turn is not None, turn, role or "", text or ""))
+    for conv_id, own in conversations.items():
+        messages, faults, seen = [row[2:] for row in sorted(own)], [], set()
+        for role, text in messages:
+            last = text.rstrip(" \t\n\x0b\x0c\r")[-1:]
+            tests = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+            faults.append(next((fault for fault, applies in tests.items() if applies), None))
+            seen.add((role, text))
+        initials = [role[:1] for role, _ in messages]
+        cost, script, new_initials = plain_script(list(zip(faults, initials, strict=True)))
+        lines, remaining = [], iter(messages)
+        for edit in script:
+            role, text = (None, "") if edit == "I" else next(remaining)
+            if edit != "D":
+                given = role if edit == "K" else {"u": "user", "a": "assistant"}[new_initials[len(lines)]]
+                lines.append(f"{given}:{text}")
+        numbers = {turn for numbered, turn, *_ in own if numbered}
+        gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+        illegal = sum(a + b not in ("su", "ua", "au") for a, b in pairwise(initials))
+        digest = hashlib.sha256("\n".join(lines).encode()).hexdigest()
+        results.add((conv_id, gaps, *map(faults.count, tests), illegal, cost, script, digest))
+    return results
