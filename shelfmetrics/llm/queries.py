@@ -7,6 +7,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmetrics.llm.bpe import Codec, decode, encode
 from shelfmetrics.llm.cross_polytope import near_duplicates
 from shelfmetrics.llm.jaccard import JaccardJoin
 from shelfmetrics.llm.language import LanguageModel
@@ -29,9 +30,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.json")
+
+
 def vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """A tokenizer from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return Vocabulary.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.json"), END_ID)
+    """The tokenizer in a ``tokenizer_file``, with the standard end id."""
+    return Vocabulary.from_file(tokenizer_file(name, folder), END_ID)
 
 
 def held_out(folds: int) -> Column:
@@ -108,3 +114,11 @@ def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a Pitman-Yor model of six sevenths of the corpus."""
     scores = PitmanYor().score(read(spark, folder, "documents"), in_training=~held_out(7))
     return scores.withColumn("in_training", ~F.col("in_training")).withColumnRenamed("in_training", "held_out")
+
+
+def bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every text and decode it again; returns its number of tokens and the digests of both forms."""
+    codec = Codec.from_file(tokenizer_file("word_bpe_49k"))
+    return decode(encode(read(spark, folder, "documents"), codec), codec).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )

@@ -20,7 +20,7 @@ _MEMO_BYTES = 16 * 2**20
 # The rule by which word-level vocabularies split a text; it drops all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Two common series of steps ahead of the model, neither of which looks across the cuts of ``_word_offsets``.
+# Two common series of steps ahead of the model, neither of which looks across the cuts of ``word_offsets``.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _CASED_STEPS = [{**_BYTE_LEVEL, "use_regex": True}]
 _UNCASED_STEPS = [
@@ -52,13 +52,13 @@ def _encodes_words_apart(definition: dict) -> bool:
     )
 
 
-def _byte_alphabet() -> np.ndarray:
+def byte_alphabet() -> np.ndarray:
     """How byte-level models spell each byte: a visible one as itself, the others as the characters from U+0100."""
     hidden = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
     return np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, before the last blank ahead of a word and after a line end, and before a stop or comma."""
     starts_word = np.ones(256, bool)
     starts_word[list(_NO_WORD_STARTS)] = False
@@ -103,7 +103,7 @@ class Vocabulary:
         memo = _Memo(self)
         for rows in portions(batches, "text", _PORTION_BYTES):
             data, text_offsets = raw_bytes(rows["text"])
-            cuts = _word_offsets(data, text_offsets) if self.by_words else np.unique(text_offsets)
+            cuts = word_offsets(data, text_offsets) if self.by_words else np.unique(text_offsets)
             id_bytes, word_ends = raw_bytes(memo.ids(binary_column(data, cuts).view(pa.string())))
             ids = id_bytes.view(self.id_type)
             ends = word_ends[np.searchsorted(cuts, text_offsets)] // ids.itemsize
@@ -143,4 +143,4 @@ class _Memo:
         if self._vocabulary.uncased:
             plain_words = pc.utf8_lower(pc.ascii_ltrim(plain_words, " "))
         data, offsets = raw_bytes(plain_words)
-        return np.insert(_byte_alphabet()[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le").split(" ")[:-1]
+        return np.insert(byte_alphabet()[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le").split(" ")[:-1]
