@@ -16,6 +16,9 @@ _CODE_POINTS = 0x30000
 _FIRST_SYLLABLE = 0xAC00
 _INITIALS, _VOWELS, _FINALS = (0x1100, 19), (0x1161, 21), (0x11A8, 27)
 
+# The first of a long run of printable characters, which stand in for numbers.
+_FIRST_NUMBER = 0x4E00
+
 
 def _literal(text: str) -> str:
     return "'" + re.sub(r"[\x00-\x1f$'\\]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
@@ -39,25 +42,32 @@ def _character_class(codes: list[int]) -> str:
 
 
 def _expanded_sql(text: str) -> str:
-    """Spell out the rare characters that stand for several, such as ligatures and Hangul syllables."""
+    """Spell out the rare characters that stand for several, such as ligatures and Hangul syllables.
+
+    The text is cut before each of these, and ``translate``, which keeps a hash table, turns each into the
+    number of its spelling. So the cost is one lookup for each such character, and none for the others.
+    """
 
     def jamo(kind: tuple[int, int], index: str, length: str = "1") -> str:
         return f"substring('{''.join(chr(kind[0] + n) for n in range(kind[1]))}', int({index}), {length})"
 
     longer = {character: spelling for character, spelling in _spellings().items() if len(spelling) > 1}
-    table = _literal("".join(f"\t{character}{spelling}" for character, spelling in longer.items()))
-    syllable, endings = f"(ascii(glyph) - {_FIRST_SYLLABLE})", _FINALS[1] + 1
+    numbers = "".join(chr(_FIRST_NUMBER + n) for n in range(len(longer)))
+    number = f"ascii(translate(left(piece, 1), {_literal(''.join(longer))}, '{numbers}')) - {_FIRST_NUMBER}"
+    spellings = _literal("\t".join(longer.values()))
+    syllable, endings = f"(ascii(piece) - {_FIRST_SYLLABLE})", _FINALS[1] + 1
     last_syllable = _FIRST_SYLLABLE + _INITIALS[1] * _VOWELS[1] * endings - 1
     affected = f"{chr(_FIRST_SYLLABLE)}-{chr(last_syllable)}{_character_class([*map(ord, longer)])}"
     spelt = rf"""CASE
-        WHEN ascii(glyph) < 128 THEN glyph
-        WHEN ascii(glyph) >= {_FIRST_SYLLABLE} AND ascii(glyph) <= {last_syllable}
+        WHEN place = 0 THEN ''
+        WHEN ascii(piece) >= {_FIRST_SYLLABLE} AND ascii(piece) <= {last_syllable}
             THEN {jamo(_INITIALS, f"1 + {syllable} DIV {_VOWELS[1] * endings}")}
                 || {jamo(_VOWELS, f"1 + {syllable} DIV {endings} % {_VOWELS[1]}")}
                 || {jamo(_FINALS, f"{syllable} % {endings}", f"least({syllable} % {endings}, 1)")}
-        ELSE coalesce(substring_index(get(split({table}, '\t' || glyph, 2), 1), '\t', 1), glyph)
+        ELSE get(split({spellings}, '\t'), {number})
     END"""
-    each = f"array_join(transform(regexp_extract_all({text}, '(?s).', 0), glyph -> {spelt}), '')"
+    pieces = rf"regexp_extract_all(' ' || {text}, r'(?s).(?:\p{{ASCII}}++|[^{affected}])*+', 0)"
+    each = f"array_join(transform({pieces}, (piece, place) -> {spelt} || substring(piece, 2)), '')"
     return rf"if({text} RLIKE r'(?=\P{{ASCII}})[{affected}]', {each}, {text})"
 
 

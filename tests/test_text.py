@@ -1,5 +1,6 @@
 """The comparison form, bracketed lists, shelf marks and times."""
 
+import time
 import unicodedata
 from datetime import date, datetime, timedelta, timezone
 
@@ -56,6 +57,18 @@ def test_normalising_twice_changes_nothing(spark, values):
     assert apply(spark, text.normalized("value"), "string", once) == once
 
 
+def test_ligatures_cost_little_more_than_accents(spark):
+    def seconds(title: str) -> float:
+        values = spark.range(0, 40_000, 1, 1).select(F.concat(F.lit(title), "id").alias("value"))
+        start = time.perf_counter()
+        values.select(text.normalized("value")).write.format("noop").mode("append").save()
+        return time.perf_counter() - start
+
+    titles = ["Les difficultés de la fin d'été, définies ici ", "Les diﬃcultés de la ﬁn d'été, déﬁnies ici "]
+    accents, ligatures = map(min, zip(*([*map(seconds, titles)] for _ in range(4)), strict=True))
+    assert ligatures < 3 * accents
+
+
 def test_rendered_lists(spark):
     lists = [None, [], ["a", None], ["12X (pbk.)", "3-4", "3-4"], ["?"]]
     rendered = [None, "", None, '["12x pbk","3 4","3 4"]', '[""]']
