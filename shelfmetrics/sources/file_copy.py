@@ -21,7 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BUFFER_BYTES = 8 << 20
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's view of a Hadoop address; the two differ only in what they call S3."""
     scheme, _, rest = uri.partition(":")
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
@@ -34,7 +34,7 @@ def _listed(folder: Folder) -> DataFrame:
 
 def _contents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
     """For each listed file, its path within the folder and its bytes in chunks."""
-    system, root = _locate(folder)
+    system, root = locate(folder)
     for batch in batches:
         for file in batch["file"].to_pylist():
             path = unquote(urlsplit(file).path).removeprefix(unquote(urlsplit(folder).path)).lstrip("/")
@@ -43,7 +43,7 @@ def _contents(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[
 
 
 def _copy_files(source: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _locate(target)
+    system, root = locate(target)
     for path, chunks in _contents(source, batches):
         folder = f"{root}/{path}".rpartition("/")[0]
         system.create_dir(folder)

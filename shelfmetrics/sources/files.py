@@ -61,6 +61,11 @@ class Folder:
         with self._opened() as (system, path):
             return system.makeQualified(path).toUri().toASCIIString()
 
+    def absolute(self) -> "Folder":
+        """The same folder by a path that does not depend on the working directory."""
+        with self._opened() as (system, path):
+            return Folder(self.spark, system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         with self._opened() as (system, path):
@@ -79,8 +84,8 @@ class Folder:
             if not system.mkdirs(path):
                 raise OSError(f"cannot create {self}")
 
-    def move_to(self, target: "Folder") -> None:
-        """Rename in one step. An existing target is never replaced."""
+    def move_to(self, target: "Folder", overwrite: bool = False) -> None:
+        """Rename in one step. An existing target is an error, unless this new version is to ``overwrite`` it."""
         jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
         with self._opened() as (system, source):
             destination = _hadoop_class(jvm, "Path")(str(target))
@@ -89,10 +94,12 @@ class Folder:
                 _move_local_folder(*(system.pathToFile(path).getPath() for path in (source, destination)))
                 return
             context = _hadoop_class(jvm, "FileContext").getFileContext(system.getUri(), system.getConf())
-            context.rename(source, destination, gateway.new_array(_hadoop_class(jvm, "Options$Rename"), 0))
+            options = gateway.new_array(_hadoop_class(jvm, "Options$Rename"), 1)
+            options[0] = _hadoop_class(jvm, "Options$Rename").valueOf("OVERWRITE" if overwrite else "NONE")
+            context.rename(source, destination, options)
 
-    def write_text(self, name: str, text: str) -> None:
-        """Add a small UTF-8 file, which appears whole or not at all."""
+    def write_text(self, name: str, text: str, overwrite: bool = False) -> None:
+        """Add a small UTF-8 file or a new version of it, which appears whole or not at all."""
         draft = self / f"_{name}.{uuid.uuid4().hex}"
         with draft._opened() as (system, path):
             stream = system.create(path, False)
@@ -100,7 +107,7 @@ class Folder:
                 stream.write(text.encode())
             finally:
                 stream.close()
-        draft.move_to(self / name)
+        draft.move_to(self / name, overwrite)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
