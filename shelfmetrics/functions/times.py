@@ -56,6 +56,20 @@ def utc_year(column: str) -> Column:
     return F.year(utc_date(column))
 
 
+def utc_month(column: str) -> Column:
+    """The UTC month of a timestamp as a number, such as 202509."""
+    return utc_year(column) * 100 + F.month(utc_date(column))
+
+
+def _in_utc(column: str) -> str:
+    return f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
+def local_year(column: str, zone: str) -> Column:
+    """The year of a timestamp in a time zone."""
+    return F.year(F.convert_timezone(F.lit("UTC"), F.lit(zone), F.expr(_in_utc(column))))
+
+
 def in_year_sql(time: str, clock: datetime, years_back: int = 0) -> str:
     """Whether a timestamp lies in a calendar year of the clock's own zone, as a range test without calendar work."""
     year = clock.year - years_back
@@ -75,7 +89,7 @@ def micros_between(start: str, end: str) -> Column:
 
 def timestamp_text(column: str, zone: str = "UTC") -> Column:
     """A timestamp as delivered, such as ``2025-01-31 04:20:30.12-06``: fraction and offset lack trailing zeros."""
-    in_utc = f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    in_utc = _in_utc(column)
     if zone == "UTC":
         return F.expr(f"string({in_utc}) || '+00'")
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.expr(in_utc))

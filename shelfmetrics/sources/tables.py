@@ -2,16 +2,22 @@
 
 import os
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfmetrics.functions.times import as_utc
 from shelfmetrics.operators.org_tree import OrgTree
 from shelfmetrics.sources.schemas import TABLE_SCHEMAS, checked_schema
 
+# The column by which loans are partitioned where they are stored by month, with values such as 202509.
+MONTH = "start_month"
+
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
     """The layout in the Parquet footer. A single local file needs no Spark job for that."""
@@ -31,6 +37,38 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
+@dataclass(frozen=True)
+class BucketedLoans:
+    """Loans in buckets by one key. Those of the few ``crowded_keys``, which would overfill a bucket, lie apart."""
+
+    ordinary: DataFrame
+    crowded: DataFrame | None
+    crowded_keys: Sequence[int]
+
+    @property
+    def parts(self) -> list[DataFrame]:
+        """The ordinary loans, and the crowded ones if there are any."""
+        return [self.ordinary, self.crowded] if self.crowded_keys else [self.ordinary]
+
+    def cut(self, keep: Callable[[DataFrame], DataFrame]) -> "BucketedLoans":
+        """The loans that ``keep`` leaves of either part."""
+        return BucketedLoans(keep(self.ordinary), keep(self.crowded) if self.crowded_keys else None, self.crowded_keys)
+
+
+@dataclass(frozen=True)
+class Shortcuts:
+    """Cheaper ways to what the loan history says, which the operators take where a source has them.
+
+    ``by_month`` is all loans, partitioned by ``MONTH``. ``by_key`` has them in buckets, and ``usage`` their ready
+    figures with the years of ``usage_zone``; both by ``target_copy``, ``usr`` or each of the two.
+    """
+
+    by_month: DataFrame | None = None
+    by_key: Mapping[str, BucketedLoans] = field(default_factory=dict)
+    usage: Mapping[str, DataFrame] = field(default_factory=dict)
+    usage_zone: str = "UTC"
+
+
 class SourceTables:
     """The source tables as attributes (``tables.circulation``), and their branch tree.
 
@@ -43,9 +81,11 @@ class SourceTables:
         load: Callable[[str], DataFrame],
         tree: OrgTree | None = None,
         several_parts: bool = False,
+        shortcuts: Shortcuts | None = None,
     ):
         self.spark = spark
         self.several_parts = several_parts
+        self.shortcuts = shortcuts or Shortcuts()
         self.tree = tree or OrgTree(lambda: self.org_unit)
         self._load = load
         self._opened: dict[str, DataFrame] = {}
@@ -63,13 +103,37 @@ class SourceTables:
             return self._opened[table]
 
     def replace(self, **tables: DataFrame) -> "SourceTables":
-        """The same source with some tables swapped, for instance for a part of their rows."""
+        """The same source with some tables swapped. Whatever was derived from the old ones is dropped."""
         tree = None if "org_unit" in tables else self.tree
+        shortcuts = None if tables.keys() & {"circulation", "patron"} else self.shortcuts
 
         def load(table: str) -> DataFrame:
             return tables[table] if table in tables else self[table]
 
-        return SourceTables(self.spark, load, tree, self.several_parts)
+        return SourceTables(self.spark, load, tree, self.several_parts, shortcuts)
+
+    def with_shortcuts(self, **shortcuts: object) -> "SourceTables":
+        """The same source with some of its ``Shortcuts`` set."""
+        changed = replace(self.shortcuts, **shortcuts)
+        return SourceTables(self.spark, self.__getitem__, self.tree, self.several_parts, changed)
+
+    def cut(self, table: str, key: str, keep: Callable[[DataFrame], DataFrame]) -> "SourceTables":
+        """The source with the rows that ``keep`` leaves of a table, going by ``key``. Shortcuts by that key stay."""
+        smaller, known = self.replace(**{table: keep(self[table])}), self.shortcuts
+        if table != "circulation":
+            return smaller
+        return smaller.with_shortcuts(
+            by_key={key: known.by_key[key].cut(keep)} if key in known.by_key else {},
+            usage={key: keep(known.usage[key])} if key in known.usage else {},
+            usage_zone=known.usage_zone,
+        )
+
+    def lent_since(self, moment: datetime) -> "SourceTables":
+        """The source with at least the loans begun since then: without earlier months, where it can skip these."""
+        if self.shortcuts.by_month is None:
+            return self
+        recent = self.shortcuts.by_month.where(f"{MONTH} >= {as_utc(moment):%Y%m}")
+        return self.replace(circulation=recent.drop(MONTH))
 
 
 def open_tables(spark: SparkSession, folder: str) -> SourceTables:
