@@ -105,7 +105,7 @@ def usage_segments(tables: SourceTables, as_of: datetime, segments: int = 5) ->
     these however many patrons there are.
     """
     patrons = tables.patron.where("NOT deleted").selectExpr("id AS patronid")
-    counted = with_patron_loans(patrons, tables.circulation, as_of).select("patronid", *PATRON_COUNT_COLUMNS)
+    counted = with_patron_loans(patrons, tables, as_of).select("patronid", *PATRON_COUNT_COLUMNS)
     counted = pin(counted).frame
     point = array_to_vector(F.array(*map(F.log1p, PATRON_COUNT_COLUMNS)))
     points = pin(counted.groupBy(PATRON_COUNT_COLUMNS).count().withColumn("features", point))

@@ -89,6 +89,9 @@ def changed_items(tables: SourceTables, selection: Selection) -> DataFrame:
 
 def changed_loans(tables: SourceTables, selection: Selection) -> DataFrame:
     """New loans of live items owned in scope, wherever they were lent. A return is not a change."""
+    earliest = min(cutoff.limit(of_loan=True) for cutoff in selection.cutoffs)
+    if earliest > BEGINNING:
+        tables = tables.lent_since(earliest)
     return live_loans(selection.owned(tables), "scope").where(selection.recent("xact_start", of_loan=True))
 
 

@@ -11,6 +11,7 @@ closed, and last year's loan count repeats this year's.
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,11 @@ from shelfmetrics.functions.times import instant
 from shelfmetrics.operators import catalog, changes, usage
 from shelfmetrics.operators.changes import Selection
 from shelfmetrics.operators.holdings import live_items, live_loans
-from shelfmetrics.operators.holds import Bridges, with_demand
-from shelfmetrics.operators.joins import lookup, pin, union_all
+from shelfmetrics.operators.holds import with_demand
+from shelfmetrics.operators.joins import Pinned, lookup, pin, union_all
 from shelfmetrics.operators.labels import with_branch, with_call_number, with_label
 from shelfmetrics.sources.tables import SourceTables
 
-_Narrow = Callable[[SourceTables, DataFrame, datetime], tuple[SourceTables, DataFrame]]
-
 
 def _describe_bibs(tables: SourceTables, bibs: DataFrame, as_of: datetime, literal: bool) -> DataFrame:
     titles = catalog.with_isbn(catalog.described(tables.bib_record), tables.bib_field, not literal)
@@ -36,7 +35,7 @@ def _describe_bibs(tables: SourceTables, bibs: DataFrame, as_of: datetime, liter
 
 def _describe_items(tables: SourceTables, items: DataFrame, as_of: datetime, literal: bool) -> DataFrame:
     titles = catalog.with_isbn(catalog.with_upc(tables.bib_record), tables.bib_field, not literal)
-    items = usage.with_item_usage(items, tables.circulation, as_of)
+    items = usage.with_item_usage(items, tables, as_of)
     items = lookup(items, titles.selectExpr("id AS bibid", "isbn", "upc"), "bibid", "left")
     # Labels come last, so that the shuffles above move codes rather than text.
     items = with_branch(tables, items, "circ_lib", "branch_location")
@@ -55,14 +54,15 @@ def _describe_items(tables: SourceTables, items: DataFrame, as_of: datetime, lit
 
 def describe_loans(tables: SourceTables, loans: DataFrame) -> DataFrame:
     """Add the exported columns to loans of live items. They depend on neither the clock nor the mode."""
-    loans = lookup(loans, tables.patron.selectExpr("id AS usr", "id AS patron_id"), "usr", "left")
+    if "patron_id" not in loans.columns:
+        loans = lookup(loans, tables.patron.selectExpr("id AS usr", "id AS patron_id"), "usr", "left")
     loans = with_branch(tables, loans, "circ_lib", "checkout_branch")
     return loans.withColumnsRenamed({"xact_start": "checkout_date", "checkin_time": "checkin_date"})
 
 
 def _describe_patrons(tables: SourceTables, patrons: DataFrame, as_of: datetime, literal: bool) -> DataFrame:
     patrons = (
-        usage.with_patron_loans(patrons, tables.circulation, as_of)
+        usage.with_patron_loans(patrons, tables, as_of)
         .join(usage.last_activity(tables.patron_activity), "patronid", "left")
         .join(usage.current_addresses(tables.patron_address), "patronid", "left")
         .withColumn("patron_status", usage.patron_status())
@@ -73,42 +73,19 @@ def _describe_patrons(tables: SourceTables, patrons: DataFrame, as_of: datetime,
     return with_branch(tables, patrons, "home_ou", "patron_branch")
 
 
-def describe_holds(
-    tables: SourceTables, holds: DataFrame, as_of: datetime, bridges: Bridges | None = None
-) -> DataFrame:
-    """Add the exported columns to holds."""
-    holds = with_branch(tables, with_demand(tables, holds, as_of, bridges), "pickup_lib", "branch")
+def _describe_holds(tables: SourceTables, holds: DataFrame, as_of: datetime, literal: bool) -> DataFrame:
+    holds = with_branch(tables, with_demand(tables, holds, as_of), "pickup_lib", "branch")
     return holds.withColumn("report_time", instant(as_of))
 
 
-def _narrow_by(**links: tuple[str, str]) -> _Narrow:
-    """Cut tables to the rows that some records link to; each link is the table's column and the record's.
-
-    The few ids of a routine diff filter the tables as they are scanned, so the loan history is not
-    shuffled. For many ids, aggregating a whole table is cheaper than matching it first. Catalogue
-    records are always matched first, because parsing them costs more than either.
-    """
-
-    def narrow(tables: SourceTables, records: DataFrame, as_of: datetime) -> tuple[SourceTables, DataFrame]:
-        pinned = pin(records)
-        needed = {
-            table: pinned.restrict(tables[table], *link)
-            for table, link in links.items()
-            if pinned.small or table == "bib_record"
-        }
-        return tables.replace(**needed), pinned.frame
-
-    return narrow
-
-
 @dataclass(frozen=True)
 class Dataset:
     """One exported dataset.
 
     ``schema`` is the layout of its files and ``key`` the source id that orders them. ``records``
     gives all source records, ``changed`` those of a selection, and ``describe`` adds the exported
-    columns to either. ``narrow`` comes before it where only some records are wanted, and cuts the
-    tables to what these need.
+    columns to either. Each of the ``links`` is a table that this reads, with its key and the record's
+    column that names the key.
     """
 
     name: str
@@ -117,7 +94,7 @@ class Dataset:
     records: Callable[[SourceTables], DataFrame]
     changed: Callable[[SourceTables, Selection], DataFrame]
     describe: Callable[[SourceTables, DataFrame, datetime, bool], DataFrame]
-    narrow: _Narrow = lambda tables, records, as_of: (tables, records)
+    links: tuple[tuple[str, str, str], ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -134,10 +111,32 @@ class Dataset:
         """The schema of ``keyed_columns``."""
         return self.schema if self.key in self.columns else f"{self.key} bigint, {self.schema}"
 
+    def narrowed(self, tables: SourceTables, records: Pinned) -> SourceTables:
+        """The tables, cut to the rows that some records link to.
+
+        The few ids of a routine diff filter the tables as they are scanned, so the loan history is not
+        shuffled. For many ids, aggregating a whole table is cheaper than matching it first. Catalogue
+        records are always matched first, because parsing them costs more than either.
+        """
+        for table, key, own_key in self.links:
+            if records.small or table == "bib_record":
+                tables = tables.cut(table, key, partial(records.restrict, key=key, own_key=own_key))
+        return tables
+
+    def describe_some(
+        self, tables: SourceTables, records: DataFrame | Pinned, as_of: datetime, literal: bool = False
+    ) -> DataFrame:
+        """Add the exported columns to some of the records, from no more of the tables than these need."""
+        if isinstance(records, DataFrame):
+            if not self.links:
+                return self.describe(tables, records, as_of, literal)
+            records = pin(records)
+        return self.describe(self.narrowed(tables, records), records.frame, as_of, literal)
+
     def extract_scopes(self, tables: SourceTables, selection: Selection, literal: bool = False) -> DataFrame:
         """The selected rows, typed, each with its ``scope`` and source id."""
-        needed, records = self.narrow(tables, self.changed(tables, selection), selection.as_of)
-        return self.describe(needed, records, selection.as_of, literal).select("scope", *self.keyed_columns)
+        rows = self.describe_some(tables, self.changed(tables, selection), selection.as_of, literal)
+        return rows.select("scope", *self.keyed_columns)
 
     def extract(self, tables: SourceTables, selection: Selection, literal: bool = False) -> DataFrame:
         """The selected rows of a single scope, typed, each with its source id."""
@@ -150,8 +149,7 @@ class Dataset:
     def by_ids(self, tables: SourceTables, ids: DataFrame, column: str, as_of: datetime) -> DataFrame:
         """One row for each row of ``ids``, repeats included; all details are null for an unusable id."""
         wanted = pin(ids.select(column).distinct())
-        needed, records = self.narrow(tables, wanted.restrict(self.records(tables), self.key, column), as_of)
-        rows = self.describe(needed, records, as_of, False)
+        rows = self.describe_some(tables, wanted.restrict(self.records(tables), self.key, column), as_of)
         details = [name for name in self.keyed_columns if name != column]
         return lookup(ids, rows.select(F.col(self.key).alias(column), *details), column, "left")
 
@@ -167,7 +165,7 @@ BIBS = Dataset(
     records=lambda tables: tables.bib_record.select("id"),
     changed=changes.changed_bibs,
     describe=_describe_bibs,
-    narrow=_narrow_by(bib_record=("id", "id"), bib_field=("record", "id")),
+    links=(("bib_record", "id", "id"), ("bib_field", "record", "id")),
 )
 ITEMS = Dataset(
     name="items",
@@ -181,7 +179,7 @@ ITEMS = Dataset(
     records=live_items,
     changed=changes.changed_items,
     describe=_describe_items,
-    narrow=_narrow_by(bib_record=("id", "bibid"), bib_field=("record", "bibid"), circulation=("target_copy", "copyid")),
+    links=(("bib_record", "id", "bibid"), ("bib_field", "record", "bibid"), ("circulation", "target_copy", "copyid")),
 )
 CIRCS = Dataset(
     name="circs",
@@ -206,9 +204,7 @@ PATRONS = Dataset(
     records=lambda tables: tables.patron.withColumnRenamed("id", "patronid"),
     changed=changes.changed_patrons,
     describe=_describe_patrons,
-    narrow=_narrow_by(
-        circulation=("usr", "patronid"), patron_activity=("usr", "patronid"), patron_address=("usr", "patronid")
-    ),
+    links=tuple((table, "usr", "patronid") for table in ("circulation", "patron_activity", "patron_address")),
 )
 HOLDS = Dataset(
     name="holds",
@@ -216,7 +212,7 @@ HOLDS = Dataset(
     schema="bibid bigint, branch string, current_request_count bigint, report_time timestamp",
     records=lambda tables: tables.hold_request.withColumnRenamed("id", "hold_id"),
     changed=changes.changed_holds,
-    describe=lambda tables, holds, as_of, literal: describe_holds(tables, holds, as_of),
+    describe=_describe_holds,
 )
 
 DATASETS = {dataset.name: dataset for dataset in (BIBS, ITEMS, CIRCS, PATRONS, HOLDS)}

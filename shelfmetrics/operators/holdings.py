@@ -1,12 +1,15 @@
 """Items in their volumes: the link from a physical copy to its title and its owner."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfmetrics.operators.joins import lookup
+from shelfmetrics.operators.joins import attach, broadcast_if_small, lookup
 from shelfmetrics.sources.tables import SourceTables
 
 LIVE = "NOT item_deleted AND NOT volume_deleted"
 
+_LOAN_NAMES = {"id": "circ_id", "target_copy": "copyid"}
+
 
 def placed_items(tables: SourceTables) -> DataFrame:
     """Every item whose volume exists, deleted or not, with the volume's columns."""
@@ -26,7 +29,7 @@ def live_items(tables: SourceTables) -> DataFrame:
 
 def loans(tables: SourceTables) -> DataFrame:
     """All loans, with their own id as ``circ_id`` and their item's as ``copyid``."""
-    return tables.circulation.withColumnsRenamed({"id": "circ_id", "target_copy": "copyid"})
+    return tables.circulation.withColumnsRenamed(_LOAN_NAMES)
 
 
 def title_loans(tables: SourceTables) -> DataFrame:
@@ -35,6 +38,16 @@ def title_loans(tables: SourceTables) -> DataFrame:
 
 
 def live_loans(tables: SourceTables, *item_columns: str) -> DataFrame:
-    """Loans of live items, with the item's ``barcode``, ``bibid`` and any further columns named."""
+    """Loans of live items, with the item's ``barcode``, ``bibid`` and any further columns named.
+
+    Loans that are stored in buckets by item stay where they are, and the items come to them.
+    """
     items = live_items(tables).select("copyid", "barcode", "bibid", *item_columns)
-    return lookup(loans(tables), items, "copyid")
+    stored = tables.shortcuts.by_key.get("target_copy")
+    if stored is None:
+        return lookup(loans(tables), items, "copyid")
+    ordinary = attach(stored.ordinary.withColumnsRenamed(_LOAN_NAMES), items, "copyid")
+    if not stored.crowded_keys:
+        return ordinary
+    hot_items = broadcast_if_small(items.where(F.col("copyid").isin(stored.crowded_keys)), len(stored.crowded_keys))
+    return ordinary.union(attach(stored.crowded.withColumnsRenamed(_LOAN_NAMES), hot_items, "copyid"))

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import instant
+from shelfmetrics.operators.bloom import KeyFilter
 from shelfmetrics.operators.joins import Pinned, broadcast_if_small, lookup, pin, union_all
 from shelfmetrics.operators.pools import pooled_totals
-from shelfmetrics.session import run_concurrently
 from shelfmetrics.sources.tables import SourceTables
 
 HOLD_KINDS = {"T": "title", "V": "volume", "C": "copy", "P": "part", "M": "metarecord"}
+DEMAND_BY_KIND = [f"sum(if(hold_type = '{letter}', waiting, 0)) AS {kind}_holds" for letter, kind in HOLD_KINDS.items()]
 
 # The title given to holds of any other type.
 NO_TITLE = -1
@@ -36,124 +37,138 @@ def home_works(metarecord_map: DataFrame) -> DataFrame:
     return metarecord_map.groupBy(F.col("source").alias("bibid")).agg(F.min("metarecord").alias("metarecord"))
 
 
-def item_targets(tables: SourceTables) -> DataFrame:
-    """Each ``hold_type`` and ``target`` by which a hold can point at an item, with the item's ``volume_id``."""
+def title_sql(reached: str) -> str:
+    """The title that a hold resolves to, given the smallest that its target leads to."""
+    return f"if(hold_type = 'T', target, if(hold_type IN {tuple(HOLD_KINDS)}, {reached}, {NO_TITLE}))"
+
+
+def _reached_items(tables: SourceTables, wanted: KeyFilter) -> DataFrame:
+    """Each wanted ``hold_type`` and ``target`` by which a hold can point at an item, with the item's ``volume_id``."""
     part = "NULL" if tables.several_parts else "part_id"
     ways = f"stack(3, 'C', id, 'V', call_number, 'P', {part}) AS (hold_type, target)"
     targets = tables.item_copy.selectExpr(ways, "call_number AS volume_id").where("target IS NOT NULL")
+    reached = wanted.sift(targets, *_TARGET)
     if not tables.several_parts:
-        return targets
-    filed = lookup(tables.item_part_map.withColumnRenamed("target_copy", "id"), tables.item_copy, "id")
-    return targets.union(filed.selectExpr("'P'", "part", "call_number"))
-
-
-def _reached_items(tables: SourceTables, wanted: Pinned) -> dict[str, DataFrame]:
-    if tables.several_parts:
-        tables = tables.replace(item_part_map=pin(_targeted(tables.item_part_map, "part", wanted, "P")).hinted())
-    items = pin(lookup(item_targets(tables), wanted.hinted(), _TARGET, "semi").distinct())
-    ids = items.frame.select("volume_id").union(wanted.frame.where("hold_type = 'V'").select("target"))
-    ids = broadcast_if_small(ids, items.rows + wanted.rows)
-    return {"items": items.frame, "volumes": pin(_volumes(tables).join(ids, "volume_id", "semi")).frame}
-
-
-def _reached_works(tables: SourceTables, wanted: Pinned) -> dict[str, DataFrame]:
-    """Follow the works on hold to their editions, on to all works of these, and to all filings of those titles."""
-    editions = pin(_targeted(tables.metarecord_map, "metarecord", wanted, "M"))
-    for link in ("source", "metarecord", "source"):
-        editions = pin(editions.restrict(tables.metarecord_map, link, link))
-    return {"editions": editions.frame}
-
+        return reached
+    filed = wanted.sift(tables.item_part_map.selectExpr("part", "target_copy AS id"), "part", "'P'")
+    items = KeyFilter.of(filed, "id").sift(tables.item_copy, "id")
+    return reached.union(lookup(filed, items, "id").selectExpr("'P'", "part", "call_number"))
+
+
+def _spans(tables: SourceTables, holds: DataFrame) -> DataFrame:
+    """What the holds lead to, as the ungrouped rows of all four parts of ``Bridges``, told apart by ``role``.
+
+    Each step filters the scan of the next, with a Bloom filter of the ids that it found. The few rows that pass
+    by chance are true links too, which no hold uses.
+    """
+    wanted, filings = KeyFilter.of(holds, *_TARGET), tables.metarecord_map
+    items = _reached_items(tables, wanted)
+    ids = (
+        items.selectExpr("volume_id AS id", "'volume' AS kind")
+        .union(holds.where("hold_type = 'V'").selectExpr("target", "'volume'"))
+        .union(wanted.sift(filings, "metarecord", "'M'").selectExpr("source", "'edition'"))
+    )
+    found = KeyFilter.of(ids, "id", "kind")
+    volumes = found.sift(tables.bib_volume, "id", "'volume'").selectExpr("id AS volume_id", "record")
+    # From the editions of the works on hold to all works of these, to their titles, and to all filings of those.
+    editions = found.sift(filings, "source", "'edition'")
+    for link in ("metarecord", "source"):
+        editions = KeyFilter.of(editions, link).sift(filings, link)
+
+    def rows(source: DataFrame, *roles: str) -> DataFrame:
+        return source.selectExpr(f"stack({len(roles)}, {', '.join(roles)}) AS (role, hold_type, target, bibid, least)")
+
+    return union_all(
+        [
+            rows(wanted.sift(tables.bib_record, "id", "'T'"), "'link', 'T', id, id, NULL"),
+            rows(wanted.sift(volumes, "volume_id", "'V'"), "'link', 'V', volume_id, record, NULL"),
+            rows(
+                lookup(items, volumes, "volume_id"),
+                "'link', hold_type, target, record, NULL",
+                "'resolution', hold_type, target, NULL, record",
+            ),
+            rows(
+                editions,
+                "'resolution', 'M', metarecord, NULL, master_record",
+                "'edition', 'M', metarecord, source, NULL",
+                "'home', 'M', NULL, source, metarecord",
+            ),
+        ]
+    )
 
-def _targeted(table: DataFrame, key: str, wanted: Pinned, hold_type: str) -> DataFrame:
-    targets = wanted.frame.where(F.col("hold_type") == hold_type).selectExpr(f"target AS {key}")
-    return lookup(table, wanted.hinted(targets), key, "semi")
 
+def _combined() -> list[Column]:
+    return [F.sum("waiting").alias("waiting"), F.min("oldest_request").alias("oldest_request")]
 
-def _volumes(tables: SourceTables) -> DataFrame:
-    return tables.bib_volume.selectExpr("id AS volume_id", "record AS bibid")
 
+def _per_target(waiting: DataFrame, *others: DataFrame) -> Pinned:
+    """The ``waiting`` holds per target and system, so that a bestseller enters the joins as one row per system.
 
-def _combined() -> list[Column]:
-    return [F.sum("holds").alias("holds"), F.min("oldest_request").alias("oldest_request")]
+    The targets of the other holds are there too, without a system.
+    """
+    holds = union_all([waiting, *(each.select(_TARGET) for each in others)])
+    counts = [F.count("system_id").alias("waiting"), F.min("request_time").alias("oldest_request")]
+    return pin(holds.groupBy(*_TARGET, "system_id").agg(*counts), systems=F.size(F.collect_set("system_id")))
 
 
 @dataclass(frozen=True)
 class Bridges:
-    """The parts of the source that lead from the targets of holds to titles."""
+    """The ways from the targets of some holds to titles, found in one plan and stored together.
 
-    titles: DataFrame
-    items: DataFrame
-    volumes: DataFrame
-    editions: DataFrame
+    A *link* is a title for which a target counts, and a *resolution* the least title that it leads to. An
+    *edition* is a title of a work, and a *home* the least work of a title.
+    """
 
-    @classmethod
-    def whole(cls, tables: SourceTables) -> "Bridges":
-        """For holds that are not known yet, as in a view."""
-        return cls(tables.bib_record.select("id"), item_targets(tables), _volumes(tables), tables.metarecord_map)
+    stored: Pinned
 
     @classmethod
     def reached_by(cls, tables: SourceTables, holds: DataFrame) -> "Bridges":
-        """Only what these holds lead to. Few things are on hold, so their ids filter the tables during the scans."""
-        wanted = pin(holds.select(_TARGET).distinct())
-        searches = run_concurrently(tables.spark, lambda reach: reach(tables, wanted), [_reached_items, _reached_works])
-        reached = {name: rows for search in searches.values() for name, rows in search.result().items()}
-        return cls(_targeted(tables.bib_record.select("id"), "id", wanted, "T"), **reached)
+        """Only what these holds lead to. Few things are on hold, so little of any table is shuffled."""
+        spans = _spans(tables, holds).groupBy("role", *_TARGET, "bibid")
+        spans = spans.agg(F.min("least").alias("least"), F.count("*").alias("repeats"))
+        return cls(pin(spans, most_works=F.expr("max(if(role = 'home', repeats, 0))")))
+
+    def _part(self, role: str, *columns: str) -> DataFrame:
+        return self.stored.frame.where(F.col("role") == role).selectExpr(*columns)
+
+    @property
+    def editions(self) -> DataFrame:
+        """Each ``metarecord`` with each ``source`` that the demand for the works on hold depends on."""
+        return self._part("edition", "target AS metarecord", "bibid AS source")
 
     def resolve(self, holds: DataFrame) -> DataFrame:
         """Add the ``bibid`` that each hold resolves to: the smallest if there are several, null if none.
 
         A volume resolves only through its items, and a work to its lead record. Deleted rows count.
         """
-        by_item = lookup(self.items, self.volumes, "volume_id").drop("volume_id")
-        leads = self.editions.selectExpr("'M' AS hold_type", "metarecord AS target", "master_record AS bibid")
-        bridge = by_item.unionByName(leads).groupBy(_TARGET).agg(F.min("bibid").alias("bibid"))
-        kind = F.col("hold_type")
-        title = F.when(kind == "T", F.col("target")).when(kind.isin(*HOLD_KINDS), F.col("bibid"))
-        return lookup(holds, bridge, _TARGET, "left").withColumn("bibid", title.otherwise(NO_TITLE))
-
-    def _direct_demand(self, asked: DataFrame) -> DataFrame:
-        by_item = lookup(self.items.where("hold_type != 'V'"), self.volumes, "volume_id")
-        bridge = union_all(
-            [
-                self.titles.selectExpr("'T' AS hold_type", "id AS target", "id AS bibid"),
-                self.volumes.selectExpr("'V' AS hold_type", "volume_id AS target", "bibid"),
-                by_item.drop("volume_id").distinct(),
-            ]
-        )
-        return lookup(bridge, asked.where("hold_type != 'M'"), _TARGET).drop("target")
+        resolutions = self.stored.hinted(self._part("resolution", *_TARGET, "least AS bibid"))
+        return lookup(holds, resolutions, _TARGET, "left").withColumn("bibid", F.expr(title_sql("bibid")))
 
     def _work_demand(self, asked: DataFrame) -> DataFrame:
         """Holds on a title's home work, and on every work that shares an edition with that one.
 
         So a work pools, through each of its editions, all works on hold that contain the edition.
         """
-        asked = asked.where("hold_type = 'M'").withColumnRenamed("target", "element")
-        editions = self.editions.selectExpr("metarecord AS pool", "source AS part")
+        editions = self.editions.toDF("pool", "part")
 
         def totals(works: DataFrame) -> DataFrame:
-            return lookup(works, asked, "element").groupBy("pool", "system_id", "hold_type").agg(*_combined())
+            targets = works.selectExpr("pool", "element AS target", "'M' AS hold_type")
+            return lookup(targets, asked, _TARGET).groupBy("pool", "system_id", "hold_type").agg(*_combined())
 
-        per_work = pooled_totals(editions, editions.withColumnRenamed("pool", "element"), totals)
-        homes = home_works(self.editions).withColumnRenamed("metarecord", "pool")
-        return lookup(homes, per_work, "pool").drop("pool")
+        works = editions.withColumnRenamed("pool", "element")
+        per_work = pooled_totals(self.stored.hinted(editions), works, totals, self.stored.measures["most_works"] or 0)
+        return lookup(per_work, self.stored.hinted(self._part("home", "bibid", "least AS pool")), "pool").drop("pool")
 
-    def count(self, waiting: DataFrame) -> DataFrame:
-        """Holds with a ``system_id``, per ``bibid`` and system: of each kind, in all, and the ``oldest_request``.
-
-        Holds are counted per target first, so a bestseller enters the joins as one row per system.
-        """
-        asked = waiting.groupBy(*_TARGET, "system_id").agg(
-            F.count("*").alias("holds"), F.min("request_time").alias("oldest_request")
-        )
-        by_kind = [
-            F.expr(f"sum(if(hold_type = '{letter}', holds, 0)) AS {kind}_holds") for letter, kind in HOLD_KINDS.items()
-        ]
+    def count(self, targets: Pinned) -> DataFrame:
+        """The holds on some targets per ``bibid`` and system: of each kind, in all, and the ``oldest_request``."""
+        asked = targets.hinted(targets.frame.where("system_id IS NOT NULL"))
         return (
-            self._direct_demand(asked)
+            lookup(self._part("link", *_TARGET, "bibid"), asked, _TARGET)
+            .drop("target")
             .unionByName(self._work_demand(asked))
             .groupBy("bibid", "system_id")
-            .agg(*by_kind, *_combined())
-            .withColumnRenamed("holds", "current_request_count")
+            .agg(*map(F.expr, DEMAND_BY_KIND), *_combined())
+            .withColumnRenamed("waiting", "current_request_count")
         )
 
 
@@ -169,8 +184,8 @@ def with_title(tables: SourceTables, holds: DataFrame) -> DataFrame:
 
 def demand(tables: SourceTables, as_of: datetime) -> DataFrame:
     """Open holds per ``bibid`` and ``system_id``: of each kind, in all, and the ``oldest_request``."""
-    waiting = waiting_holds(tables, as_of)
-    return Bridges.reached_by(tables, waiting).count(waiting)
+    targets = _per_target(waiting_holds(tables, as_of))
+    return Bridges.reached_by(tables, targets.frame).count(targets)
 
 
 def rival_holds(tables: SourceTables, holds: DataFrame, as_of: datetime) -> DataFrame:
@@ -178,11 +193,12 @@ def rival_holds(tables: SourceTables, holds: DataFrame, as_of: datetime) -> Data
     return tables.tree.in_systems_of(waiting_holds(tables, as_of), holds, "pickup_lib")
 
 
-def with_demand(tables: SourceTables, holds: DataFrame, as_of: datetime, bridges: Bridges | None = None) -> DataFrame:
+def with_demand(tables: SourceTables, holds: DataFrame, as_of: datetime) -> DataFrame:
     """Add each hold's ``bibid`` and that title's ``current_request_count`` in the pickup system."""
-    rivals = rival_holds(tables, holds, as_of)
-    bridges = bridges or Bridges.reached_by(tables, union_all([holds, rivals]))
+    targets = _per_target(rival_holds(tables, holds, as_of), holds)
+    bridges = Bridges.reached_by(tables, targets.frame)
     placed = tables.tree.with_system(bridges.resolve(holds), "pickup_lib", how="left")
-    counts = bridges.count(rivals).select("bibid", "system_id", "current_request_count")
+    counts = bridges.count(targets).select("bibid", "system_id", "current_request_count")
+    counts = broadcast_if_small(counts, bridges.stored.rows * targets.measures["systems"])
     found = lookup(placed, counts, ["bibid", "system_id"], "left")
     return found.withColumn("current_request_count", F.zeroifnull("current_request_count"))

@@ -11,7 +11,7 @@ POOLS_PER_PART = 16
 
 
 def pooled_totals(
-    members: DataFrame, elements: DataFrame, totals: Callable[[DataFrame], DataFrame]
+    members: DataFrame, elements: DataFrame, totals: Callable[[DataFrame], DataFrame], most_pools: int | None = None
 ) -> DataFrame:
     """Aggregate, for each pool, the distinct elements of all its parts.
 
@@ -21,9 +21,12 @@ def pooled_totals(
 
     While every part is in a few pools, its elements are simply copied to each. A part in very many
     pools would multiply the two numbers. Then each pool takes the ready totals of its largest part,
-    and only elements outside that part are copied.
+    and only elements outside that part are copied. ``most_pools``, the most rows that one part has
+    in ``members``, is counted here unless the caller knows it.
     """
-    if members.groupBy("part").count().where(F.col("count") > POOLS_PER_PART).isEmpty():
+    if most_pools is None:
+        most_pools = members.groupBy("part").count().agg(F.max("count")).first()[0] or 0
+    if most_pools <= POOLS_PER_PART:
         return totals(lookup(elements, members, "part").select("pool", "element").distinct())
 
     elements = pin(elements.distinct()).frame

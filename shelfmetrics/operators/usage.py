@@ -2,20 +2,29 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.functions.times import in_year_sql
+from shelfmetrics.functions.times import as_utc, in_year_sql
+from shelfmetrics.operators.joins import broadcast_if_small
+from shelfmetrics.sources.schemas import LayoutError
+from shelfmetrics.sources.tables import BucketedLoans, SourceTables
 
+ITEM_COUNT_COLUMNS = ["ytd_circ_count", "circ_count"]
 PATRON_COUNT_COLUMNS = ["patron_circ_ytd", "patron_prev_year_circ_count", "patron_circ_count"]
 ADDRESS_COLUMNS = ("street1", "street2", "city", "state", "zip")
 PATRON_STATUS = "if(barred, 'barred', if(deleted, 'deleted', if(active, 'active', 'inactive')))"
 
 
+def _zeroed(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: F.zeroifnull(name) for name in counts})
+
+
 def attach_figures(rows: DataFrame, figures: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
     """Add per-key figures to rows with a unique key. Without figures, counts are 0 and the rest null."""
-    return rows.join(figures, key, "left").withColumns({name: F.zeroifnull(name) for name in counts})
+    return _zeroed(rows.join(figures, key, "left"), counts)
 
 
 def item_aggregates_sql(this_year: str) -> list[str]:
@@ -48,21 +57,60 @@ def item_figures(circulation: DataFrame, as_of: datetime) -> DataFrame:
     return circulation.groupBy(F.col("target_copy").alias("copyid")).agg(*map(F.expr, aggregates))
 
 
-def with_item_usage(items: DataFrame, circulation: DataFrame, as_of: datetime) -> DataFrame:
-    """Add ``item_figures`` to one row per ``copyid``."""
-    figures = item_figures(circulation, as_of)
-    return attach_figures(items, figures, "copyid", ["ytd_circ_count", "circ_count"])
+def _stored_figures(tables: SourceTables, key: str, as_of: datetime) -> DataFrame:
+    """The source's ready figures by a key, under the names that the aggregates give them for either."""
+    zone, years = ZoneInfo(tables.shortcuts.usage_zone), range(as_of.year - 1, as_of.year + 2)
+    if any(datetime(year, 1, 1, tzinfo=zone) != as_utc(datetime(year, 1, 1, tzinfo=as_of.tzinfo)) for year in years):
+        raise LayoutError(f"the stored usage counts the years of {zone}, which are not those of the clock")
+    this_year, last_year = (F.try_element_at("loans_by_year", F.lit(as_of.year - back)) for back in (0, 1))
+    return tables.shortcuts.usage[key].withColumns(
+        {
+            "ytd_circ_count": this_year,
+            "patron_circ_ytd": this_year,
+            "patron_prev_year_circ_count": last_year,
+            "patron_circ_count": F.col("circ_count"),
+            "patron_last_checkout_date": F.col("last_checkout"),
+        }
+    )
+
+
+def _with_usage(
+    rows: DataFrame, own_key: str, tables: SourceTables, key: str, aggregates: Sequence[str], as_of: datetime
+) -> DataFrame:
+    """Add aggregates of the loans by ``key``: from stored figures, from buckets, or else through a shuffle.
+
+    Buckets are aggregated and joined where they lie. Their crowded keys are aggregated apart, from any number of tasks.
+    """
+    names = [aggregate.rpartition(" AS ")[2] for aggregate in aggregates]
 
+    def figures(loans: DataFrame) -> DataFrame:
+        return loans.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(own_key)).agg(*map(F.expr, aggregates))
+
+    if key in tables.shortcuts.usage:
+        return rows.join(_stored_figures(tables, key, as_of).select(F.col(key).alias(own_key), *names), own_key, "left")
+    loans = tables.shortcuts.by_key.get(key) or BucketedLoans(tables.circulation, None, [])
+    rows = rows.join(figures(loans.ordinary), own_key, "left")
+    if not loans.crowded_keys:
+        return rows
+    crowded = figures(loans.crowded).select(own_key, F.struct(*names).alias("crowded"))
+    rows = rows.join(broadcast_if_small(crowded, len(loans.crowded_keys)), own_key, "left")
+    return rows.withColumns({name: F.coalesce(name, f"crowded.{name}") for name in names}).drop("crowded")
 
-def _by_patron(rows: DataFrame):
-    return rows.where("usr IS NOT NULL").groupBy(F.col("usr").alias("patronid"))
 
+def with_item_usage(items: DataFrame, tables: SourceTables, as_of: datetime) -> DataFrame:
+    """Add ``item_figures`` to one row per ``copyid``."""
+    aggregates = item_aggregates_sql(in_year_sql("xact_start", as_of))
+    return _zeroed(_with_usage(items, "copyid", tables, "target_copy", aggregates, as_of), ITEM_COUNT_COLUMNS)
 
-def with_patron_loans(patrons: DataFrame, circulation: DataFrame, as_of: datetime) -> DataFrame:
+
+def with_patron_loans(patrons: DataFrame, tables: SourceTables, as_of: datetime) -> DataFrame:
     """Add to one row per ``patronid`` the loans of this year, last year and ever, and the last checkout."""
     aggregates = patron_aggregates_sql(in_year_sql("xact_start", as_of), in_year_sql("xact_start", as_of, 1))
-    figures = _by_patron(circulation).agg(*map(F.expr, aggregates))
-    return attach_figures(patrons, figures, "patronid", PATRON_COUNT_COLUMNS)
+    return _zeroed(_with_usage(patrons, "patronid", tables, "usr", aggregates, as_of), PATRON_COUNT_COLUMNS)
+
+
+def _by_patron(rows: DataFrame):
+    return rows.where("usr IS NOT NULL").groupBy(F.col("usr").alias("patronid"))
 
 
 def last_activity(patron_activity: DataFrame) -> DataFrame:

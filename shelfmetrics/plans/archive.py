@@ -13,7 +13,7 @@
 import itertools
 import json
 import uuid
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
@@ -25,7 +25,7 @@ from shelfmetrics.operators.datasets import DATASETS
 from shelfmetrics.operators.joins import union_all
 from shelfmetrics.plans.marks import RunPlan
 from shelfmetrics.session import local_frame
-from shelfmetrics.sources.delimited import data_lines, header
+from shelfmetrics.sources.delimited import Written, data_lines, header
 from shelfmetrics.sources.files import Folder, Location
 
 MANIFEST = "manifest.json"
@@ -38,7 +38,7 @@ _MANIFEST_SCHEMA = (
 
 @dataclass(frozen=True)
 class ManifestEntry:
-    """One dataset of a finished run. ``since`` is its cut-off; ``files`` has each file's ``bytes`` and ``sha256``."""
+    """One dataset of a finished run. ``since`` is its cut-off; ``files`` has the figures of each file."""
 
     dataset: str
     name: str
@@ -82,9 +82,28 @@ class Run:
         """The prefix and scope that were exported."""
         return self.entries[0].state_key
 
+    @property
+    def job_type(self) -> str:
+        """``full`` or ``diff``."""
+        return self.entries[0].job_type
+
+    @property
+    def as_of(self) -> datetime:
+        """The run's clock."""
+        return self.entries[0].as_of
+
+    def entry(self, dataset: str) -> ManifestEntry:
+        """What the manifest says about one dataset."""
+        return next(entry for entry in self.entries if entry.dataset == dataset)
+
     def files(self, dataset: str) -> Folder:
         """The folder of one dataset's files."""
-        return next(self.folder / entry.name for entry in self.entries if entry.dataset == dataset)
+        return self.folder / self.entry(dataset).name
+
+    def amend(self, entries: Iterable[ManifestEntry]) -> None:
+        """Store the manifest anew, in one step, with these entries for their datasets."""
+        amended = {entry.dataset: asdict(entry) for entry in (*self.entries, *entries)}
+        self.folder.write_text(MANIFEST, _to_json(list(amended.values())), overwrite=True)
 
     def manifest(self) -> DataFrame:
         """The manifest, one row per dataset."""
@@ -103,17 +122,8 @@ class Run:
         )
 
 
-@dataclass(frozen=True)
-class Written:
-    """A dataset that is written but not yet published, with the ``files`` of its manifest entry."""
-
-    folder: Folder
-    records: int
-    files: dict[str, dict]
-
-
 class Archive:
-    """A folder of runs. Nothing in it is ever overwritten."""
+    """A folder of runs. No run overwrites another, and only an erasure of patrons ever changes one."""
 
     def __init__(self, spark: SparkSession, path: Location):
         self.folder = Folder(spark, path)
@@ -155,10 +165,10 @@ class Archive:
         """The finished runs, oldest first. The manifests of those named in ``except_for`` are not even read."""
         names = [name for name in self.folder.names() if name not in except_for]
         runs = [self.run(name) for name in names if (self.folder / name / MANIFEST).exists()]
-        return sorted(runs, key=lambda run: (run.entries[0].as_of, len(run.name), run.name))
+        return sorted(runs, key=lambda run: (run.as_of, len(run.name), run.name))
 
     def report(self, step: str, outcome: str, **details: object) -> dict:
-        """Record how an export or a delivery ended, for whoever monitors them, and return the record."""
+        """Record how an export, a delivery or an erasure ended, for whoever monitors them, and return the record."""
         now = datetime.now(UTC)
         text = _to_json({"step": step, "outcome": outcome, "reported_at": now, **details})
         name = f"{now:%Y%m%dT%H%M%S%f}-{step}-{outcome}-{uuid.uuid4().hex[:8]}.json"

@@ -1,6 +1,7 @@
 """The export: choose what changed, write five datasets, archive them, advance the marks, deliver."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -10,15 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.operators.changes import Selection
 from shelfmetrics.operators.datasets import DATASETS, LITERAL_COLUMNS
-from shelfmetrics.operators.joins import union_all
+from shelfmetrics.operators.joins import pin, union_all
 from shelfmetrics.operators.org_tree import Scope
-from shelfmetrics.plans.archive import Archive, Run, Written
+from shelfmetrics.plans.archive import Archive, Run
 from shelfmetrics.plans.delivery import deliver_pending
 from shelfmetrics.plans.marks import Marks, RunPlan, selection_of, state_keys
 from shelfmetrics.plans.settings import ExportSettings, SettingsError
 from shelfmetrics.session import local_frame, run_concurrently
-from shelfmetrics.sources.delimited import write_delimited
-from shelfmetrics.sources.file_copy import checksums
+from shelfmetrics.sources.delimited import Written, write_delimited
 from shelfmetrics.sources.files import Folder
 from shelfmetrics.sources.tables import SourceTables
 
@@ -38,6 +38,13 @@ def system_folder(system_id: int) -> str:
     return f"system_{system_id}"
 
 
+def archives(spark: SparkSession, settings: ExportSettings) -> list[Archive]:
+    """The archive of these settings, and that of each system that was ever exported below it."""
+    root = Folder(spark, settings.archive)
+    systems = [name for name in root.names() if re.fullmatch(r"system_-?\d+", name)]
+    return [Archive(spark, root / name) for name in ["", *systems]]
+
+
 def scopes_by_folder(tables: SourceTables, settings: ExportSettings) -> dict[str, Scope]:
     """The scopes to export, each under its subfolder; a list of branches needs none."""
     if not settings.every_system:
@@ -56,22 +63,19 @@ def _write_datasets(
 
     def write(name: str) -> list[Written]:
         dataset = DATASETS[name]
-        counts = write_delimited(
-            dataset.extract_scopes(tables, selection, settings.literal),
+        records = pin(dataset.changed(tables, selection))
+        return write_delimited(
+            dataset.describe_some(tables, records, selection.as_of, settings.literal),
             staged / name,
             order_by=dataset.key,
             columns=dataset.columns,
+            ids=records,
             compress=settings.compress,
             keep_breaks=settings.literal,
             zone=settings.time_zone,
             split_by="scope",
             splits=len(plans),
         )
-        written = {f"split={n}": Written(staged / name / f"split={n}", count, {}) for n, count in enumerate(counts)}
-        for path, size, sha256 in sorted(checksums(staged / name).collect()):
-            split, _, file = path.partition("/")
-            written[split].files[file] = {"bytes": size, "sha256": sha256}
-        return list(written.values())
 
     writes = run_concurrently(tables.spark, write, DATASETS)
     errors = {name: write.exception() for name, write in writes.items() if write.exception()}
@@ -188,9 +192,9 @@ def literal_differences(tables: SourceTables, selection: Selection) -> DataFrame
 
     def differences(name: str) -> DataFrame:
         dataset, columns = DATASETS[name], LITERAL_COLUMNS[name]
-        needed, records = dataset.narrow(tables, dataset.changed(tables, selection), selection.as_of)
+        records = pin(dataset.changed(tables, selection))
         default, literal = (
-            dataset.describe(needed, records, selection.as_of, mode == "literal").selectExpr(
+            dataset.describe_some(tables, records, selection.as_of, mode == "literal").selectExpr(
                 f"{dataset.key} AS id", *(f"string({column}) AS {mode}_{column}" for column in columns)
             )
             for mode in ("default", "literal")

@@ -13,6 +13,9 @@ from shelfmetrics.functions.times import as_utc
 from shelfmetrics.plans.sql_definitions import StoredDefinitions
 from shelfmetrics.sources.database import Database
 from shelfmetrics.sources.tables import SourceTables, open_tables
+from shelfmetrics.sources.warehouse import Warehouse
+from shelfmetrics.streaming.mirror import Mirror
+from shelfmetrics.streaming.usage import StoredUsage
 
 
 class SettingsError(ValueError):
@@ -37,6 +40,9 @@ class ExportSettings:
         reset: First erase the marks of all scopes and renew the SQL definitions.
         destination: The recipient's folder, if finished runs are to be delivered.
         time_zone: The library's zone, such as ``America/Chicago``. It decides file dates, years and timestamp text.
+        warehouse: The folder of a ``Warehouse``, whose latest landing is read in place of the source's tables.
+        mirror: The folder of a ``Mirror``, whose five tables are read in place of those of either.
+        usage: The folder of a ``StoredUsage``, whose figures spare the items and patrons the loan history.
     """
 
     source: str | Database | SourceTables | None = None
@@ -52,6 +58,9 @@ class ExportSettings:
     reset: bool = False
     destination: str = ""
     time_zone: str = "UTC"
+    warehouse: str = ""
+    mirror: str = ""
+    usage: str = ""
 
     def validate(self) -> None:
         """Raise one ``SettingsError`` that names everything that is wrong."""
@@ -82,7 +91,19 @@ class ExportSettings:
         return StoredDefinitions(spark, f"{self.state}/definitions")
 
     def tables(self, spark: SparkSession) -> SourceTables:
-        """Open the source."""
+        """Open the source, with whatever is stored in its place."""
+        tables = self.source_tables(spark)
+        if self.warehouse:
+            landing = Warehouse(spark, self.warehouse).latest()
+            if not landing.layouts:
+                raise SettingsError(f"nothing was landed in {self.warehouse} yet")
+            tables = landing.over(tables)
+        if self.mirror:
+            tables = Mirror(spark, self.mirror).over(tables)
+        return StoredUsage(spark, self.usage).over(tables) if self.usage else tables
+
+    def source_tables(self, spark: SparkSession) -> SourceTables:
+        """Open the source itself."""
         if isinstance(self.source, SourceTables):
             return self.source
         if isinstance(self.source, Database):

@@ -1,8 +1,8 @@
 """The datasets and catalogue fields for analysts, as SQL views and functions.
 
 Views: the twelve source tables under their own names; ``bibs``, ``items``, ``circs``, ``patrons``
-and ``holds``, without scope or cut-off and with their source ids; ``hold_demand``; ``org_systems``; and
-``item_targets``, the ways in which a hold can point at an item.
+and ``holds``, without scope or cut-off and with their source ids; ``hold_demand``; ``waiting_holds``;
+``org_systems``; and ``item_targets``, the ways in which a hold can point at an item.
 
 Table functions: ``bibs_by_id(ids)`` to ``holds_by_id(ids)`` give one row for each entry of an array, and
 describe only those records. For a column of ids, write ``FROM t, LATERAL items_by_id(array(t.id))``.
@@ -10,54 +10,82 @@ describe only those records. For a column of ids, write ``FROM t, LATERAL items_
 Scalar functions: ``bib_isbn``, ``bib_upc``, ``bib_years``, ``bib_publisher`` and ``bib_format`` take
 a bib id; for a column of ids, ``bibs_by_id`` is cheaper. ``normalize_text`` takes text and ``render_list`` an
 array. ``report_clock()`` is the time for which figures are worked out.
+
+All of these are plain text. A session supplies only the source tables and the clock.
 """
 
 import itertools
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmetrics.functions.times import in_year_sql, to_micros
-from shelfmetrics.operators.datasets import DATASETS, HOLDS, describe_holds
-from shelfmetrics.operators.holds import Bridges, waiting_holds
-from shelfmetrics.plans.sql_lookups import CLOCK, LAST_YEAR, THIS_YEAR, function_definitions
+from shelfmetrics.operators.joins import pin
+from shelfmetrics.plans.sql_lookups import function_definitions
+from shelfmetrics.plans.sql_views import CLOCK, LAST_YEAR, MATERIALIZED, SEVERAL_PARTS, THIS_YEAR, view_definitions
+from shelfmetrics.session import local_frame
 from shelfmetrics.sources.files import Folder, Location
-from shelfmetrics.sources.schemas import SOURCE_SCHEMAS
+from shelfmetrics.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, LayoutError
 from shelfmetrics.sources.tables import SourceTables
 
 
-def _views(tables: SourceTables, as_of: datetime) -> dict[str, DataFrame]:
-    bridges = Bridges.whole(tables)
-    return {
-        **{name: tables[name] for name in SOURCE_SCHEMAS},
-        **{name: dataset.everything(tables, as_of) for name, dataset in DATASETS.items() if dataset is not HOLDS},
-        HOLDS.name: describe_holds(tables, HOLDS.records(tables), as_of, bridges).select(HOLDS.keyed_columns),
-        "hold_demand": bridges.count(waiting_holds(tables, as_of)),
-        "item_targets": bridges.items,
-        "org_systems": tables.tree.units(),
-    }
+@dataclass(frozen=True)
+class Definition:
+    """A view or function. The rows of a ``materialized`` view are worked out when it is defined."""
+
+    name: str
+    statement: str
+    materialized: bool = False
+
+
+def current_definitions() -> list[Definition]:
+    """The definitions of this version, each after those that it uses."""
+    statements = view_definitions() | function_definitions()
+    return [Definition(name, statement, name in MATERIALIZED) for name, statement in statements.items()]
 
 
-def install(tables: SourceTables, as_of: datetime, functions: Sequence[str] | None = None) -> None:
-    """Define the views and functions in the tables' session, replacing any earlier installation."""
-    for name, rows in _views(tables, as_of).items():
-        rows.createOrReplaceTempView(name)
-    times = {
+def _mentioned(statement: str, definitions: Sequence[Definition]) -> set[str]:
+    """The words of a statement and of all definitions that it leads to. Whatever it uses is named among them."""
+    words = set(re.findall(r"\w+", statement.lower()))
+    for definition in reversed(definitions):
+        if definition.name in words:
+            words.update(re.findall(r"\w+", definition.statement))
+    return words
+
+
+def install(
+    tables: SourceTables, as_of: datetime, definitions: Sequence[Definition] | None = None, used_by: str | None = None
+) -> None:
+    """Define the views and functions in the tables' session, replacing any earlier installation.
+
+    Spark analyses each as it is defined. Given the statement that they are ``used_by``, all others are left out.
+    """
+    spark, definitions = tables.spark, definitions or current_definitions()
+    wanted = _mentioned(used_by or " ".join(each.name for each in definitions), definitions)
+    if not tables.several_parts:
+        tables = tables.replace(item_part_map=local_frame(spark, [], TABLE_SCHEMAS["item_part_map"]))
+    for name in wanted & {*SOURCE_SCHEMAS, "item_part_map"}:
+        tables[name].createOrReplaceTempView(name)
+    values = {
         CLOCK: f"timestamp_micros({to_micros(as_of)})",
         THIS_YEAR: in_year_sql("xact_start", as_of),
         LAST_YEAR: in_year_sql("xact_start", as_of, years_back=1),
+        SEVERAL_PARTS: str(tables.several_parts),
     }
-    for statement in functions or function_definitions():
-        for placeholder, sql in times.items():
-            statement = statement.replace(placeholder, sql)
-        tables.spark.sql(statement)
+    for definition in definitions:
+        if definition.name in wanted:
+            spark.sql(re.sub("|".join(map(re.escape, values)), lambda found: values[found[0]], definition.statement))
+            if definition.materialized:
+                pin(spark.table(definition.name)).hinted().createOrReplaceTempView(definition.name)
 
 
 class StoredDefinitions:
-    """The text of the SQL functions, kept in a folder so that later jobs need no metastore to find it.
+    """The text of all views and functions, kept in a folder so that later jobs need no metastore to find it.
 
     Each installation is a new numbered file, and the latest counts.
     """
@@ -69,14 +97,26 @@ class StoredDefinitions:
         """Store this version's definitions if there are none yet, or, with ``renew``, in any case."""
         stored = self.folder.names()
         if renew or not stored:
-            statements = json.dumps(function_definitions(), indent=2, ensure_ascii=False)
+            text = json.dumps([asdict(each) for each in current_definitions()], indent=2, ensure_ascii=False)
             for number in itertools.count(int(stored[-1].partition(".")[0]) + 1 if stored else 1):
                 with suppress(FileExistsError):
-                    self.folder.write_text(f"{number:06d}.json", statements)
+                    self.folder.write_text(f"{number:06d}.json", text)
                     return
 
-    def query(self, tables: SourceTables, as_of: datetime, statement: str) -> DataFrame:
-        """Run a statement over the stored definitions, which read the tables as they are now."""
+    def read(self) -> list[Definition]:
+        """The definitions that were stored last, or this version's, which are stored now, if there are none."""
         self.store()
-        install(tables, as_of, json.loads(self.folder.read_text(self.folder.names()[-1])))
-        return tables.spark.sql(statement)
+        try:
+            return [Definition(**each) for each in json.loads(self.folder.read_text(self.folder.names()[-1]))]
+        except TypeError:
+            raise LayoutError(f"the definitions in {self.folder} lack their views; a reset renews them") from None
+
+    def query(
+        self, tables: SourceTables, as_of: datetime, statement: str, arguments: Mapping[str, object] | None = None
+    ) -> DataFrame:
+        """Run a statement over the stored definitions, which read the tables as they are now.
+
+        ``arguments`` has the values of its parameter markers, such as the list for ``holds_by_id(:ids)``.
+        """
+        install(tables, as_of, self.read(), used_by=statement)
+        return tables.spark.sql(statement, args=arguments)

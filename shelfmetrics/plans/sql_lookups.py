@@ -7,10 +7,12 @@ Spark runs this once for all distinct values, as ordinary distributed joins.
 
 from collections.abc import Mapping, Sequence
 
-from shelfmetrics.functions import marc, text
+from shelfmetrics.functions import text
 from shelfmetrics.operators import catalog, usage
 from shelfmetrics.operators.datasets import BIBS, CIRCS, HOLDS, ITEMS, PATRONS, Dataset
-from shelfmetrics.operators.holds import HOLD_KINDS, NO_TITLE
+from shelfmetrics.operators.holds import title_sql
+from shelfmetrics.plans import sql_views
+from shelfmetrics.plans.sql_views import CLOCK, LAST_YEAR, THIS_YEAR, live_item
 
 CATALOG_FUNCTIONS = {
     "bib_isbn": "isbn",
@@ -23,8 +25,27 @@ CATALOG_FUNCTIONS = {
 # The columns to fetch, by name, and the joins that lead to them from ``requested_id``.
 _Fetch = tuple[Mapping[str, str], str]
 
-# What stands in the definitions for the clock, and for a loan's start being in its year or in the one before.
-CLOCK, THIS_YEAR, LAST_YEAR = "${clock}", "${lent_this_year}", "${lent_last_year}"
+# The open holds in the system of a ``seed``, which is a title or the home work of one. Two steps lead from there
+# to everything on which a hold counts for the title: by its volumes, or by the work's editions.
+_SEED_DEMAND = """
+SELECT count(*) AS waiting
+FROM (
+    SELECT DISTINCT system_id, hold_type, target
+    FROM (SELECT inline(array(named_struct('kind', seed.kind, 'id', seed.id, 'system_id', seed.system_id))))
+    JOIN (
+        SELECT 'title' AS kind, id, 'title' AS next_kind, id AS next_id FROM bib_record
+        UNION ALL SELECT 'title', record, 'volume', id FROM bib_volume
+        UNION ALL SELECT 'work', metarecord, 'edition', source FROM metarecord_map
+    ) USING (kind, id)
+    JOIN (
+        SELECT 'title' AS next_kind, id AS next_id, 'T' AS hold_type, id AS target FROM bib_record
+        UNION ALL SELECT 'volume', id, 'V', id FROM bib_volume
+        UNION ALL SELECT 'volume', volume_id, hold_type, target FROM item_targets WHERE hold_type != 'V'
+        UNION ALL SELECT 'edition', source, 'M', metarecord FROM metarecord_map
+    ) USING (next_kind, next_id)
+)
+JOIN waiting_holds USING (target, hold_type, system_id)
+GROUP BY system_id"""
 
 
 def _own(alias: str, *columns: str) -> dict[str, str]:
@@ -42,7 +63,8 @@ def _gathered(record: Sequence[_Fetch], facts: Sequence[_Fetch] = (), aggregates
     ]
     values = [f"any_value({name}, true) AS {name}" for columns, _ in record for name in columns]
     union = "\nUNION ALL\n".join(branches)
-    return f"SELECT requested_id, {', '.join([*values, *aggregates])}\nFROM ({union})\nGROUP BY place, requested_id"
+    selected = ", ".join(["place", "requested_id", *values, *aggregates])
+    return f"SELECT {selected}\nFROM ({union})\nGROUP BY place, requested_id"
 
 
 def _described(dataset: Dataset, rows: str, **columns: str) -> str:
@@ -51,28 +73,13 @@ def _described(dataset: Dataset, rows: str, **columns: str) -> str:
     return f"SELECT requested_id, {', '.join(shown)}\nFROM ({rows})"
 
 
-def _live_item(copyid: str) -> str:
-    return (
-        f"JOIN item_copy i ON i.id = {copyid} AND NOT i.deleted "
-        "JOIN bib_volume v ON v.id = i.call_number AND NOT v.deleted"
-    )
-
-
 def _with_lists(bibid: str, path: str, record: Sequence[_Fetch], facts: Sequence[_Fetch], sums: Sequence[str]) -> str:
     """Gather also the catalogue record and index entries of a title, and add its four rendered lists."""
-    token = text.isbn_token_sql("f.value")
     described = _own("b", "id", "marc", "title", "author", "summary_isbn", "attrs")
     title = described, f"{path} JOIN bib_record b ON b.id = {bibid}"
-    usable = f"{catalog.ISBN_ENTRY} AND length({token}) <= {text.ISBN_MAX_LENGTH}"
-    index = f"{path} JOIN bib_field f ON f.record = {bibid} AND {usable}"
-    rows = _gathered([*record, title], [*facts, ({"token": token}, index)], [*sums, "collect_list(token) AS tokens"])
-    excerpt = marc.excerpt_sql("marc", [marc.UPC_TAG, *marc.IMPRINT_TAGS])
-    parsed = f"SELECT *, {marc.datafields_sql('xml')} AS fields FROM (SELECT *, {excerpt} AS xml FROM ({rows}))"
-    isbns = text.ranked_isbns_sql("if(id IS NOT NULL AND size(tokens) > 0, tokens, NULL)", "summary_isbn")
-    lists = {"isbn": isbns, **marc.lists_sql("fields")}
-    listed = f"SELECT *, {', '.join(f'{values} AS {name}_values' for name, values in lists.items())} FROM ({parsed})"
-    rendered = (f"{text.rendered_list_sql(f'{name}_values', if_empty='NULL')} AS {name}" for name in lists)
-    return f"SELECT *, {', '.join(rendered)}\nFROM ({listed})"
+    entries = f"{path} JOIN bib_field f ON f.record = {bibid} AND {sql_views.USABLE_ISBN}"
+    index = {"token": sql_views.ISBN_TOKEN}, entries
+    return sql_views.with_lists(_gathered([*record, title], [*facts, index], [*sums, "collect_list(token) AS tokens"]))
 
 
 def _bibs() -> str:
@@ -81,66 +88,30 @@ def _bibs() -> str:
 
 
 def _items() -> str:
-    columns = {
-        "copyid": "i.id",
-        "bibid": "v.record",
-        **_own("i", "barcode", "create_date"),
-        "mat_type": "i.circ_modifier",
-        "collection_code": "l.label",
-        "branch_location": "shelved.shortname",
-        "owning_branch": "owning.shortname",
-        "call_number": text.shelf_mark_sql("p.label", "v.label", "x.label"),
-        "status": "s.label",
-    }
-    joins = f"""{_live_item("requested_id")}
-        JOIN org_unit shelved ON shelved.id = i.circ_lib
-        JOIN org_unit owning ON owning.id = v.owning_lib
-        JOIN code_label s ON s.kind = 'status' AND s.id = i.status
-        JOIN code_label p ON p.kind = 'prefix' AND p.id = v.prefix
-        JOIN code_label x ON x.kind = 'suffix' AND x.id = v.suffix
-        LEFT JOIN code_label l ON l.kind = 'location' AND l.id = i.location"""
     loans = _own("c", "target_copy", "xact_start", "xact_finish", "due_date")
     rows = _with_lists(
         "v.record",
-        _live_item("requested_id"),
-        [(columns, joins)],
+        live_item("requested_id"),
+        [(sql_views.ITEM_COLUMNS, f"{live_item('requested_id')} {sql_views.ITEM_JOINS}")],
         [(loans, "JOIN circulation c ON c.target_copy = requested_id")],
         usage.item_aggregates_sql(THIS_YEAR),
     )
-    return _described(ITEMS, rows, shelf_location="collection_code")
+    return _described(ITEMS, rows)
 
 
 def _circs() -> str:
-    columns = {
-        "circ_id": "c.id",
-        "copyid": "i.id",
-        "barcode": "i.barcode",
-        "bibid": "v.record",
-        "checkout_date": "c.xact_start",
-        "checkout_branch": "o.shortname",
-        "due_date": "c.due_date",
-        "checkin_date": "c.checkin_time",
-    }
     loan = "JOIN circulation c ON c.id = requested_id"
-    record = columns, f"{loan} {_live_item('c.target_copy')} JOIN org_unit o ON o.id = c.circ_lib"
+    record = sql_views.LOAN_COLUMNS, f"{loan} {live_item('c.target_copy')} JOIN org_unit o ON o.id = c.circ_lib"
     return _described(CIRCS, _gathered([record, ({"patron_id": "p.id"}, f"{loan} JOIN patron p ON p.id = c.usr")]))
 
 
 def _patrons() -> str:
-    columns = {
-        "patronid": "p.id",
-        "exiration_date": "p.expire_date",
-        "patron_branch": "o.shortname",
-        "patron_status": usage.PATRON_STATUS,
-        "patron_create_date": "p.create_date",
-    }
-    address = "struct(a.id, street1, street2, city, state, post_code AS zip)"
     rows = _gathered(
-        [(columns, "JOIN patron p ON p.id = requested_id JOIN org_unit o ON o.id = p.home_ou")],
+        [(sql_views.PATRON_COLUMNS, "JOIN patron p ON p.id = requested_id JOIN org_unit o ON o.id = p.home_ou")],
         [
             (_own("c", "usr", "xact_start"), "JOIN circulation c ON c.usr = requested_id"),
             (_own("e", "event_time"), "JOIN patron_activity e ON e.usr = requested_id"),
-            ({"address": address}, "JOIN patron_address a ON a.usr = requested_id"),
+            ({"address": sql_views.ADDRESS}, "JOIN patron_address a ON a.usr = requested_id"),
         ],
         [
             *usage.patron_aggregates_sql(THIS_YEAR, LAST_YEAR),
@@ -152,6 +123,9 @@ def _patrons() -> str:
 
 
 def _holds() -> str:
+    """Resolve the holds, and count from their titles outward. The inner ``LATERAL`` runs once for each distinct title
+    and system, however many of the requested holds share these.
+    """
     hold = "JOIN hold_request h ON h.id = requested_id"
     columns = {"hold_id": "h.id", "branch": "o.shortname", **_own("h", "hold_type", "target"), **_own("u", "system_id")}
     pickup = "LEFT JOIN org_unit o ON o.id = h.pickup_lib LEFT JOIN org_systems u ON u.id = o.id"
@@ -162,23 +136,34 @@ def _holds() -> str:
         [({"reached": "v.record"}, f"{hold} {by_item}"), ({"reached": "m.master_record"}, f"{hold} {by_work}")],
         ["min(reached) AS reached"],
     )
-    title = f"if(hold_type = 'T', target, if(hold_type IN {tuple(HOLD_KINDS)}, reached, {NO_TITLE}))"
-    resolved = f"SELECT *, {title} AS bibid FROM ({rows})"
-    counted = f"SELECT * FROM ({resolved}) LEFT JOIN hold_demand USING (bibid, system_id)"
-    return _described(HOLDS, counted, current_request_count="zeroifnull(current_request_count)", report_time=CLOCK)
-
-
-def function_definitions() -> list[str]:
-    """The statements that define all functions. None calls another, which Spark cannot do under ``LATERAL``."""
+    entry = "place, requested_id, hold_id, branch, bibid"
+    counted = f"""SELECT {entry}, zeroifnull(sum(waiting)) AS current_request_count
+        FROM (
+            SELECT *, stack(2, 'title', bibid, 'work', home) AS (kind, id)
+            FROM (
+                SELECT {entry}, system_id, min(m.metarecord) AS home
+                FROM (SELECT *, {title_sql("reached")} AS bibid FROM ({rows}))
+                LEFT JOIN metarecord_map m ON m.source = bibid
+                GROUP BY ALL
+            )
+        ) seed
+        LEFT JOIN LATERAL ({_SEED_DEMAND})
+        GROUP BY {entry}"""
+    return _described(HOLDS, counted, report_time=f"if(branch IS NULL, NULL, {CLOCK})")
+
+
+def function_definitions() -> dict[str, str]:
+    """The statement that defines each function. None calls another, which Spark cannot do under ``LATERAL``."""
     lookups = {"bibs": _bibs(), "items": _items(), "circs": _circs(), "patrons": _patrons(), "holds": _holds()}
-    functions = [
-        ("report_clock()", "TIMESTAMP", CLOCK),
-        ("normalize_text(raw STRING)", "STRING", text.normalized_sql("raw")),
-        ("render_list(raw ARRAY<STRING>)", "STRING", text.rendered_list_sql("raw")),
-        *((f"{name}_by_id(ids ARRAY<BIGINT>)", "TABLE", body) for name, body in lookups.items()),
-        *(
-            (f"{name}(wanted BIGINT)", "STRING", f"SELECT max({column}) FROM bibs WHERE id = wanted")
+    functions = {
+        "report_clock": ("", "TIMESTAMP", CLOCK),
+        "normalize_text": ("raw STRING", "STRING", text.normalized_sql("raw")),
+        "render_list": ("raw ARRAY<STRING>", "STRING", text.rendered_list_sql("raw")),
+        **{f"{name}_by_id": ("ids ARRAY<BIGINT>", "TABLE", body) for name, body in lookups.items()},
+        **{
+            name: ("wanted BIGINT", "STRING", f"SELECT max({column}) FROM bibs WHERE id = wanted")
             for name, column in CATALOG_FUNCTIONS.items()
-        ),
-    ]
-    return ["CREATE OR REPLACE TEMPORARY FUNCTION {} RETURNS {}\nRETURN {}".format(*each) for each in functions]
+        },
+    }
+    template = "CREATE OR REPLACE TEMPORARY FUNCTION {}({}) RETURNS {}\nRETURN {}"
+    return {name: template.format(name, *parts) for name, parts in functions.items()}

@@ -19,7 +19,7 @@ def live_items(spark: SparkSession, source: str) -> DataFrame:
 def item_usage(spark: SparkSession, source: str) -> DataFrame:
     """Every item's loan counts, last checkout, last check-in and current due date."""
     tables = open_tables(spark, source)
-    return with_item_usage(tables.item_copy.selectExpr("id AS copyid"), tables.circulation, AS_OF)
+    return with_item_usage(tables.item_copy.selectExpr("id AS copyid"), tables, AS_OF)
 
 
 def collection_turnover(spark: SparkSession, source: str) -> DataFrame:

@@ -16,7 +16,7 @@ def patron_status(spark: SparkSession, source: str) -> DataFrame:
 def patron_circ_counts(spark: SparkSession, source: str) -> DataFrame:
     """Every patron's loans of this year, last year and ever, and the last checkout."""
     tables = open_tables(spark, source)
-    return usage.with_patron_loans(tables.patron.selectExpr("id AS patronid"), tables.circulation, AS_OF)
+    return usage.with_patron_loans(tables.patron.selectExpr("id AS patronid"), tables, AS_OF)
 
 
 def patron_last_active(spark: SparkSession, source: str) -> DataFrame:

@@ -95,7 +95,7 @@ def age_profile(tables: SourceTables, as_of: datetime) -> DataFrame:
     )
     owned = tables.tree.with_system(live_items(tables), "owning_lib")
     holdings = (
-        with_item_usage(owned, tables.circulation, as_of)
+        with_item_usage(owned, tables, as_of)
         .groupBy("bibid", "system_id")
         .agg(F.count("*").alias("item_count"), F.sum("ytd_circ_count").alias("ytd_circ_count"))
     )

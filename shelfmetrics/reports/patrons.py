@@ -26,7 +26,7 @@ def engagement_by_branch(tables: SourceTables, as_of: datetime) -> DataFrame:
         .otherwise("never_used")
     )
     groups = (
-        usage.with_patron_loans(tables.patron.withColumnRenamed("id", "patronid"), tables.circulation, as_of)
+        usage.with_patron_loans(tables.patron.withColumnRenamed("id", "patronid"), tables, as_of)
         .join(usage.last_activity(tables.patron_activity), "patronid", "left")
         .withColumn("engagement", engagement)
         .groupBy("home_ou", usage.patron_status().alias("patron_status"))
@@ -71,7 +71,7 @@ def reach_by_zip(tables: SourceTables, as_of: datetime) -> DataFrame:
     zip5 = F.nullif(F.regexp_extract("zip", r"^ *(\d{5})", 1), F.lit(""))
     patrons = tables.patron.where("NOT deleted").selectExpr("id AS patronid", "home_ou")
     return (
-        usage.with_patron_loans(patrons, tables.circulation, as_of)
+        usage.with_patron_loans(patrons, tables, as_of)
         .join(usage.current_addresses(tables.patron_address, ["zip"]), "patronid", "left")
         .groupBy("home_ou", F.coalesce(zip5, F.lit(UNKNOWN)).alias("zip5"))
         .agg(

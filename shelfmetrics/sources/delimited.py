@@ -1,18 +1,27 @@
 """The delivery format: ordered, tab-separated, unquoted UTF-8 text, with a header in every file."""
 
+import math
+import posixpath
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmetrics.functions.times import parse_timestamp, timestamp_text
-from shelfmetrics.operators.joins import pin
-from shelfmetrics.sources.files import Location
+from shelfmetrics.operators.joins import Pinned, pin
+from shelfmetrics.sources.files import Folder, Location
+from shelfmetrics.sources.part_files import PartWriter
 from shelfmetrics.sources.schemas import LayoutError
 
-# monotonically_increasing_id() counts a task's rows in its low 33 bits.
-_ROW_IN_TASK = (1 << 33) - 1
+# Together these two bound the ids that are gathered to choose the ranges. Beyond them, the files grow.
+_MOST_RANGES = 2**16
+_SAMPLES_PER_RANGE = 32
+
+# No file is cut smaller than this share of the usual size just to occupy another core.
+_SMALLEST_SHARE = 1 / 16
 
 
 def header(columns: Sequence[str]) -> str:
@@ -34,48 +43,89 @@ def delivered_line(rows: DataFrame, columns: Sequence[str], keep_breaks: bool =
     return F.array_join(F.array(*map(field, columns)), "\t", "")
 
 
+@dataclass(frozen=True)
+class Written:
+    """A folder that was written, and by name the ``records``, ``bytes`` and ``sha256`` of each of its files."""
+
+    folder: Folder
+    files: dict[str, dict]
+
+    @property
+    def records(self) -> int:
+        """The records in all files."""
+        return sum(file["records"] for file in self.files.values())
+
+
+def _bounds(ids: Pinned, key: str, records_per_file: int) -> list[int]:
+    """The last id of each range but the last. A dataset that would leave cores idle gets smaller files."""
+    files, cores = ids.rows / records_per_file, ids.frame.sparkSession.sparkContext.defaultParallelism
+    ranges = math.ceil(min(max(files, min(cores, files / _SMALLEST_SHARE)), _MOST_RANGES))
+    if ranges <= 1:
+        return []
+    drawn = ids.frame.select(key).dropna().sample(min(1.0, _SAMPLES_PER_RANGE * ranges / ids.rows), seed=0)
+    sample = np.sort(drawn.toArrow()[key].to_numpy())
+    return np.unique(sample[np.arange(1, ranges) * len(sample) // ranges]).tolist() if len(sample) else []
+
+
+def _range_of(key: str, bounds: list[int]) -> Column:
+    """How many of the bounds lie below an id, by bisection."""
+    if not bounds:
+        return F.lit(0)
+    listed = f"CAST(split('{','.join(map(str, bounds))}', ',') AS array<bigint>)"
+    steps = ", ".join(str(2**bit) for bit in reversed(range(len(bounds).bit_length())))
+    return F.expr(f"aggregate(array({steps}), 0, (n, step) -> if(get({listed}, n + step - 1) < {key}, n + step, n))")
+
+
 def write_delimited(
     rows: DataFrame,
     path: Location,
     order_by: str,
     columns: Sequence[str] | None = None,
     *,
+    ids: Pinned | None = None,
     compress: bool = False,
     keep_breaks: bool = False,
     zone: str = "UTC",
     split_by: str | None = None,
     splits: int = 1,
-) -> list[int]:
-    """Write a new folder of files whose lines, in the order of the file names, ascend by ``order_by``.
+    records_per_file: int = 2_000_000,
+) -> list[Written]:
+    """Write a new folder of files whose lines, in the order of the file names, ascend by the id ``order_by``.
 
     Null is an empty field. Tabs and line breaks in values become spaces, unless ``keep_breaks``.
-    Times are those of ``zone``. Each row is computed once: it is stored before its ranges are sampled.
-    With ``split_by``, a column numbered from 0 to ``splits - 1``, each number gets a subfolder
-    ``split=N``, even if it has no rows. Returns the number of records in each split.
+    Times are those of ``zone``. With ``split_by``, a column numbered from 0 to ``splits - 1``, each number
+    gets a subfolder ``split=N``. Returns what was written for each split; without rows, that is a header.
 
-    Every task sorts and writes its own range of ids. Spark's CSV writer cannot be told never to
-    quote, so lines are built here and the first one of each file carries the header. One blank row
-    per split, which sorts first, makes sure that an empty dataset has its header too.
+    Every task sorts and writes its own range of ids, and each row is computed once. The ranges are sampled from
+    ``ids``, stored rows with about the same ``order_by`` values; without these, the rows themselves are stored.
     """
+    folder = Folder(rows.sparkSession, path)
+    if folder.exists():
+        raise FileExistsError(f"{folder} already exists")
     columns = list(columns or [name for name in rows.columns if name != split_by])
-    needed = dict.fromkeys([order_by, *columns])
-    records = pin(rows.selectExpr(f"int({split_by or 0}) AS split", "true AS is_record", *needed))
-    blanks = rows.sparkSession.range(0, splits, 1, 1).selectExpr("int(id) AS split", "false AS is_record")
-    order = ["split", "is_record", order_by]
-    first_line = F.when(F.expr(f"NOT is_record OR row_id & {_ROW_IN_TASK} = 0"), header(columns))
-    line = F.when(F.col("is_record"), delivered_line(rows, columns, keep_breaks, zone))
-    (
-        records.frame.unionByName(blanks, allowMissingColumns=True)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(order)
-        .withColumn("row_id", F.monotonically_increasing_id())
-        .select(*(["split"] if split_by else []), F.concat_ws("\n", first_line, line).alias("text"))
-        .write.partitionBy(["split"] if split_by else [])
-        .option("maxRecordsPerFile", 0)
-        .text(str(path), compression="gzip" if compress else "none", lineSep="\n")
-    )
-    counts = dict(records.frame.groupBy("split").count().collect()) if splits > 1 else {0: records.rows}
-    return [counts.get(split, 0) for split in range(splits)]
+    line = delivered_line(rows, columns, keep_breaks, zone)
+    lines = rows.select(F.expr(f"bigint({split_by or 0}) AS split"), order_by, line.alias("line"))
+    if ids is None:
+        ids = pin(lines)
+        lines = ids.frame
+    bounds = _bounds(ids, order_by, records_per_file)
+    ranges = len(bounds) + 1
+    subfolders = [f"split={split}" if split_by else "" for split in range(splits)]
+
+    def path_of(file: int) -> str:
+        return posixpath.join(subfolders[file // ranges], f"part-{file % ranges:05d}.txt{'.gz' * compress}")
+
+    writer = PartWriter(folder, header(columns), compress)
+    in_ranges = lines.withColumn("range", _range_of(order_by, bounds)).repartitionById(ranges, "range")
+    filed = in_ranges.withColumn("file", F.col("split") * ranges + F.col("range"))
+    files = writer.write(filed.sortWithinPartitions("file", order_by), path_of)
+    filled = set(map(posixpath.dirname, files))
+    if empty := [path_of(split * ranges) for split, subfolder in enumerate(subfolders) if subfolder not in filled]:
+        files |= writer.write_empty(empty)
+    written = {subfolder: Written(folder / subfolder, {}) for subfolder in subfolders}
+    for file in sorted(files):
+        written[posixpath.dirname(file)].files[posixpath.basename(file)] = files[file]
+    return list(written.values())
 
 
 def data_lines(spark: SparkSession, path: Location, columns: Sequence[str]) -> DataFrame:
@@ -83,8 +133,12 @@ def data_lines(spark: SparkSession, path: Location, columns: Sequence[str]) -> D
     return spark.read.text(str(path)).toDF("line").where(F.col("line") != header(columns))
 
 
-def _located_lines(spark: SparkSession, path: Location) -> DataFrame:
-    return spark.read.text(str(path)).select(
+def located_lines(
+    spark: SparkSession, path: Location, names: Sequence[str] | None = None, line_end: str | None = None
+) -> DataFrame:
+    """Each ``line`` of a folder's files, or of those named, which ``file``, ``block`` and ``position`` order."""
+    paths = [f"{path}/{name}" for name in names] if names else str(path)
+    return spark.read.text(paths, lineSep=line_end).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -98,7 +152,7 @@ def numbered_lines(spark: SparkSession, path: Location) -> DataFrame:
     Lines are numbered within each block that a task reads, then moved by the sizes of the blocks
     before it, so only one row per block is ever ordered in one place.
     """
-    lines = _located_lines(spark, path)
+    lines = located_lines(spark, path)
     headers = (F.col("block") == 0).cast("long")
     folder = F.regexp_replace("file", "[^/]*$", "")
     earlier = Window.partitionBy(folder).orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
@@ -118,7 +172,7 @@ def numbered_lines(spark: SparkSession, path: Location) -> DataFrame:
 
 def check_headers(spark: SparkSession, path: Location, columns: Sequence[str]) -> None:
     """Fail if a file starts with anything but the header of these columns. Empty files pass."""
-    first_lines = _located_lines(spark, path).where("block = 0").groupBy("file")
+    first_lines = located_lines(spark, path).where("block = 0").groupBy("file")
     wrong = (
         first_lines.agg(F.min_by(F.col("line") == header(columns), "position").alias("sound"))
         .where("NOT sound")
@@ -136,10 +190,8 @@ def _typed(text: Column, kind: T.DataType) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def read_delimited(
-    spark: SparkSession, path: Location, schema: str, required: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Read delivered files into typed rows, and the ``(file, line, reason)`` of lines that do not fit.
+def parse_delimited(spark: SparkSession, path: Location, schema: str, required: Sequence[str] = ()) -> DataFrame:
+    """Each ``file`` and ``line`` of a delivered dataset, with its typed ``record`` or the ``reason`` why it has none.
 
     Empty fields become null. Nothing is repaired: a line must have the right number of fields, a
     value in every ``required`` one, and numbers and timestamps that parse.
@@ -166,8 +218,12 @@ def read_delimited(
             reason = reason.when(text == "", f"{field.name} is empty")
         if not isinstance(field.dataType, T.StringType):
             reason = reason.when((text != "") & value.isNull(), f"{field.name} does not parse")
-    lines = lines.withColumn("reason", reason)
-    return (
-        lines.where("reason IS NULL").select(values),
-        lines.where("reason IS NOT NULL").select("file", "line", "reason"),
-    )
+    return lines.select("file", "line", F.struct(*values).alias("record"), reason.alias("reason"))
+
+
+def read_delimited(
+    spark: SparkSession, path: Location, schema: str, required: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows that ``parse_delimited`` finds, and the ``(file, line, reason)`` of lines that do not fit."""
+    lines = parse_delimited(spark, path, schema, required)
+    return lines.where("reason IS NULL").select("record.*"), lines.where("reason IS NOT NULL").drop("record")

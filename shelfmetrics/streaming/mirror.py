@@ -1,5 +1,7 @@
 """Stored copies of the volume, item, loan, hold and patron tables, kept current from the feed of edits."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,24 +11,24 @@ from shelfmetrics.operators.versions import latest_versions
 from shelfmetrics.session import run_concurrently
 from shelfmetrics.sources.delimited import delivered_line
 from shelfmetrics.sources.files import Location
-from shelfmetrics.sources.schemas import FEED_IDS, SOURCE_SCHEMAS
+from shelfmetrics.sources.schemas import FEED_IDS, SOURCE_SCHEMAS, LayoutError
 from shelfmetrics.sources.stored_table import StoredTable
 from shelfmetrics.sources.tables import SourceTables
 from shelfmetrics.streaming.live_table import start_batches
 
 
 class Mirror:
-    """Five stored tables whose rows carry the ``change_id`` of their version, or null if they were never edited.
+    """Stored tables whose rows carry the ``change_id`` of their version, or null if they were never edited.
 
     A version is stored only if it is newer than the stored one. So the order of arrival, repeats and
     batches that are replayed after a failure make no difference, and the stream itself keeps no state.
     """
 
-    def __init__(self, spark: SparkSession, path: Location):
+    def __init__(self, spark: SparkSession, path: Location, names: Iterable[str] = tuple(FEED_IDS)):
         self.spark, self.path = spark, path
         self.tables = {
             name: StoredTable(spark, f"{path}/{name}", f"{SOURCE_SCHEMAS[name]}, change_id bigint", key=["id"])
-            for name in FEED_IDS
+            for name in names
         }
 
     def seed(self, source: SourceTables) -> None:
@@ -39,7 +41,9 @@ class Mirror:
         for copied in run_concurrently(self.spark, copy, self.tables).values():
             copied.result()
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
+        """Store those versions among some rows of the feed that are newer than the stored ones."""
+
         def merge(name: str) -> None:
             table, arrived = self.tables[name], pin(latest_versions(batch, name), earliest=F.min("change_id"))
             if arrived.rows:
@@ -53,10 +57,12 @@ class Mirror:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as ``"5 minutes"``, or else until the input is used up."""
-        return start_batches(feed, self._apply, self.path, every)
+        return start_batches(feed, lambda batch, _: self.apply(batch), self.path, every)
 
     def over(self, source: SourceTables) -> SourceTables:
-        """The source with the five tables as they are stored now, for any export or report."""
+        """The source with these tables as they are stored now, for any export or report."""
+        if missing := [name for name, table in self.tables.items() if table.last_commit() < 0]:
+            raise LayoutError(f"{self.path} holds no copy of {', '.join(missing)} yet")
         return source.replace(**{name: table.read().drop("change_id") for name, table in self.tables.items()})
 
     def lines(self) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import gzip
 from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmetrics.sources.delimited import Written
 from shelfmetrics.sources.schemas import TABLE_SCHEMAS
 
 
@@ -67,3 +69,28 @@ def shuffled_bytes(spark: SparkSession) -> int:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def jobs_run(spark: SparkSession) -> int:
+    """The number of jobs that the application has started so far."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def records_in(splits: list[Written]) -> list[int]:
+    """The records that were written for each split."""
+    return [split.records for split in splits]
+
+
+def file_scans(result: DataFrame, path_part: str) -> list[tuple[object, list[str]]]:
+    """Each scan of files with ``path_part`` in their paths, and the names of the steps above it, nearest first."""
+
+    def below(node, above: list[str]) -> Iterator[tuple[object, list[str]]]:
+        kind = node.getClass().getSimpleName().removesuffix("Exec")
+        if kind == "AdaptiveSparkPlan":
+            yield from below(node.initialPlan(), above)
+        elif kind == "FileSourceScan" and path_part in node.relation().location().rootPaths().toString():
+            yield node, above
+        for n in range(node.children().size()):
+            yield from below(node.children().apply(n), [kind, *above])
+
+    return list(below(result._jdf.queryExecution().executedPlan(), []))

@@ -1,21 +1,26 @@
 """The delivery format, byte for byte, and reading it back."""
 
+import hashlib
+
 import pytest
+from pyspark import TaskContext
 
+from shelfmetrics.operators.joins import pin
 from shelfmetrics.session import local_frame
 from shelfmetrics.sources.delimited import numbered_lines, read_delimited, write_delimited
+from shelfmetrics.sources.files import Folder
+from shelfmetrics.sources.part_files import PartWriter
 from shelfmetrics.sources.schemas import LayoutError
-from tests.support.results import file_texts, rows
+from tests.support.results import file_bytes, file_texts, jobs_run, records_in, rows
 from tests.support.tables import at
 
 SCHEMA = "id bigint, note string, seen timestamp"
 HEADER = "id\tnote\tseen\n"
-MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_nothing_is_quoted_escaped_or_trimmed(spark, tmp_path):
     records = [(10, ' ["a"] \\ #é𠮷\0 ', at("2025-01-31 10:20:30.120")), (9, "", at("2025-01-31")), (-1, None, None)]
-    assert write_delimited(local_frame(spark, records, SCHEMA), tmp_path / "out", "id") == [3]
+    assert records_in(write_delimited(local_frame(spark, records, SCHEMA), tmp_path / "out", "id")) == [3]
     assert file_texts(tmp_path / "out") == [
         HEADER + '-1\t\t\n9\t\t2025-01-31 00:00:00+00\n10\t ["a"] \\ #é𠮷\0 \t2025-01-31 10:20:30.12+00\n'
     ]
@@ -29,26 +34,27 @@ def test_breaks_inside_values(spark, tmp_path, keep_breaks, expected):
 
 
 def test_an_empty_dataset_has_its_header(spark, tmp_path):
-    assert write_delimited(local_frame(spark, [], SCHEMA), tmp_path / "out", "id") == [0]
+    assert records_in(write_delimited(local_frame(spark, [], SCHEMA), tmp_path / "out", "id")) == [0]
     assert file_texts(tmp_path / "out") == [HEADER]
     assert rows(numbered_lines(spark, tmp_path / "out")) == [(0, HEADER[:-1])]
 
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_many_files_each_have_a_header_and_ascend_by_name(spark, tmp_path, configure, compress):
-    configure(MANY_FILES | {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.maxRecordsPerFile": "50"})
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.maxRecordsPerFile": "50"})
     shuffled = spark.range(5000).selectExpr("id * 7919 % 5000 AS id")
-    assert write_delimited(shuffled, tmp_path / "out", "id", compress=compress) == [5000]
+    written = write_delimited(shuffled, tmp_path / "out", "id", compress=compress, records_per_file=999)
+    assert records_in(written) == [5000]
     files = [text.splitlines() for text in file_texts(tmp_path / "out")]
     assert len(files) > 1 and {lines[0] for lines in files} == {"id"}
     assert [line for lines in files for line in lines[1:]] == [str(n) for n in range(5000)]
     assert rows(numbered_lines(spark, tmp_path / "out")) == [(0, "id"), *((n + 1, str(n)) for n in range(5000))]
 
 
-def test_splits_are_written_apart_in_one_pass(spark, tmp_path, configure):
-    configure(MANY_FILES)
+def test_splits_are_written_apart_in_one_pass(spark, tmp_path):
     frame = spark.range(900).selectExpr("id * 7919 % 900 AS id").selectExpr("id", "id % 2 * 2 AS part")
-    assert write_delimited(frame, tmp_path / "out", "id", split_by="part", splits=4) == [450, 0, 450, 0]
+    written = write_delimited(frame, tmp_path / "out", "id", split_by="part", splits=4, records_per_file=99)
+    assert records_in(written) == [450, 0, 450, 0]
     for split, expected in enumerate([range(0, 900, 2), [], range(1, 900, 2), []]):
         files = [text.splitlines() for text in file_texts(tmp_path / "out" / f"split={split}")]
         assert {lines[0] for lines in files} == {"id"}
@@ -96,7 +102,8 @@ def test_a_file_with_another_header_is_refused(spark, tmp_path, text):
         read_delimited(spark, tmp_path, SCHEMA)
 
 
-def test_each_row_is_computed_once(spark, tmp_path):
+@pytest.mark.parametrize("ids_known", [False, True])
+def test_each_row_is_computed_once(spark, tmp_path, ids_known):
     computed = spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -104,5 +111,35 @@ def test_each_row_is_computed_once(spark, tmp_path):
             computed.add(len(batch))
             yield batch
 
-    assert write_delimited(spark.range(4000).mapInArrow(counting, "id bigint"), tmp_path / "out", "id") == [4000]
+    frame, ids = spark.range(4000).mapInArrow(counting, "id bigint"), pin(spark.range(5000)) if ids_known else None
+    assert records_in(write_delimited(frame, tmp_path / "out", "id", ids=ids, records_per_file=999)) == [4000]
     assert computed.value == 4000
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_the_tasks_that_write_the_files_also_count_and_checksum_them(spark, tmp_path, compress):
+    ids = pin(spark.range(-(2**62), 2**62, 2**51))
+    before = jobs_run(spark)
+    (written,) = write_delimited(ids.frame, tmp_path / "out", "id", ids=ids, compress=compress, records_per_file=300)
+    assert jobs_run(spark) - before == len(["sampling", "shuffling", "writing"])
+    contents = sorted(file_bytes(written.folder).items())
+    assert written.files == {
+        name: {"records": text.count("\n") - 1, "bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
+        for (name, content), text in zip(contents, file_texts(written.folder), strict=True)
+    }
+    assert max(file["records"] for file in written.files.values()) < 600
+
+
+def test_what_a_failed_attempt_wrote_is_neither_kept_nor_counted(spark, tmp_path, configure):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    lines = spark.range(0, 60_000, 1, 2).selectExpr("id DIV 10000 AS file", "string(id) AS line")
+    flaky = lines.mapInArrow(die_at_the_end_of_the_first_attempt, lines.schema)
+    files = PartWriter(Folder(spark, tmp_path), "id").write(flaky, "part-{}".format)
+    assert sorted(path.name for path in tmp_path.iterdir()) == sorted(files) == [f"part-{n}" for n in range(6)]
+    assert [file["records"] for file in files.values()] == [10_000] * 6
+    assert "".join(text.removeprefix("id\n") for text in file_texts(tmp_path)).split() == list(map(str, range(60_000)))

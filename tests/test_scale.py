@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmetrics import session
 from shelfmetrics.operators import holds, joins, ordered
+from shelfmetrics.operators.bloom import KeyFilter
 from shelfmetrics.operators.datasets import CIRCS, DATASETS, HOLDS, ITEMS, PATRONS
 from shelfmetrics.operators.labels import with_branch
 from shelfmetrics.queries.defaults import AS_OF, DIFF_RUN, FULL_RUN
@@ -17,7 +18,7 @@ from shelfmetrics.reports.holds import queue_positions
 from shelfmetrics.reports.loans import overlapping
 from shelfmetrics.sources.delimited import data_lines, write_delimited
 from shelfmetrics.sources.tables import open_tables
-from tests.support.results import assert_matches_sql, rows
+from tests.support.results import assert_matches_sql, jobs_run, records_in, rows
 from tests.support.tables import write_tables
 
 # Limits that make a few thousand rows behave as billions would.
@@ -86,6 +87,24 @@ def test_demand_is_counted_on_what_the_holds_reach(spark, sample, plan, name, ow
     assert not scans(found, "metarecord_map")
 
 
+@pytest.mark.parametrize(("name", "most"), [("extract_holds", 35), ("export_first_run", 104)])
+def test_holds_and_exports_need_few_jobs(spark, sample, name, most):
+    before = jobs_run(spark)
+    QUERIES[name](spark, sample).write.format("noop").mode("append").save()
+    assert jobs_run(spark) - before <= most
+
+
+@pytest.mark.parametrize(("words", "most_by_chance"), [(joins.BROADCAST_ROWS, 0), (400, 2000)])
+def test_a_bloom_filter_keeps_its_keys_in_bounded_space(spark, plan, monkeypatch, configure, words, most_by_chance):
+    configure(AS_IF_HUGE)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", words)
+    keys = KeyFilter.of(spark.range(-50_000, 50_000, 50), "id", "'kind'")
+    sifted = keys.sift(spark.range(-50_000, 50_000), "id", "'kind'")
+    passed = {key for (key,) in rows(sifted)}
+    assert passed >= set(range(-50_000, 50_000, 50)) and len(passed) - 2000 <= most_by_chance
+    assert keys.words.count() <= words and "SortMergeJoin" not in plan(sifted)
+
+
 def test_holds_of_one_system_reach_only_their_own_rivals_and_works(make_tables):
     tables = make_tables(
         metarecord_map=[(work, bib, None) for work in range(10) for bib in (work, work + 1)],
@@ -182,7 +201,7 @@ def test_tasks_that_die_halfway_count_and_write_nothing_twice(spark, tmp_path):
     flaky = spark.range(0, 50_000, 1, 2).mapInArrow(die_on_first_attempt, "id bigint")
     pinned = joins.pin(flaky)
     assert pinned.rows == pinned.frame.distinct().count() == 50_000
-    assert write_delimited(flaky, tmp_path / "out", "id") == [50_000]
+    assert records_in(write_delimited(flaky, tmp_path / "out", "id")) == [50_000]
     assert data_lines(spark, tmp_path / "out", ["id"]).count() == 50_000
 
 

@@ -1,5 +1,6 @@
 """The views and functions that analysts call from SQL."""
 
+import json
 import re
 
 import pytest
@@ -12,8 +13,9 @@ from shelfmetrics.plans.sql_lookups import CATALOG_FUNCTIONS
 from shelfmetrics.queries.datasets import ITEMS_ON_HOLD
 from shelfmetrics.queries.defaults import AS_OF, FULL_RUN
 from shelfmetrics.queries.statements import statement
-from shelfmetrics.sources.tables import open_tables
+from shelfmetrics.sources.tables import SourceTables, open_tables
 from tests.support.results import assert_matches_sql, rows, run_sql, shuffled_bytes
+from tests.support.tables import at, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +43,16 @@ def test_hold_demand_view(spark, awkward, tables):
     assert_matches_sql(found, awkward, statement("hold_demand_by_system"))
 
 
+@pytest.mark.parametrize("name", DATASETS)
+def test_each_view_has_the_rows_of_its_dataset(spark, tables, name):
+    view, dataset = spark.table(name), DATASETS[name].everything(tables, AS_OF)
+    assert view.dtypes == dataset.dtypes and rows(view) == rows(dataset)
+
+
+def test_the_systems_are_those_of_the_branch_tree(spark, tables):
+    assert rows(spark.table("org_systems")) == rows(tables.tree.units())
+
+
 @pytest.mark.parametrize("name", DATASETS)
 def test_table_functions_give_one_row_for_each_id(spark, tables, name):
     first = rows(DATASETS[name].extract(tables, FULL_RUN))[0]
@@ -85,12 +97,12 @@ def test_lookups_match_their_ids_before_they_aggregate_or_parse(spark, tables):
             yield from steps_up_to_first_join(node.children().apply(n), below)
 
     parses = optimized(spark.table("bibs")).count("from_xml(")
-    calls = [f"SELECT * FROM {name}_by_id(array(7))" for name in ("bibs", "items", "patrons")]
+    calls = [f"SELECT * FROM {name}_by_id(array(7))" for name in ("bibs", "items", "patrons", "holds")]
     for call in [ITEMS_ON_HOLD, *calls]:
         found = spark.sql(call)
-        assert optimized(found).count("from_xml(") == (0 if "patrons" in call else parses)
+        assert optimized(found).count("from_xml(") == (0 if re.search("patrons_by|holds_by", call) else parses)
         for columns, steps in steps_up_to_first_join(found._jdf.queryExecution().optimizedPlan()):
-            if {"marc", "subfield", "xact_start"} & set(columns):
+            if {"marc", "subfield", "xact_start", "hold_type", "metarecord", "part_id"} & set(columns):
                 assert not re.search("Aggregate|from_xml|array_join", " ".join(steps))
 
 
@@ -108,3 +120,69 @@ def test_a_lookup_shuffles_no_isbn_text_for_the_other_items_of_a_title(spark, ma
     before = shuffled_bytes(spark)
     ((isbn,),) = rows(later.sql(ITEMS_ON_HOLD), "isbn")
     assert len(isbn) == 16_001 and shuffled_bytes(spark) - before < 3000 * len(isbn) / 20
+
+
+def joined_rows(result) -> int:
+    """Run a statement, and return the most rows that any of its joins on the targets of holds gave."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        elif re.search("(Hash|Merge)Join", kind) and "pickup_lib" not in node.simpleString(100):
+            yield node.metrics().apply("numOutputRows").value()
+        for n in range(node.children().size()):
+            yield from below(node.children().apply(n))
+
+    result.collect()
+    return max(below(result._jdf.queryExecution().executedPlan()))
+
+
+def test_a_hold_lookup_counts_only_its_own_title_and_system_and_each_of_these_once(spark, tmp_path):
+    own = [("T", 1), ("V", 1), ("C", 1), ("P", 1), ("M", 1)]
+    holds = [(*target, 10) for target in own] + [("T", 1, 12)] * 500
+    holds += [(kind, n, 10) for n in range(2, 99) for kind in "TVCPM"]
+    source = write_tables(
+        tmp_path,
+        bib_record=[{"id": n} for n in range(99)],
+        metarecord_map=[(n, n, n) for n in range(99)],
+        bib_volume=[{"id": n, "record": n} for n in range(99)],
+        item_copy=[{"id": n, "call_number": n, "part_id": n} for n in range(99)],
+        hold_request=[(n, *hold, AS_OF, None, None, None) for n, hold in enumerate(holds, 7)],
+    )
+    later = spark.newSession()
+    sql_definitions.install(open_tables(later, source), AS_OF, used_by="holds_by_id")
+    one = later.sql("SELECT bibid, current_request_count FROM holds_by_id(array(7))")
+    assert joined_rows(one) == len(own) and one.collect() == [(1, len(own))]
+    crowd = later.sql(
+        "SELECT DISTINCT current_request_count "
+        "FROM (SELECT id FROM hold_request WHERE pickup_lib = 12) h, LATERAL holds_by_id(array(h.id))"
+    )
+    assert joined_rows(crowd) <= 2 * 500 and crowd.collect() == [(500,)]
+
+
+def test_a_later_session_has_only_the_stored_text_and_defines_only_what_it_uses(spark, tmp_path, monkeypatch):
+    sql_definitions.StoredDefinitions(spark, tmp_path / "definitions").store()
+    stored = json.loads((tmp_path / "definitions" / "000001.json").read_text())
+    for definition in stored:
+        definition["statement"] = definition["statement"].replace("WHERE cancel_time IS NULL AND", "WHERE")
+    (tmp_path / "definitions" / "000002.json").write_text(json.dumps(stored))
+    monkeypatch.delattr(sql_definitions, "current_definitions")
+
+    ends = [{}, {"cancel_time": AS_OF}, {"expire_time": at("2025-09-15")}]
+    source = write_tables(
+        tmp_path / "source",
+        bib_volume=[{"id": 1, "record": 5}],
+        item_copy=[{"id": 1, "call_number": 1}],
+        item_part_map=[(8, 1)],
+        hold_request=[{"id": n, "hold_type": "P", "target": 8, **end} for n, end in enumerate(ends)],
+    )
+    later = spark.newSession()
+    tables = SourceTables(later, open_tables(later, source).__getitem__, several_parts=True)
+    definitions = sql_definitions.StoredDefinitions(later, tmp_path / "definitions")
+    call = "SELECT bibid, current_request_count, report_time FROM Holds_By_Id(:ids)"
+    for clock, waiting in ((AS_OF, 3), (at("2025-10-01"), 2)):
+        assert rows(definitions.query(tables, clock, call, {"ids": [0, 9]})) == [(None,) * 3, (5, waiting, clock)]
+    assert not any(map(later.catalog.tableExists, ["bibs", "hold_demand", "circulation"]))
