@@ -1,22 +1,29 @@
-"""The command line: ``export``, ``deliver``, ``verify``, ``query`` and ``sql``."""
+"""The command line: exporting and delivering, keeping copies of the source, receiving, and querying."""
 
 import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from shelfmetrics.operators.datasets import DATASETS
 from shelfmetrics.plans.archive import Archive
-from shelfmetrics.plans.export import DeliveryError, ExportError, preview_export, retry_deliveries, run_export
+from shelfmetrics.plans.erasure import erase_patrons
+from shelfmetrics.plans.export import DeliveryError, ExportError, archives, preview_export, retry_deliveries, run_export
+from shelfmetrics.plans.following import follow_feed
+from shelfmetrics.plans.loading import LoadedTables
+from shelfmetrics.plans.point_lookups import look_up
 from shelfmetrics.plans.receiving import verify_run
-from shelfmetrics.plans.settings import SettingsError, read_settings
+from shelfmetrics.plans.settings import ExportSettings, SettingsError, read_settings
 from shelfmetrics.queries.registry import QUERIES
 from shelfmetrics.session import build_session
 from shelfmetrics.sources.schemas import LayoutError
+from shelfmetrics.sources.warehouse import KEYS, Warehouse
+from shelfmetrics.streaming.live_table import read_stream
 
 
 def _export(options: argparse.Namespace) -> int:
@@ -46,6 +53,42 @@ def _verify(options: argparse.Namespace) -> int:
     return 0 if all(verdict.sound for verdict in verdicts) else 1
 
 
+def _warehouse(settings: ExportSettings) -> Warehouse:
+    if not settings.warehouse:
+        raise SettingsError("warehouse is missing")
+    return Warehouse(build_session(), settings.warehouse)
+
+
+def _land(options: argparse.Namespace) -> int:
+    settings = read_settings(options.settings)
+    warehouse = _warehouse(settings)
+    landing = warehouse.land(settings.source_tables(warehouse.spark), options.layouts or KEYS, options.buckets)
+    print(landing.root / landing.name)
+    return 0
+
+
+def _follow(options: argparse.Namespace) -> int:
+    settings = read_settings(options.settings)
+    follow_feed(settings, read_stream(build_session(), "source_change", options.feed), options.every)
+    return 0
+
+
+def _load(options: argparse.Namespace) -> int:
+    spark = build_session()
+    for run in LoadedTables(spark, options.tables).load(Archive(spark, options.archive), options.state_key):
+        print(run.name)
+    return 0
+
+
+def _erase(options: argparse.Namespace) -> int:
+    settings, spark = read_settings(options.settings), build_session()
+    patrons = spark.read.parquet(options.ids) if options.ids else settings.tables(spark).patron.where("deleted")
+    for archive in archives(spark, settings):
+        for run, counts in erase_patrons(archive, patrons)["runs"].items():
+            print(f"{archive.folder / run}\t{counts['patrons']}\t{counts['circs']}")
+    return 0
+
+
 def _present(result: DataFrame, output: str | None) -> int:
     if output:
         result.write.parquet(output)
@@ -68,6 +111,34 @@ def _sql(options: argparse.Namespace) -> int:
     return _present(result, options.output)
 
 
+def _lookup(options: argparse.Namespace) -> int:
+    settings = read_settings(options.settings)
+    warehouse, dataset = _warehouse(settings), DATASETS[options.dataset]
+    landing = warehouse.latest()
+    tables = landing.over(settings.source_tables(warehouse.spark))
+    return _present(look_up(landing, tables, dataset, options.ids, settings.clock(options.as_of)), options.output)
+
+
+def _add_copying(add_command: Callable[..., argparse.ArgumentParser]) -> None:
+    land = add_command("land", help="copy the source into the warehouse")
+    land.add_argument("settings", help="a TOML file")
+    land.add_argument("--layouts", nargs="+", choices=KEYS, metavar="LAYOUT", help=f"only some of {', '.join(KEYS)}")
+    land.add_argument("--buckets", type=int, help="the buckets of items, patrons and their loans")
+    land.set_defaults(command=_land)
+
+    follow = add_command("follow", help="keep the mirror and the stored usage current from the feed of edits")
+    follow.add_argument("settings", help="a TOML file")
+    follow.add_argument("feed", help="the folder in which the feed's Parquet files arrive")
+    follow.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when all is applied")
+    follow.set_defaults(command=_follow)
+
+    load = add_command("load", help="load the new runs of an archive or inbox into five typed tables")
+    load.add_argument("archive", help="the folder of the runs")
+    load.add_argument("tables", help="the folder of the tables")
+    load.add_argument("--state-key", help="the scope to load, if the runs are of several")
+    load.set_defaults(command=_load)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmetrics", description="Exports and reports for libraries.")
     parser.add_argument("--verbose", action="store_true", help="log each step")
@@ -89,6 +160,21 @@ def _parser() -> argparse.ArgumentParser:
     verify.add_argument("run", help="the folder of an archived or delivered run")
     verify.set_defaults(command=_verify)
 
+    erase = commands.add_parser("erase", help="erase patrons from all archived runs")
+    erase.add_argument("settings", help="a TOML file")
+    erase.add_argument("--ids", help="a Parquet table with the column id (default: the source's deleted patrons)")
+    erase.set_defaults(command=_erase)
+
+    _add_copying(commands.add_parser)
+
+    lookup = commands.add_parser("lookup", help="describe a few records from the warehouse")
+    lookup.add_argument("settings", help="a TOML file")
+    lookup.add_argument("dataset", choices=DATASETS)
+    lookup.add_argument("ids", type=int, nargs="+")
+    lookup.add_argument("--as-of", type=datetime.fromisoformat, help="the clock (UTC; default: now)")
+    lookup.add_argument("--output", help="a new Parquet folder; without it, the first rows are shown")
+    lookup.set_defaults(command=_lookup)
+
     query = commands.add_parser(
         "query",
         help="run a ready-made query",
