@@ -1,15 +1,20 @@
 """The five datasets as typed rows: by scope, by id and through SQL."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmetrics.operators.changes import Selection
 from shelfmetrics.operators.datasets import BIBS, CIRCS, HOLDS, ITEMS, PATRONS, changed_ids
+from shelfmetrics.operators.holds import open_holds
 from shelfmetrics.operators.versions import with_changes
 from shelfmetrics.plans import sql_definitions
 from shelfmetrics.queries.defaults import AS_OF, DIFF_RUN, FULL_RUN, NEXT_DIFF_RUN, SCOPE
 from shelfmetrics.reports.history import snapshot_changes
-from shelfmetrics.session import scratch_folder
+from shelfmetrics.session import local_frame, scratch_folder
 from shelfmetrics.sources.tables import open_tables
+from shelfmetrics.streaming.mirror import Mirror
 
 ITEMS_ON_HOLD = """
     SELECT h.id AS hold_id, i.copyid, i.barcode, i.bibid, b.isbn, b.upc, i.call_number, i.status,
@@ -36,6 +41,11 @@ AUTHORS_WAITED_FOR = """
     GROUP BY author, mat_type
 """
 
+LISTED_HOLDS = """
+    SELECT :session_no AS session_no, h.requested_id, h.bibid, h.branch, h.current_request_count, h.report_time
+    FROM listed_ids, LATERAL holds_by_id(array(listed_ids.id)) h
+"""
+
 
 def extract_bibs(spark: SparkSession, source: str) -> DataFrame:
     """Every title held in scope, with identifiers, format and publication details."""
@@ -98,6 +108,31 @@ def sql_stored_definitions(spark: SparkSession, source: str) -> DataFrame:
     return sql_definitions.StoredDefinitions(later, folder).query(open_tables(later, source), AS_OF, AUTHORS_WAITED_FOR)
 
 
+def lookup_holds_by_id(spark: SparkSession, source: str) -> DataFrame:
+    """Each branch's oldest open hold, and twice the id -1, through stored SQL before and after a month's edits."""
+    folder, tables = scratch_folder(spark, "lookups"), open_tables(spark, source)
+    copied = ("bib_volume", "item_copy", "hold_request")
+    mirror = Mirror(spark, f"{folder}/tables", copied)
+    mirror.seed(tables)
+    sql_definitions.StoredDefinitions(spark, f"{folder}/definitions").store()
+    by_branch = open_holds(tables.hold_request, AS_OF).groupBy("pickup_lib")
+    oldest = by_branch.agg(F.expr("min((request_time, id)).id AS id")).select("id")
+    oldest.union(local_frame(spark, [(-1,), (-1,)], "id bigint")).write.parquet(f"{folder}/ids")
+
+    def look_up(session_no: int, clock: datetime) -> None:
+        later = spark.newSession()
+        later.read.parquet(f"{folder}/ids").createTempView("listed_ids")
+        current = Mirror(later, mirror.path, copied).over(open_tables(later, source))
+        stored = sql_definitions.StoredDefinitions(later, f"{folder}/definitions")
+        found = stored.query(current, clock, LISTED_HOLDS, {"session_no": session_no})
+        found.write.parquet(f"{folder}/found", "append")
+
+    look_up(1, AS_OF)
+    mirror.apply(tables.source_change)
+    look_up(2, NEXT_DIFF_RUN.as_of)
+    return spark.read.parquet(f"{folder}/found")
+
+
 def extract_snapshot_changes(spark: SparkSession, source: str) -> DataFrame:
     """Every row that differs between two full exports a month apart, and whether the diff between them carries it."""
     tables = open_tables(spark, source)
