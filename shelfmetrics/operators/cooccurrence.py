@@ -187,29 +187,66 @@ def _best_by_blocks(entries: DataFrame, count: int, min_shared: int) -> DataFram
     )
 
 
+def _wide_baskets(in_wide: DataFrame, wide: Pinned) -> Pinned:
+    """Each ``item``'s ``wide`` baskets: the widest of all also as the bits of a ``mask``, and the ``further`` ones."""
+    widest = [row.basket for row in wide.frame.orderBy(F.desc("count")).take(_MASK_BITS)] if wide.rows else []
+    bit = F.nullifzero(F.array_position(F.lit(widest).cast("array<bigint>"), F.col("basket"))).cast("int") - 1
+    described = in_wide.withColumn("bit", bit).groupBy("item").agg(
+        F.collect_list("basket").alias("wide"),
+        F.expr("zeroifnull(bit_or(shiftleft(1L, bit))) AS mask"),
+        F.expr("collect_list(basket) FILTER (WHERE bit IS NULL) AS further"),
+    )
+    return pin(described, most=F.max(F.size("wide")), most_further=F.max(F.size("further")))
+
+
 def _ordinary_pairs(entries: DataFrame, wide_baskets: Pinned, min_shared: int) -> DataFrame:
-    """Both directions of every pair in an ordinary basket that, with the wide ones, reaches ``min_shared``."""
-    wide_counts = wide_baskets.frame.selectExpr("item", "size(wide) AS most")
-    members = lookup(entries, wide_baskets.hinted(wide_counts), "item", "left").fillna(0, "most")
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("item", "most"))).alias("content"))
-    pairs = (
+    """Both directions of every pair in an ordinary basket that may reach ``min_shared``.
+
+    ``shared`` includes the baskets in the masks, and the further ones add ``most`` at most.
+    """
+    wide_counts = wide_baskets.frame.selectExpr("item", "mask", "size(further) AS most")
+    members = lookup(entries, wide_baskets.hinted(wide_counts), "item", "left").fillna(0, ["mask", "most"])
+    return (
         # Baskets are small in bytes for the pairs that they hold, so their tasks must not be merged.
-        baskets.repartition(_tasks(entries))
+        members.repartition(_tasks(entries), "basket")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "mask", "most"))).alias("content"))
         .selectExpr("content", "posexplode(content) AS (place, one)")
-        .selectExpr("one", "explode(slice(content, 1, place)) AS two")
-        .groupBy(F.col("one.item"), F.col("two.item").alias("other"), F.least("one.most", "two.most").alias("most"))
-        .count()
-        .where(F.col("count") + F.col("most") >= min_shared)
-    )
-    for end in ("item", "other"):
-        pairs = lookup(pairs, wide_baskets.frame.toDF(end, f"wide_{end}"), end, "left")
-    return (
-        pairs.withColumn("shared", F.expr("count + zeroifnull(array_size(array_intersect(wide_item, wide_other)))"))
-        .where(F.col("shared") >= min_shared)
-        .selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
+        .where("place > 0")
+        .selectExpr("one", "content", "explode(sequence(0, place - 1)) AS earlier")
+        .selectExpr(
+            "one.item",
+            "content[earlier].item AS other",
+            "bit_count(one.mask & content[earlier].mask) AS masked",
+            "least(one.most, content[earlier].most) AS most",
+        )
+        .groupBy("item", "other", "masked", "most")
+        .agg((F.count("*") + F.col("masked")).alias("shared"))
+        .where(F.col("shared") + F.col("most") >= min_shared)
+        .selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared", "most")
     )
 
 
+def _with_further_baskets(pairs: DataFrame, wide_baskets: Pinned, count: int) -> DataFrame:
+    """The pairs that can still be among an item's best, with their full ``shared``.
+
+    A pair is dropped if even its bound falls short of what ``count`` others of the item already have. For the rest,
+    only the shorter of the two lists of baskets is gone through, so a bestseller's is not copied to its pairs.
+    """
+    pairs = pin(pairs).frame
+    best = top_per_group(pairs, ["item"], [F.desc("shared")], count).where(F.col("place") == count)
+    contenders = lookup(pairs, best.selectExpr("item", "shared AS needed"), "item", "left")
+    contenders = pin(contenders.where("shared + most >= zeroifnull(needed)")).frame
+    lists = wide_baskets.frame.where("size(further) > 0")
+    sized = lookup(contenders.where("most > 0"), lists.selectExpr("item", "size(further) AS own"), "item")
+    sides = sized.selectExpr("*", "if(own = most, item, other) AS short", "if(own = most, other, item) AS long")
+    held = lists.selectExpr("item", "explode(further) AS basket")
+    listed = lookup(sides, held.toDF("short", "basket"), "short")
+    in_both = lookup(listed, held.toDF("long", "basket"), ["long", "basket"], "semi")
+    parts = contenders.select("item", "other", "shared").union(in_both.selectExpr("item", "other", "1L"))
+    return parts.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+
+
 def top_companions(entries: DataFrame, count: int, min_shared: int = 1) -> DataFrame:
     """For each ``item`` of distinct ``(basket, item)`` rows, the ``other`` items in most of its baskets.
 
@@ -218,10 +255,13 @@ def top_companions(entries: DataFrame, count: int, min_shared: int = 1) -> DataF
     """
     frequent = entries.groupBy("item").count().where(F.col("count") >= min_shared)
     entries = pin(lookup(entries, frequent, "item", "semi")).frame
-    wide = pin(entries.groupBy("basket").count().where(F.col("count") > ORDINARY_BASKET_ITEMS).select("basket"))
+    wide = pin(entries.groupBy("basket").count().where(F.col("count") > ORDINARY_BASKET_ITEMS))
     ordinary, in_wide = (lookup(entries, wide.hinted(), "basket", how) for how in ("anti", "semi"))
-    wide_baskets = pin(in_wide.groupBy("item").agg(F.collect_list("basket").alias("wide")), most=F.max(F.size("wide")))
+    wide_baskets = _wide_baskets(in_wide, wide)
     candidates = _ordinary_pairs(ordinary, wide_baskets, min_shared)
+    if wide_baskets.measures["most_further"]:
+        candidates = _with_further_baskets(candidates, wide_baskets, count)
+    candidates = candidates.where(F.col("shared") >= min_shared).drop("most")
     if (wide_baskets.measures["most"] or 0) >= min_shared:
         eligible = wide_baskets.frame.where(F.size("wide") >= min_shared).selectExpr("explode(wide) AS basket", "item")
         # A pair that is found both ways has its full count among the ordinary ones.
