@@ -62,13 +62,14 @@ def _spans(tables: SourceTables, holds: DataFrame) -> DataFrame:
     by chance are true links too, which no hold uses.
     """
     wanted, filings = KeyFilter.of(holds, *_TARGET), tables.metarecord_map
-    items = _reached_items(tables, wanted)
-    ids = (
-        items.selectExpr("volume_id AS id", "'volume' AS kind")
-        .union(holds.where("hold_type = 'V'").selectExpr("target", "'volume'"))
-        .union(wanted.sift(filings, "metarecord", "'M'").selectExpr("source", "'edition'"))
+    # A volume on hold counts for its title even if it has no item through which to resolve.
+    by_volume = (
+        _reached_items(tables, wanted)
+        .selectExpr("*", "true AS resolves")
+        .union(holds.where("hold_type = 'V'").selectExpr("hold_type", "target", "target", "false"))
     )
-    found = KeyFilter.of(ids, "id", "kind")
+    of_works = wanted.sift(filings, "metarecord", "'M'").selectExpr("source", "'edition'")
+    found = KeyFilter.of(by_volume.selectExpr("volume_id AS id", "'volume' AS kind").union(of_works), "id", "kind")
     volumes = found.sift(tables.bib_volume, "id", "'volume'").selectExpr("id AS volume_id", "record")
     # From the editions of the works on hold to all works of these, to their titles, and to all filings of those.
     editions = found.sift(filings, "source", "'edition'")
@@ -81,11 +82,10 @@ def _spans(tables: SourceTables, holds: DataFrame) -> DataFrame:
     return union_all(
         [
             rows(wanted.sift(tables.bib_record, "id", "'T'"), "'link', 'T', id, id, NULL"),
-            rows(wanted.sift(volumes, "volume_id", "'V'"), "'link', 'V', volume_id, record, NULL"),
             rows(
-                lookup(items, volumes, "volume_id"),
+                lookup(by_volume, volumes, "volume_id"),
                 "'link', hold_type, target, record, NULL",
-                "'resolution', hold_type, target, NULL, record",
+                "'resolution', hold_type, target, NULL, if(resolves, record, NULL)",
             ),
             rows(
                 editions,
