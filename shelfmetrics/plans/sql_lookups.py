@@ -52,13 +52,15 @@ def _own(alias: str, *columns: str) -> dict[str, str]:
     return {column: f"{alias}.{column}" for column in columns}
 
 
-def _gathered(record: Sequence[_Fetch], facts: Sequence[_Fetch] = (), aggregates: Sequence[str] = ()) -> str:
+def _gathered(
+    record: Sequence[_Fetch], facts: Sequence[_Fetch] = (), aggregates: Sequence[str] = (), ids: str = "ids"
+) -> str:
     """One row for each entry of ``ids``: the columns of its ``record``, if any, and aggregates of its ``facts``."""
     fetches = [*record, *facts]
     names = dict.fromkeys(name for columns, _ in fetches for name in columns)
     branches = [
         f"SELECT place, requested_id, {', '.join(columns.get(name, 'NULL') + ' AS ' + name for name in names)}\n"
-        f"FROM (SELECT posexplode(ids) AS (place, requested_id)) {joins}"
+        f"FROM (SELECT posexplode({ids}) AS (place, requested_id)) {joins}"
         for columns, joins in [*fetches, ({}, "")]
     ]
     values = [f"any_value({name}, true) AS {name}" for columns, _ in record for name in columns]
@@ -73,26 +75,26 @@ def _described(dataset: Dataset, rows: str, **columns: str) -> str:
     return f"SELECT requested_id, {', '.join(shown)}\nFROM ({rows})"
 
 
-def _with_lists(bibid: str, path: str, record: Sequence[_Fetch], facts: Sequence[_Fetch], sums: Sequence[str]) -> str:
-    """Gather also the catalogue record and index entries of a title, and add its four rendered lists."""
+def _titles(ids: str) -> str:
+    """For each entry of an array of ids, the catalogue record and its four rendered lists."""
     described = _own("b", "id", "marc", "title", "author", "summary_isbn", "attrs")
-    title = described, f"{path} JOIN bib_record b ON b.id = {bibid}"
-    entries = f"{path} JOIN bib_field f ON f.record = {bibid} AND {sql_views.USABLE_ISBN}"
-    index = {"token": sql_views.ISBN_TOKEN}, entries
-    return sql_views.with_lists(_gathered([*record, title], [*facts, index], [*sums, "collect_list(token) AS tokens"]))
+    record = described, "JOIN bib_record b ON b.id = requested_id"
+    index = {"token": sql_views.ISBN_TOKEN}, f"JOIN bib_field f ON f.record = requested_id AND {sql_views.USABLE_ISBN}"
+    return sql_views.with_lists(_gathered([record], [index], ["collect_list(token) AS tokens"], ids))
 
 
 def _bibs() -> str:
-    rows = _with_lists("requested_id", "", [], [], [])
-    return _described(BIBS, rows, mat_type=catalog.MATERIAL_TYPE, **catalog.HEADINGS)
+    return _described(BIBS, _titles("ids"), mat_type=catalog.MATERIAL_TYPE, **catalog.HEADINGS)
 
 
 def _items() -> str:
-    loans = _own("c", "target_copy", "xact_start", "xact_finish", "due_date")
-    rows = _with_lists(
-        "v.record",
-        live_item("requested_id"),
-        [(sql_views.ITEM_COLUMNS, f"{live_item('requested_id')} {sql_views.ITEM_JOINS}")],
+    """The inner ``LATERAL`` builds the lists of a title once, however many of its items are requested."""
+    item, loans = live_item("requested_id"), _own("c", "target_copy", "xact_start", "xact_finish", "due_date")
+    rows = _gathered(
+        [
+            (sql_views.ITEM_COLUMNS, f"{item} {sql_views.ITEM_JOINS}"),
+            (_own("t", "isbn", "upc"), f"{item} JOIN LATERAL (SELECT isbn, upc FROM ({_titles('array(v.record)')})) t"),
+        ],
         [(loans, "JOIN circulation c ON c.target_copy = requested_id")],
         usage.item_aggregates_sql(THIS_YEAR),
     )
@@ -123,8 +125,9 @@ def _patrons() -> str:
 
 
 def _holds() -> str:
-    """Resolve the holds, and count from their titles outward. The inner ``LATERAL`` runs once for each distinct title
-    and system, however many of the requested holds share these.
+    """Resolve the holds, and count from their titles outward.
+
+    The inner ``LATERAL`` runs once for each distinct title and system, however many requested holds share these.
     """
     hold = "JOIN hold_request h ON h.id = requested_id"
     columns = {"hold_id": "h.id", "branch": "o.shortname", **_own("h", "hold_type", "target"), **_own("u", "system_id")}

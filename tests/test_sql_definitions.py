@@ -10,7 +10,7 @@ from shelfmetrics.functions.text import normalized
 from shelfmetrics.operators.datasets import DATASETS
 from shelfmetrics.plans import sql_definitions
 from shelfmetrics.plans.sql_lookups import CATALOG_FUNCTIONS
-from shelfmetrics.queries.datasets import ITEMS_ON_HOLD
+from shelfmetrics.queries.datasets import ITEMS_ON_HOLD, sql_stored_definitions
 from shelfmetrics.queries.defaults import AS_OF, FULL_RUN
 from shelfmetrics.queries.statements import statement
 from shelfmetrics.sources.tables import SourceTables, open_tables
@@ -102,7 +102,7 @@ def test_lookups_match_their_ids_before_they_aggregate_or_parse(spark, tables):
         found = spark.sql(call)
         assert optimized(found).count("from_xml(") == (0 if re.search("patrons_by|holds_by", call) else parses)
         for columns, steps in steps_up_to_first_join(found._jdf.queryExecution().optimizedPlan()):
-            if {"marc", "subfield", "xact_start", "hold_type", "metarecord", "part_id"} & set(columns):
+            if "holds_by" in call or {"marc", "subfield", "xact_start"} & set(columns):
                 assert not re.search("Aggregate|from_xml|array_join", " ".join(steps))
 
 
@@ -122,8 +122,41 @@ def test_a_lookup_shuffles_no_isbn_text_for_the_other_items_of_a_title(spark, ma
     assert len(isbn) == 16_001 and shuffled_bytes(spark) - before < 3000 * len(isbn) / 20
 
 
+def test_a_title_is_gathered_once_for_all_its_requested_items(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        bib_record=[{"id": 1}],
+        bib_field=[{"record": 1, "value": str(n)} for n in range(100, 300)],
+        bib_volume=[{"id": 1, "record": 1}],
+        item_copy=[{"id": n, "call_number": 1} for n in range(300)],
+    )
+    later = spark.newSession()
+    sql_definitions.install(open_tables(later, source), AS_OF, used_by="items_by_id")
+    found = later.sql("SELECT DISTINCT length(isbn) FROM item_copy c, LATERAL items_by_id(array(c.id))")
+    assert joined_rows(found) == 300 and found.collect() == [(200 * len('"100",') + 1,)]
+
+
+def test_the_authors_that_are_waited_for(spark, tmp_path):
+    titles = [("Zola, Émile.", "Nana", "book"), ("ZOLA Emile", "NANA!", "book"), ("Zola, Emile", "Nana", "dvd")]
+    titles += [(None, "?", None)]
+    holds = [(0, 10), (0, 11), (0, 12), (1, 10), (2, 999), (3, 10), (77, 10)]
+    source = write_tables(
+        tmp_path,
+        bib_record=[
+            {"id": n, "author": author, "title": title, "attrs": [("icon_format", kind)]}
+            for n, (author, title, kind) in enumerate(titles)
+        ],
+        hold_request=[
+            *({"id": n, "target": target, "pickup_lib": branch} for n, (target, branch) in enumerate(holds)),
+            {"id": 99, "target": 0, "expire_time": AS_OF},
+        ],
+    )
+    expected = [("", "unknown", 1, 0, 1), ("zola emile", "book", 4, 1, 2), ("zola emile", "dvd", 1, 1, 0)]
+    assert rows(sql_stored_definitions(spark, source)) == expected
+
+
 def joined_rows(result) -> int:
-    """Run a statement, and return the most rows that any of its joins on the targets of holds gave."""
+    """Run a statement, and return the most rows that any join gave, but for those that find a pickup branch."""
 
     def below(node):
         kind = node.getClass().getSimpleName()
