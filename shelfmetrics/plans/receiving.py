@@ -172,7 +172,8 @@ class CorrectedTables:
             table, columns = self.tables[dataset], _CORRECTED_COLUMNS[dataset]
             own = found.frame.where(F.col("dataset") == dataset.name)
             own = own.selectExpr(f"id AS {dataset.key}", "change", *columns)
-            table.upsert(table.read().drop("change", *columns).join(found.hinted(own), dataset.key))
+            affected = table.read().join(found.hinted(own.select(dataset.key)), dataset.key, "semi")
+            table.upsert(affected.drop("change", *columns).join(own, dataset.key))
 
         self._for_each(apply)
 

@@ -5,14 +5,24 @@ import itertools
 import pytest
 
 from shelfmetrics.operators.datasets import CIRCS, DATASETS, ITEMS, PATRONS
-from shelfmetrics.plans.receiving import REJECTED_LINES_SCHEMA, ItemTable, LoanHistory, load_files
-from shelfmetrics.queries.defaults import FULL_RUN
+from shelfmetrics.operators.versions import with_changes
+from shelfmetrics.plans.receiving import (
+    REJECTED_LINES_SCHEMA,
+    CorrectedTables,
+    ItemTable,
+    LoanHistory,
+    corrections,
+    load_files,
+)
+from shelfmetrics.queries.defaults import FULL_RUN, NEXT_DIFF_RUN
+from shelfmetrics.reports.history import snapshot_changes
 from shelfmetrics.session import local_frame
 from shelfmetrics.sources.delimited import write_delimited
+from shelfmetrics.sources.schemas import FEED_IDS
 from shelfmetrics.sources.stored_table import StoredTable
 from shelfmetrics.sources.tables import open_tables
 from tests.support.results import rows
-from tests.support.tables import at
+from tests.support.tables import DEFAULTS, at
 
 
 @pytest.mark.parametrize("name", DATASETS)
@@ -68,3 +78,61 @@ def test_overlapping_diffs_keep_double_scans_in_any_order(spark, tmp_path, arriv
         delivered = itertools.chain(*(deliveries[number] for number in numbers))
         history.merge(local_frame(spark, delivered, f"{CIRCS.schema}, delivered_at timestamp"))
     assert rows(history.read()) == [morning, evening_again, evening_again]
+
+
+LENT, EDITED = at("2025-08-20"), at("2025-09-10")
+
+
+@pytest.fixture
+def one_month(make_tables):
+    """Two records of each kind, and a month in which the first of each is deleted, returned or cancelled."""
+    base = {
+        "item_copy": [{"id": n, "call_number": 1} for n in (1, 2, 3)],
+        "circulation": [{"id": n, "target_copy": n + 1, "xact_start": LENT, "due_date": EDITED} for n in (1, 2)],
+        "patron": [{"id": 1}, {"id": 2}],
+        "hold_request": [{"id": n, "target": 1} for n in (1, 2)],
+    }
+    edits = [
+        ("item_copy", {"deleted": True, "edit_date": EDITED}),
+        ("circulation", {"checkin_time": EDITED, "xact_finish": EDITED}),
+        ("patron", {"deleted": True, "last_update_time": EDITED}),
+        ("hold_request", {"cancel_time": EDITED}),
+        ("patron", {"id": 3, "last_update_time": EDITED}),
+    ]
+    versions = [(table, DEFAULTS[table] | base[table][0] | edit) for table, edit in edits]
+    feed = [
+        {**row, "change_id": n, "changed_at": EDITED, "table_name": table, FEED_IDS[table]: row["id"]}
+        for n, (table, row) in enumerate(versions)
+    ]
+    return make_tables(**base, bib_record=[{"id": 1}], bib_volume=[{"id": 1, "record": 1}], source_change=feed)
+
+
+def test_corrections_remove_and_update_what_a_diff_leaves_stale(spark, one_month, tmp_path):
+    stored = CorrectedTables(spark, tmp_path / "recipient")
+    stored.load_full(lambda dataset: dataset.extract(one_month, FULL_RUN))
+    found = corrections(with_changes(one_month), NEXT_DIFF_RUN)
+    for _ in range(2):
+        stored.correct(found)
+        assert rows(stored.lines(), "dataset", "id", "change") == [
+            ("circs", 1, "returned"),
+            ("circs", 2, None),
+            ("holds", 2, None),
+            ("items", 2, "used"),
+            ("items", 3, None),
+            ("patrons", 2, None),
+        ]
+    items = rows(stored.tables[ITEMS].read(), "copyid", "last_checkout", "last_checkin_date", "due_date", "circ_count")
+    assert items == [(2, LENT, EDITED, None, 1), (3, LENT, None, EDITED, 1)]
+    assert rows(stored.tables[CIRCS].read(), "circ_id", "checkin_date") == [(1, EDITED), (2, None)]
+
+
+def test_snapshots_differ_in_more_than_the_diff_carries(one_month):
+    assert rows(snapshot_changes(one_month, FULL_RUN, with_changes(one_month), NEXT_DIFF_RUN)) == [
+        ("circs", 1, "changed", "checkin_date", False),
+        ("holds", 1, "removed", None, False),
+        ("holds", 2, "changed", "current_request_count", False),
+        ("items", 1, "removed", None, False),
+        ("items", 2, "changed", "last_checkin_date,due_date", False),
+        ("patrons", 1, "removed", None, False),
+        ("patrons", 3, "added", None, True),
+    ]
