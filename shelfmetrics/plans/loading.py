@@ -2,12 +2,12 @@
 
 import json
 from collections.abc import Callable
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmetrics.operators.changes import BEGINNING
 from shelfmetrics.operators.datasets import DATASETS
 from shelfmetrics.operators.joins import pin, union_all
 from shelfmetrics.plans.archive import Archive, Run
@@ -56,8 +56,8 @@ class LoadedTables:
         return {name: outcome.result() for name, outcome in run_concurrently(self.spark, job, self.tables).items()}
 
     def _last_note(self) -> dict | None:
-        with suppress(IndexError):
-            return json.loads(self.notes.read_text(self.notes.names()[-1]))
+        notes = self.notes.names()
+        return json.loads(self.notes.read_text(notes[-1])) if notes else None
 
     def _apply(self, run: Run, last: dict | None) -> None:
         is_full = run.job_type == "full"
@@ -78,19 +78,20 @@ class LoadedTables:
     def load(self, archive: Archive, state_key: str | None = None) -> list[Run]:
         """Load, in the order of their clocks, the finished runs that are new and that no full run has overtaken.
 
-        Returns these. Tables hold one scope; ``state_key`` names it if the archive has several. A run that is refused
-        changes nothing and stops the loading, since the diffs after it would leave a gap.
+        Returns these. Tables hold one scope; ``state_key`` names it if the archive has several. A run with a wrong
+        header, count or line is refused, as is a literal one with breaks inside values. It changes nothing and stops the
+        loading, since the diffs after it would leave a gap.
         """
         last = self._last_note()
         runs = archive.runs(except_for={note.partition("-")[2] for note in self.notes.names()})
         scopes = {state_key, last and last["state_key"]} - {None} or {run.state_key for run in runs}
         if len(scopes) > 1:
             raise LayoutError(f"the tables can hold only one of the scopes {', '.join(sorted(scopes))}")
-        pending = []
-        for run in runs:
-            if run.state_key in scopes and (last is None or run.as_of >= datetime.fromisoformat(last["full_as_of"])):
-                kept = [each for each in pending if run.job_type != "full" or each.as_of == run.as_of]
-                pending = [*kept, run]
+        own = [run for run in runs if run.state_key in scopes]
+        loaded_full = datetime.fromisoformat(last["full_as_of"]) if last else BEGINNING
+        latest_full = max([loaded_full, *(run.as_of for run in own if run.job_type == "full")])
+        pending = [run for run in own if run.as_of >= latest_full]
+        pending.sort(key=lambda run: (run.as_of, run.job_type != "full"))
         for run in pending:
             self._apply(run, self._last_note())
         return pending

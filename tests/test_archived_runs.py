@@ -67,9 +67,10 @@ def test_diffs_replace_rows_by_identity_and_a_full_run_replaces_all(spark, archi
     assert loaded.load(archive) == [] and file_bytes(tmp_path / "tables") == before
 
     publish("full", "2025-09-05", items=[{"copyid": 3}])
+    publish("diff", "2025-09-05", items=[{"copyid": 3}])
     publish("full", "2025-09-06", key="another scope")
     loaded.load(archive)
-    assert rows(loaded.lines()) == [("items", "library_full_items_2025-09-05", "3" + "\t" * 17)]
+    assert rows(loaded.lines()) == [("items", "library_diff_items_2025-09-05", "3" + "\t" * 17)]
     with pytest.raises(LayoutError, match="only one of the scopes"):
         LoadedTables(spark, tmp_path / "other tables").load(archive)
 

@@ -2,11 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfmetrics import cli
+from shelfmetrics.plans.loading import LoadedTables
 from shelfmetrics.plans.settings import SettingsError, read_settings
 from tests.support.results import rows
+from tests.support.tables import DEFAULTS, arrow_table, at, write_tables
 
 COMMON = 'archive = "a"\nstate = "s"\nbranches = "arven"\n'
 
@@ -102,3 +105,43 @@ def test_a_statement_runs_over_the_stored_definitions(spark, settings_file, awkw
     statement = "SELECT patronid, normalize_text('Ærø') AS island FROM patrons_by_id(array(7))"
     assert cli.main(["sql", settings_file(text), statement, "--output", f"{tmp_path}/out"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(7, "aero")]
+
+
+def test_land_then_look_up(spark, settings_file, tmp_path):
+    source = write_tables(tmp_path / "source", bib_record=[{"id": 1, "title": "Nana"}, {"id": 2}])
+    assert cli.main(["land", settings_file(COMMON + f'source = "{source}"')]) == 2
+    settings = settings_file(COMMON + f'source = "{source}"\nwarehouse = "{tmp_path}/warehouse"')
+    assert cli.main(["export", settings]) == 2
+    assert cli.main(["land", settings, "--layouts", "bib_record", "bib_field"]) == 0
+    assert cli.main(["lookup", settings, "bibs", "1", "3", "--output", f"{tmp_path}/out"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "requested_id", "title") == [(1, "Nana"), (3, None)]
+    assert cli.main(["lookup", settings, "patrons", "1"]) == 1
+
+
+def test_follow_then_export_then_erase_then_load(spark, settings_file, tmp_path):
+    source = write_tables(
+        tmp_path / "source",
+        bib_volume=[{"id": 1, "record": 1}],
+        item_copy=[{"id": 1, "call_number": 1}],
+        circulation=[{"id": 1, "usr": 1}],
+        patron=[{"id": 1}, {"id": 2}],
+    )
+    folders = (f'{name} = "{tmp_path}/{name}"\n' for name in ("archive", "state", "mirror", "usage"))
+    settings = settings_file(f'source = "{source}"\nevery_system = true\n{"".join(folders)}')
+    (tmp_path / "feed").mkdir()
+
+    def follow(change_id: int, table: str, **row: object) -> None:
+        version = {"change_id": change_id, "changed_at": at("2025-09-02"), "table_name": table, **DEFAULTS[table]}
+        pq.write_table(arrow_table("source_change", [version | row]), tmp_path / "feed" / f"{change_id}.parquet")
+        assert cli.main(["follow", settings, f"{tmp_path}/feed"]) == 0
+
+    assert cli.main(["export", settings]) == 1
+    follow(1, "circulation", circ_id=2, usr=2)
+    assert cli.main(["export", settings, "--as-of", "2025-09-03"]) == 0
+    follow(2, "patron", patron_id=1, deleted=True)
+    assert cli.main(["erase", settings]) == 0
+    assert cli.main(["load", f"{tmp_path}/archive/system_2", f"{tmp_path}/loaded"]) == 0
+    loaded = LoadedTables(spark, tmp_path / "loaded").tables
+    assert rows(loaded["patrons"].read(), "patronid", "patron_circ_count") == [(2, 1)]
+    assert rows(loaded["circs"].read(), "patron_id") == [(None,), (2,)]
+    assert rows(loaded["items"].read(), "circ_count") == [(2,)]
