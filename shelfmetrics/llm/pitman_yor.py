@@ -12,7 +12,7 @@ totals from the sweep before, and exchange the new totals. Words and pairs are i
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -140,7 +140,7 @@ def _ask_seating(block_id: int, block: Arrays, counted: Replies, last_sweep: Rep
 
 
 @dataclass(frozen=True)
-class PitmanYor:
+class _Restaurants:
     """The priors of the context restaurants and of their parent, and the length of the chain.
 
     The first ``burn_in`` sweeps are discarded and the next ``samples`` are averaged.
@@ -170,7 +170,7 @@ class PitmanYor:
     def _parent_opening(self, parent: _Parent) -> float:
         return (self.parent_strength + self.parent_discount * parent.tables) / (parent.distinct_words + 1)
 
-    def _reseat(
+    def reseat(
         self, block_id: int, menu: Arrays, previous: Replies, sweep: int, parent: _Parent, owners: int
     ) -> pa.Table:
         note, words = previous.note(), previous.answers(_WORD_ANSWER)
@@ -187,7 +187,7 @@ class PitmanYor:
         further_tables = note["further_tables"] + (tables - 1) * (sweep > self.burn_in)
         return _report_seating(block_id, menu, tables, further_tables, owners)
 
-    def _reseat_parent(self, questions: np.ndarray, sweep: int, parent: _Parent | None) -> tuple[np.ndarray, list]:
+    def reseat_parent(self, questions: np.ndarray, sweep: int, parent: _Parent | None) -> tuple[np.ndarray, list]:
         keys, word = distinct_hashes(questions["key"])
         occurrences, context_tables, customers = (totals(word, questions[name]) for name, _ in _WORD_FIGURES)
         tables = np.minimum(customers, 1)
@@ -197,23 +197,7 @@ class PitmanYor:
         answers = np.rec.fromarrays([occurrences, context_tables, customers, tables], _WORD_ANSWER)
         return answers[word], [occurrences.sum(), np.count_nonzero(occurrences), customers.sum(), tables.sum()]
 
-    def _sample(self, menus: DataFrame, owners: int, keep: Store) -> list[tuple[DataFrame, _Parent]]:
-        """Run the chain from one table to a dish. Returns the replies and parent totals of the sweeps that count."""
-        with interim_tables(menus.sparkSession) as store, ExitStack() as burning_in:
-            menus, store_briefly = store(menus), burning_in.enter_context(interim_tables(menus.sparkSession))
-            letters, parent, kept = menus.mapInArrow(partial(_seat_first, owners=owners), LETTERS), None, []
-            for sweep in range(1 + self.burn_in + self.samples):
-                replies = answered(letters, _WORD_QUESTION, partial(self._reseat_parent, sweep=sweep, parent=parent))
-                replies = keep(replies) if sweep > self.burn_in else store_briefly(replies)
-                parent = _Parent.of(replies)
-                if sweep > self.burn_in:
-                    kept.append((replies, parent))
-                    burning_in.close()
-                reseat = partial(self._reseat, sweep=sweep + 1, parent=parent, owners=owners)
-                letters = with_replies(menus, [replies], reseat, LETTERS)
-            return kept
-
-    def _score_block(
+    def score_block(
         self, _: int, block: Arrays, counted: Replies, seated: Replies, *sweeps: Replies, parents: Sequence[_Parent]
     ) -> pa.Table:
         customers, word = counted.answers(_PAIR_ANSWER)["total"], block["tokens"].astype(np.intp)
@@ -242,6 +226,32 @@ class PitmanYor:
             }
         )
 
+
+class PitmanYor(_Restaurants):
+    """The model with its settings, and the Spark jobs that fit and apply it."""
+
+    @property
+    def _for_tasks(self) -> _Restaurants:
+        """A class travels to the executors with all its methods, and those here need the rest of the package."""
+        return _Restaurants(**asdict(self))
+
+    def _sample(self, menus: DataFrame, owners: int, keep: Store) -> list[tuple[DataFrame, _Parent]]:
+        """Run the chain from one table to a dish. Returns the replies and parent totals of the sweeps that count."""
+        with interim_tables(menus.sparkSession) as store, ExitStack() as burning_in:
+            menus, store_briefly = store(menus), burning_in.enter_context(interim_tables(menus.sparkSession))
+            letters, parent, kept = menus.mapInArrow(partial(_seat_first, owners=owners), LETTERS), None, []
+            for sweep in range(1 + self.burn_in + self.samples):
+                respond = partial(self._for_tasks.reseat_parent, sweep=sweep, parent=parent)
+                replies = answered(letters, _WORD_QUESTION, respond)
+                replies = keep(replies) if sweep > self.burn_in else store_briefly(replies)
+                parent = _Parent.of(replies)
+                if sweep > self.burn_in:
+                    kept.append((replies, parent))
+                    burning_in.close()
+                reseat = partial(self._for_tasks.reseat, sweep=sweep + 1, parent=parent, owners=owners)
+                letters = with_replies(menus, [replies], reseat, LETTERS)
+            return kept
+
     def score(self, documents: DataFrame, in_training: Column, block_bytes: int = 6 * 2**20) -> DataFrame:
         """Learn from all rows for which ``in_training`` holds, and score every whole text.
 
@@ -264,7 +274,7 @@ class PitmanYor:
             sweeps, parents = zip(*self._sample(menus, owners, store), strict=True)
             letters = with_replies(blocks, [counted, sweeps[-1]], partial(_ask_seating, owners=owners), LETTERS)
             seated = store(answered(letters, _PAIR_QUESTION, _add_up_pairs))
-            score = partial(self._score_block, parents=parents)
+            score = partial(self._for_tasks.score_block, parents=parents)
             return stored(with_replies(blocks, [counted, seated, *sweeps], score, _SCORES))
 
 

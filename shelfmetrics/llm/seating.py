@@ -3,15 +3,28 @@
 Summed over all ways to seat them, ``c`` customers take ``t`` tables with a probability in proportion to
 the generalised Stirling number S(c, t) times the weights of opening ``t`` tables (Teh, "A Bayesian
 interpretation of interpolated Kneser-Ney"). So all customers of a dish are reseated in one draw.
+
+Small dishes look S up in a table. For large ones it is, but for known factors, the coefficient of z ** c in
+w(z) ** t with w(z) = 1 - (1 - z) ** d. Cauchy's integral gives that, for all likely t at once, along a path
+through the saddle point on which the integrand dies out fast. Both ways evaluate the same distribution.
 """
 
+from collections.abc import Callable, Iterator
+from operator import itemgetter
+
 import numpy as np
 
 from shelfmetrics.llm.arrays import run_offsets
 
-# Beyond this many customers, the draw follows the mean and variance of the distribution instead of its table.
 TABULATED_CUSTOMERS = 128
 
+# The direction in which the path leaves the saddle in the plane of -log z, and Gauss-Legendre nodes from 0 to 1.
+_RAY = np.exp(1j * np.radians(105))
+_NODES, _NODE_WEIGHTS = np.polynomial.legendre.leggauss(64)
+_NODES = (_NODES + 1) / 2
+
+_NEGLIGIBLE = 1e-9
+
 
 def log_stirling(customers: int, discount: float) -> np.ndarray:
     """log S(c, t) for all c and t up to ``customers``."""
@@ -24,24 +37,79 @@ def log_stirling(customers: int, discount: float) -> np.ndarray:
     return table
 
 
-def _draw_for_crowds(customers: np.ndarray, opening: np.ndarray, discount: float, lots: np.ndarray) -> np.ndarray:
-    """Binomial draws with the saddle-point mean and variance of the number of tables beyond the first."""
+def _sizes(tilt: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """1 - z and w(z) at z = exp(-tilt)."""
+    gap = -np.expm1(-tilt)
+    return gap, -np.expm1(discount * np.log(gap))
+
+
+def _seated(tilt: np.ndarray, further: np.ndarray, discount: float) -> np.ndarray:
+    """The customers to be expected at so many tables beyond the first, if each customer weighs z.
+
+    The first table counts for more than it should, which keeps the saddle clear of the branch point at z = 1.
+    """
+    gap, mass = _sizes(tilt, discount)
+    return np.exp(-tilt) * (further * discount * gap**discount / mass + 2) / gap
 
-    def seated_at(gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return opening * (1 - gap) * gap ** (discount - 1), (1 - discount) * (1 - gap) / gap
 
-    low, high = np.full(len(customers), -60.0), np.zeros(len(customers))
-    for _ in range(40):
+def _saddle(customers: np.ndarray, further: Callable[[np.ndarray], np.ndarray], discount: float) -> np.ndarray:
+    low, high = np.full(len(customers), -45.0), np.full(len(customers), 3.5)
+    for _ in range(32):
         middle = (low + high) / 2
-        too_many = sum(seated_at(np.exp(middle))) > customers - 1
+        too_many = _seated(np.exp(middle), further(np.exp(middle)), discount) > customers
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
-    gap = np.exp(low)
-    at_further, at_first = seated_at(gap)
-    mean = opening / discount * (1 - gap**discount)
-    chance = np.clip(at_further**2 / (at_further * (1 + at_first) + at_first / gap) / mean, 1e-6, 1)
-    trials = np.maximum(np.ceil(mean / chance), 1).astype(np.int64)
-    draws = [np.random.default_rng(lot).binomial(n, p) for lot, n, p in zip(lots, trials, mean / trials, strict=True)]
-    return np.minimum(1 + np.array(draws, np.int64), customers)
+    return np.exp(high)
+
+
+def _bands(customers: np.ndarray, centres: np.ndarray, discount: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each dish, the least number of further tables in a band, and the log of the integral for each in it."""
+    saddle = _saddle(customers, lambda _: centres, discount)
+    spread = np.sqrt((_seated(saddle, centres, discount) - _seated(1.01 * saddle, centres, discount)) * 100 / saddle)
+    # One path serves all numbers of tables that would seat the dish's customers, give or take a few deviations.
+    limits = 3 * spread * (centres + 9) / customers, 7 * np.sqrt(centres) + 14, (customers - centres) / 2
+    reach = 1 + np.minimum.reduce(limits)
+    firsts, lasts = (np.clip(centres + side * reach, 0, customers - 1).astype(np.int64) for side in (-1, 1))
+    # It ends where the integrand has died out, like a bell or exponentially, or has gone half round z = 0.
+    length = 9 / spread + 80 / np.minimum(spread**2 * saddle, customers - lasts)
+    ray, mass = np.minimum(length, np.pi / _RAY.imag) * _RAY, _sizes(saddle, discount)[1]
+    steps = np.outer(ray, _NODES**2)
+    gaps, masses = _sizes(saddle[:, None] + steps, discount)
+    ratios = masses / mass[:, None]
+    exponents = (customers[:, None] - 1) * steps + firsts[:, None] * np.log(ratios) + (discount - 1) * np.log(gaps)
+    integrands, scales = np.exp(exponents) * np.outer(ray, _NODES * _NODE_WEIGHTS), (customers - 1) * saddle
+    for dish, (first, last) in enumerate(zip(firsts.tolist(), lasts.tolist(), strict=True)):
+        integrals = np.einsum("n,nt", integrands[dish], np.vander(ratios[dish], last - first + 1, increasing=True))
+        yield first, np.log(np.abs(integrals.imag)) + scales[dish] + np.arange(first, last + 1) * np.log(mass[dish])
+
+
+def crowd_chances(
+    customers: np.ndarray, opening: np.ndarray, growth: np.ndarray, discount: float
+) -> list[tuple[int, np.ndarray]]:
+    """For each dish, a least number of tables and the probabilities from there on.
+
+    A band around the likeliest number is widened by further bands until nothing of weight is left at either end.
+    """
+
+    def likely(tilt: np.ndarray) -> np.ndarray:
+        mass = _sizes(tilt, discount)[1]
+        return (opening + growth) * mass / np.maximum(discount - growth * mass, 1e-100)
+
+    known, chances = {}, {}
+    centres = list(enumerate(np.minimum(likely(_saddle(customers, likely, discount)), customers - 1)))
+    while centres:
+        (dishes, around), centres = map(list, zip(*centres, strict=True)), []
+        for dish, band in zip(dishes, _bands(customers[dishes], np.array(around), discount), strict=True):
+            (first, lower), (start, upper) = sorted([known.get(dish, band), band], key=itemgetter(0))
+            known[dish] = first, np.concatenate([lower, upper[first + len(lower) - start :]])
+            weights, last = known[dish][1].copy(), first + len(known[dish][1]) - 1
+            weights[1:] += np.log((opening[dish] / np.arange(first + 1, last + 1) + growth[dish]) / discount).cumsum()
+            weights = np.exp(weights - weights.max())
+            chances[dish] = first + 1, weights / weights.sum()
+            if first > 0 and weights[0] > _NEGLIGIBLE:
+                centres.append((dish, first))
+            elif last < customers[dish] - 1 and weights[-1] > _NEGLIGIBLE:
+                centres.append((dish, last))
+    return list(chances.values())
 
 
 def draw_tables(
@@ -61,6 +129,8 @@ def draw_tables(
         weights += stirling[count, 1 : count + 1, None]
         cumulative = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
         tables[dishes] = 1 + (cumulative < cumulative[-1] * (lots[dishes] / 2.0**64)).sum(axis=0)
-    crowded = customers > TABULATED_CUSTOMERS
-    tables[crowded] = _draw_for_crowds(customers[crowded], (opening + growth)[crowded], discount, lots[crowded])
+    crowded = np.flatnonzero(customers > TABULATED_CUSTOMERS)
+    distributions = crowd_chances(customers[crowded], opening[crowded], growth[crowded], discount)
+    for dish, (least, chances) in zip(crowded, distributions, strict=True):
+        tables[dish] = least + np.searchsorted(chances.cumsum()[:-1], lots[dish] / 2.0**64)
     return tables

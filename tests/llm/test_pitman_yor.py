@@ -4,7 +4,7 @@ import itertools
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.llm import queries
 from shelfmetrics.llm.pitman_yor import PitmanYor
-from shelfmetrics.llm.seating import draw_tables, log_stirling
+from shelfmetrics.llm.seating import crowd_chances, draw_tables, log_stirling
 from tests.llm.support import sample_rows, words_of
 from tests.support.results import rows
 
@@ -49,6 +49,76 @@ def test_draws_for_crowded_dishes_have_the_right_mean_and_spread(opening):
     assert found.std() == pytest.approx(np.average((tables - mean) ** 2, weights=weights) ** 0.5, rel=0.2, abs=0.03)
 
 
+@pytest.mark.parametrize("customers", [129, 5000])
+@pytest.mark.parametrize("discount", [0.1, 0.7, 0.85, 0.97])
+def test_crowded_dishes_are_drawn_from_the_true_distribution(customers, discount):
+    stirling = np.zeros(1)
+    for seated in range(1, customers):
+        joining = stirling + np.log(seated - discount * np.arange(1, seated + 1))
+        stirling = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, stirling))
+    for from_parent, strength in itertools.product([1e-7, 0.003, 0.3, 0.9, 1], [0.5, 5, 300, 1e4, 1e6, 1e9]):
+        opening, growth = strength * from_parent, discount * from_parent
+        weights = stirling + np.log(opening + growth * np.arange(customers)).cumsum()
+        exact = np.exp(weights - np.logaddexp.reduce(weights))
+        ((least, chances),) = crowd_chances(*map(np.atleast_1d, (customers, opening, growth)), discount)
+        assert np.abs(np.pad(chances, (least - 1, customers - least + 1 - len(chances))) - exact).sum() < 1e-6
+    mean = exact @ np.arange(1, customers + 1)
+    assert draws(customers, opening, growth, discount, 500).mean() == pytest.approx(mean, rel=0.01)
+
+
+def test_the_mean_number_of_tables_does_not_jump_where_the_table_ends():
+    below, above = (draws(customers, 5 * 0.3, 0.85 * 0.3, 0.85).mean() for customers in (128, 129))
+    assert above == pytest.approx(below, abs=0.01)
+
+
+def sequentially(model: PitmanYor, training: list[list], texts: list[list]) -> list[float]:
+    """The scores after Gibbs sweeps that take one customer at a time from their table and seat them again."""
+    chance, tables, totals = random.Random(0), defaultdict(list), defaultdict(Counter)
+    uniform = 1 / (len({word for text in training for word in text}) + 1)
+
+    def priors(context: tuple) -> tuple[float, float]:
+        return (model.discount, model.strength) if context else (model.parent_discount, model.parent_strength)
+
+    def weights(context: tuple, word: str) -> list[float]:
+        discount, strength = priors(context)
+        new = (strength + discount * totals[context]["tables"]) * (probability((), word) if context else uniform)
+        return [*(size - discount for size in tables[context, word]), new]
+
+    def probability(context: tuple, word: str) -> float:
+        return sum(weights(context, word)) / (priors(context)[1] + totals[context]["customers"])
+
+    def move(context: tuple, word: str, step: int) -> None:
+        sizes = tables[context, word]
+        chances = weights(context, word) if step > 0 else sizes
+        (table,) = chance.choices(range(len(chances)), chances)
+        tables[context, word] = [size for n, old in enumerate([*sizes, 0]) if (size := old + step * (n == table))]
+        totals[context].update(customers=step, tables=len(tables[context, word]) - len(sizes))
+        if context and len(tables[context, word]) != len(sizes):
+            move((), word, step)
+
+    def pairs(text: list) -> list[tuple]:
+        return [((before,), word) for before, word in itertools.pairwise([None, *text])]
+
+    customers, mean = [pair for text in training for pair in pairs(text)], Counter()
+    for sweep in range(60):
+        for pair in customers:
+            for step in (-1, 1) if sweep else (1,):
+                move(*pair, step)
+        if sweep >= 30:
+            mean.update({pair: probability(*pair) / 30 for text in texts for pair in pairs(text)})
+    return [sum(math.log10(mean[pair]) for pair in pairs(text)) for text in texts]
+
+
+def test_scores_agree_with_a_sequential_sampler(table):
+    chance, words = random.Random(2), [f"w{n}" for n in range(300)]
+    texts = [chance.choices(words, [1 / (n + 1) ** 1.4 for n in range(300)], k=30) for _ in range(160)]
+    assert max(Counter(itertools.pairwise(itertools.chain(*texts[20:]))).values()) > 300
+    documents = table([(n, " ".join(text), n >= 20) for n, text in enumerate(texts)], SCHEMA)
+    found = [score for _, score in rows(PitmanYor().score(documents, F.col("learn")), "doc_id", "score")[:20]]
+    ended = [[*text, None] for text in texts]
+    assert found == pytest.approx(sequentially(PitmanYor(), ended[20:], ended[:20]), rel=0.01)
+
+
 def test_a_corpus_with_only_one_seating_by_hand(table):
     model = PitmanYor(discount=0.5, strength=1, parent_discount=0.25, parent_strength=2, burn_in=0, samples=1)
     documents = table([(1, "A b", True), (2, "b new", False)], SCHEMA)
