@@ -1,20 +1,23 @@
 """Metadata and plain-text records for the responses in web archives, each linked to its source."""
 
 import base64
+import hashlib
 import json
 import uuid
+from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmetrics.llm.arrays import batched_rows, each_row
-from shelfmetrics.llm.warc import Fields, digest, header, read_warc, write_warc
-from shelfmetrics.llm.web_pages import Response
+from shelfmetrics.llm.warc import PART_BYTES, Fields, continued, header, read_warc, whole_records, write_warc
+from shelfmetrics.llm.web_pages import Page, Parts, Response
 from shelfmetrics.sources.files import Location
 
-_DERIVED = pa.schema({"headers": pa.string(), "block": pa.binary()})
+_DERIVED = pa.schema({"headers": pa.string(), "block": pa.binary(), "continued": pa.bool_()})
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
@@ -22,42 +25,70 @@ def _record_id(name: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
 
-def _checked(declared: str | None, content: bytes) -> dict:
-    """The digest of the content, and whether a declared one in base 32 or hexadecimal agrees; null if unknown."""
-    algorithm, _, value = (declared or "").lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return {"Computed": digest(content), "Matches": None}
-    computed = digest(content, algorithm)
-    encoded = computed.partition(":")[2]
-    agrees = value.rstrip("=") == encoded.lower().rstrip("=") or value == base64.b32decode(encoded).hex()
-    return {"Computed": computed, "Matches": agrees}
+class _Digest:
+    """The digest and length of the parts that pass through, by the algorithm of a declared digest or else SHA-1."""
 
+    def __init__(self, declared: str | None = None):
+        algorithm, _, self._declared = (declared or "").lower().partition(":")
+        self._comparable = algorithm in ("md5", "sha1", "sha256", "sha512")
+        self._hash, self.length = hashlib.new(algorithm if self._comparable else "sha1"), 0
 
-def _derive(file: str | None, headers: str, block: bytes, error: str | None) -> Iterator[tuple[str, bytes]]:
-    fields, response = Fields.parse(headers), Response.parse(block)
+    def add(self, part: bytes) -> bytes:
+        self._hash.update(part)
+        self.length += len(part)
+        return part
+
+    def checked(self) -> dict:
+        """The digest in base 32, and whether the declared one, in base 32 or hexadecimal, agrees; null if unknown."""
+        encoded = base64.b32encode(self._hash.digest()).decode()
+        agrees = self._declared.rstrip("=") in (encoded.lower().rstrip("="), self._hash.hexdigest())
+        return {"Computed": f"{self._hash.name}:{encoded}", "Matches": agrees if self._comparable else None}
+
+
+def _use_up(*series: Parts) -> None:
+    deque(chain(*series), maxlen=0)
+
+
+def _derive(rows: Iterator[tuple]) -> Iterator[tuple[str, bytes, bool]]:
+    file, headers, first_part, error, _ = next(rows)
+
+    def parts() -> Parts:
+        nonlocal error
+        yield first_part or b""
+        for _, _, part, error, _ in rows:
+            yield part or b""
+
+    fields = Fields.parse(headers or "")
     source = fields.by_name()
+    of_block, of_payload = _Digest(source.get("warc-block-digest")), _Digest(source.get("warc-payload-digest"))
+    block = map(of_block.add, parts())
+    sent = Response.parse(block)
+    response = Response(sent.status, sent.fields, map(of_payload.add, sent.payload))
     try:
         page, refusal = response.page(), None
     except ValueError as reason:
         page, refusal = None, str(reason)
-    block_digest = _checked(source.get("warc-block-digest"), block)
-    payload_digest = _checked(source.get("warc-payload-digest"), response.payload)
+    _use_up(response.payload, block)
+    block_digest, payload_digest = of_block.checked(), of_payload.checked()
     envelope = {
         "Container": file and file.rpartition("/")[2],
         "WARC-Headers": fields.pairs,
         "Block-Digest": block_digest,
         "Payload-Digest": payload_digest,
         "Damage": error,
-        "HTTP": {"Status": response.status, "Headers": response.fields.pairs, "Payload-Length": len(response.payload)},
-        "Page": page and {"Title": page.title, "Links": page.links, "Text-Length": len(page.text)},
+        "HTTP": {"Status": response.status, "Headers": response.fields.pairs, "Payload-Length": of_payload.length},
+        "Page": page and {"Title": page.title, "Links": page.links, "Text-Length": page.length},
         "Not-Converted": refusal,
     }
-    contents = {"metadata": ("application/json", json.dumps(envelope, ensure_ascii=False))}
+    described = json.dumps(envelope, ensure_ascii=False)
+    metadata = Page(described[start : start + PART_BYTES] for start in range(0, len(described), PART_BYTES))
+    contents = {"metadata": ("application/json", metadata)}
     if page:
-        contents["conversion"] = "text/plain; charset=utf-8", page.text
-    ids = {kind: _record_id(f"{kind}\n{headers}{block_digest['Computed']}") for kind in contents}
+        contents["conversion"] = "text/plain; charset=utf-8", page
+    ids = {kind: _record_id(f"{kind}\n{headers or ''}{block_digest['Computed']}") for kind in contents}
     for kind, (media_type, content) in contents.items():
-        content = content.encode(errors="replace")
+        own_digest = _Digest()
+        _use_up(map(own_digest.add, content.encoded()))
         own = [
             ("WARC-Type", kind),
             ("WARC-Record-ID", ids[kind]),
@@ -68,15 +99,20 @@ def _derive(file: str | None, headers: str, block: bytes, error: str | None) ->
             ("WARC-Truncated", source.get("warc-truncated") if kind == "conversion" else None),
             ("WARC-Source-Block-Digest", source.get("warc-block-digest", block_digest["Computed"])),
             ("WARC-Source-Payload-Digest", source.get("warc-payload-digest", payload_digest["Computed"])),
-            ("WARC-Block-Digest", digest(content)),
+            ("WARC-Block-Digest", own_digest.checked()["Computed"]),
             ("Content-Type", media_type),
+            ("Content-Length", str(own_digest.length)),
         ]
-        yield str(Fields(own)), content
+        own_headers, missing = str(Fields(own)), own_digest.length
+        for part in content.encoded():
+            missing -= len(part)
+            yield own_headers, part, missing > 0
+            if not missing:
+                break
 
 
 def _derive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sources = ((file, headers or "", block or b"", error) for file, headers, block, error in each_row(batches))
-    return batched_rows((record for source in sources for record in _derive(*source)), _DERIVED)
+    return batched_rows(chain.from_iterable(map(_derive, whole_records(each_row(batches)))), _DERIVED)
 
 
 def derive(records: DataFrame) -> DataFrame:
@@ -86,13 +122,17 @@ def derive(records: DataFrame) -> DataFrame:
     record names the conversion in ``WARC-Concurrent-To``. It holds, as JSON, all WARC and HTTP headers of the
     source, whether its digests are true, and the page's title and links. The conversion holds the whole text.
 
+    There is no limit to a body's size, packed or unpacked. A very long one streams through in parts, and its
+    records are ``continued`` over several rows. A task holds only the page's links and its compressed text.
+
     A response that failed, is empty or null, or is no text gets only the metadata, with the reason; an empty page gets
     an empty conversion. Damage in an archive is reported in a metadata record too. A field that the source
     lacks is left out. Ids follow from the source, so reruns agree and repeated rows give repeated records.
     Other records and columns are ignored, and no rows give no rows.
     """
     wanted = records.where((header("WARC-Type") == "response") | records["error"].isNotNull())
-    return wanted.select("file", "headers", "block", "error").mapInArrow(_derive_all, from_arrow_schema(_DERIVED))
+    parts = wanted.select("file", "headers", "block", "error", continued(records).alias("continued"))
+    return parts.mapInArrow(_derive_all, from_arrow_schema(_DERIVED))
 
 
 def build_derivatives(spark: SparkSession, crawl: Location, folder: Location) -> DataFrame:

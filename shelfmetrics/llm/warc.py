@@ -1,16 +1,15 @@
 """Web archives (ISO 28500) as a table of records: a streaming source and sink."""
 
-import base64
-import gzip
-import hashlib
 import io
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -25,19 +24,19 @@ from shelfmetrics.llm.task_files import create_file, new_folder, open_file
 from shelfmetrics.sources.files import Folder, Location
 
 # ``headers`` has the named fields as they stand in the file, each line ending in CR LF.
-RECORDS = pa.schema({"file": pa.string(), "headers": pa.string(), "block": pa.binary(), "error": pa.string()})
+RECORDS = pa.schema(
+    {"file": pa.string(), "headers": pa.string(), "block": pa.binary(), "error": pa.string(), "continued": pa.bool_()}
+)
+
+# A longer block takes several rows, which follow on in one partition; all but the last are ``continued``.
+PART_BYTES = 2**24
 
 _FILES = pa.schema({"file": pa.string(), "records": pa.int64()})
 
 # The customary endings of files of metadata and of plain text.
 _ENDINGS = {"metadata": "warc.wat.gz", "conversion": "warc.wet.gz"}
 
-_LENGTH = re.compile(r"\n(?i:Content-Length):[ \t]*([0-9]{1,9})[ \t]*\r")
-
-
-def digest(content: bytes, algorithm: str = "sha1") -> str:
-    """A labelled digest in the usual base-32 form."""
-    return f"{algorithm}:{base64.b32encode(hashlib.new(algorithm, content).digest()).decode()}"
+_LENGTH = re.compile(r"\n(?i:Content-Length):[ \t]*([0-9]{1,19})[ \t]*\r")
 
 
 @dataclass(frozen=True)
@@ -95,53 +94,89 @@ class _Inflated(io.RawIOBase):
         return 0
 
 
-def _parse(stream: BinaryIO) -> Iterator[tuple[str | None, bytes | None, str | None]]:
-    """Headers, block and error of each record. Anything between records is skipped."""
+def _parse(stream: BinaryIO, part_bytes: int) -> Iterator[tuple[str, bytes | None, str | None, bool]]:
+    """Headers, block, error and whether it is continued, for each part of a record. Anything between is skipped."""
     for line in stream:
         if line.startswith(b"WARC/"):
             lines = []
             while line := stream.readline().rstrip(b"\r\n"):
                 lines.append(line)
             headers = b"\r\n".join([*lines, b""]).decode(errors="replace")
-            if length := _LENGTH.search(f"\n{headers}"):
-                block = stream.read(int(length[1]))
-                yield headers, block, None if len(block) == int(length[1]) else "the block is cut off"
-            else:
-                yield headers, None, "the length is missing, or too large for a row"
+            if not (length := _LENGTH.search(f"\n{headers}")):
+                yield headers, None, "the length is missing", False
+                continue
+            missing = int(length[1])
+            while len(block := stream.read(min(missing, part_bytes))) == part_bytes < missing:
+                yield headers, block, None, True
+                missing -= part_bytes
+            yield headers, block, None if len(block) == missing else "the block is cut off", False
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
     def records() -> Iterator[tuple]:
         for (address,) in each_row(batches):
             with io.BufferedReader(open_file(address), 2**20) as file:
                 try:
                     gzipped = file.peek(2).startswith(b"\x1f\x8b")
-                    for record in _parse(io.BufferedReader(_Inflated(file), 2**16) if gzipped else file):
+                    for record in _parse(io.BufferedReader(_Inflated(file), 2**16) if gzipped else file, part_bytes):
                         yield address, *record
                 except (EOFError, zlib.error) as damage:
-                    yield address, None, None, f"the rest of the file is unreadable: {damage}"
+                    yield address, None, None, f"the rest of the file is unreadable: {damage}", False
 
     return batched_rows(records(), RECORDS)
 
 
-def read_warc(spark: SparkSession, folder: Location, pattern: str = "*.warc*") -> DataFrame:
+def read_warc(
+    spark: SparkSession, folder: Location, pattern: str = "*.warc*", part_bytes: int = PART_BYTES
+) -> DataFrame:
     """The ``file``, ``headers`` and ``block`` of every record in a folder of plain or gzipped archives.
 
-    Tasks stream through the files. Damage never fails the job: it gives a row with an ``error``.
+    Tasks stream through the files. A block of over ``part_bytes`` is ``continued`` in the next row, which has the same
+    headers. Damage never fails the job: it gives a row with an ``error``.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    return files.select("_metadata.file_path").mapInArrow(_read, from_arrow_schema(RECORDS))
+    read = partial(_read, part_bytes=part_bytes)
+    return files.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(RECORDS))
+
+
+def continued(records: DataFrame) -> Column:
+    """Whether a row's block goes on in the next. Without such a boolean column, every row is a whole record."""
+    return records["continued"] if ("continued", "boolean") in records.dtypes else F.lit(False)
+
+
+def whole_records(rows: Iterable[tuple]) -> Iterator[Iterator[tuple]]:
+    """The rows of each record, given rows that end in ``continued``. Each record must be used up before the next."""
+    rows = iter(rows)
+
+    def record(row: tuple) -> Iterator[tuple]:
+        yield row
+        while row[-1] and (row := next(rows, None)):
+            yield row
+
+    return map(record, rows)
+
+
+def _write_record(file: BinaryIO, headers: str, length: int, parts: Iterable[bytes], level: int) -> None:
+    packer = zlib.compressobj(level, wbits=16 + zlib.MAX_WBITS)
+    packed = packer.compress(f"WARC/1.1\r\n{headers}Content-Length: {length}\r\n\r\n".encode())
+    for part in parts:
+        file.write(packed)
+        packed, length = packer.compress(part), length - len(part)
+    if length:
+        raise ValueError("the parts of a block do not add up to its Content-Length")
+    file.write(packed + packer.compress(b"\r\n\r\n") + packer.flush())
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterator[pa.RecordBatch]:
     files, counts = {}, Counter()
     with ExitStack() as open_files:
-        for kind, headers, block in each_row(batches):
+        for rows in whole_records(each_row(batches)):
+            block, kind, headers, length, goes_on = next(rows)
             name = f"part-{TaskContext.get().partitionId():07d}.{_ENDINGS.get(kind, 'warc.gz')}"
             if name not in files:
                 files[name] = open_files.enter_context(create_file(f"{folder}/{name}"))
-            head = f"WARC/1.1\r\n{headers}Content-Length: {len(block)}\r\n\r\n".encode()
-            files[name].write(gzip.compress(head + block + b"\r\n\r\n", level, mtime=0))
+            parts = chain([block], map(itemgetter(0), rows))
+            _write_record(files[name], headers, (length or 0) if goes_on else len(block), parts, level)
             counts[name] += 1
     return batched_rows(counts.items(), _FILES)
 
@@ -150,11 +185,14 @@ def write_warc(records: DataFrame, folder: Location, level: int = 3) -> DataFram
     """Write ``headers`` and ``block`` to a new folder, a gzip member to a record; return each file's record count.
 
     Every task writes one file of metadata records, one of conversions and one of all others, as needed.
-    ``Content-Length`` is set from the block. Null is empty. The table ``manifest`` appears when all is written.
+    ``Content-Length`` is set from the block; only one that is ``continued`` must bring its own. Null is empty.
+    The table ``manifest`` appears when all is written.
     """
     write = partial(_write, folder=new_folder(records.sparkSession, folder), level=level)
     lines = F.concat(F.coalesce("headers", F.lit("")), F.lit("\r\n"))
     headers = F.regexp_replace(lines, r"(?imd)^(Content-Length:[^\n]*|\r?)\n", "")
     block = F.coalesce("block", F.lit(b""))
-    rows = records.select(header("WARC-Type"), headers, block).toDF("kind", "headers", "block")
+    length = F.when(continued(records), header("Content-Length").try_cast("long"))
+    rows = records.select(block, header("WARC-Type"), headers, length, continued(records))
+    rows = rows.toDF("block", "kind", "headers", "length", "continued")
     return stored(rows.mapInArrow(write, from_arrow_schema(_FILES)), Folder(records.sparkSession, folder) / "manifest")

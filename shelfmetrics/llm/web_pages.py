@@ -1,15 +1,28 @@
-"""From the bytes of an HTTP response to its title, links and plain text, in time linear in its length."""
+"""From the bytes of an HTTP response to its title, links and plain text, in time linear in its length.
+
+Every step takes and gives a series of parts, so a body of any size passes through.
+"""
 
 import codecs
 import html
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
+from types import SimpleNamespace
+
+import zstandard
+
+from shelfmetrics.llm.warc import PART_BYTES, Fields
+
+Parts = Iterator[bytes]
 
-from shelfmetrics.llm.warc import Fields
+_GZIP_MAGIC = b"\x1f\x8b"
 
-# A body that unpacks to more than this is reported, as it cannot travel in a row.
-_LARGEST_BODY = 2**29
+# As far as a browser looks for a page's charset, and further than the line between two chunks reaches.
+_LOOK_AHEAD = 1024
 
 # The elements that break a line.
 _BLOCK_ELEMENTS = (
@@ -26,31 +39,84 @@ _BREAKS = {f"{slash}{name}": "\n" for name in _BLOCK_ELEMENTS.split() for slash
 _TARGET = re.compile(r"""\shref\s*+=\s*+(?:"([^"]*)|'([^']*)|([^\s>]+))""", re.IGNORECASE)
 _ENTITY = re.compile(r"&#?\w{1,32};")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]{1,15})[^\n]*\n")
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*+(?:;[^\n]{0,200}+)?\r?\n")
+_CHUNK_END = re.compile(rb"\r?\n")
 
+# What browsers decode as windows-1252, whatever a page calls it.
+_LATIN_CODECS = ("ascii", "iso8859-1")
 
-@dataclass(frozen=True)
-class Page:
-    """What a reader sees of a document."""
 
-    text: str
-    title: str | None = None
-    links: tuple[str, ...] = ()
+def _at_least(size: int, parts: Parts, start: bytes = b"") -> bytes:
+    """``start`` and as many further parts as it takes to reach a size."""
+    while len(start) < size and (part := next(parts, None)) is not None:
+        start += part
+    return start
 
-    @classmethod
-    def from_html(cls, markup: str) -> "Page":
-        """A line for each block of text, without scripts, styles and comments, and with entities decoded."""
-        parts = _MARKUP.split(markup.replace("\n", " "))
-        texts, title, links = [parts[0]], None, []
+
+def _stretches(markup: Iterable[str]) -> Iterator[str]:
+    """The markup on one line, cut only before white space or a break that is outside of all tags and the title."""
+    rest = ""
+    for part in markup:
+        cut, text_from, tag = 0, 0, ""
+        for found in _MARKUP.finditer(rest):
+            cut = cut if tag == "title" else max(cut, rest.rfind(" ", text_from, found.start()))
+            text_from, tag = found.end(), (found[2] or "").lower()
+            cut = found.start() if tag in _BREAKS and text_from < len(rest) else cut
+        cut = cut if tag == "title" else max(cut, rest.rfind(" ", text_from))
+        if cut:
+            yield rest[:cut]
+        rest = rest[cut:] + part.replace("\n", " ")
+    yield rest
+
+
+class Page:
+    """What a reader sees of a document. All but the last stretch of a very long text is kept compressed."""
+
+    def __init__(self, stretches: Iterable[str] = ()):
+        self.title: str | None = None
+        self.links: list[str] = []
+        self.length, self._earlier, self._last = 0, [], b""
+        for stretch in stretches:
+            self._add(stretch)
+
+    def _add(self, stretch: str) -> None:
+        if self._last:
+            self._earlier.append(zlib.compress(self._last, 1))
+        self._last = stretch.encode(errors="replace")
+        self.length += len(stretch)
+
+    def encoded(self) -> Parts:
+        """The text in UTF-8."""
+        return chain(map(zlib.decompress, self._earlier), [self._last])
+
+    @property
+    def text(self) -> str:
+        """The text in one piece."""
+        return b"".join(self.encoded()).decode()
+
+    def _lines(self, markup: str) -> list[str]:
+        parts = _MARKUP.split(markup)
+        texts = [parts[0]]
         for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4], strict=True):
             tag = tag and tag.lower()
             texts += _BREAKS.get(tag, ""), text
             if tag == "a" and (target := _TARGET.search(attributes)):
-                links.append(_decode_entities(target[target.lastindex]))
-            elif tag == "title" and title is None:
-                title = _line(text)
-        lines = map(_line, filter(None, "".join(texts).split("\n")))
-        return cls("\n".join(filter(None, lines)), title, tuple(links))
+                self.links.append(_decode_entities(target[target.lastindex]))
+            elif tag == "title" and self.title is None:
+                self.title = _line(text)
+        return [line and _line(line) for line in "".join(texts).split("\n")]
+
+    @classmethod
+    def from_html(cls, markup: str | Iterable[str]) -> "Page":
+        """A line for each block of text, without scripts, styles and comments, and with entities decoded."""
+        page, line_is_open = cls(), False
+        for stretch in _stretches([markup] if isinstance(markup, str) else markup):
+            lines = page._lines(stretch)
+            if text := "\n".join(filter(None, lines)):
+                separator = " " if line_is_open and lines[0] else "\n"
+                page._add(separator + text if page.length else text)
+            line_is_open = bool(lines[-1]) or (line_is_open and len(lines) == 1)
+        return page
 
 
 def _line(text: str) -> str:
@@ -64,33 +130,99 @@ def _decode_entities(text: str) -> str:
     return _ENTITY.sub(lambda found: html.unescape(found[0]), text) if "&" in text else text
 
 
-def _unchunked(body: bytes) -> bytes:
-    """The chunks joined. Crawlers often do this themselves and leave the header, so other bodies stay as they are."""
-    chunks, position = [], 0
-    while size := _CHUNK_SIZE.match(body, position):
-        position = size.end() + int(size[1], 16)
-        chunks.append(body[size.end() : position])
-        if position == size.end():
-            break
-    return b"".join(chunks) if chunks else body
+def _unchunked(body: Parts) -> Parts:
+    """The chunks joined. Crawlers often do this themselves and leave the header.
+
+    So a body stays as it is unless its first chunk ends where it should, and so does all after a broken frame.
+    """
+    buffer, position = _at_least(PART_BYTES, body), 0
+    first = _CHUNK_SIZE.match(buffer)
+    first_end = first and first.end() + int(first[1], 16)
+    framed = first and (_CHUNK_END.match(buffer, first_end) or PART_BYTES <= len(buffer) <= first_end + 1)
+    while framed and (size := _CHUNK_SIZE.match(buffer, position)):
+        position, missing = size.end(), int(size[1], 16)
+        if not missing:
+            return
+        while position + missing > len(buffer) and (following := next(body, None)) is not None:
+            yield buffer[position:]
+            buffer, position, missing = following, 0, missing - (len(buffer) - position)
+        yield buffer[position : position + missing]
+        position += missing
+        if len(buffer) - position < _LOOK_AHEAD:
+            buffer, position = _at_least(_LOOK_AHEAD, body, buffer[position:]), 0
+        if framed := _CHUNK_END.match(buffer, position):
+            position = framed.end()
+    yield buffer[position:]
+    yield from body
+
+
+def _inflated(packed: bytes, rest: Parts, window: int) -> Parts:
+    """One deflate stream, and any gzip members that follow on it."""
+    member = zlib.decompressobj(window)
+    while packed:
+        yield member.decompress(packed, PART_BYTES)
+        if not member.eof:
+            packed = member.unconsumed_tail or _at_least(1, rest)
+        elif (packed := _at_least(2, rest, member.unused_data)).startswith(_GZIP_MAGIC):
+            member = zlib.decompressobj(window)
+        else:
+            return
+    yield member.flush()
+
+
+def _unpacked(payload: Parts, encoding: str) -> Parts:
+    if encoding not in ("", "identity", "gzip", "x-gzip", "deflate", "zstd"):
+        raise ValueError(f"the encoding {encoding} is not supported")
+    start = _at_least(2, payload)
+    if encoding == "zstd":
+        parts = filter(None, chain([start], payload))
+        source = SimpleNamespace(read=lambda _: next(parts, b""))
+        reader = zstandard.ZstdDecompressor().stream_reader(source, read_across_frames=True)
+        return iter(partial(reader.read, PART_BYTES), b"")
+    if encoding == "deflate" and not start.startswith(_GZIP_MAGIC):
+        # Many servers leave out the header of the zlib format: its method, and a check on the first two bytes.
+        has_header = len(start) > 1 and start[0] & 15 == zlib.DEFLATED and int.from_bytes(start[:2]) % 31 == 0
+        return _inflated(start, payload, zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
+    if encoding not in ("", "identity") and start.startswith(_GZIP_MAGIC):
+        return _inflated(start, payload, 16 + zlib.MAX_WBITS)
+    return chain([start], payload)
+
+
+def _decoded(body: Parts, declared: str) -> Iterator[str]:
+    part = _at_least(_LOOK_AHEAD, body)
+    charset = _CHARSET.search(declared.encode()) or _CHARSET.search(part[:_LOOK_AHEAD])
+    name = "utf-8-sig" if part.startswith(codecs.BOM_UTF8) else charset[1].decode() if charset else "utf-8"
+    try:
+        b"text".decode(name, "replace")
+        decoder = codecs.getincrementaldecoder("cp1252" if codecs.lookup(name).name in _LATIN_CODECS else name)
+        decoder("replace").decode(part[:4])
+    except (LookupError, UnicodeError):
+        decoder = codecs.getincrementaldecoder("utf-8")
+    decode = decoder("replace").decode
+    for following in filter(None, body):
+        yield decode(part)
+        part = following
+    yield decode(part, True)
 
 
 @dataclass(frozen=True)
 class Response:
-    """An HTTP response. ``payload`` is its body without chunking, but still compressed if it was sent so."""
+    """An HTTP response. ``payload`` gives its body once: without chunking, but still compressed if it was sent so."""
 
     status: int | None
     fields: Fields
-    payload: bytes
+    payload: Parts
 
     @classmethod
-    def parse(cls, block: bytes) -> "Response":
+    def parse(cls, block: bytes | Parts) -> "Response":
         """Without a status line, the whole block is the payload."""
-        status = re.match(rb"HTTP/\S+ +(\d{3})[^\n]*", block)
+        parts = iter([block]) if isinstance(block, bytes) else block
+        start = _at_least(PART_BYTES, parts)
+        status = re.match(rb"HTTP/\S+ +(\d{3})[^\n]*", start)
         if not status:
-            return cls(None, Fields([]), block)
-        head, *body = re.split(rb"\n\r?\n", block[status.end() :], maxsplit=1)
-        fields, body = Fields.parse(head.decode("latin-1")), b"".join(body)
+            return cls(None, Fields([]), chain([start], parts))
+        head, *body = re.split(rb"\n\r?\n", start[status.end() :], maxsplit=1)
+        fields, body = Fields.parse(head.decode("latin-1")), chain(body, parts)
         chunked = "chunked" in fields.by_name().get("transfer-encoding", "").lower()
         return cls(int(status[1]), fields, _unchunked(body) if chunked else body)
 
@@ -102,24 +234,8 @@ class Response:
             raise ValueError("not a successful HTTP response")
         if not declared.startswith(("text/html", "application/xhtml", "text/plain")):
             raise ValueError("neither HTML nor plain text")
-        body = self._unpacked(named.get("content-encoding", "").lower())
-        charset = _CHARSET.search(declared.encode()) or _CHARSET.search(body[:1024])
-        try:
-            marked = not charset or body.startswith(codecs.BOM_UTF8)
-            content = body.decode("utf-8-sig" if marked else charset[1].decode(), "replace")
-        except (LookupError, UnicodeError):
-            content = body.decode(errors="replace")
-        return Page(content) if declared.startswith("text/plain") else Page.from_html(content)
-
-    def _unpacked(self, encoding: str) -> bytes:
-        if encoding in ("", "identity"):
-            return self.payload
-        if encoding not in ("gzip", "x-gzip", "deflate"):
-            raise ValueError(f"the encoding {encoding} is not supported")
         try:
-            body = zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(self.payload, _LARGEST_BODY + 1)
-        except zlib.error as damage:
+            content = _decoded(_unpacked(self.payload, named.get("content-encoding", "").lower()), declared)
+            return Page(content) if declared.startswith("text/plain") else Page.from_html(content)
+        except (zlib.error, zstandard.ZstdError) as damage:
             raise ValueError(f"the body cannot be unpacked: {damage}") from None
-        if len(body) > _LARGEST_BODY:
-            raise ValueError("the unpacked body is too large")
-        return body

@@ -4,13 +4,19 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import time
+import zlib
+from html.parser import HTMLParser
 
 import pytest
+import zstandard
 
+from shelfmetrics.llm import web_pages
 from shelfmetrics.llm.derivatives import build_derivatives, derive
 from shelfmetrics.llm.warc import Fields, read_warc, write_warc
 from shelfmetrics.llm.web_pages import Page, Response
+from tests.llm.support import sample_rows
 from tests.support.results import rows
 
 SCHEMA = "file string, headers string, block binary, error string"
@@ -65,6 +71,82 @@ def test_chunks_compression_and_charsets():
     assert Response.parse(http(b"a <b>\xff", "Content-Type: text/plain; charset=nonsense")).page().text == "a <b>\ufffd"
 
 
+def chunked(body: bytes, size: int) -> bytes:
+    return b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in [*in_parts(body, size), b""])
+
+
+def in_parts(content, size: int) -> list:
+    return [content[start : start + size] for start in range(0, len(content), size)]
+
+
+@pytest.mark.parametrize(
+    ("body", "field", "text"),
+    [
+        (b"Dear reader,\nwelcome", "Transfer-Encoding: chunked", "Dear reader, welcome"),
+        (b"Face\r\nthe facts", "Transfer-Encoding: chunked", "Face the facts"),
+        (b"3\r\none\r\n99\r\n cut off", "Transfer-Encoding: chunked", "one cut off"),
+        (b"3\r\none\r\n and no frame", "Transfer-Encoding: chunked", "one and no frame"),
+        (zlib.compress(b"raw", wbits=-15), "Content-Encoding: deflate", "raw"),
+        (zlib.compress(b"wrapped"), "Content-Encoding: deflate", "wrapped"),
+        (gzip.compress(b"two ") + gzip.compress(b"members"), "Content-Encoding: gzip", "two members"),
+        (b"already unpacked", "Content-Encoding: gzip", "already unpacked"),
+        (zstandard.compress(b"two ") + zstandard.compress(b"frames"), "Content-Encoding: zstd", "two frames"),
+        (b"it\x92s", "Content-Type: text/html; charset=ISO-8859-1", "it’s"),
+        (b"no codec for text", "Content-Type: text/html; charset=hex", "no codec for text"),
+    ],
+)
+def test_no_text_is_lost_to_how_a_body_was_sent(body, field, text):
+    assert Response.parse(http(body, field)).page().text == text
+
+
+def by_the_standard_parser(markup: str) -> str:
+    blocks, texts, parser = web_pages._BLOCK_ELEMENTS.split(), [], HTMLParser()
+    parser.handle_starttag = parser.handle_endtag = lambda tag, *_: texts.append("\n" * (tag in blocks))
+    parser.handle_data = lambda data: parser.cdata_elem in ("script", "style") or texts.append(data.replace("\n", " "))
+    parser.feed(markup)
+    parser.close()
+    return "\n".join(filter(None, (" ".join(line.split()) for line in "".join(texts).split("\n"))))
+
+
+def test_the_text_of_all_sample_pages_is_what_the_standard_parser_finds(sample):
+    for page in sample_rows(sample, "pages"):
+        assert Page.from_html(page["html"]).text == by_the_standard_parser(page["html"])
+
+
+@pytest.mark.parametrize("size", [1, 7, 200])
+def test_a_page_is_the_same_wherever_it_is_cut_into_parts(sample, monkeypatch, size):
+    monkeypatch.setattr(web_pages, "PART_BYTES", 100)
+    pieces = ["<p>", "<picture>", "</p>", "<b>", " ", "  ", "é", "word", "&amp;", "&nbsp;", "<", "<!-- a -->", "\n"]
+    pieces += ["<script> a </script>", "<a href='x y'>", "<title>a b c</title>"]
+    made_up = ["".join(random.Random(seed).choices(pieces, k=40)) for seed in range(200)]
+    for markup in made_up + [page["html"] for page in sample_rows(sample, "pages")[:9]]:
+        body = chunked(gzip.compress(markup.encode()), 130)
+        block = http(body, "Transfer-Encoding: chunked", "Content-Encoding: gzip")
+        whole = Response.parse(http(markup.encode())).page()
+        for page in (Page.from_html(in_parts(markup, size)), Response.parse(iter(in_parts(block, size))).page()):
+            assert (page.text, page.title, page.links) == (whole.text, whole.title, whole.links)
+
+
+def test_a_body_that_unpacks_to_over_half_a_gigabyte_keeps_all_its_text():
+    member, count = gzip.compress(b"many words " * 2**20, 1), 48
+    page = Response.parse(http(member * count, "Content-Encoding: gzip", "Content-Type: text/plain")).page()
+    assert page.length == sum(map(len, page.encoded())) == 11 * 2**20 * count > 2**29
+
+
+def test_long_records_travel_in_parts(spark, tmp_path):
+    text, inner = b"a long line\n" * 3_000_000, record(9, http(b"not a record of this archive"))
+    long = http(gzip.compress(text), "Content-Encoding: gzip", "Content-Type: text/plain")
+    ten_digits = record(2, http(inner, "Content-Type: video/mp4")).replace(b"Length: ", b"Length: 0000000", 1)
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl" / "one.warc").write_bytes(record(1, long, f"WARC-Block-Digest: {sha1(long)}") + ten_digits)
+    write_warc(derive(read_warc(spark, tmp_path / "crawl", part_bytes=100)), tmp_path / "out")
+    found = by_source(read_warc(spark, tmp_path / "out", part_bytes=2**26))
+    assert sorted(found) == [("<urn:test:1>", "conversion"), ("<urn:test:1>", "metadata"), ("<urn:test:2>", "metadata")]
+    fields, content = found["<urn:test:1>", "conversion"]
+    assert sha1(content) == sha1(text) == fields["warc-block-digest"]
+    assert json.loads(found["<urn:test:1>", "metadata"][1])["Block-Digest"]["Matches"]
+
+
 def test_derivatives_keep_identifiers_headers_and_digests(spark, tmp_path):
     block = http(PAGE, "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b")
     fields = ["WARC-Date: 2024-01-02T03:04:05Z", "WARC-Target-URI: https://example.org/", "X-Note: folded\r\n line"]
