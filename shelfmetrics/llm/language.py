@@ -87,7 +87,7 @@ class LanguageModel:
 
         The sample is bounded: for each language, ``excerpts`` different excerpts of ``excerpt_chars``
         characters, from documents and places that a seeded hash picks. More than ``max_languages``
-        languages are an error.
+        languages are an error. An empty table, or one without such rows, gives a model that knows no language.
         """
         rows = id_and_text(labelled, F.col("lang").cast("string"))
         rows = rows.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))

@@ -140,7 +140,8 @@ def mix(
 
     Null is a source like any other, and a null or empty array means that source. A source without a
     weight gets nothing. A null or negative size is 0. Rows are ordered by a seeded hash of ``doc_id`` and size;
-    those with a null or repeated id each count. Columns named like an added one are replaced in
+    those with a null or repeated id each count. Of rows that agree in id, size and sources, the number taken is fixed,
+    but which ones depends on their order in the input. Columns named like an added one are replaced in
     ``decisions`` only. An empty table gives empty results. The flow is solved in one place, so more than
     ``max_patterns`` patterns are an error.
     """

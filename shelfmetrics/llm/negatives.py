@@ -204,7 +204,7 @@ class NegativeMiner:
         return found.withColumns({"lows": ends("ceil", least, UNBOUNDED), "highs": ends("floor", most, -UNBOUNDED)})
 
     def mine(self, embeddings: DataFrame, is_anchor: Column) -> DataFrame:
-        """The exact triples for the rows that meet ``is_anchor``, from all with ``vec_id``, ``embedding`` and ``label``.
+        """The exact triples for the rows that meet ``is_anchor``, given ``vec_id``, ``embedding`` and ``label``.
 
         A triple has its ``anchor_id``, ``positive_id``, the negative's ``rank`` from 1, ``negative_id``,
         ``positive_score`` and ``negative_score``. A score is the integer inner product with the anchor. Higher

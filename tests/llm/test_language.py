@@ -1,8 +1,10 @@
 """Language identification on held-out documents and on odd rows. The languages are made up."""
 
 import random
+import re
 
 import pytest
+import zstandard
 
 from shelfmetrics.llm import queries
 from shelfmetrics.llm.language import LanguageModel
@@ -61,3 +63,22 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample):
     assert len(found) == len(labels) and 0.2 < len(held_out) / len(found) < 0.3
     assert sum(row.lang_pred == labels[row.doc_id] for row in held_out) >= 0.97 * len(held_out)
     assert sum(row.rejected for row in found) <= 0.03 * len(found)
+
+
+def test_predictions_are_those_of_compressing_each_text_with_each_dictionary(table, labelled):
+    model, expected = LanguageModel.fit(labelled), []
+    texts = [f"{speech('ka', n * 97 % 800, n).title()}, 12 É... {speech('br', n * 61 % 700, n)}!" for n in range(30)]
+    for number, text in enumerate(texts):
+        letters, sizes = re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode()), {}
+        for lang, content in model.dictionaries.items():
+            parameters = zstandard.ZstdCompressionParameters.from_level(
+                5, source_size=2048, dict_size=len(content), min_match=4, write_content_size=False
+            )
+            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(compression_params=parameters)
+            compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+            sizes[lang] = sum(len(compress(letters[start : start + 2048])) for start in range(0, len(letters), 2048))
+        best, runner_up = sorted(sizes, key=sizes.get)
+        expected.append((number, best, pytest.approx(1 - sizes[best] / sizes[runner_up])))
+    documents = table([(number, text, None) for number, text in enumerate(texts)], SCHEMA)
+    assert rows(model.identify(documents), "doc_id", "lang_pred", "score") == expected

@@ -23,7 +23,8 @@ def by_trying_everything(symbols: tuple[int, ...]) -> tuple[int, str]:
         kept = [(extra, "K", initial), (3 + extra, "R", "u"), (3 + extra, "R", "a")]
         choices += [[(4, "D", ""), *([] if fault in ("blank", "duplicate") else kept)], insertions]
     tried = (zip(*edits, strict=True) for edits in itertools.product(*choices))
-    return min((sum(cost), "".join(edits)) for cost, edits, roles in tried if re.fullmatch("(s?(ua)+)?", "".join(roles)))
+    well_formed = re.compile("(s?(ua)+)?").fullmatch
+    return min((sum(cost), "".join(edits)) for cost, edits, roles in tried if well_formed("".join(roles)))
 
 
 def test_short_scripts_are_the_best_of_all_possible_edits():
@@ -77,7 +78,8 @@ def test_odd_and_long_conversations_wherever_they_are_cut(table, configure, turn
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(2)
     roles = ["user", "assistant"] * 4 + ["system", "tool", "agent", "User", "", None]
-    texts = [None, "", " \x0b\n", "\xa0", "Yes.", "No", "é? \r", *(f"Line {n}{end}" for n in range(400) for end in ".,")]
+    texts = [None, "", " \x0b\n", "\xa0", "Yes.", "No", "é? \r"]
+    texts += [f"Line {n}{end}" for n in range(400) for end in ".,"]
     turns = [
         (chance.choice([0, chance.randrange(150), None]), chance.choice([None, *range(-3, 60)]), role, text)
         for role, text in zip(chance.choices(roles, k=2000), chance.choices(texts, k=2000), strict=True)
