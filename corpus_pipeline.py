@@ -1,4 +1,8 @@
-"""From raw documents to packed training windows: language filter, near-duplicate removal, mixing and packing."""
+"""From raw documents to packed training windows: language filter, near-duplicate removal, mixing and packing.
+
+Every stage reads texts of any length whole, turns an empty table into an empty one, and is not disturbed by further
+columns, whatever their names. All but the last pass such columns on unchanged.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
