@@ -1,5 +1,6 @@
 """What the operators share on the DataFrame side: stored steps, sizes, seeded queues and components."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -28,6 +29,30 @@ _TABLE_OPTIONS = {
 
 Store = Callable[[DataFrame], DataFrame]
 
+# For each session in which steps are being stored: what its settings were, once for each of these steps.
+_running_steps: dict[SparkSession, list[dict[str, str]]] = {}
+_steps_lock = threading.Lock()
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings belong to the whole session, so of steps that overlap, the last to end restores what the first found."""
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    with _steps_lock:
+        _running_steps.setdefault(spark, []).append({name: spark.conf.get(name) for name in _STEP_SETTINGS})
+        change(_STEP_SETTINGS)
+    try:
+        yield
+    finally:
+        with _steps_lock:
+            change(_running_steps[spark].pop())
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+
 
 def stored(rows: DataFrame, path: Location | None = None) -> DataFrame:
     """Write rows to a new table, by default in the shared folder, and return its scan.
@@ -37,14 +62,8 @@ def stored(rows: DataFrame, path: Location | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = str(path or scratch_folder(spark, "table"))
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    try:
-        for name, value in _STEP_SETTINGS.items():
-            spark.conf.set(name, value)
+    with _step_settings(spark):
         rows.write.options(**_TABLE_OPTIONS).parquet(path)
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 
