@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from shelfmetrics.llm.arrays import batched_rows, binary_column, each_row, offsets_of, portions, raw_bytes
 from shelfmetrics.llm.frames import id_and_text, interim_tables, shuffle_partitions, stored
 from shelfmetrics.llm.merges import ID, Merges, halved, looked_up
-from shelfmetrics.llm.tokens import Vocabulary, byte_alphabet, word_offsets
+from shelfmetrics.llm.tokens import PLAIN_WORD, Vocabulary, byte_alphabet, word_offsets
 from shelfmetrics.operators.joins import spread
 
 _PORTION_BYTES = 4 * 2**20
@@ -46,6 +46,7 @@ class Codec:
 
     splitter: str
     by_words: bool
+    uncased: bool
     specials: dict[str, str]
     merges: Merges
     readings: pa.Array
@@ -61,7 +62,7 @@ class Codec:
         if not (
             model["type"] == "BPE"
             and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-            and all(each + (end or "") in model["vocab"] for each in byte_of for end in ("", model["end_of_word_suffix"]))
+            and all({each, each + (model["end_of_word_suffix"] or "")} <= model["vocab"].keys() for each in byte_of)
             and '"ByteLevel"' in json.dumps(definition["pre_tokenizer"])
             and (decoder is None or decoder["type"] == "ByteLevel")
             and not any(each[option] for each in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
@@ -79,6 +80,7 @@ class Codec:
         return cls(
             json.dumps(definition | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}),
             vocabulary.by_words,
+            vocabulary.uncased,
             {each["content"]: merges.spelling[each["id"]].as_py() for each in added},
             merges,
             pa.array([reading(tokens[number]) if number in tokens else b"" for number in range(merges.space + 1)]),
@@ -115,7 +117,7 @@ class _Encoder:
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(codec.specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._spellings = _Memo(lambda pieces: pa.array(map(self._spell_piece, pieces.to_pylist()), pa.binary()))
+        self._spellings = _Memo(self._spell_pieces)
         self._ids = _Memo(partial(codec.merges.encoded, leaf_chars=leaf_chars))
 
     def _spell_piece(self, piece: str) -> bytes:
@@ -127,6 +129,16 @@ class _Encoder:
                 words += map(itemgetter(0), self._split(self._normalize(stretch)))
         return " ".join([*words, ""]).encode()
 
+    def _spell_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Plain words, which the library would leave in one piece, are all spelt at once."""
+        plain = pc.and_(pc.match_substring_regex(pieces, PLAIN_WORD), self._codec.by_words)
+        words, others = pieces.filter(plain), pieces.filter(pc.invert(plain)).to_pylist()
+        data, offsets = raw_bytes(pc.utf8_lower(pc.ascii_ltrim(words, " ")) if self._codec.uncased else words)
+        alphabet = pa.array(map(chr, byte_alphabet()), pa.string())
+        words = pc.binary_join_element_wise(looked_up(alphabet, binary_column(data.astype(ID), offsets)), b"", b" ")
+        spelt = pc.replace_with_mask(pieces.view(pa.binary()), plain, words)
+        return pc.replace_with_mask(spelt, pc.invert(plain), pa.array(map(self._spell_piece, others), pa.binary()))
+
     def spelt(self, texts: pa.Array) -> pa.Array:
         """Texts as the model sees them, with a space behind each word."""
         data, offsets = raw_bytes(texts)

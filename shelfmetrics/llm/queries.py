@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.llm.bpe import Codec, decode, encode
 from shelfmetrics.llm.cross_polytope import near_duplicates
+from shelfmetrics.llm.frames import stored
 from shelfmetrics.llm.jaccard import JaccardJoin
 from shelfmetrics.llm.language import LanguageModel
 from shelfmetrics.llm.mixing import Mix, Source, mix, word_count
@@ -119,6 +120,6 @@ def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text and decode it again; returns its number of tokens and the digests of both forms."""
     codec = Codec.from_file(tokenizer_file("word_bpe_49k"))
-    return decode(encode(read(spark, folder, "documents"), codec), codec).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
-    )
+    decoded = decode(encode(read(spark, folder, "documents"), codec), codec)
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return stored(decoded.select("doc_id", "n_tokens", *digests))

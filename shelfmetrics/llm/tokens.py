@@ -32,7 +32,7 @@ _UNCASED_STEPS = [
 ]
 
 # A word that either series leaves in one piece, so that it can go straight to the model.
-_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # The first bytes of white space, in ASCII and beyond, and of special tokens.
 _NO_WORD_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3<"
@@ -127,7 +127,7 @@ class _Memo:
         return found
 
     def _learn(self, words: pa.Array) -> pa.Array:
-        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._vocabulary.by_words
+        plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False) & self._vocabulary.by_words
         ids, offsets = [], [0]
         for tokens in map(self._tokenizer.model.tokenize, self._spelt(words.filter(plain))):
             ids += [token.id for token in tokens]
