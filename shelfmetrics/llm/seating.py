@@ -16,7 +16,7 @@ import numpy as np
 
 from shelfmetrics.llm.arrays import run_offsets
 
-TABULATED_CUSTOMERS = 128
+TABULATED_CUSTOMERS = 512
 
 # The direction in which the path leaves the saddle in the plane of -log z, and Gauss-Legendre nodes from 0 to 1.
 _RAY = np.exp(1j * np.radians(105))
@@ -122,11 +122,12 @@ def draw_tables(
     tables = np.minimum(customers, 1)
     stirling = log_stirling(TABULATED_CUSTOMERS, discount)
     tabulated = np.flatnonzero((customers > 1) & (customers <= TABULATED_CUSTOMERS))
-    tabulated = tabulated[np.argsort(customers[tabulated])]
-    for dishes in np.split(tabulated, run_offsets(customers[tabulated]))[1:-1]:
-        count = customers[dishes[0]]
+    tabulated = tabulated[np.argsort(customers[tabulated].astype(np.int16), kind="stable")]
+    # Dishes of about one size are drawn together; S is zero for more tables than a dish has customers.
+    for dishes in np.split(tabulated, run_offsets(np.ceil(4 * np.log2(customers[tabulated]))))[1:-1]:
+        count = customers[dishes[-1]]
         weights = np.log(opening[dishes] + np.outer(np.arange(count), growth[dishes])).cumsum(axis=0)
-        weights += stirling[count, 1 : count + 1, None]
+        weights += stirling[:, 1 : count + 1].T[:, customers[dishes]]
         cumulative = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
         tables[dishes] = 1 + (cumulative < cumulative[-1] * (lots[dishes] / 2.0**64)).sum(axis=0)
     crowded = np.flatnonzero(customers > TABULATED_CUSTOMERS)

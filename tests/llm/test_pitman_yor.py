@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmetrics.llm import queries
 from shelfmetrics.llm.pitman_yor import PitmanYor
-from shelfmetrics.llm.seating import crowd_chances, draw_tables, log_stirling
+from shelfmetrics.llm.seating import TABULATED_CUSTOMERS, crowd_chances, draw_tables, log_stirling
 from tests.llm.support import sample_rows, words_of
 from tests.support.results import rows
 
@@ -41,10 +41,10 @@ def test_draws_follow_the_sum_over_all_seatings():
 
 @pytest.mark.parametrize("opening", [0.001, 0.5, 5, 40, 300, 5000])
 def test_draws_for_crowded_dishes_have_the_right_mean_and_spread(opening):
-    tables = np.arange(301)
-    weights = log_stirling(300, 0.8)[300] + tables * math.log(opening)
+    tables = np.arange(601)
+    weights = log_stirling(600, 0.8)[600] + tables * math.log(opening)
     weights = np.exp(weights - weights.max())
-    mean, found = np.average(tables, weights=weights), draws(300, opening, 0.0, 0.8, 4000)
+    mean, found = np.average(tables, weights=weights), draws(600, opening, 0.0, 0.8, 4000)
     assert found.mean() == pytest.approx(mean, rel=0.04)
     assert found.std() == pytest.approx(np.average((tables - mean) ** 2, weights=weights) ** 0.5, rel=0.2, abs=0.03)
 
@@ -67,7 +67,7 @@ def test_crowded_dishes_are_drawn_from_the_true_distribution(customers, discount
 
 
 def test_the_mean_number_of_tables_does_not_jump_where_the_table_ends():
-    below, above = (draws(customers, 5 * 0.3, 0.85 * 0.3, 0.85).mean() for customers in (128, 129))
+    below, above = (draws(TABULATED_CUSTOMERS + more, 5 * 0.3, 0.85 * 0.3, 0.85).mean() for more in (0, 1))
     assert above == pytest.approx(below, abs=0.01)
 
 
@@ -100,12 +100,12 @@ def sequentially(model: PitmanYor, training: list[list], texts: list[list]) -> l
         return [((before,), word) for before, word in itertools.pairwise([None, *text])]
 
     customers, mean = [pair for text in training for pair in pairs(text)], Counter()
-    for sweep in range(60):
+    for sweep in range(130):
         for pair in customers:
             for step in (-1, 1) if sweep else (1,):
                 move(*pair, step)
         if sweep >= 30:
-            mean.update({pair: probability(*pair) / 30 for text in texts for pair in pairs(text)})
+            mean.update({pair: probability(*pair) / 100 for text in texts for pair in pairs(text)})
     return [sum(math.log10(mean[pair]) for pair in pairs(text)) for text in texts]
 
 
@@ -114,9 +114,11 @@ def test_scores_agree_with_a_sequential_sampler(table):
     texts = [chance.choices(words, [1 / (n + 1) ** 1.4 for n in range(300)], k=30) for _ in range(160)]
     assert max(Counter(itertools.pairwise(itertools.chain(*texts[20:]))).values()) > 300
     documents = table([(n, " ".join(text), n >= 20) for n, text in enumerate(texts)], SCHEMA)
-    found = [score for _, score in rows(PitmanYor().score(documents, F.col("learn")), "doc_id", "score")[:20]]
-    ended = [[*text, None] for text in texts]
-    assert found == pytest.approx(sequentially(PitmanYor(), ended[20:], ended[:20]), rel=0.01)
+    # A rare word's probability varies much from sweep to sweep, so single texts agree only over enough samples.
+    model, ended = PitmanYor(samples=12), [[*text, None] for text in texts]
+    found = [score for _, score in rows(model.score(documents, F.col("learn")), "doc_id", "score")[:20]]
+    expected = sequentially(model, ended[20:], ended[:20])
+    assert found == pytest.approx(expected, rel=0.01) and sum(found) == pytest.approx(sum(expected), rel=0.003)
 
 
 def test_a_corpus_with_only_one_seating_by_hand(table):

@@ -4,6 +4,7 @@ import io
 import pickle
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
@@ -51,6 +52,14 @@ def derivatives(spark, folder):
 )
 def test_no_task_imports_the_package(spark, data_dir, monkeypatch, job):
     sent, dumps = [], CloudPickleSerializer.dumps
-    monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda self, work: sent.append(dumps(self, work)) or sent[-1])
+
+    def noting(self, work: object) -> bytes:
+        pickled = dumps(self, work)
+        # Large work is pickled first, and then sent as the handle of a broadcast.
+        if not isinstance(work, Broadcast):
+            sent.append(pickled)
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", noting)
     job(spark, str(data_dir / "sf0.001"))
     assert [WithoutThePackage(io.BytesIO(work)).load() for work in sent]
