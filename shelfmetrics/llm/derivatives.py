@@ -18,6 +18,7 @@ from shelfmetrics.llm.web_pages import Page, Parts, Response
 from shelfmetrics.sources.files import Location
 
 _DERIVED = pa.schema({"headers": pa.string(), "block": pa.binary(), "continued": pa.bool_()})
+_HASHES = {"md5": hashlib.md5, "sha1": hashlib.sha1, "sha256": hashlib.sha256, "sha512": hashlib.sha512}
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
@@ -29,20 +30,25 @@ class _Digest:
     """The digest and length of the parts that pass through, by the algorithm of a declared digest or else SHA-1."""
 
     def __init__(self, declared: str | None = None):
-        algorithm, _, self._declared = (declared or "").lower().partition(":")
-        self._comparable = algorithm in ("md5", "sha1", "sha256", "sha512")
-        self._hash, self.length = hashlib.new(algorithm if self._comparable else "sha1"), 0
+        algorithm, _, value = (declared or "").lower().partition(":")
+        self._algorithm, self._declared = (algorithm, value.rstrip("=")) if algorithm in _HASHES else ("sha1", None)
+        self._hash, self.length = _HASHES[self._algorithm](), 0
 
     def add(self, part: bytes) -> bytes:
         self._hash.update(part)
         self.length += len(part)
         return part
 
+    def __str__(self) -> str:
+        return f"{self._algorithm}:{base64.b32encode(self._hash.digest()).decode()}"
+
     def checked(self) -> dict:
         """The digest in base 32, and whether the declared one, in base 32 or hexadecimal, agrees; null if unknown."""
-        encoded = base64.b32encode(self._hash.digest()).decode()
-        agrees = self._declared.rstrip("=") in (encoded.lower().rstrip("="), self._hash.hexdigest())
-        return {"Computed": f"{self._hash.name}:{encoded}", "Matches": agrees if self._comparable else None}
+        computed = str(self)
+        if self._declared is None:
+            return {"Computed": computed, "Matches": None}
+        forms = computed.partition(":")[2].lower().rstrip("="), self._hash.hexdigest()
+        return {"Computed": computed, "Matches": self._declared in forms}
 
 
 def _use_up(*series: Parts) -> None:
@@ -99,7 +105,7 @@ def _derive(rows: Iterator[tuple]) -> Iterator[tuple[str, bytes, bool]]:
             ("WARC-Truncated", source.get("warc-truncated") if kind == "conversion" else None),
             ("WARC-Source-Block-Digest", source.get("warc-block-digest", block_digest["Computed"])),
             ("WARC-Source-Payload-Digest", source.get("warc-payload-digest", payload_digest["Computed"])),
-            ("WARC-Block-Digest", own_digest.checked()["Computed"]),
+            ("WARC-Block-Digest", str(own_digest)),
             ("Content-Type", media_type),
             ("Content-Length", str(own_digest.length)),
         ]

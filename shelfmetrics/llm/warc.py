@@ -63,8 +63,8 @@ class Fields:
 
     def __str__(self) -> str:
         """The lines of the fields that have a value. Line breaks in a value become spaces."""
-        lines = (f"{name}: {value}" for name, value in self.pairs if value is not None)
-        return "".join(line.replace("\r", " ").replace("\n", " ") + "\r\n" for line in lines)
+        lines = [f"{name}: {value}" for name, value in self.pairs if value is not None]
+        return "\r\n".join([line.replace("\r", " ").replace("\n", " ") for line in [*lines, ""]])
 
 
 def header(name: str) -> Column:

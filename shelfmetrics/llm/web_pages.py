@@ -4,13 +4,13 @@ Every step takes and gives a series of parts, so a body of any size passes throu
 """
 
 import codecs
-import html
+import html.entities
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, repeat
 from types import SimpleNamespace
 
 import zstandard
@@ -37,7 +37,7 @@ _MARKUP = re.compile(
 )
 _BREAKS = {f"{slash}{name}": "\n" for name in _BLOCK_ELEMENTS.split() for slash in ("", "/")}
 _TARGET = re.compile(r"""\shref\s*+=\s*+(?:"([^"]*)|'([^']*)|([^\s>]+))""", re.IGNORECASE)
-_ENTITY = re.compile(r"&#?\w{1,32};")
+_ENTITY = re.compile(r"&(#?\w{1,32};)")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*+(?:;[^\n]{0,200}+)?\r?\n")
 _CHUNK_END = re.compile(rb"\r?\n")
@@ -96,14 +96,12 @@ class Page:
 
     def _lines(self, markup: str) -> list[str]:
         parts = _MARKUP.split(markup)
-        texts = [parts[0]]
-        for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4], strict=True):
-            tag = tag and tag.lower()
-            texts += _BREAKS.get(tag, ""), text
-            if tag == "a" and (target := _TARGET.search(attributes)):
-                self.links.append(_decode_entities(target[target.lastindex]))
-            elif tag == "title" and self.title is None:
-                self.title = _line(text)
+        texts, tags = parts[::2], [tag and tag.lower() for tag in parts[2::4]]
+        texts[1::2] = map(_BREAKS.get, tags, repeat(""))
+        targets = [_TARGET.search(attributes) for tag, attributes in zip(tags, parts[3::4], strict=True) if tag == "a"]
+        self.links += [_decode_entities(target[target.lastindex]) for target in targets if target]
+        if self.title is None and "title" in tags:
+            self.title = _line(parts[4::4][tags.index("title")])
         return [line and _line(line) for line in "".join(texts).split("\n")]
 
     @classmethod
@@ -125,9 +123,13 @@ def _line(text: str) -> str:
     return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
+def _character(reference: re.Match) -> str:
+    return html.entities.html5.get(reference[1]) or html.unescape(reference[0])
+
+
 def _decode_entities(text: str) -> str:
     """Only complete references count, so that ``&copy=1`` in an address stays as it is."""
-    return _ENTITY.sub(lambda found: html.unescape(found[0]), text) if "&" in text else text
+    return _ENTITY.sub(_character, text) if "&" in text else text
 
 
 def _unchunked(body: Parts) -> Parts:
