@@ -12,7 +12,7 @@ _BITS_PER_KEY = 4
 
 def _place(key: tuple[str, ...], size: int) -> tuple[str, str]:
     """The word that a key belongs to and its bits there, from the two ends of one hash."""
-    hashed = f"xxhash64({', '.join(key)})"
+    hashed = f"xxhash64({', '.join([f'bigint({key[0]})', *key[1:]])})"
     bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
     return f"shiftrightunsigned({hashed}, {6 * _BITS_PER_KEY}) % {size}", f"({' | '.join(bits)})"
 
@@ -31,13 +31,13 @@ class KeyFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> "KeyFilter":
-        """The filter of the values that some SQL expressions take in ``rows``."""
+        """The filter of the keys of some rows. A key is SQL for an id, and for any texts that qualify it."""
         size = max(joins.BROADCAST_ROWS, 1)
         word, bits = _place(key, size)
         words = rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
         return cls(joins.broadcast_if_small(words, size), size)
 
     def sift(self, rows: DataFrame, *key: str) -> DataFrame:
-        """All rows whose key, of the same types, went into the filter, and perhaps a few more. None is shuffled."""
+        """All rows whose key went into the filter, and perhaps a few more. None is shuffled."""
         word, bits = _place(key, self.size)
         return rows.join(self.words, F.expr(f"_word = {word} AND {bits} & ~_bits = 0"), "semi")

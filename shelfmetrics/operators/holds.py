@@ -5,7 +5,7 @@ or a work with several editions (M). A hold *resolves* to at most one title, but
 several, so the two use different bridges from target to title.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -55,19 +55,20 @@ def _reached_items(tables: SourceTables, wanted: KeyFilter) -> DataFrame:
     return reached.union(lookup(filed, items, "id").selectExpr("'P'", "part", "call_number"))
 
 
-def _spans(tables: SourceTables, holds: DataFrame) -> DataFrame:
-    """What the holds lead to, as the ungrouped rows of all four parts of ``Bridges``, told apart by ``role``.
+def _spans(tables: SourceTables, targets: Pinned) -> DataFrame:
+    """What the targets lead to, as the ungrouped rows of all four parts of ``Bridges``, told apart by ``role``.
 
     Each step filters the scan of the next, with a Bloom filter of the ids that it found. The few rows that pass
-    by chance are true links too, which no hold uses.
+    by chance are true links too, which no hold uses. So many targets that they could fill a filter are
+    also matched exactly, on what it has let through.
     """
-    wanted, filings = KeyFilter.of(holds, *_TARGET), tables.metarecord_map
+    wanted, filings = KeyFilter.of(targets.frame, *_TARGET), tables.metarecord_map
+    items = _reached_items(tables, wanted)
+    if not targets.small:
+        items = lookup(items, targets.frame, _TARGET, "semi")
     # A volume on hold counts for its title even if it has no item through which to resolve.
-    by_volume = (
-        _reached_items(tables, wanted)
-        .selectExpr("*", "true AS resolves")
-        .union(holds.where("hold_type = 'V'").selectExpr("hold_type", "target", "target", "false"))
-    )
+    bare_volumes = targets.frame.where("hold_type = 'V'").selectExpr("hold_type", "target", "target", "false")
+    by_volume = items.selectExpr("*", "true AS resolves").union(bare_volumes)
     of_works = wanted.sift(filings, "metarecord", "'M'").selectExpr("source", "'edition'")
     found = KeyFilter.of(by_volume.selectExpr("volume_id AS id", "'volume' AS kind").union(of_works), "id", "kind")
     volumes = found.sift(tables.bib_volume, "id", "'volume'").selectExpr("id AS volume_id", "record")
@@ -120,16 +121,25 @@ class Bridges:
     """
 
     stored: Pinned
+    titles: DataFrame | None = None
 
     @classmethod
-    def reached_by(cls, tables: SourceTables, holds: DataFrame) -> "Bridges":
-        """Only what these holds lead to. Few things are on hold, so little of any table is shuffled."""
-        spans = _spans(tables, holds).groupBy("role", *_TARGET, "bibid")
+    def reached_by(cls, tables: SourceTables, holds: DataFrame | Pinned) -> "Bridges":
+        """Only what these holds, or their stored targets, lead to. Little is on hold, so little is shuffled."""
+        targets = holds if isinstance(holds, Pinned) else pin(holds.select(_TARGET).distinct())
+        spans = _spans(tables, targets).groupBy("role", *_TARGET, "bibid")
         spans = spans.agg(F.min("least").alias("least"), F.count("*").alias("repeats"))
-        return cls(pin(spans, most_works=F.expr("max(if(role = 'home', repeats, 0))")))
+        sizes = {role: F.count_if(F.col("role") == role) for role in ("resolution", "edition", "home")}
+        return cls(pin(spans, most_works=F.expr("max(if(role = 'home', repeats, 0))"), **sizes))
+
+    def _hinted(self, role: str, part: DataFrame) -> DataFrame:
+        return broadcast_if_small(part, self.stored.measures[role])
 
     def _part(self, role: str, *columns: str) -> DataFrame:
-        return self.stored.frame.where(F.col("role") == role).selectExpr(*columns)
+        rows = self.stored.frame.where(F.col("role") == role)
+        if self.titles is not None and role in ("link", "home"):
+            rows = lookup(rows, self.titles, "bibid", "semi")
+        return rows.selectExpr(*columns)
 
     @property
     def editions(self) -> DataFrame:
@@ -141,9 +151,13 @@ class Bridges:
 
         A volume resolves only through its items, and a work to its lead record. Deleted rows count.
         """
-        resolutions = self.stored.hinted(self._part("resolution", *_TARGET, "least AS bibid"))
+        resolutions = self._hinted("resolution", self._part("resolution", *_TARGET, "least AS bibid"))
         return lookup(holds, resolutions, _TARGET, "left").withColumn("bibid", F.expr(title_sql("bibid")))
 
+    def to_titles(self, titles: DataFrame) -> "Bridges":
+        """The bridges by which holds count for just the titles in the column ``bibid``."""
+        return replace(self, titles=titles)
+
     def _work_demand(self, asked: DataFrame) -> DataFrame:
         """Holds on a title's home work, and on every work that shares an edition with that one.
 
@@ -156,8 +170,10 @@ class Bridges:
             return lookup(targets, asked, _TARGET).groupBy("pool", "system_id", "hold_type").agg(*_combined())
 
         works = editions.withColumnRenamed("pool", "element")
-        per_work = pooled_totals(self.stored.hinted(editions), works, totals, self.stored.measures["most_works"] or 0)
-        return lookup(per_work, self.stored.hinted(self._part("home", "bibid", "least AS pool")), "pool").drop("pool")
+        most_works = self.stored.measures["most_works"] or 0
+        per_work = pooled_totals(self._hinted("edition", editions), works, totals, most_works)
+        homes = self._hinted("home", self._part("home", "bibid", "least AS pool"))
+        return lookup(per_work, homes, "pool").drop("pool")
 
     def count(self, targets: Pinned) -> DataFrame:
         """The holds on some targets per ``bibid`` and system: of each kind, in all, and the ``oldest_request``."""
@@ -185,7 +201,7 @@ def with_title(tables: SourceTables, holds: DataFrame) -> DataFrame:
 def demand(tables: SourceTables, as_of: datetime) -> DataFrame:
     """Open holds per ``bibid`` and ``system_id``: of each kind, in all, and the ``oldest_request``."""
     targets = _per_target(waiting_holds(tables, as_of))
-    return Bridges.reached_by(tables, targets.frame).count(targets)
+    return Bridges.reached_by(tables, targets).count(targets)
 
 
 def rival_holds(tables: SourceTables, holds: DataFrame, as_of: datetime) -> DataFrame:
@@ -194,11 +210,15 @@ def rival_holds(tables: SourceTables, holds: DataFrame, as_of: datetime) -> Data
 
 
 def with_demand(tables: SourceTables, holds: DataFrame, as_of: datetime) -> DataFrame:
-    """Add each hold's ``bibid`` and that title's ``current_request_count`` in the pickup system."""
+    """Add each hold's ``bibid`` and that title's ``current_request_count`` in the pickup system.
+
+    Demand is counted only for the titles and the systems of these holds.
+    """
     targets = _per_target(rival_holds(tables, holds, as_of), holds)
-    bridges = Bridges.reached_by(tables, targets.frame)
+    bridges = Bridges.reached_by(tables, targets)
     placed = tables.tree.with_system(bridges.resolve(holds), "pickup_lib", how="left")
-    counts = bridges.count(targets).select("bibid", "system_id", "current_request_count")
-    counts = broadcast_if_small(counts, bridges.stored.rows * targets.measures["systems"])
+    titles = targets.hinted(bridges.resolve(targets.frame.where("system_id IS NULL")).select("bibid"))
+    counts = bridges.to_titles(titles).count(targets).select("bibid", "system_id", "current_request_count")
+    counts = broadcast_if_small(counts, targets.rows * targets.measures["systems"])
     found = lookup(placed, counts, ["bibid", "system_id"], "left")
     return found.withColumn("current_request_count", F.zeroifnull("current_request_count"))
