@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import utc_month
-from shelfmetrics.operators.joins import lookup, union_all
+from shelfmetrics.operators.joins import lookup, pin, union_all
 from shelfmetrics.session import local_frame, run_concurrently
 from shelfmetrics.sources.files import Folder, Location
 from shelfmetrics.sources.schemas import SOURCE_SCHEMAS, LayoutError
@@ -154,8 +154,8 @@ class Warehouse:
         return rows.write.options(**options)
 
     def _write_ranges(self, rows: DataFrame, key: str, folder: Folder, *partition: str) -> None:
-        """The place of a row in its scan is the last part of the range, so a key may have any number of rows."""
-        ranges = rows.repartitionByRange(*partition, key, F.monotonically_increasing_id())
+        """A hash of the whole row is the last part of the range, so that the rows of a hot key span many files."""
+        ranges = rows.repartitionByRange(*partition, key, *([] if key == "id" else [F.xxhash64(*rows.columns)]))
         self._indexed(ranges.sortWithinPartitions(*partition, key), key).partitionBy(*partition).parquet(str(folder))
 
     def _write_buckets(self, rows: DataFrame, key: str, folder: Folder, buckets: int) -> None:
@@ -198,8 +198,13 @@ class Warehouse:
         """
         if unknown := sorted(set(layouts) - KEYS.keys()):
             raise LayoutError(f"unknown layouts: {', '.join(unknown)}")
-        earlier, loans = self.latest(), source.circulation.count()
-        cores = self.spark.sparkContext.defaultParallelism
+        if set(layouts) & set(_BUCKETED_LOANS):
+            # The loans are read from the source once, so that all their layouts agree.
+            history = pin(source.circulation)
+            source, loans = source.replace(circulation=history.frame), history.rows
+        else:
+            loans = source.circulation.count()
+        earlier, cores = self.latest(), self.spark.sparkContext.defaultParallelism
         buckets = buckets or min(max(loans // _LOANS_PER_BUCKET, cores), _MOST_BUCKETS)
         contents = {"layouts": sorted(layouts), "buckets": buckets, "crowded": {}, "months": {}}
         with self.folder.staging() as hidden:
