@@ -84,7 +84,7 @@ def _erase(options: argparse.Namespace) -> int:
     settings, spark = read_settings(options.settings), build_session()
     patrons = spark.read.parquet(options.ids) if options.ids else settings.tables(spark).patron.where("deleted")
     for archive in archives(spark, settings):
-        for run, counts in erase_patrons(archive, patrons)["runs"].items():
+        for run, counts in erase_patrons(archive, patrons).items():
             print(f"{archive.folder / run}\t{counts['patrons']}\t{counts['circs']}")
     return 0
 

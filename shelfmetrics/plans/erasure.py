@@ -72,14 +72,19 @@ def _erase_from(run: Run, patrons: Pinned) -> dict[str, int]:
     return dict(zip(_PATTERNS, affected, strict=True))
 
 
-def erase_patrons(archive: Archive, patrons: DataFrame) -> dict:
-    """Erase the patrons with the ids in the column ``id`` from every run of an archive, and return the report.
+def erase_patrons(archive: Archive, patrons: DataFrame) -> dict[str, dict[str, int]]:
+    """Erase the patrons with the ids in the column ``id`` from every run of an archive.
+
+    Returns, by run, the ``patrons`` removed and the ``circs`` made anonymous; a report keeps these counts and names
+    nobody. Names, headers, order and compression of the files stay as they are, as do all other datasets. Erasing
+    again changes nothing.
 
-    It counts, by run, the ``patrons`` removed and the ``circs`` made anonymous, and names nobody. Names, headers,
-    order and compression of the files stay as they are, as do all other datasets. Erasing again changes nothing.
     Copies that were already delivered are the recipient's, whose folder can be erased from in the same way.
     """
     listed = pin(patrons.select(F.col("id").cast("long")).distinct())
     runs = {run.name: run for run in archive.runs()}
     outcomes = run_concurrently(archive.folder.spark, lambda name: _erase_from(runs[name], listed), runs)
-    return archive.report("erasure", "done", runs={name: outcome.result() for name, outcome in outcomes.items()})
+    counts = {name: outcome.result() for name, outcome in outcomes.items()}
+    if any(sum(each.values()) for each in counts.values()):
+        archive.report("erasure", "done", runs=counts)
+    return counts

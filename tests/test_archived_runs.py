@@ -127,9 +127,10 @@ def test_an_erased_run_equals_one_that_never_had_the_patrons(spark, archive, pub
     expected = publish("diff", "2025-09-02", options=options, **people({3, -4}))
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     before, patrons = file_bytes(archive.folder), local_frame(spark, zip([3, 3, -4, 77, None]), "id bigint")
-    report = erase_patrons(archive, patrons)
+    counts = erase_patrons(archive, patrons)
     run, after = archive.runs()[0], file_bytes(archive.folder)
-    assert report["runs"] == {run.name: {"patrons": 2, "circs": 3}, expected.name: {"patrons": 0, "circs": 0}}
+    assert counts == archive.reports()[0]["runs"]
+    assert counts == {run.name: {"patrons": 2, "circs": 3}, expected.name: {"patrons": 0, "circs": 0}}
     for name in DATASETS:
         assert (data(run, name), run.entry(name).records) == (data(expected, name), expected.entry(name).records)
     assert rows(verify_run(run), "sound") == [(True,)] * 5
@@ -154,6 +155,6 @@ def test_a_stopped_erasure_loses_no_other_line_and_can_be_run_again(spark, archi
     erase_patrons(archive, everyone)
     assert [line.split("\t")[5] for line in data(run, "circs").splitlines()] == [""] * 12
     assert rows(verify_run(archive.run(run.name)), "sound") == [(True,)] * 5
-    done = file_bytes(run.folder)
+    done = file_bytes(archive.folder)
     erase_patrons(archive, everyone)
-    assert file_bytes(run.folder) == done
+    assert file_bytes(archive.folder) == done

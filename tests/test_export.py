@@ -142,10 +142,10 @@ def test_a_local_zone_decides_names_years_and_times(spark, settings, make_tables
 def test_a_run_has_its_manifest_when_it_becomes_visible(spark, settings, monkeypatch):
     move, complete = Folder.move_to, []
 
-    def watched(self, target):
+    def watched(self, target, *options):
         if str(target) == f"{settings.archive}/library_full_2025-09-01":
             complete.append(len(self.names()) == 6 and "manifest.json" in self.names())
-        move(self, target)
+        move(self, target, *options)
 
     monkeypatch.setattr(Folder, "move_to", watched)
     run_export(spark, settings, NOW)
