@@ -23,12 +23,16 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark's default type for timestamps has no statistics, so no cut-off could skip a row group of a stored table.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One export compiles several hundred plan fragments; the default cache of 100 would drop them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, whether or not anybody looks.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -7,8 +7,10 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from shelfmetrics.queries.defaults import AS_OF, SCOPE
+from shelfmetrics.functions.times import instant
+from shelfmetrics.queries.defaults import AS_OF, LAST_RUN, SCOPE
 from shelfmetrics.queries.statements import statement
 from shelfmetrics.reports.quality import MALFORMED_RECORDS_SCHEMA
 from shelfmetrics.sources import stored_table
@@ -18,7 +20,7 @@ from shelfmetrics.streaming import extracts, figures, sessions
 from shelfmetrics.streaming.live_table import read_stream
 from shelfmetrics.streaming.mirror import Mirror
 from tests.support.awkward import awkward_tables
-from tests.support.results import rows, run_sql, source_rows
+from tests.support.results import file_scans, rows, run_sql, source_rows
 from tests.support.tables import arrow_table, at
 
 
@@ -177,3 +179,13 @@ def test_a_continuous_job_compacts_its_table_as_it_goes(spark, tmp_path, monkeyp
         query.stop()
     assert rows(live.table.read(), "copyid", "circ_count") == [(0, 3), (1, 2)]
     assert live.table.last_commit() == 4 and live.table.superseded_folders()
+
+
+def test_a_cut_off_skips_the_old_loans_of_a_mirror(spark, sample, tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "500"})
+    source, mirror = open_tables(spark, sample), Mirror(spark, tmp_path, ["circulation"])
+    mirror.seed(source.replace(circulation=source.circulation.orderBy("xact_start")))
+    recent = mirror.over(source).circulation.where(F.col("xact_start") > instant(LAST_RUN))
+    found = len(recent.collect())
+    ((scan, _),) = file_scans(recent, "/circulation")
+    assert 0 < found <= scan.metrics().apply("numOutputRows").value() <= found + 500 < source.circulation.count() / 5
