@@ -4,11 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfmetrics.llm.arrays import positions, ranks_in_runs, run_offsets
-from shelfmetrics.llm.frames import shuffle_partitions, stored
+from shelfmetrics.llm.frames import stored
 from shelfmetrics.llm.pruned_graph import SEARCHES_AT_ONCE, Graph
 from shelfmetrics.llm.vectors import is_usable, list_column, matrix
 from shelfmetrics.operators.joins import pin
@@ -20,6 +21,8 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 # Squared distances stay within single precision for coordinates up to this, in units of a shard's extent.
 _FURTHEST = 1e15
 
+_MOST_TASKS = 2**16
+
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     """One usable vector for each id, with its ``dimension``."""
@@ -52,6 +55,7 @@ def _search_shard(shard: pa.Table, queries: pa.Table, count: int, beam: int) ->
     found = [_FOUND.empty_table()]
     if not len(shard) or not len(queries):
         return found[0]
+    queries = pa.Table.from_struct_array(pc.list_flatten(queries["queries"]))
     shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
     ids, starts = shard["vec_id"].to_numpy(), run_offsets(shard["node"].to_numpy())
     nodes = shard.take(starts[:-1])
@@ -73,6 +77,16 @@ def _search_shard(shard: pa.Table, queries: pa.Table, count: int, beam: int) ->
     return pa.concat_tables(found)
 
 
+def _one_to_a_task(rows: DataFrame, number: Column, count: int, *keys: str) -> GroupedData:
+    """Groups that are numbered from 0 within each dimension, ``count`` in all, in a partition each.
+
+    A group is little data and much work, so neither a hash nor adaptive execution may put several together.
+    """
+    tasks = min(max(count, 1), _MOST_TASKS)
+    numbered = rows.withColumn("task", F.pmod(number + F.hash("dimension"), F.lit(tasks)).cast("int"))
+    return numbered.repartitionById(tasks, "task").groupBy("task", "dimension", *keys)
+
+
 @dataclass(frozen=True)
 class GraphIndex:
     """A table with each vector's ``vec_id``, ``embedding``, ``dimension``, ``shard``, ``node`` and ``neighbours``.
@@ -102,14 +116,13 @@ class GraphIndex:
         """
         vectors = _usable(embeddings)
         sizes = embeddings.groupBy(F.size("embedding").alias("dimension")).count()
-        shards = pin(sizes.select("dimension", F.ceil(F.col("count") / shard_vectors).alias("shards"))).hinted()
-        dealt = vectors.join(shards, "dimension").select(
+        sizes = sizes.select("dimension", F.ceil(F.col("count") / shard_vectors).alias("shards"))
+        shards = pin(sizes, total=F.sum("shards"))
+        dealt = vectors.join(shards.hinted(), "dimension").select(
             "vec_id", "embedding", "dimension", F.pmod(F.xxhash64(F.lit(seed), "vec_id"), "shards").alias("shard")
         )
-        # A shard is little data and much work, so adaptive execution must not merge these tasks.
-        groups = dealt.repartition(4 * shuffle_partitions(dealt.sparkSession), "dimension", "shard")
-        built = groups.groupBy("dimension", "shard").applyInArrow(
-            lambda rows: _build_shard(rows, degree, beam, alpha, seed),
+        built = _one_to_a_task(dealt, F.col("shard"), shards.measures["total"] or 0, "shard").applyInArrow(
+            lambda rows: _build_shard(rows.drop_columns("task"), degree, beam, alpha, seed),
             f"{dealt.schema.toDDL()}, node long, neighbours array<int>",
         )
         return cls(stored(built, path))
@@ -117,22 +130,22 @@ class GraphIndex:
     def search(self, queries: DataFrame, count: int = 10, beam: int = 192, block_queries: int = 16_384) -> DataFrame:
         """For each query, the ``count`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-        Every block of queries visits every shard of its dimension. The score is the exact distance in
+        Every block of queries travels as one row to every shard of its dimension. The score is the exact distance in
         double precision, and ties go to the smaller id. The row with the query's own id is no candidate.
         """
         asked = pin(_usable(queries))
         blocks = asked.rows // block_queries + 1
-        last_shards = pin(self.rows.groupBy("dimension").agg(F.max("shard").alias("last_shard"))).hinted()
-        visits = asked.frame.join(last_shards, "dimension").selectExpr(
-            "vec_id",
-            "embedding",
-            "dimension",
-            "explode(sequence(0L, last_shard)) AS shard",
-            f"pmod(xxhash64(vec_id), {blocks}) AS block",
+        sizes = self.rows.groupBy("dimension").agg((F.max("shard") + 1).alias("shards"))
+        shards = pin(sizes, total=F.sum("shards"))
+        visits = (
+            asked.frame.groupBy("dimension", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+            .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+            .join(shards.hinted(), "dimension")
+            .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
         )
         graphs = self.rows.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-        keys, tasks = ["dimension", "shard", "block"], shuffle_partitions(queries.sparkSession)
-        graphs, visits = (side.repartition(tasks, *keys).groupBy(*keys) for side in (graphs, visits))
+        number, meetings = F.col("shard") * blocks + F.col("block"), (shards.measures["total"] or 0) * blocks
+        graphs, visits = (_one_to_a_task(side, number, meetings, "shard", "block") for side in (graphs, visits))
         found = graphs.cogroup(visits).applyInArrow(
             lambda shard, block: _search_shard(shard, block, count, max(beam, count + 1)),
             "query_id long, vec_id long, score double",
