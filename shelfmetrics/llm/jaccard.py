@@ -12,24 +12,30 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfmetrics.llm.arrays import each_row, mix, portions, positions, ranks_in_runs
-from shelfmetrics.llm.frames import Store, interim_tables, stored, unpacked, with_component
+from shelfmetrics.llm.arrays import batched_rows, each_row, mix, portions, positions, ranks_in_runs
+from shelfmetrics.llm.frames import Store, interim_tables, shuffle_partitions, stored, unpacked, with_component
 from shelfmetrics.llm.shingles import LEVEL_SHIFT, ordered_sets
 from shelfmetrics.operators.components import connected_components
 from shelfmetrics.operators.joins import lookup, match_nulls, pin, union_all
 from shelfmetrics.operators.ordered import top_per_group
 
 _ENTRIES = "signature long, node long, size long, reach long, typicality double"
+_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 # The sets that share a signature are compared in slices of about this many.
 _SLICE_SETS = 1024
 
+# The tokens of the sets in one band. A task holds those of two bands at most.
+_BAND_BYTES = 2**23
+
 
 @dataclass(frozen=True)
 class PrefixFilter:
@@ -96,21 +102,37 @@ class PrefixFilter:
 
 
 def _similar(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    for pairs in batches:
-        common = np.array(
-            [
-                len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-                for a, b in each_row([pairs.select(["tokens_a", "tokens_b"])])
-            ]
-        )
-        either = pairs["size_a"].to_numpy() + pairs["size_b"].to_numpy() - common
-        yield pairs.select(["a", "b"]).filter(common * threshold.denominator >= either * threshold.numerator)
+    """Within each tile, the sets arrive ahead of the pairs that are to be compared."""
+
+    def links() -> Iterator[tuple[int, int]]:
+        for _, rows in itertools.groupby(each_row(batches), itemgetter(0)):
+            sets = {}
+            for _, a, b, size, tokens in rows:
+                if b is None:
+                    sets[a] = size, np.frombuffer(tokens, np.uint64)
+                    continue
+                (size_a, tokens_a), (size_b, tokens_b) = sets[a], sets[b]
+                common = len(np.intersect1d(tokens_a, tokens_b, assume_unique=True))
+                if common * threshold.denominator >= (size_a + size_b - common) * threshold.numerator:
+                    yield a, b
+
+    return batched_rows(links(), _LINKS)
+
 
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
+    """The pairs that reach the threshold. Sets are hashed into ``bands``, and a tile has the pairs between two.
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    for end in "ab":
-        pairs = lookup(pairs, sets.selectExpr(f"node AS {end}", f"size AS size_{end}", f"tokens AS tokens_{end}"), end)
-    return pairs.mapInArrow(partial(_similar, threshold=threshold), "a long, b long")
+    A tile gets each set that it needs once. So a set travels no more often than it has pairs, nor than twice the bands.
+    """
+    tiled = pairs.withColumn("tile", F.expr(f"pmod(xxhash64(a), {bands}) * {bands} + pmod(xxhash64(b), {bands})"))
+    needed = tiled.selectExpr("tile", "explode(array(a, b)) AS node").distinct()
+    return (
+        union_all([tiled, lookup(needed, sets, "node").withColumnRenamed("node", "a")])
+        .repartition("tile")
+        .sortWithinPartitions("tile", F.col("b").isNotNull())
+        .select("tile", "a", "b", "size", "tokens")
+        .mapInArrow(partial(_similar, threshold=threshold), from_arrow_schema(_LINKS))
+    )
 
 
 def _unsettled(entries: DataFrame, merit: Column) -> DataFrame:
@@ -165,6 +187,9 @@ def _spanning_links(sets: DataFrame, prefixes: PrefixFilter, store: Store) -> Da
     """
     entries = store(sets.mapInArrow(prefixes.entries, _ENTRIES))
     columns, affordable = entries.columns, entries.count()
+    token_bytes = sets.agg(F.sum(F.length("tokens"))).first()[0] or 0
+    bands = token_bytes // _BAND_BYTES + 4 * math.isqrt(shuffle_partitions(sets.sparkSession))
+    verified = partial(_verified, sets=sets, threshold=prefixes.threshold, bands=bands)
     entries, links, before = entries.withColumn("group", F.col("node")), [], math.inf
     for attempt in itertools.count():
         figures = _unsettled(entries, F.xxhash64("node", F.lit(attempt)) if attempt else F.col("typicality"))
@@ -172,10 +197,10 @@ def _spanning_links(sets: DataFrame, prefixes: PrefixFilter, store: Store) -> Da
         comparisons = entries.where("group != main").agg(F.sum("members")).first()[0] or 0
         if comparisons <= affordable or comparisons > 0.75 * before:
             break
-        links.append(store(_verified(_hub_pairs(entries), sets, prefixes.threshold)))
+        links.append(store(verified(store(_hub_pairs(entries)))))
         grouped = lookup(entries.select(columns), pin(connected_components(union_all(links))).hinted(), "node", "left")
         entries, before = grouped.withColumn("group", F.coalesce("leader", "node")).drop("leader"), comparisons
-    return union_all([*links, _verified(_remaining_pairs(entries), sets, prefixes.threshold)])
+    return union_all([*links, store(verified(store(_remaining_pairs(entries))))])
 
 
 @dataclass(frozen=True)

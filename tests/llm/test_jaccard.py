@@ -11,7 +11,7 @@ from shelfmetrics.llm import jaccard, queries
 from shelfmetrics.llm.jaccard import JaccardJoin, PrefixFilter
 from shelfmetrics.llm.shingles import LEVEL_SHIFT
 from tests.llm.support import edited, prose, sample_rows, smallest_reachable, words_of
-from tests.support.results import rows
+from tests.support.results import rows, shuffled_bytes
 
 SCHEMA = "doc_id long, text string"
 
@@ -71,9 +71,9 @@ def test_families_of_edited_texts_match_brute_force(table, monkeypatch, percent,
 def test_a_crowd_of_near_copies_needs_a_linear_number_of_checks(table, monkeypatch):
     checked, verified = [], jaccard._verified
 
-    def counting(pairs, *rest):
+    def counting(pairs, **settings):
         checked.append(pairs.count())
-        return verified(pairs, *rest)
+        return verified(pairs, **settings)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
     chance = random.Random(3)
@@ -109,3 +109,20 @@ def test_tables_without_words(table, documents):
 def test_the_sample_corpus(spark, sample):
     expected = brute_force([(row["doc_id"], row["text"]) for row in sample_rows(sample, "documents")])
     assert rows(queries.document_duplicates(spark, sample)) == expected
+
+
+def test_texts_of_shared_passages_are_verified_without_a_copy_of_their_sets_for_each_pair(spark, table, monkeypatch):
+    chance, verify, costs = random.Random(7), jaccard._verified, []
+    passages = [prose(chance, 20) for _ in range(30)]
+    documents = [(n, " ".join(sorted(chance.sample(passages, 18)))) for n in range(300)]
+
+    def measured(pairs, **settings):
+        before = shuffled_bytes(spark)
+        links = verify(pairs, **settings).checkpoint()
+        costs.append((shuffled_bytes(spark) - before, pairs.count()))
+        return links
+
+    monkeypatch.setattr(jaccard, "_verified", measured)
+    assert rows(JaccardJoin().groups(table(documents, SCHEMA))) == brute_force(documents)
+    shuffled, pairs = map(sum, zip(*costs, strict=True))
+    assert pairs > 10_000 and shuffled < pairs * (2 * 18 * 20 * 8) / 5
