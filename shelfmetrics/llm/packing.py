@@ -36,11 +36,15 @@ _CELL_TOKENS = 2048
 
 @dataclass(frozen=True)
 class Schedule:
-    """Deficit round-robin over queues of the given sizes. When one runs dry, the others divide its share."""
+    """Deficit round-robin over queues of the given sizes. When one runs dry, the others divide its share.
+
+    A queue saves its deficit up until that covers ``least`` tokens, or all that it has left to send in the run.
+    """
 
     sizes: np.ndarray
     weights: np.ndarray
     window: int
+    least: int = 1
 
     def served(self, tokens: int) -> np.ndarray:
         """How far each queue has advanced once so many tokens are packed, by Sainte-Laguë's apportionment."""
@@ -73,11 +77,14 @@ class Schedule:
             deficit, credited = deficit + (due - credited), due
             turn = np.roll(np.arange(len(head)), -sequence)
             sent = np.clip(np.floor(deficit), 0, end - head).astype(np.int64)
+            piece = np.minimum(self.least, end - head)
+            sent[sent < piece] = 0
             sent[turn] = _first_come(sent[turn], room)
             # Places that no deficit covers go on credit to the queues that are owed most.
             while spare := room - sent.sum():
                 waiting = np.flatnonzero(head + sent < end)
-                sent[waiting[np.argsort((sent - deficit)[waiting], kind="stable")[:spare]]] += 1
+                owed = waiting[np.argsort((sent - deficit)[waiting], kind="stable")]
+                sent[owed] += _first_come(np.maximum(piece - sent, 1)[owed], spare)
             turn = turn[sent[turn] > 0]
             yield np.stack([turn, head[turn], sent[turn], np.full(len(turn), sequence), offsets_of(sent[turn])[:-1]])
             head, deficit = head + sent, deficit - sent
@@ -142,12 +149,16 @@ def pack(
     seed: int = 0,
     windows_per_run: int = 256,
     max_sources: int = 100_000,
+    least_grant: int | None = None,
 ) -> DataFrame:
     """Cut all documents into pieces that fill every window but the last completely, in the target proportions.
 
     ``weights`` gives each ``source`` a positive weight; by default it is the source's number of tokens,
     which makes all windows alike. Within a source, documents follow a seeded order.
 
+    A source whose share of a window is below ``least_grant``, by default a sixteenth of it, is served that much in
+    fewer windows. So however many sources there are, their documents are not shredded.
+
     A piece has its document's ``doc_id``, ``source``, ``queue_position`` and ``doc_tokens``, its ``start`` and
     ``length`` there, its ``sequence_id`` and ``offset``, and its ``ids`` as little-endian 32-bit integers.
 
@@ -168,9 +179,8 @@ def pack(
     weights = sizes if weights is None else weights
     if unweighted := [source for source in sources if not weights.get(source, 0) > 0]:
         raise ValueError(f"these sources lack a positive weight: {unweighted}")
-    schedule = Schedule(
-        np.array([sizes[each] for each in sources]), np.array([weights[each] for each in sources], float), window
-    )
+    queues = np.array([sizes[each] for each in sources]), np.array([weights[each] for each in sources], float)
+    schedule = Schedule(*queues, window, least_grant or max(window // 16, 1))
 
     windows = -(-sum(sizes.values()) // window)
     runs = spark.range(0, windows, windows_per_run, min(windows // windows_per_run + 1, shuffle_partitions(spark)))

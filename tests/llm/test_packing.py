@@ -54,6 +54,49 @@ def test_a_share_below_one_token_is_served_from_its_carried_deficit():
     assert len(served) == 25 and set(np.diff(served)) <= {3, 4, 5}
 
 
+def plain_round_robin(sizes: list[int], window: int, least: int) -> list[list[tuple[int, int]]]:
+    """Each window's queues and their tokens, for quanta in proportion to the sizes."""
+    left, deficit, windows = list(sizes), [0.0] * len(sizes), []
+    while any(left):
+        room, sent = window, Counter()
+        turn = [(len(windows) + n) % len(sizes) for n in range(len(sizes))]
+        for queue in turn:
+            deficit[queue] += window * sizes[queue] / sum(sizes)
+            if min(deficit[queue], left[queue]) >= min(least, left[queue]):
+                sent[queue] = min(int(deficit[queue]), left[queue], room)
+                room -= sent[queue]
+        while room:
+            for queue in sorted(range(len(sizes)), key=lambda queue: sent[queue] - deficit[queue]):
+                credit = min(max(least - sent[queue], 1), left[queue] - sent[queue], room)
+                sent[queue], room = sent[queue] + credit, room - credit
+        for queue in turn:
+            left[queue], deficit[queue] = left[queue] - sent[queue], deficit[queue] - sent[queue]
+        windows.append([(queue, sent[queue]) for queue in turn if sent[queue]])
+    return windows
+
+
+@pytest.mark.parametrize("least", [1, 8, 30])
+def test_the_schedule_is_that_of_a_plain_deficit_round_robin(least):
+    # A total that is a power of two makes all quanta exact.
+    sizes = np.diff([0, *sorted(random.Random(least).sample(range(1, 4096), 20)), 8192])
+    grants = Schedule(sizes, sizes.astype(float), 64, least).grants(0, 128)
+    found = [list(zip(queues, lengths, strict=True)) for queues, _, lengths, *_ in grants]
+    assert found == plain_round_robin(sizes.tolist(), 64, least)
+
+
+def test_a_thousand_sources_get_long_grants_and_keep_bounded_deficits():
+    sizes = np.random.default_rng(0).lognormal(8, 1, 1000).astype(int) + 1
+    schedule, head, lengths = Schedule(sizes, sizes.astype(float), 4096, 256), np.zeros(1000, int), []
+    windows = -(-sizes.sum() // 4096)
+    for first in range(0, windows, 256):
+        for queue, start, length, *_ in schedule.grants(first, min(first + 256, windows)):
+            assert np.array_equal(start, head[queue])
+            head[queue] += length
+            lengths += length.tolist()
+            assert np.abs(next(schedule.entitlements([head.sum()])) - head).max() <= 2 * 256
+    assert np.array_equal(head, sizes) and np.median(lengths) == 256 and np.mean(lengths) > 200
+
+
 def test_windows_follow_the_weights_until_a_source_runs_dry(table, word_vocabulary):
     chance, weights = random.Random(1), {"a": 5, "b": 2, None: 1}
     documents = table([(n, prose(chance, 30), list(weights)[n % 3]) for n in range(90)], SCHEMA)
