@@ -3,9 +3,10 @@
 import base64
 import hashlib
 import json
+import re
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
@@ -13,11 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmetrics.llm.arrays import batched_rows, each_row
-from shelfmetrics.llm.warc import PART_BYTES, Fields, continued, header, read_warc, whole_records, write_warc
+from shelfmetrics.llm.warc import (
+    PART_BYTES,
+    Fields,
+    archive_files,
+    continued,
+    header,
+    records_in,
+    whole_records,
+    write_produced,
+)
 from shelfmetrics.llm.web_pages import Page, Parts, Response
 from shelfmetrics.sources.files import Location
 
 _DERIVED = pa.schema({"headers": pa.string(), "block": pa.binary(), "continued": pa.bool_()})
+_RESPONSE = re.compile(r"^(?i:WARC-Type):[ \t]*response\r", re.MULTILINE)
 _HASHES = {"md5": hashlib.md5, "sha1": hashlib.sha1, "sha256": hashlib.sha256, "sha512": hashlib.sha512}
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -55,7 +66,8 @@ def _use_up(*series: Parts) -> None:
     deque(chain(*series), maxlen=0)
 
 
-def _derive(rows: Iterator[tuple]) -> Iterator[tuple[str, bytes, bool]]:
+def _derive(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """From the rows of a response to the parts of its derivatives, in the form that ``write_produced`` takes."""
     file, headers, first_part, error, _ = next(rows)
 
     def parts() -> Parts:
@@ -107,18 +119,31 @@ def _derive(rows: Iterator[tuple]) -> Iterator[tuple[str, bytes, bool]]:
             ("WARC-Source-Payload-Digest", source.get("warc-payload-digest", payload_digest["Computed"])),
             ("WARC-Block-Digest", str(own_digest)),
             ("Content-Type", media_type),
-            ("Content-Length", str(own_digest.length)),
         ]
         own_headers, missing = str(Fields(own)), own_digest.length
         for part in content.encoded():
             missing -= len(part)
-            yield own_headers, part, missing > 0
+            yield part, kind, own_headers, own_digest.length, missing > 0
             if not missing:
                 break
 
 
-def _derive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return batched_rows(chain.from_iterable(map(_derive, whole_records(each_row(batches)))), _DERIVED)
+def _derivatives(rows: Iterable[tuple]) -> Iterator[tuple]:
+    return chain.from_iterable(map(_derive, whole_records(rows)))
+
+
+def _derive_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = _derivatives(each_row(batches))
+    rows = ((f"{headers}Content-Length: {length}\r\n", block, goes_on) for block, _, headers, length, goes_on in parts)
+    return batched_rows(rows, _DERIVED)
+
+
+def _derive_files(files: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def wanted(row: tuple) -> bool:
+        _, headers, _, error, _ = row
+        return bool(error or _RESPONSE.search(headers))
+
+    return _derivatives(filter(wanted, records_in(files)))
 
 
 def derive(records: DataFrame) -> DataFrame:
@@ -138,9 +163,12 @@ def derive(records: DataFrame) -> DataFrame:
     """
     wanted = records.where((header("WARC-Type") == "response") | records["error"].isNotNull())
     parts = wanted.select("file", "headers", "block", "error", continued(records).alias("continued"))
-    return parts.mapInArrow(_derive_all, from_arrow_schema(_DERIVED))
+    return parts.mapInArrow(_derive_rows, from_arrow_schema(_DERIVED))
 
 
 def build_derivatives(spark: SparkSession, crawl: Location, folder: Location) -> DataFrame:
-    """Write the metadata and text files for a folder of archives, without a shuffle; return the list of files."""
-    return write_warc(derive(read_warc(spark, crawl)), folder)
+    """Write what ``derive`` gives for a folder of archives as metadata and text files; return the list of these.
+
+    Each task reads, converts and writes in one go, so no record is shuffled or even becomes a row.
+    """
+    return write_produced(archive_files(spark, crawl), _derive_files, folder)

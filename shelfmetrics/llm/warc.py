@@ -4,7 +4,7 @@ import io
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -31,6 +31,9 @@ RECORDS = pa.schema(
 # A longer block takes several rows, which follow on in one partition; all but the last are ``continued``.
 PART_BYTES = 2**24
 
+# Turns rows into parts of records: the block, the type, the headers but for the length, that length, and ``continued``.
+Produce = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]
+
 _FILES = pa.schema({"file": pa.string(), "records": pa.int64()})
 
 # The customary endings of files of metadata and of plain text.
@@ -112,18 +115,26 @@ def _parse(stream: BinaryIO, part_bytes: int) -> Iterator[tuple[str, bytes | Non
             yield headers, block, None if len(block) == missing else "the block is cut off", False
 
 
-def _read(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
-    def records() -> Iterator[tuple]:
-        for (address,) in each_row(batches):
-            with io.BufferedReader(open_file(address), 2**20) as file:
-                try:
-                    gzipped = file.peek(2).startswith(b"\x1f\x8b")
-                    for record in _parse(io.BufferedReader(_Inflated(file), 2**16) if gzipped else file, part_bytes):
-                        yield address, *record
-                except (EOFError, zlib.error) as damage:
-                    yield address, None, None, f"the rest of the file is unreadable: {damage}", False
+def archive_files(spark: SparkSession, folder: Location, pattern: str = "*.warc*") -> DataFrame:
+    """The address of each archive in a folder, dealt to tasks by the sizes of the files."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
+    return files.select("_metadata.file_path")
+
+
+def records_in(files: Iterator[pa.RecordBatch], part_bytes: int = PART_BYTES) -> Iterator[tuple]:
+    """Within a task, the rows of ``RECORDS`` for some of the ``archive_files``."""
+    for (address,) in each_row(files):
+        with io.BufferedReader(open_file(address), 2**20) as file:
+            try:
+                gzipped = file.peek(2).startswith(b"\x1f\x8b")
+                for record in _parse(io.BufferedReader(_Inflated(file), 2**16) if gzipped else file, part_bytes):
+                    yield address, *record
+            except (EOFError, zlib.error) as damage:
+                yield address, None, None, f"the rest of the file is unreadable: {damage}", False
 
-    return batched_rows(records(), RECORDS)
+
+def _read(files: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
+    return batched_rows(records_in(files, part_bytes), RECORDS)
 
 
 def read_warc(
@@ -134,9 +145,8 @@ def read_warc(
     Tasks stream through the files. A block of over ``part_bytes`` is ``continued`` in the next row, which has the same
     headers. Damage never fails the job: it gives a row with an ``error``.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
     read = partial(_read, part_bytes=part_bytes)
-    return files.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(RECORDS))
+    return archive_files(spark, folder, pattern).mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def continued(records: DataFrame) -> Column:
@@ -167,12 +177,12 @@ def _write_record(file: BinaryIO, headers: str, length: int, parts: Iterable[byt
     file.write(packed + packer.compress(b"\r\n\r\n") + packer.flush())
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterator[pa.RecordBatch]:
-    files, counts = {}, Counter()
+def _write(batches: Iterator[pa.RecordBatch], produce: Produce, folder: str, level: int) -> Iterator[pa.RecordBatch]:
+    files, counts, stem = {}, Counter(), f"part-{TaskContext.get().partitionId():07d}"
     with ExitStack() as open_files:
-        for rows in whole_records(each_row(batches)):
+        for rows in whole_records(produce(batches)):
             block, kind, headers, length, goes_on = next(rows)
-            name = f"part-{TaskContext.get().partitionId():07d}.{_ENDINGS.get(kind, 'warc.gz')}"
+            name = f"{stem}.{_ENDINGS.get(kind, 'warc.gz')}"
             if name not in files:
                 files[name] = open_files.enter_context(create_file(f"{folder}/{name}"))
             parts = chain([block], map(itemgetter(0), rows))
@@ -181,6 +191,12 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterat
     return batched_rows(counts.items(), _FILES)
 
 
+def write_produced(rows: DataFrame, produce: Produce, folder: Location, level: int = 3) -> DataFrame:
+    """Like ``write_warc``, for records that each task makes from its rows while it writes them."""
+    write = partial(_write, produce=produce, folder=new_folder(rows.sparkSession, folder), level=level)
+    return stored(rows.mapInArrow(write, from_arrow_schema(_FILES)), Folder(rows.sparkSession, folder) / "manifest")
+
+
 def write_warc(records: DataFrame, folder: Location, level: int = 3) -> DataFrame:
     """Write ``headers`` and ``block`` to a new folder, a gzip member to a record; return each file's record count.
 
@@ -188,11 +204,9 @@ def write_warc(records: DataFrame, folder: Location, level: int = 3) -> DataFram
     ``Content-Length`` is set from the block; only one that is ``continued`` must bring its own. Null is empty.
     The table ``manifest`` appears when all is written.
     """
-    write = partial(_write, folder=new_folder(records.sparkSession, folder), level=level)
     lines = F.concat(F.coalesce("headers", F.lit("")), F.lit("\r\n"))
     headers = F.regexp_replace(lines, r"(?imd)^(Content-Length:[^\n]*|\r?)\n", "")
     block = F.coalesce("block", F.lit(b""))
     length = F.when(continued(records), header("Content-Length").try_cast("long"))
     rows = records.select(block, header("WARC-Type"), headers, length, continued(records))
-    rows = rows.toDF("block", "kind", "headers", "length", "continued")
-    return stored(rows.mapInArrow(write, from_arrow_schema(_FILES)), Folder(records.sparkSession, folder) / "manifest")
+    return write_produced(rows.toDF("block", "kind", "headers", "length", "continued"), each_row, folder, level)
