@@ -79,8 +79,8 @@ class LoadedTables:
         """Load, in the order of their clocks, the finished runs that are new and that no full run has overtaken.
 
         Returns these. Tables hold one scope; ``state_key`` names it if the archive has several. A run with a wrong
-        header, count or line is refused, as is a literal one with breaks inside values. It changes nothing and stops the
-        loading, since the diffs after it would leave a gap.
+        header, count or line is refused, as is a literal one with breaks inside values. It changes nothing and stops
+        the loading, since the diffs after it would leave a gap.
         """
         last = self._last_note()
         runs = archive.runs(except_for={note.partition("-")[2] for note in self.notes.names()})

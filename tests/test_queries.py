@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement returns exactly that statement's rows."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,21 @@ from tests.support.results import assert_matches_sql
 WITH_SQL = [name for name, query in QUERIES.items() if Path(inspect.getfile(query)).with_name(f"{name}.sql").exists()]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample, awkward):
+    """The outcomes of the selected tests. One small query leaves most cores idle, so a few run side by side."""
+    folders = {"sample": sample, "awkward": awkward}
+
+    def compare(name: str, source: str) -> None:
+        assert_matches_sql(QUERIES[name](spark.newSession(), folders[source]), folders[source], statement(name))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["source"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("source", ["sample", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_statement(spark, request, name, source):
-    folder = request.getfixturevalue(source)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
+def test_query_matches_its_statement(comparisons, name, source):
+    comparisons[name, source].result()
