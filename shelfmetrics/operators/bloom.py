@@ -10,9 +10,13 @@ from shelfmetrics.operators import joins
 _BITS_PER_KEY = 4
 
 
+def _hash(key: tuple[str, ...]) -> str:
+    return f"xxhash64({', '.join([f'bigint({key[0]})', *key[1:]])})"
+
+
 def _place(key: tuple[str, ...], size: int) -> tuple[str, str]:
     """The word that a key belongs to and its bits there, from the two ends of one hash."""
-    hashed = f"xxhash64({', '.join([f'bigint({key[0]})', *key[1:]])})"
+    hashed = _hash(key)
     bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
     return f"shiftrightunsigned({hashed}, {6 * _BITS_PER_KEY}) % {size}", f"({' | '.join(bits)})"
 
@@ -41,3 +45,21 @@ class KeyFilter:
         """All rows whose key went into the filter, and perhaps a few more. None is shuffled."""
         word, bits = _place(key, self.size)
         return rows.join(self.words, F.expr(f"_word = {word} AND {bits} & ~_bits = 0"), "semi")
+
+
+@dataclass(frozen=True)
+class KeyHashes:
+    """The whole 64-bit ``hashes`` of keys that were counted and are few: a filter that takes no shuffle to build."""
+
+    hashes: DataFrame
+
+    def sift(self, rows: DataFrame, *key: str) -> DataFrame:
+        """All rows whose key went into the filter, and hardly ever another. None is shuffled."""
+        return rows.join(self.hashes, F.expr(f"_hash = {_hash(key)}"), "semi")
+
+
+def filter_of(stored: joins.Pinned, *key: str) -> KeyFilter | KeyHashes:
+    """The cheapest filter of the keys of stored rows that their count allows to broadcast."""
+    if stored.small:
+        return KeyHashes(stored.hinted(stored.frame.selectExpr(f"{_hash(key)} AS _hash")))
+    return KeyFilter.of(stored.frame, *key)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.functions.times import instant
-from shelfmetrics.operators.bloom import KeyFilter
+from shelfmetrics.operators.bloom import KeyFilter, KeyHashes, filter_of
 from shelfmetrics.operators.joins import Pinned, broadcast_if_small, lookup, pin, union_all
 from shelfmetrics.operators.pools import pooled_totals
 from shelfmetrics.sources.tables import SourceTables
@@ -42,7 +42,7 @@ def title_sql(reached: str) -> str:
     return f"if(hold_type = 'T', target, if(hold_type IN {tuple(HOLD_KINDS)}, {reached}, {NO_TITLE}))"
 
 
-def _reached_items(tables: SourceTables, wanted: KeyFilter) -> DataFrame:
+def _reached_items(tables: SourceTables, wanted: KeyFilter | KeyHashes) -> DataFrame:
     """Each wanted ``hold_type`` and ``target`` by which a hold can point at an item, with the item's ``volume_id``."""
     part = "NULL" if tables.several_parts else "part_id"
     ways = f"stack(3, 'C', id, 'V', call_number, 'P', {part}) AS (hold_type, target)"
@@ -62,7 +62,7 @@ def _spans(tables: SourceTables, targets: Pinned) -> DataFrame:
     by chance are true links too, which no hold uses. So many targets that they could fill a filter are
     also matched exactly, on what it has let through.
     """
-    wanted, filings = KeyFilter.of(targets.frame, *_TARGET), tables.metarecord_map
+    wanted, filings = filter_of(targets, *_TARGET), tables.metarecord_map
     items = _reached_items(tables, wanted)
     if not targets.small:
         items = lookup(items, targets.frame, _TARGET, "semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmetrics import session
 from shelfmetrics.operators import holds, joins, ordered
-from shelfmetrics.operators.bloom import KeyFilter
+from shelfmetrics.operators.bloom import KeyFilter, KeyHashes, filter_of
 from shelfmetrics.operators.datasets import CIRCS, DATASETS, HOLDS, ITEMS, PATRONS
 from shelfmetrics.operators.labels import with_branch
 from shelfmetrics.queries.defaults import AS_OF, DIFF_RUN, FULL_RUN
@@ -105,6 +105,14 @@ def test_a_bloom_filter_keeps_its_keys_in_bounded_space(spark, plan, monkeypatch
     assert keys.words.count() <= words and "SortMergeJoin" not in plan(sifted)
 
 
+@pytest.mark.parametrize(("most_rows", "kind"), [(2000, KeyHashes), (1999, KeyFilter)])
+def test_whole_hashes_are_broadcast_only_within_the_bound(spark, monkeypatch, most_rows, kind):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", most_rows)
+    keys = filter_of(joins.pin(spark.range(-50_000, 50_000, 50)), "id", "'kind'")
+    passed = {key for (key,) in rows(keys.sift(spark.range(-50_000, 50_000), "id", "'kind'"))}
+    assert isinstance(keys, kind) and passed >= set(range(-50_000, 50_000, 50)) and len(passed) < 2100
+
+
 def test_holds_of_one_system_reach_only_their_own_rivals_and_works(make_tables):
     tables = make_tables(
         metarecord_map=[(work, bib, None) for work in range(10) for bib in (work, work + 1)],
