@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmetrics.llm.frames import stored
 from shelfmetrics.llm.jaccard import JaccardJoin
 from shelfmetrics.llm.mixing import word_count
+from shelfmetrics.llm.packing import sequences
 from shelfmetrics.llm.queries import language_model, packed_pieces, read, source_mix
 
 
@@ -46,3 +47,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_windows(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:
+    """Run the stages, and write what a trainer reads to the new table ``path``: a row of padded ids for each window.
+
+    Returns that table, in the columns of ``sequences``. An empty corpus gives an empty one.
+    """
+    return stored(sequences(run(spark, sf_dir)), path)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -47,3 +48,20 @@ def test_decisions_take_effect_stage_by_stage(spark, sample, table, word_vocabul
 def test_an_empty_corpus_gives_no_pieces(spark, table, tmp_path):
     table([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), "sequence_id") == []
+
+
+def test_the_written_windows_hold_the_mixed_documents_and_then_padding(spark, sample, table, tmp_path, word_vocabulary):
+    documents = [tuple((row | {"source": "web"}).values()) for row in sample_rows(sample, "documents")[:80]]
+    table(documents, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.write_windows(spark, str(tmp_path), str(tmp_path / "windows"))
+    numbers, lengths, packed = zip(*rows(spark.read.parquet(f"{tmp_path}/windows"), "sequence_id", "n_tokens", "ids"))
+    assert numbers == tuple(range(len(numbers))) and set(lengths[:-1]) == {4096} == {len(ids) // 4 for ids in packed}
+    stream, padding = np.split(np.frombuffer(b"".join(packed), "<u4"), [sum(lengths)])
+    assert not padding.any()
+    # With one source, the windows are whole documents one after the other.
+    known = {np.array(ids, "<u4").tobytes() for ids in plain_ids(word_vocabulary, [row[1] for row in documents])}
+    rest, taken = stream.tobytes(), Counter()
+    while rest:
+        document = max(filter(rest.startswith, known), key=len)
+        rest, taken[document] = rest.removeprefix(document), taken[document] + 1
+    assert len(taken) > 50 and set(taken.values()) == {1, 2}
