@@ -58,7 +58,7 @@ def _reached_items(tables: SourceTables, wanted: KeyFilter | KeyHashes) -> DataF
 def _spans(tables: SourceTables, targets: Pinned) -> DataFrame:
     """What the targets lead to, as the ungrouped rows of all four parts of ``Bridges``, told apart by ``role``.
 
-    Each step filters the scan of the next, with a Bloom filter of the ids that it found. The few rows that pass
+    Each step filters the scan of the next, with a hashed filter of the ids that it found. The few rows that pass
     by chance are true links too, which no hold uses. So many targets that they could fill a filter are
     also matched exactly, on what it has let through.
     """

@@ -6,15 +6,17 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from shelfmetrics.operators.datasets import Dataset
-from shelfmetrics.session import local_frame
+from shelfmetrics.operators.datasets import HOLDS, Dataset
+from shelfmetrics.operators.joins import pin
+from shelfmetrics.plans.hold_lookups import HOLD_LAYOUTS, rows_behind_holds
+from shelfmetrics.session import local_frame, run_concurrently
 from shelfmetrics.sources.tables import SourceTables
 from shelfmetrics.sources.warehouse import Landing
 
 _ASKED = None
 
-# For each dataset, the layouts that it reads, each with the column that names the keys wanted from it. Every
-# such column belongs to a table with one row to a key, so no step has more keys than there were ids.
+# For each dataset but the holds, the layouts that it reads, each with the column that names the keys wanted from it.
+# Every such column belongs to a table with one row to a key, so no step has more keys than there were ids.
 TRAILS = {
     "bibs": {"bib_record": _ASKED, "bib_field": _ASKED},
     "items": {
@@ -31,12 +33,11 @@ TRAILS = {
         "bib_volume": "item_copy.call_number",
     },
     "patrons": dict.fromkeys(["patron", "loans_by_patron", "patron_activity", "patron_address"], _ASKED),
-    "holds": {},
 }
 
 
 def rows_behind(landing: Landing, dataset: Dataset, ids: Sequence[int]) -> dict[str, DataFrame]:
-    """By source table, the rows that describe the records with these ids. A hold needs its rivals, so all rows."""
+    """By source table, the rows that describe the records with these ids, along the dataset's trail."""
     found = {}
 
     @cache
@@ -54,7 +55,15 @@ def rows_behind(landing: Landing, dataset: Dataset, ids: Sequence[int]) -> dict[
 def look_up(landing: Landing, source: SourceTables, dataset: Dataset, ids: Sequence[int], as_of: datetime) -> DataFrame:
     """Like ``Dataset.by_ids``, for a list that is short enough to stand in a plan: a row for each ``requested_id``.
 
-    The tables that have no rows of these records, such as the branch tree, are those of ``source``.
+    The tables that have no rows of these records, such as the branch tree, are those of ``source``. So are
+    all tables for holds, if the landing lacks one of the layouts that lead to their rivals.
     """
+    if dataset is not HOLDS:
+        source = source.replace(**rows_behind(landing, dataset, ids))
+    elif set(HOLD_LAYOUTS) <= set(landing.layouts):
+        # Counting demand scans each table several times, so the rows that the indexes gave are stored first.
+        found = rows_behind_holds(landing, source, set(ids) - {None})
+        stored = run_concurrently(source.spark, lambda table: pin(found[table]).frame, found)
+        source = source.replace(**{table: rows.result() for table, rows in stored.items()})
     asked = local_frame(source.spark, [(each,) for each in ids], "requested_id bigint")
-    return dataset.by_ids(source.replace(**rows_behind(landing, dataset, ids)), asked, "requested_id", as_of)
+    return dataset.by_ids(source, asked, "requested_id", as_of)

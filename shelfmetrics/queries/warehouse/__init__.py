@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmetrics.operators.datasets import CIRCS, PATRONS
+from shelfmetrics.operators.datasets import CIRCS, HOLDS, PATRONS
+from shelfmetrics.operators.holds import HOLD_KINDS, open_holds
 from shelfmetrics.operators.usage import with_item_usage, with_patron_loans
+from shelfmetrics.plans.hold_lookups import HOLD_LAYOUTS
 from shelfmetrics.plans.point_lookups import TRAILS, look_up
 from shelfmetrics.queries.defaults import AS_OF, DIFF_RUN
 from shelfmetrics.session import scratch_folder
@@ -44,3 +46,11 @@ def warehouse_top_borrowers(spark: SparkSession, source: str) -> DataFrame:
     counted = with_patron_loans(tables.patron.selectExpr("id AS patronid"), tables, AS_OF)
     top = counted.orderBy(F.desc("patron_circ_count"), "patronid").take(TOP_BORROWERS)
     return look_up(landing, tables, PATRONS, [row.patronid for row in top], AS_OF)
+
+
+def warehouse_oldest_holds(spark: SparkSession, source: str) -> DataFrame:
+    """Land the holds with their indexes; returns the oldest open one of each kind, from just its title's row groups."""
+    landing, tables = _landed(spark, source, *HOLD_LAYOUTS)
+    waiting = open_holds(tables.hold_request, AS_OF).where(F.col("hold_type").isin(*HOLD_KINDS))
+    oldest = waiting.groupBy("hold_type").agg(F.min(F.struct("request_time", "id"))["id"].alias("id"))
+    return look_up(landing, tables, HOLDS, [row.id for row in oldest.collect()], AS_OF)

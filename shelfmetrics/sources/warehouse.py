@@ -7,6 +7,7 @@ Layout              Stored as                                What it saves
 ``loans_by_item``   buckets of items, like ``item_copy``     item usage and the loan dataset shuffle no loan
 ``loans_by_patron`` buckets of patrons, like ``patron``      neither does patron usage
 all other tables    ranges of the key they are looked up by
+the ``INDEXES``     a few columns, in ranges of another key  a hold finds its title's copies and rivals directly
 =================== ======================================== ===================================================
 
 Every file is sorted by its key and has a Bloom filter on it, so a few ids touch only a few row groups.
@@ -16,9 +17,10 @@ import hashlib
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,34 @@ from shelfmetrics.sources.files import Folder, Location
 from shelfmetrics.sources.schemas import SOURCE_SCHEMAS, LayoutError
 from shelfmetrics.sources.tables import MONTH, BucketedLoans, SourceTables
 
+
+class Index(NamedTuple):
+    """The columns of ``schema``, of the rows of a source ``table`` that have a ``key`` and meet a ``condition``."""
+
+    table: str
+    key: str
+    schema: str
+    condition: str = "true"
+
+    def rows(self, source: SourceTables) -> DataFrame:
+        """What the index holds of a source."""
+        columns = [column.split()[0] for column in self.schema.split(",")]
+        return source[self.table].where(f"{self.key} IS NOT NULL AND {self.condition}").select(columns)
+
+
+_ITEM_LINKS = "id bigint, call_number bigint, part_id bigint"
+
+# The references that a hold lookup follows backwards. Whether a hold has expired depends on the lookup's clock.
+INDEXES = {
+    "volumes_by_title": Index("bib_volume", "record", "id bigint, record bigint"),
+    "items_by_volume": Index("item_copy", "call_number", _ITEM_LINKS),
+    "items_by_part": Index("item_copy", "part_id", _ITEM_LINKS),
+    "works_by_title": Index("metarecord_map", "source", SOURCE_SCHEMAS["metarecord_map"]),
+    "holds_by_target": Index(
+        "hold_request", "target", SOURCE_SCHEMAS["hold_request"], "cancel_time IS NULL AND fulfillment_time IS NULL"
+    ),
+}
+
 # Each layout, with the key by which it is sorted.
 KEYS = {
     **dict.fromkeys(SOURCE_SCHEMAS, "id"),
@@ -39,6 +69,7 @@ KEYS = {
     "patron_address": "usr",
     "loans_by_item": "target_copy",
     "loans_by_patron": "usr",
+    **{layout: index.key for layout, index in INDEXES.items()},
 }
 
 _BUCKETED_LOANS = ("loans_by_item", "loans_by_patron")
@@ -49,15 +80,51 @@ _SCHEMAS = {
     **SOURCE_SCHEMAS,
     "loans_by_item": f"{SOURCE_SCHEMAS['circulation']}, patron_id bigint",
     "loans_by_patron": SOURCE_SCHEMAS["circulation"],
+    **{layout: index.schema for layout, index in INDEXES.items()},
 }
 
 _CONTENTS = "contents.json"
 _LOANS_PER_BUCKET = 4_000_000
 _MOST_BUCKETS = 2**15
 
+# The most keys that are written into a plan.
+LISTED_KEYS = 1000
+
+# Of a longer list, the statistics of a row group are held against only the least and the greatest value.
+_KEYS_PER_LIST = 10
+
+
+def _in_list(column: str, values: Collection[int]) -> str:
+    return f"{column} IN ({', '.join(f'{value:d}L' for value in values)})"
+
 
 def _among(column: str, values: Collection[int]) -> Column:
-    return F.expr(f"{column} IN ({', '.join(f'{value:d}L' for value in values)})" if values else "false")
+    return F.expr(_in_list(column, values) if values else "false")
+
+
+def _sought(column: str, keys: Collection[int]) -> Column:
+    """Like ``_among``, in short lists. Bloom filters alone would not do: their errors add up over the keys."""
+    ordered, size = sorted(keys), _KEYS_PER_LIST * (1 + (len(keys) - 1) // LISTED_KEYS)
+    if len(ordered) <= size:
+        return _among(column, ordered)
+    lists = (_in_list(column, ordered[first : first + size]) for first in range(0, len(ordered), size))
+    return F.expr(" OR ".join(lists))
+
+
+def key_matcher(*found: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that keeps the rows of a table whose given column has a value of one of these one-column frames.
+
+    Up to ``LISTED_KEYS`` values stand in the plan, so that the scan skips row groups. Any more, such as all
+    copies of a bestseller, stay on the executors and are joined. The rows are the same either way.
+    """
+    keys = union_all([each.toDF("key") for each in found]).where("key IS NOT NULL")
+    listed = keys.limit(LISTED_KEYS + 1).collect()
+    if len(listed) > LISTED_KEYS:
+        distinct = pin(keys.distinct())
+        if distinct.rows > LISTED_KEYS:
+            return partial(distinct.restrict, own_key="key")
+        listed = distinct.frame.collect()
+    return lambda table, column: table.where(_sought(column, {key for (key,) in listed}))
 
 
 @dataclass(frozen=True)
@@ -116,7 +183,11 @@ class Landing:
 
     def having(self, layout: str, keys: Collection[int]) -> DataFrame:
         """The rows of a layout with some values of its key. Buckets and row groups without any are not read."""
-        return self.read(layout).where(_among(KEYS[layout], keys))
+        return self.read(layout).where(_sought(KEYS[layout], keys))
+
+    def matching(self, layout: str, *found: DataFrame) -> DataFrame:
+        """Like ``having``, for the values of some one-column frames, however many these are."""
+        return key_matcher(*found)(self.read(layout), KEYS[layout])
 
     def over(self, source: SourceTables) -> SourceTables:
         """The source with the landed tables in place of its own, for any export or report."""
@@ -218,7 +289,8 @@ class Warehouse:
                 elif layout in _BUCKETED:
                     self._write_buckets(source[layout], KEYS[layout], staged / layout, buckets)
                 else:
-                    self._write_ranges(source[layout], KEYS[layout], staged / layout)
+                    rows = INDEXES[layout].rows(source) if layout in INDEXES else source[layout]
+                    self._write_ranges(rows, KEYS[layout], staged / layout)
 
             for written in run_concurrently(self.spark, write, set(layouts)).values():
                 written.result()

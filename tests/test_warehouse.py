@@ -97,7 +97,7 @@ def test_a_few_ids_read_a_small_share_of_the_row_groups(spark, data_dir, tmp_pat
     source = open_tables(spark, str(data_dir / "sf0.1"))
     landing = Warehouse(spark, tmp_path, rows_per_group=100).land(source, TRAILS["patrons"], buckets=2)
     patrons = [key for (key,) in rows(source.patron.select("id"))]
-    # Beyond ten values the statistics see only the least and the greatest, so the second list needs the Bloom filters.
+    # Beyond ten values the statistics see only the least and the greatest, so the second list has to be divided.
     for ids in (patrons[11::800], patrons[11::400]):
         for table, found in rows_behind(landing, PATRONS, ids).items():
             assert len(found.collect()) > 0
@@ -105,6 +105,16 @@ def test_a_few_ids_read_a_small_share_of_the_row_groups(spark, data_dir, tmp_pat
             assert read <= 1.5 * len(ids) * 100 < source[table].count() / 2
 
 
+def test_hundreds_of_ids_read_no_row_group_in_vain(spark, make_tables, tmp_path):
+    source = make_tables(bib_volume=[{"id": n} for n in range(40_000)])
+    landing = Warehouse(spark, tmp_path / "warehouse", rows_per_group=100).land(source, ["bib_volume"])
+    ids = [*range(5000, 5500), *range(35_000, 35_500)]
+    found = landing.having("bib_volume", ids)
+    assert sorted(row.id for row in found.collect()) == ids
+    ((scan, _),) = file_scans(found, "/")
+    assert scan.metrics().apply("numOutputRows").value() <= len(ids) + 4 * 100
+
+
 def test_only_the_months_that_changed_are_landed_again(spark, make_tables, tmp_path):
     starts = ["2025-06-30 23:59:59", "2025-07-01", "2025-08-05", "2024-01-01"]
     loans = [{"id": n, "usr": 1, "xact_start": start and at(start)} for n, start in enumerate([None, *starts])]
