@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmetrics.llm.arrays import distinct_hashes, each_row, hashed_words, mix, offsets_of, portions
+from shelfmetrics.llm.arrays import distinct_hashes, each_row, hashed_words, mix, offsets_of, portions, run_offsets
 from shelfmetrics.llm.exchange import (
     LETTERS,
     Arrays,
@@ -50,8 +50,8 @@ _BOUNDARY = np.zeros(1, np.uint64)
 _PAIR_QUESTION = np.dtype([("key", "<u8"), ("amount", "<i8")])
 _PAIR_ANSWER = np.dtype([("total", "<i8"), ("in_charge", "?")])
 _WORD_FIGURES = [("occurrences", "<i8"), ("context_tables", "<i8"), ("parent_customers", "<i8")]
-_WORD_QUESTION = np.dtype([("key", "<u8"), *_WORD_FIGURES])
-_WORD_ANSWER = np.dtype([*_WORD_FIGURES, ("parent_tables", "<i8")])
+_WORD_QUESTION = np.dtype([("key", "<u8"), *_WORD_FIGURES, ("on_menu", "?")])
+_WORD_ANSWER = np.dtype([*_WORD_FIGURES, ("parent_tables", "<i8"), ("on_menu", "?")])
 
 
 class _Parent(NamedTuple):
@@ -83,10 +83,19 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
         yield pa.record_batch({"block": [new_block_id(number)], "body": [body]})
 
 
+def _pair_keys(block: Arrays) -> np.ndarray:
+    """For each token of a block, the key of the pair that it ends."""
+    return mix(block["vocabulary"]).take(np.roll(block["tokens"], 1)) + block["vocabulary"].take(block["tokens"])
+
+
 def _pairs(block: Arrays) -> tuple[np.ndarray, np.ndarray]:
     """The keys of a block's distinct pairs, in order, and for each token the pair that it ends."""
-    words = block["vocabulary"][block["tokens"]]
-    return distinct_hashes(mix(np.roll(words, 1)) + words)
+    return distinct_hashes(_pair_keys(block))
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in the narrowest signed type that holds them."""
+    return counts.astype(np.min_scalar_type(-1 - counts.max(initial=0)))
 
 
 def _occurrences(block: Arrays, of_token: np.ndarray, count: int) -> np.ndarray:
@@ -117,13 +126,17 @@ def _make_menu(block_id: int, block: Arrays, counted: Replies) -> pa.Table:
     example = np.empty(len(keys), np.int32)
     example[pair] = np.arange(len(pair))
     dishes = example[counts["in_charge"]]
+    on_menu = np.zeros(len(block["vocabulary"]), bool)
+    on_menu[words[dishes - 1]] = on_menu[words[dishes]] = True
+    place_on_menu = np.cumsum(on_menu, dtype=np.int32) - 1
     body = bundle(
         vocabulary=block["vocabulary"],
-        occurrences=_occurrences(block, words, len(block["vocabulary"])),
-        lone_in_context=totals(np.roll(words, 1), alone, len(block["vocabulary"])),
-        lone_of_word=totals(words, alone, len(block["vocabulary"])),
-        context=words[dishes - 1],
-        word=words[dishes],
+        occurrences=_narrow(_occurrences(block, words, len(on_menu))),
+        lone_in_context=_narrow(totals(np.roll(words, 1), alone, len(on_menu))),
+        lone_of_word=_narrow(totals(words, alone, len(on_menu))),
+        on_menu=on_menu,
+        context=place_on_menu[words[dishes - 1]],
+        word=place_on_menu[words[dishes]],
         customers=counts["total"][counts["in_charge"]],
     )
     return pa.table({"block": [block_id], "body": [body]})
@@ -134,8 +147,8 @@ def _ask_seating(block_id: int, block: Arrays, counted: Replies, last_sweep: Rep
     counts = counted.answers(_PAIR_ANSWER)
     further_tables = np.zeros(len(counts), np.int64)
     further_tables[counts["in_charge"]] = last_sweep.note()["further_tables"]
-    repeated = counts["total"] > 1
-    questions = np.rec.fromarrays([_pairs(block)[0][repeated], further_tables[repeated]], _PAIR_QUESTION)
+    repeated, keys = np.flatnonzero(counts["total"] > 1), np.sort(_pair_keys(block))
+    questions = np.rec.fromarrays([keys[run_offsets(keys)[repeated]], further_tables[repeated]], _PAIR_QUESTION)
     return ask(block_id, questions, owners)
 
 
@@ -174,7 +187,8 @@ class _Restaurants:
         self, block_id: int, menu: Arrays, previous: Replies, sweep: int, parent: _Parent, owners: int
     ) -> pa.Table:
         note, words = previous.note(), previous.answers(_WORD_ANSWER)
-        context, word, vocabulary = menu["context"], menu["word"], menu["vocabulary"]
+        words, vocabulary = words.compress(words["on_menu"]), menu["vocabulary"][menu["on_menu"]]
+        context, word = menu["context"], menu["word"]
         from_parent = self._parent_probabilities(words, parent)[word]
         other_tables = words["context_tables"][context] - note["tables"]
         tables = draw_tables(
@@ -194,8 +208,10 @@ class _Restaurants:
         if parent:
             opening = np.full(len(keys), self._parent_opening(parent))
             tables = draw_tables(customers, opening, 0 * opening, self.parent_discount, self._lots(~keys, sweep))
-        answers = np.rec.fromarrays([occurrences, context_tables, customers, tables], _WORD_ANSWER)
-        return answers[word], [occurrences.sum(), np.count_nonzero(occurrences), customers.sum(), tables.sum()]
+        figures = [occurrences, context_tables, customers, tables, np.zeros(len(keys), bool)]
+        answers = np.asarray(np.rec.fromarrays(figures, _WORD_ANSWER)).take(word)
+        answers["on_menu"] = questions["on_menu"]
+        return answers, [occurrences.sum(), np.count_nonzero(occurrences), customers.sum(), tables.sum()]
 
     def score_block(
         self, _: int, block: Arrays, counted: Replies, seated: Replies, *sweeps: Replies, parents: Sequence[_Parent]
@@ -242,7 +258,8 @@ class PitmanYor(_Restaurants):
             letters, parent, kept = menus.mapInArrow(partial(_seat_first, owners=owners), LETTERS), None, []
             for sweep in range(1 + self.burn_in + self.samples):
                 respond = partial(self._for_tasks.reseat_parent, sweep=sweep, parent=parent)
-                replies = answered(letters, _WORD_QUESTION, respond)
+                # A discarded sweep only leads to the next, for which a block needs just the words of its dishes.
+                replies = answered(letters, _WORD_QUESTION, respond, None if sweep > self.burn_in else "on_menu")
                 replies = keep(replies) if sweep > self.burn_in else store_briefly(replies)
                 parent = _Parent.of(replies)
                 if sweep > self.burn_in:
@@ -280,13 +297,10 @@ class PitmanYor(_Restaurants):
 
 def _report_seating(block_id: int, menu: Arrays, tables: np.ndarray, further: np.ndarray, owners: int) -> pa.Table:
     """Tell the words' owners about the block's tables, and note them with the sum over the samples so far."""
-    size = len(menu["vocabulary"])
-    figures = [
-        menu["occurrences"],
-        menu["lone_in_context"] + totals(menu["context"], tables, size),
-        menu["lone_of_word"] + totals(menu["word"], tables, size),
-    ]
-    questions = np.rec.fromarrays([menu["vocabulary"], *figures], _WORD_QUESTION)
+    fixed = [menu[name] for name in ("vocabulary", "occurrences", "lone_in_context", "lone_of_word", "on_menu")]
+    questions, on_menu = np.rec.fromarrays(fixed, _WORD_QUESTION), np.flatnonzero(menu["on_menu"])
+    questions["context_tables"][on_menu] += totals(menu["context"], tables, len(on_menu))
+    questions["parent_customers"][on_menu] += totals(menu["word"], tables, len(on_menu))
     return ask(block_id, questions, owners, tables=tables, further_tables=further)
 
 

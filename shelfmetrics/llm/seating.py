@@ -25,6 +25,9 @@ _NODES = (_NODES + 1) / 2
 
 _NEGLIGIBLE = 1e-9
 
+# The table of each discount. Unlike a cached function, this travels to executors that lack the package.
+_stirling_tables: dict[float, np.ndarray] = {}
+
 
 def log_stirling(customers: int, discount: float) -> np.ndarray:
     """log S(c, t) for all c and t up to ``customers``."""
@@ -120,7 +123,8 @@ def draw_tables(
     ``lots`` are random 64-bit numbers, one to a dish; the same lot always gives the same draw.
     """
     tables = np.minimum(customers, 1)
-    stirling = log_stirling(TABULATED_CUSTOMERS, discount)
+    if (stirling := _stirling_tables.get(discount)) is None:
+        stirling = _stirling_tables[discount] = log_stirling(TABULATED_CUSTOMERS, discount)
     tabulated = np.flatnonzero((customers > 1) & (customers <= TABULATED_CUSTOMERS))
     tabulated = tabulated[np.argsort(customers[tabulated].astype(np.int16), kind="stable")]
     # Dishes of about one size are drawn together; S is zero for more tables than a dish has customers.
