erase_patrons_from_archive: stop sorting whole archive files

Symptom: Erasing patrons from a large archive and reading its lines back spilled to disk.
Evidence: Line numbering ran a window over each whole gzip file, with the file's path on every row, and the rewrite hashed several files into one sorting task.
Fix: Line numbers now come from each block's first position, over lines that are read once and checkpointed. Gzip files are rewritten as they are read, other files get a task each, and the window over patron lines runs only where records span lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2082 -> 1819 s, shuffle 4.13 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 5.46 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 206 MB; at 6 GB of input CPU 8018 -> 6474 s, shuffle 39.78 -> 32.89 GB, spill 6.36 -> 0.00 GB, read 34.48 -> 32.79 GB, longest task 47 -> 62 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 1892 -> 1518 s, shuffle 3.68 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.30 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 206 MB.

@@ -25,6 +25,8 @@ _PATRON_START = r"(?s)^(-?\d+)\t.*?\t(?:barred|deleted|active|inactive)(?:\t\d+)
 _LOAN_END = rf"\t(-?\d*)(\t{_TIME}\t{_TIME})\z"
 _PATTERNS = {"patrons": _PATRON_START, "circs": _LOAN_END}
 
+_ORDER = ["file", "block", "position"]
+
 
 def _marked_lines(run: Run, dataset: str, patrons: Pinned, names: list[str] | None = None) -> DataFrame:
     """The lines of a dataset's files, or of some. ``erased`` is null for those that only continue a record."""
@@ -37,22 +39,41 @@ def _marked_lines(run: Run, dataset: str, patrons: Pinned, names: list[str] | No
     return matched.withColumn("erased", F.when(F.col("line").rlike(pattern), F.col("listed").isNotNull()))
 
 
+def _in_order(lines: DataFrame, names: list[str], patrons: Pinned) -> DataFrame:
+    """The lines of each of these files together in one task, in the order in which the file has them.
+
+    A compressed file is read whole by one task. So its lines already are, unless they were shuffled to the patrons.
+    """
+    if patrons.small and all(name.endswith(".gz") for name in names):
+        return lines
+    return lines.repartitionById(len(names), "file").sortWithinPartitions(_ORDER)
+
+
+def _without_records(lines: DataFrame, files: int) -> DataFrame:
+    """Drop each erased line together with those that continue its record, and order the rest file by file."""
+    of_record = F.last("erased", ignorenulls=True).over(Window.partitionBy("file").orderBy(_ORDER[1:]))
+    marked = lines.repartitionById(files, "file").withColumn("erased", of_record)
+    return marked.where("erased IS NOT TRUE").sortWithinPartitions(_ORDER)
+
+
 def _rewrite(run: Run, dataset: str, patrons: Pinned, staged: Folder) -> tuple[ManifestEntry, int]:
     """Write the new versions of a dataset's files to ``staged``; returns its new entry and the records affected."""
     entry = run.entry(dataset)
-    found = dict(_marked_lines(run, dataset, patrons).where("erased").groupBy("name").count().collect())
+    erased_or_continuing = _marked_lines(run, dataset, patrons).where("erased IS NOT FALSE")
+    counts = erased_or_continuing.groupBy("name", "erased").count().collect()
+    found = {name: count for name, erased, count in counts if erased}
     if not found:
         return entry, 0
-    names, order = sorted(found), ["file", "block", "position"]
+    names = sorted(found)
     numbers = broadcast_if_small(local_frame(staged.spark, enumerate(names), "file int, name string"), len(names))
-    numbered = _marked_lines(run, dataset, patrons, names).drop("file").join(numbers, "name")
-    lines = numbered.repartition(len(names), "file").sortWithinPartitions(order)
-    if dataset == "patrons":
-        of_record = F.last("erased", ignorenulls=True).over(Window.partitionBy("file").orderBy(order[1:]))
-        lines = lines.withColumn("erased", of_record).where("erased IS NOT TRUE").sortWithinPartitions(order)
+    lines = _marked_lines(run, dataset, patrons, names).drop("file").join(numbers, "name")
+    if dataset == "circs":
+        anonymous = F.when(F.col("erased"), F.regexp_replace("line", _LOAN_END, "\t$2")).otherwise(F.col("line"))
+        lines = _in_order(lines.withColumn("line", anonymous), names, patrons)
+    elif any(erased is None and name in found for name, erased, _ in counts):
+        lines = _without_records(lines, len(names))
     else:
-        anonymous = F.regexp_replace("line", _LOAN_END, "\t$2")
-        lines = lines.withColumn("line", F.when(F.col("erased"), anonymous).otherwise(F.col("line")))
+        lines = _in_order(lines.where("NOT erased"), names, patrons)
     writer = PartWriter(staged / dataset, entry.header, compress=names[0].endswith(".gz"))
     files = writer.write(lines, names.__getitem__)
     files |= writer.write_empty(found.keys() - files.keys())

@@ -149,22 +149,22 @@ def located_lines(
 def numbered_lines(spark: SparkSession, path: Location) -> DataFrame:
     """A folder's header as ``line_no`` 0, and its records numbered from 1 in file order.
 
-    Lines are numbered within each block that a task reads, then moved by the sizes of the blocks
-    before it, so only one row per block is ever ordered in one place.
+    Positions have no gaps within a block, so a line's number follows from the block's first position and the
+    sizes of the blocks before it. Only one row per block is shuffled or sorted, however large a compressed
+    file is. Positions depend on how a scan is dealt out to tasks, so the files are read once and the lines stored.
     """
-    lines = located_lines(spark, path)
+    lines = pin(located_lines(spark, path)).frame
     headers = (F.col("block") == 0).cast("long")
     folder = F.regexp_replace("file", "[^/]*$", "")
     earlier = Window.partitionBy(folder).orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    offsets = pin(
         lines.groupBy("file", "block")
-        .count()
-        .select("file", "block", F.sum(F.col("count") - headers).over(earlier).alias("offset"))
+        .agg(F.count("*").alias("count"), F.min("position").alias("first"))
+        .select("file", "block", "first", F.sum(F.col("count") - headers).over(earlier).alias("offset"))
     )
-    in_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("position")) - headers
     return (
-        lines.withColumn("in_block", in_block)
-        .join(offsets, ["file", "block"])
+        lines.join(offsets.hinted(), ["file", "block"])
+        .withColumn("in_block", F.col("position") - F.col("first") + 1 - headers)
         .where("in_block > 0 OR offset IS NULL")
         .selectExpr("coalesce(offset, 0) + in_block AS line_no", "line")
     )

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfmetrics.operators import joins
 from shelfmetrics.operators.datasets import DATASETS
 from shelfmetrics.operators.org_tree import Scope
 from shelfmetrics.plans.archive import Archive
@@ -15,7 +16,7 @@ from shelfmetrics.session import local_frame, run_concurrently
 from shelfmetrics.sources.delimited import write_delimited
 from shelfmetrics.sources.files import Folder
 from shelfmetrics.sources.schemas import LayoutError
-from tests.support.results import file_bytes, file_texts, rows
+from tests.support.results import file_bytes, file_texts, rows, shuffled_bytes
 from tests.support.tables import LONG_AGO, at
 
 LENT = at("2025-01-02 03:04:05.000006")
@@ -139,6 +140,45 @@ def test_an_erased_run_equals_one_that_never_had_the_patrons(spark, archive, pub
     assert not list(Path(str(archive.folder)).glob("_*"))
 
 
+def crowd(erased: set[int]) -> dict[str, list[dict]]:
+    """Many patrons and loans, with repeated lines and loans without a borrower."""
+    (patron, *_), (loan, *_) = people(set())["patrons"], people(set())["circs"]
+    ids = [n // 2 for n in range(4000)]
+    return {
+        "patrons": [patron | {"patronid": n} for n in ids if n not in erased],
+        "circs": [loan | {"copyid": n, "patron_id": None if n in erased or n % 5 == 0 else n} for n in ids],
+    }
+
+
+@pytest.mark.parametrize(
+    ("options", "few_patrons"),
+    [
+        ({"compress": True}, True),
+        ({"compress": True}, False),
+        ({}, True),
+        ({"compress": True, "keep_breaks": True}, True),
+    ],
+    ids=["compressed", "many patrons", "plain", "compressed literal"],
+)
+def test_erasing_keeps_the_order_of_large_files(spark, archive, publish, configure, monkeypatch, options, few_patrons):
+    erased = set(range(0, 2000, 97))
+    run = publish("full", "2025-09-01", options=options | {"records_per_file": 2000}, **crowd(set()))
+    expected = publish("diff", "2025-09-02", options=options, **crowd(erased))
+    configure({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    if not few_patrons:
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    erase_patrons(archive, local_frame(spark, zip(erased), "id bigint"))
+    for name in ("patrons", "circs"):
+        assert data(run, name) == data(expected, name)
+
+
+def test_compressed_files_are_rewritten_without_being_shuffled(spark, archive, publish):
+    run = publish("full", "2025-09-01", options={"compress": True}, **crowd(set()))
+    before = shuffled_bytes(spark)
+    assert erase_patrons(archive, spark.range(1, 2)) == {run.name: {"patrons": 2, "circs": 2}}
+    assert shuffled_bytes(spark) - before < 4000
+
+
 def test_a_stopped_erasure_loses_no_other_line_and_can_be_run_again(spark, archive, publish, monkeypatch):
     run, move = publish("full", "2025-09-01", **people(set())), Folder.move_to
     loans, everyone = data(run, "circs"), spark.range(-4, 34)

@@ -11,7 +11,7 @@ from shelfmetrics.sources.delimited import numbered_lines, read_delimited, write
 from shelfmetrics.sources.files import Folder
 from shelfmetrics.sources.part_files import PartWriter
 from shelfmetrics.sources.schemas import LayoutError
-from tests.support.results import file_bytes, file_texts, jobs_run, records_in, rows
+from tests.support.results import file_bytes, file_texts, jobs_run, records_in, rows, shuffled_bytes
 from tests.support.tables import at
 
 SCHEMA = "id bigint, note string, seen timestamp"
@@ -51,6 +51,24 @@ def test_many_files_each_have_a_header_and_ascend_by_name(spark, tmp_path, confi
     assert rows(numbered_lines(spark, tmp_path / "out")) == [(0, "id"), *((n + 1, str(n)) for n in range(5000))]
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_lines_are_numbered_without_being_shuffled(spark, tmp_path, compress):
+    write_delimited(spark.range(50_000), tmp_path / "out", "id", compress=compress, records_per_file=20_000)
+    before = shuffled_bytes(spark)
+    assert rows(numbered_lines(spark, tmp_path / "out")) == [(0, "id"), *((n + 1, str(n)) for n in range(50_000))]
+    assert shuffled_bytes(spark) - before < 50_000
+
+
+@pytest.mark.parametrize("block_bytes", ["4", "1m"])
+def test_blank_and_repeated_lines_are_numbered_however_the_files_are_cut(spark, tmp_path, configure, block_bytes):
+    for name, text in {"a": "", "b": "id\n", "c": "id\n1\n\n1\r\nid\ra long line\n2", "d": "id\n\n"}.items():
+        (tmp_path / name).write_bytes(text.encode())
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": "0"})
+    numbered = numbered_lines(spark, tmp_path)
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    assert rows(numbered) == list(enumerate(["id", "1", "", "1", "id", "a long line", "2", ""]))
+
+
 def test_splits_are_written_apart_in_one_pass(spark, tmp_path):
     frame = spark.range(900).selectExpr("id * 7919 % 900 AS id").selectExpr("id", "id % 2 * 2 AS part")
     written = write_delimited(frame, tmp_path / "out", "id", split_by="part", splits=4, records_per_file=99)
