@@ -1,13 +1,13 @@
 """What the exports overwrite: the periods of an item's status, and the differences between two full exports."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmetrics.operators.changes import Selection
-from shelfmetrics.operators.datasets import DATASETS
-from shelfmetrics.operators.joins import pin, union_all
+from shelfmetrics.operators.datasets import BIBS, CIRCS, DATASETS, ITEMS, PATRONS, Dataset
+from shelfmetrics.operators.joins import Pinned, pin, union_all
 from shelfmetrics.operators.ordered import number_rows, previous_max
 from shelfmetrics.operators.versions import versions
 from shelfmetrics.session import run_concurrently
@@ -35,20 +35,71 @@ def item_periods(tables: SourceTables) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Records:
+    """A dataset's records in the earlier full run, in the later one, and in the diff."""
+
+    old: Pinned
+    new: Pinned
+    carried: DataFrame
+
+    def ids(self, column: str) -> DataFrame:
+        """The values of a column in both full runs, as ``id``."""
+        return union_all([each.frame.select(F.col(column).alias("id")) for each in (self.old, self.new)])
+
+
+def _choose(
+    dataset: Dataset, earlier: SourceTables, full_run: Selection, later: SourceTables, diff: Selection
+) -> _Records:
+    """Store the records of all three runs. One pass over the later tables serves both their full run and the diff."""
+    both = Selection([*full_run.scopes, *diff.scopes], [*full_run.cutoffs, *diff.cutoffs], diff.as_of)
+    in_full_run = F.col("scope") < len(full_run.scopes)
+    found = pin(dataset.changed(later, both), in_full_run=F.count_if(in_full_run))
+    new = Pinned(found.frame.where(in_full_run), found.measures["in_full_run"], {})
+    return _Records(pin(dataset.changed(earlier, full_run)), new, found.frame.where(~in_full_run))
+
+
+def _extract(
+    dataset: Dataset, tables: SourceTables, selection: Selection, records: Pinned, shared_ids: dict[str, Pinned]
+) -> DataFrame:
+    """Extract records that are already chosen. The tables in ``shared_ids`` are cut to those ids, not to their own."""
+    for table, key, _ in dataset.links:
+        if table in shared_ids:
+            tables = replace(dataset, links=((table, key, "id"),)).narrowed(tables, shared_ids[table])
+    own_links = tuple(link for link in dataset.links if link[0] not in shared_ids)
+    return replace(dataset, changed=lambda *_: records, links=own_links).extract(tables, selection)
+
+
 def snapshot_changes(earlier: SourceTables, full_run: Selection, later: SourceTables, diff: Selection) -> DataFrame:
     """The rows that are added, removed or changed when a full run is repeated at the time of a later diff.
 
     ``changed_columns`` names the columns that differ, the time of the report aside, and ``in_diff`` tells
     whether the diff carries the row.
+
+    Catalogue, card activity and addresses are cut to the same ids for both runs. Where both sources have the same
+    table, as when one is the other with its feed applied, Spark then scans, parses and aggregates it for both at once.
     """
+    spark, next_run = earlier.spark, replace(full_run, as_of=diff.as_of)
+    # Storing the loans would cost more than the diff's own scan of them, which its cut-off filters.
+    stored = [dataset for dataset in DATASETS.values() if dataset is not CIRCS]
+    choosing = run_concurrently(spark, lambda dataset: _choose(dataset, earlier, full_run, later, diff), stored)
+    chosen = {dataset: each.result() for dataset, each in choosing.items()}
+    titles = pin(chosen[BIBS].ids("id").union(chosen[ITEMS].ids("bibid")).distinct())
+    patrons = pin(chosen[PATRONS].ids("patronid").distinct())
+    shared_ids = {"bib_record": titles, "bib_field": titles, "patron_activity": patrons, "patron_address": patrons}
 
     def compare(name: str) -> DataFrame:
         dataset = DATASETS[name]
+        if records := chosen.get(dataset):
+            old = _extract(dataset, earlier, full_run, records.old, shared_ids)
+            new = _extract(dataset, later, next_run, records.new, shared_ids)
+            carried = records.carried
+        else:
+            old, new = dataset.extract(earlier, full_run), dataset.extract(later, next_run)
+            carried = dataset.changed(later, diff)
         columns, key = [column for column in dataset.columns if column != "report_time"], F.col(dataset.key).alias("id")
-        old = dataset.extract(earlier, full_run).select(key, F.struct(*columns).alias("old"))
-        new = dataset.extract(later, replace(full_run, as_of=diff.as_of)).select(key, F.struct(*columns).alias("new"))
+        old, new = old.select(key, F.struct(*columns).alias("old")), new.select(key, F.struct(*columns).alias("new"))
         differing = F.concat_ws(",", *(F.expr(f"if(old.{each} <=> new.{each}, NULL, '{each}')") for each in columns))
-        carried = dataset.changed(later, diff).select(key, F.lit(True).alias("carried"))
         return (
             old.join(new, "id", "full")
             .where("NOT old <=> new")
@@ -57,7 +108,7 @@ def snapshot_changes(earlier: SourceTables, full_run: Selection, later: SourceTa
                 F.expr("if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change"),
                 F.when(F.expr("old IS NOT NULL AND new IS NOT NULL"), differing).alias("changed_columns"),
             )
-            .join(carried, "id", "left")
+            .join(carried.select(key, F.lit(True).alias("carried")), "id", "left")
             .selectExpr(
                 f"'{name}' AS dataset",
                 "* EXCEPT (carried)",
@@ -65,4 +116,4 @@ def snapshot_changes(earlier: SourceTables, full_run: Selection, later: SourceTa
             )
         )
 
-    return union_all([each.result() for each in run_concurrently(earlier.spark, compare, DATASETS).values()])
+    return union_all([each.result() for each in run_concurrently(spark, compare, DATASETS).values()])

@@ -136,3 +136,64 @@ def test_snapshots_differ_in_more_than_the_diff_carries(one_month):
         ("patrons", 1, "removed", None, False),
         ("patrons", 3, "added", None, True),
     ]
+
+
+def test_tables_that_two_snapshots_share_are_scanned_once(spark, make_tables):
+    tables = make_tables(
+        bib_record=[{"id": 1}],
+        bib_field=[{"record": 1, "value": "9780000000002"}],
+        bib_volume=[{"id": 1, "record": 1}],
+        item_copy=[{"id": 1, "call_number": 1}],
+        patron=[{"id": 1}],
+        patron_activity=[{"usr": 1, "event_time": LENT}],
+        patron_address=[{"id": 1, "usr": 1}],
+    )
+    read = {name: spark.sparkContext.accumulator(0) for name in ("bib_field", "patron_activity", "patron_address")}
+
+    def counted(name: str):
+        rows_read = read[name]
+
+        def counting(batches):
+            for batch in batches:
+                rows_read.add(len(batch))
+                yield batch
+
+        return tables[name].mapInArrow(counting, tables[name].schema)
+
+    source = tables.replace(**{name: counted(name) for name in read})
+    assert rows(snapshot_changes(source, FULL_RUN, with_changes(source), NEXT_DIFF_RUN)) == []
+    assert {name: each.value for name, each in read.items()} == dict.fromkeys(read, 1)
+
+
+def test_snapshots_of_different_sources_with_repeated_and_null_ids(make_tables):
+    edited = {"edit_date": EDITED}
+    earlier = make_tables(
+        bib_record=[{"id": 1}, {"id": 2}, {"id": 3, "edit_date": None}],
+        bib_volume=[{"id": 1, "record": 1}, {"id": 3, "record": 3, "edit_date": None}],
+        item_copy=[{"id": 1, "call_number": 1}, {"id": 3, "call_number": 3}, {"id": 4, "call_number": None}],
+        patron=[{"id": 1}, {"id": 1}, {"id": 2}, {"id": None}],
+        hold_request=[{"id": 1, "target": 1}],
+    )
+    later = make_tables(
+        bib_record=[{"id": 1}, {"id": 2}, {"id": 3, "edit_date": None}],
+        bib_field=[{"record": record, "value": "9780000000002"} for record in (1, 3, None)],
+        bib_volume=[{"id": 1, "record": 1}, {"id": 2, "record": 2} | edited, {"id": 3, "record": 3, "edit_date": None}],
+        item_copy=[{"id": 1, "call_number": 1} | edited, {"id": 3, "call_number": 3}],
+        patron=[{"id": 1, "barred": True, "last_update_time": EDITED}] * 2 + [{"id": 2}, {"id": None}],
+        patron_address=[{"id": 1, "usr": 2, "city": "A made-up town"}],
+        hold_request=[{"id": 2, "target": 1, "request_time": EDITED}],
+    )
+    assert rows(snapshot_changes(earlier, FULL_RUN, later, NEXT_DIFF_RUN)) == [
+        ("bibs", 1, "changed", "isbn", False),
+        ("bibs", 2, "added", None, True),
+        ("holds", 1, "removed", None, False),
+        ("holds", 2, "added", None, True),
+        ("items", 1, "changed", "isbn", True),
+        ("items", 3, "changed", "isbn", False),
+        ("patrons", None, "added", None, False),
+        ("patrons", None, "removed", None, False),
+        *[("patrons", 1, "changed", "patron_status", True)] * 8,
+        ("patrons", 2, "changed", "city", False),
+    ]
+    empty = make_tables()
+    assert rows(snapshot_changes(empty, FULL_RUN, empty, NEXT_DIFF_RUN)) == []
