@@ -1,5 +1,7 @@
 """The delivery format, byte for byte, and reading it back."""
 
+import bz2
+import gzip
 import hashlib
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark import TaskContext
 
 from shelfmetrics.operators.joins import pin
 from shelfmetrics.session import local_frame
-from shelfmetrics.sources.delimited import numbered_lines, read_delimited, write_delimited
+from shelfmetrics.sources.delimited import check_headers, numbered_lines, read_delimited, write_delimited
 from shelfmetrics.sources.files import Folder
 from shelfmetrics.sources.part_files import PartWriter
 from shelfmetrics.sources.schemas import LayoutError
@@ -120,6 +122,43 @@ def test_a_file_with_another_header_is_refused(spark, tmp_path, text):
         read_delimited(spark, tmp_path, SCHEMA)
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_sound_headers_are_checked_without_scanning_the_files(spark, tmp_path, compress):
+    folder = tmp_path / "é 100%25+"
+    write_delimited(spark.range(5000), folder, "id", compress=compress, records_per_file=999)
+    (folder / "empty.txt").write_bytes(b"")
+    before = jobs_run(spark)
+    check_headers(spark, folder, ["id"])
+    assert jobs_run(spark) == before
+
+
+# Files that are made up for the test, some with a header that is damaged on purpose.
+ODD_FILES = {
+    "carriage-return.txt": (b"id\r1\r", True),
+    "no-line-end.txt": (b"id", True),
+    "byte-order-mark.txt": (b"\xef\xbb\xbfid\n1\n", True),
+    "other-compression.bz2": (bz2.compress(b"id\n1\n"), True),
+    "empty.gz": (gzip.compress(b""), True),
+    "two-members.gz": (gzip.compress(b"i") + gzip.compress(b"d\n1\n"), True),
+    "longer-header.txt": (b"id\tnote\n", False),
+    "longer-header.gz": (gzip.compress(b"idx\nid\n"), False),
+    "blank-first-line.txt": (b"\nid\n", False),
+    "empty-first-member.gz": (gzip.compress(b"") + gzip.compress(b"1\nid\n"), False),
+}
+
+
+@pytest.mark.parametrize("name", ODD_FILES)
+def test_the_header_of_an_odd_file_is_its_first_line_as_spark_reads_it(spark, tmp_path, name):
+    content, sound = ODD_FILES[name]
+    (tmp_path / "good.txt").write_text("id\n1\n1\n\n")
+    (tmp_path / name).write_bytes(content)
+    if sound:
+        check_headers(spark, tmp_path, ["id"])
+    else:
+        with pytest.raises(LayoutError, match=name):
+            check_headers(spark, tmp_path, ["id"])
+
+
 @pytest.mark.parametrize("ids_known", [False, True])
 def test_each_row_is_computed_once(spark, tmp_path, ids_known):
     computed = spark.sparkContext.accumulator(0)
